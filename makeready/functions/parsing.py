@@ -5,6 +5,8 @@ accept more than the exports allow (exponents, tabs, seconds) and are slow to re
 do not depend on the session's time zone, ANSI mode or date parser policy.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,14 +40,17 @@ DECIMAL = "decimal(18,6)"
 _ORDER_ID = r"^\d{6}[A-Za-z]?\z"
 _INTEGER = r"^ *[+-]?\d+ *\z"
 _DECIMAL = r"^ *[+-]?(?:\d+(?:[.,]\d*)?|[.,]\d+) *\z"
-_WHOLE_DECIMAL = r"^ *[+-]?(?:\d+(?:,0*)?|,0+) *\z"
+_WHOLE_DECIMAL = r"^ *[+-]?\d+(?:,0*)? *\z"
+_BARE_ZERO = r"^ *[+-]?,0+ *\z"
 _DATE = r"^\d\d?/\d\d?/(?!0000)\d{4}\z"
 _DATE_TIME = r"^\d\d?/\d\d?/(?!0000)\d{4}-\d\d?:\d\d?\z"
+_PADDED_DATE_LENGTH = len("31/01/2024")
+_PADDED_TIME_LENGTH = len("31/01/2024-06:35")
 
 
 def is_present(raw: Column) -> Column:
     """Whether the field holds anything other than null or a missing marker."""
-    return raw.isNotNull() & ~raw.isin(*MISSING_MARKERS)
+    return raw.isNotNull() & ~raw.isin(*_marker_literals())
 
 
 def is_order_id(raw: Column) -> Column:
@@ -55,7 +60,7 @@ def is_order_id(raw: Column) -> Column:
 
 def text(raw: Column) -> Column:
     """The text as it stands, untrimmed, with missing markers as null."""
-    return F.when(is_present(raw), raw)
+    return F.when(~raw.isin(*_marker_literals()), raw)
 
 
 def integer(raw: Column) -> Column:
@@ -75,7 +80,7 @@ def grouped_integer(raw: Column) -> Column:
 
 def plain_decimal(raw: Column) -> Column:
     """A number whose comma or dot is the decimal mark: ``1,5`` and ``1.5`` are both 1.5."""
-    return F.when(raw.rlike(_DECIMAL), _with_decimal_point(raw).try_cast(DECIMAL))
+    return F.when(raw.rlike(_DECIMAL), F.replace(raw, F.lit(","), F.lit(".")).try_cast(DECIMAL))
 
 
 def grouped_decimal(raw: Column) -> Column:
@@ -86,18 +91,27 @@ def grouped_decimal(raw: Column) -> Column:
 def whole_quantity(raw: Column) -> Column:
     """A grouped number that must be whole: ``1.000,00`` is 1000 and ``12,5`` is unreadable."""
     digits = _without_dots(raw)
-    number = _with_decimal_point(digits).try_cast("decimal(19,0)")
-    return F.when(digits.rlike(_WHOLE_DECIMAL), number.try_cast("bigint"))
+    whole_part = F.substring_index(digits, ",", 1).try_cast("bigint")
+    return F.when(digits.rlike(_WHOLE_DECIMAL), whole_part).when(digits.rlike(_BARE_ZERO), 0)
 
 
 def calendar_date(raw: Column) -> Column:
     """A date written ``31/01/2024``; day and month need no padding."""
-    return F.when(raw.rlike(_DATE), _iso_date(raw).try_cast("date"))
+    padded = F.concat_ws("-", raw.substr(7, 4), raw.substr(4, 2), raw.substr(1, 2))
+    unpadded = F.regexp_replace(raw, r"(\d+)/(\d+)/(\d+)", "$3-$2-$1")
+    iso = F.when(F.octet_length(raw) == _PADDED_DATE_LENGTH, padded).otherwise(unpadded)
+    return F.when(raw.rlike(_DATE), iso.try_cast("date"))
 
 
 def wall_clock_time(raw: Column) -> Column:
-    """A zoneless time written ``31/01/2024-06:35``; only the year needs padding."""
-    iso = F.concat_ws(" ", _iso_date(raw), F.substring_index(raw, "-", -1))
+    """A zoneless time written ``31/01/2024-06:35``; only the year needs padding.
+
+    Nearly all times are padded, and cutting those by position is much the faster way.
+    """
+    day = F.concat_ws("-", raw.substr(7, 4), raw.substr(4, 2), raw.substr(1, 2))
+    padded = F.concat_ws(" ", day, raw.substr(12, 5))
+    unpadded = F.regexp_replace(raw, r"(\d+)/(\d+)/(\d+)-", "$3-$2-$1 ")
+    iso = F.when(F.octet_length(raw) == _PADDED_TIME_LENGTH, padded).otherwise(unpadded)
     return F.when(raw.rlike(_DATE_TIME), iso.try_cast("timestamp_ntz"))
 
 
@@ -105,11 +119,6 @@ def _without_dots(raw: Column) -> Column:
     return F.replace(raw, F.lit("."))
 
 
-def _with_decimal_point(raw: Column) -> Column:
-    return F.replace(raw, F.lit(","), F.lit("."))
-
-
-def _iso_date(raw: Column) -> Column:
-    year = F.substring(F.substring_index(raw, "/", -1), 1, 4)
-    month = F.substring_index(F.substring_index(raw, "/", 2), "/", -1)
-    return F.concat_ws("-", year, month, F.substring_index(raw, "/", 1))
+@cache
+def _marker_literals() -> tuple[Column, ...]:
+    return tuple(F.lit(marker) for marker in MISSING_MARKERS)

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from makeready.functions import clock
-from makeready.functions.measures import as_doubles, or_zero, ratio, round3, total3
+from makeready.functions.measures import as_doubles, or_zero, ratio, round3, thousandths, total3
 from makeready.operators.joins import lookup
-from makeready.operators.slices import JOB_KEYS, SLICE_COLUMNS, completed_press_slices
+from makeready.operators.slices import JOB_KEYS, SLICE_COLUMNS, SLICE_HOURS, completed_press_slices
 from makeready.rules import DEFAULT_RULES, ShopRules
+from makeready.workspace import materialize
 
 DETAIL_COLUMNS = (
     *SLICE_COLUMNS,
@@ -30,11 +31,13 @@ DETAIL_COLUMNS = (
     "business_date",
 )
 
-_SLICE_HOURS = ("plan_setup_h", "plan_run_h", "setup_h", "run_h")
-
 
 def with_job_totals(slices: DataFrame) -> DataFrame:
-    """Add each job's totals to its slices, and drop the jobs that produced nothing."""
+    """Add each job's totals to its slices, and drop the jobs that produced nothing.
+
+    The slices are stored first, as totals and shares would otherwise each parse the log.
+    """
+    slices = materialize(slices)
     totals = slices.groupBy(*JOB_KEYS).agg(
         F.count("*").alias("job_slices"),
         F.sum("produced_qty").alias("order_produced_qty"),
@@ -44,7 +47,7 @@ def with_job_totals(slices: DataFrame) -> DataFrame:
         total3("run_h").alias("job_rounded_run_h"),
     )
     productive = totals.where(F.col("order_produced_qty") > 0)
-    return lookup(slices.withColumns(as_doubles(*_SLICE_HOURS)), productive, JOB_KEYS)
+    return lookup(slices.withColumns(as_doubles(*SLICE_HOURS)), productive, JOB_KEYS)
 
 
 def with_credited_output(slices: DataFrame, overrun_cap: Column | float) -> DataFrame:
@@ -71,7 +74,7 @@ def with_earned_hours(slices: DataFrame) -> DataFrame:
         "earned_setup_h": earned("plan_setup_h", "setup_h"),
         "earned_run_h": earned("adjusted_run_h", "run_h"),
     }
-    inputs = {name: round3(name) for name in (*_SLICE_HOURS, "capped_qty", "adjusted_run_h")}
+    inputs = {name: round3(name) for name in (*SLICE_HOURS, "capped_qty", "adjusted_run_h")}
     return slices.withColumns(parts | inputs).withColumn(
         "earned_h", round3(or_zero("earned_setup_h") + or_zero("earned_run_h"))
     )
@@ -101,17 +104,22 @@ def allocate(slices: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def earned_hours(
-    entries: DataFrame, plans: DataFrame, rules: ShopRules = DEFAULT_RULES
-) -> DataFrame:
-    """The earned-hours detail of typed entries and plans, each slice in the shift it started in."""
-    return allocate(completed_press_slices(entries, plans, rules), rules).select(
+def detail_of(slices: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """The earned-hours detail of press slices, each in the shift that it started in."""
+    return allocate(slices, rules).select(
         *DETAIL_COLUMNS,
         clock.minutes_into_shift(F.col("end_ts"), rules).cast("double").alias("into_shift_min"),
         clock.shift_by_start(F.col("start_ts"), rules).alias("shift"),
     )
 
 
+def earned_hours(
+    entries: DataFrame, plans: DataFrame, rules: ShopRules = DEFAULT_RULES
+) -> DataFrame:
+    """The earned-hours detail of typed entries and plans."""
+    return detail_of(completed_press_slices(entries, plans, rules), rules)
+
+
 def reshift_by_duration(detail: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """The same detail with ``elapsed_min``, and a shift for short slices only.
 
@@ -123,3 +131,8 @@ def reshift_by_duration(detail: DataFrame, rules: ShopRules = DEFAULT_RULES) ->
         elapsed.cast("double").alias("elapsed_min"),
         clock.shift_by_duration(F.col("start_ts"), elapsed, rules).alias("shift"),
     )
+
+
+def actual_thousandths() -> Column:
+    """A detail row's logged setup and run hours together, in thousandths."""
+    return thousandths("setup_h") + thousandths("run_h")

@@ -31,17 +31,21 @@ def has_entry_keys() -> Column:
     return parsing.is_present(F.col("machine_id")) & parsing.is_order_id(F.col("order_id"))
 
 
+def typed_entry_fields() -> dict[str, Column]:
+    """The typed value of each log field. An unreadable stage becomes ``UNKNOWN_STAGE``."""
+    typed = _typed_fields(ENTRY_FIELDS)
+    return typed | {"stage": F.coalesce(typed["stage"], F.lit(UNKNOWN_STAGE))}
+
+
 def type_entries(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Type the log rows that have valid keys. An unreadable stage becomes ``UNKNOWN_STAGE``.
+    """Type the log rows that have valid keys.
 
-    Other unreadable values become null. With ``strict``, an unreadable quantity, duration or
-    cost anywhere in ``raw`` raises :class:`UnreadableFieldError` instead.
+    Unreadable values become null. With ``strict``, an unreadable quantity, duration or cost
+    anywhere in ``raw`` raises :class:`UnreadableFieldError` instead.
     """
     if strict:
         _require_readable(raw, ENTRY_FIELDS)
-    typed = _typed_fields(ENTRY_FIELDS)
-    typed["stage"] = F.coalesce(typed["stage"], F.lit(UNKNOWN_STAGE))
-    return raw.where(has_entry_keys()).withColumns(typed)
+    return raw.where(has_entry_keys()).withColumns(typed_entry_fields())
 
 
 def type_plans(raw: DataFrame, strict: bool = False) -> DataFrame:

@@ -1,16 +1,19 @@
 """Collapse log entries to slices: one employee's work on one order stage on one calendar day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from makeready.functions.measures import total_of_type
+from makeready.operators.filters import keep
 from makeready.operators.joins import lookup
 from makeready.operators.preparation import order_planned_quantities
 from makeready.rules import COMPLETED, DEFAULT_RULES, IDLE, RUN, SETUP, ShopRules
 
 # A job is one stage of one order.
 JOB_KEYS = ("order_id", "stage")
+SLICE_KEYS = (*JOB_KEYS, "employee", "calc_date")
 
+SLICE_HOURS = ("plan_setup_h", "plan_run_h", "setup_h", "run_h")
 SLICE_COLUMNS = (
     "order_id",
     "employee",
@@ -37,32 +40,40 @@ def completed(plans: DataFrame) -> DataFrame:
     return plans.where(F.col("status") == COMPLETED)
 
 
-def planned_jobs(plans: DataFrame) -> DataFrame:
+def planned_jobs(plans: DataFrame, *facts: Column) -> DataFrame:
     """One row per job: its number of ``plan_rows`` and the greatest of each planned duration.
 
     Joining this summary stands in for pairing every entry with every plan row of its job.
+    ``facts`` are further aggregates over the job's plan rows.
     """
     return plans.groupBy(*JOB_KEYS).agg(
         F.count("*").alias("plan_rows"),
         F.max("plan_setup_h").alias("plan_setup_h"),
         F.max("plan_run_h").alias("plan_run_h"),
+        *facts,
     )
 
 
+def is_somebodys_work() -> Column:
+    """Whether an entry has an employee and is not idle. Never null."""
+    return ~F.col("entry_type").eqNullSafe(IDLE) & F.col("employee").isNotNull()
+
+
 def collapse_work(entries: DataFrame) -> DataFrame:
     """One row per slice of the entries that have an employee and an end and are not idle.
 
     Entries of a null or unknown type add no hours but take part in everything else. A slice
     gets its latest start and end, its greatest output, and the first machine named in file
-    order, which is the order of ``src_seq``.
+    order. That is the order of ``src_seq``, and ``machine_seq`` tells where it was named.
     """
-    is_work = ~F.col("entry_type").eqNullSafe(IDLE)
     named_at = F.when(F.col("machine").isNotNull(), F.col("src_seq"))
     return (
-        entries.where(is_work & F.col("employee").isNotNull() & F.col("end_ts").isNotNull())
-        .groupBy(*JOB_KEYS, "employee", F.col("end_ts").cast("date").alias("calc_date"))
+        keep(entries.where(is_somebodys_work()), F.col("end_ts").isNotNull())
+        .withColumn("calc_date", F.col("end_ts").cast("date"))
+        .groupBy(*SLICE_KEYS)
         .agg(
             F.min_by("machine", named_at).alias("machine"),
+            F.min(named_at).alias("machine_seq"),
             F.max("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),
             F.max("produced_qty").alias("produced_qty"),
@@ -72,26 +83,39 @@ def collapse_work(entries: DataFrame) -> DataFrame:
     )
 
 
-def match_with_plans(work: DataFrame, plans: DataFrame, quantities: DataFrame) -> DataFrame:
+def combine_work(parts: DataFrame) -> DataFrame:
+    """Turn :func:`collapse_work` of several parts of a log into that of the whole log."""
+    return parts.groupBy(*SLICE_KEYS).agg(
+        F.min_by("machine", "machine_seq").alias("machine"),
+        F.min("machine_seq").alias("machine_seq"),
+        *(F.max(name).alias(name) for name in ("start_ts", "end_ts", "produced_qty")),
+        *(F.sum(name).alias(name) for name in ("setup_h", "run_h")),
+    )
+
+
+def match_with_jobs(work: DataFrame, jobs: DataFrame, quantities: DataFrame) -> DataFrame:
     """Give collapsed work its planned hours and quantity; work without a plan row drops out.
 
     Work counts once for each plan row of its job, so k rows multiply its hours by k.
     """
-    jobs = planned_jobs(plans).join(quantities, "order_id")
-    return lookup(work, jobs, JOB_KEYS).withColumns(
+    return lookup(work, jobs.join(quantities, "order_id"), JOB_KEYS).withColumns(
         {hours: F.col(hours) * F.col("plan_rows") for hours in ("setup_h", "run_h")}
     )
 
 
-def completed_press_slices(
-    entries: DataFrame, plans: DataFrame, rules: ShopRules = DEFAULT_RULES
+def press_slices_of(
+    entries: DataFrame, jobs: DataFrame, rules: ShopRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The slices of press jobs that the plan marks completed. Hours are still exact decimals.
+    """The press slices of some :func:`planned_jobs`. Hours are still exact decimals.
 
     ``entries`` must hold all stages, because any of them can set an order's planned quantity.
     """
-    return match_with_plans(
-        collapse_work(at_press(entries, rules)),
-        at_press(completed(plans), rules),
-        order_planned_quantities(entries),
-    )
+    work = collapse_work(at_press(entries, rules)).drop("machine_seq")
+    return match_with_jobs(work, jobs, order_planned_quantities(entries))
+
+
+def completed_press_slices(
+    entries: DataFrame, plans: DataFrame, rules: ShopRules = DEFAULT_RULES
+) -> DataFrame:
+    """The slices of the press jobs that the plan marks completed."""
+    return press_slices_of(entries, planned_jobs(at_press(completed(plans), rules)), rules)

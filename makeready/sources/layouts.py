@@ -1,6 +1,6 @@
 """The fields of the two exports, in file order, each with the function that reads it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -61,6 +61,23 @@ PLAN_FIELDS: Mapping[str, FieldReader] = {
     "budgeted_cost": parsing.grouped_decimal,
 }
 
+_RESULT_TYPES: Mapping[FieldReader, str] = {
+    parsing.text: "string",
+    parsing.integer: "bigint",
+    parsing.stage_suffix: "bigint",
+    parsing.grouped_integer: "bigint",
+    parsing.whole_quantity: "bigint",
+    parsing.plain_decimal: parsing.DECIMAL,
+    parsing.grouped_decimal: parsing.DECIMAL,
+    parsing.calendar_date: "date",
+    parsing.wall_clock_time: "timestamp_ntz",
+}
+
+
+def typed_schema(fields: Mapping[str, FieldReader], names: Iterable[str] | None = None) -> str:
+    """The columns that the named fields, or all of them, become once they are read."""
+    return ", ".join(f"{name} {_RESULT_TYPES[fields[name]]}" for name in names or fields)
+
 
 @dataclass(frozen=True)
 class FileLayout:

@@ -2,9 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from makeready.sources.folders import Folder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -27,8 +37,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute ``rows`` once into a scratch table and cut their lineage.
+
+    Readers of the table scan only the columns they need, and Spark picks their joins by its
+    real size. It is removed when the enclosing :func:`scratch_scope` or the application ends.
+    """
+    spark = rows.sparkSession
+    scratch = Folder(spark, new_folder(spark, "scratch"))
+    rows.write.parquet(scratch.path)
+    scope = _scope.get()
+    if scope is None:
+        scratch.remove_at_exit()
+    else:
+        scope.callback(scratch.remove)
+    return spark.read.schema(rows.schema).parquet(scratch.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made in the block when it ends, as each stream batch must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps together, so that a small one uses cores a large one leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+        return [step.result() for step in running]
