@@ -1,0 +1,224 @@
+"""Alerts on the live feeds: overruns, late entries, and changes to completed work."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from makeready.functions import clock
+from makeready.functions.measures import or_zero
+from makeready.operators.filters import keep
+from makeready.operators.joins import lookup
+from makeready.operators.ordered import max_before, order_within, sum_before
+from makeready.operators.preparation import type_entries, type_plans
+from makeready.operators.slices import JOB_KEYS, completed, is_somebodys_work
+from makeready.rules import DAY_MINUTES, DEFAULT_RULES, ShopRules
+from makeready.sources.stored import StoredTable, id_bucket
+from makeready.streaming.batches import appending_to, in_steps, without_copies
+from makeready.streaming.replay import replay
+from makeready.workspace import materialize, new_folder, side_by_side
+
+_PEAK_KEYS = ("order_id", "employee", "calc_date")
+_PEAKS = (
+    "order_id string, employee string, calc_date date, planned_qty bigint, produced_qty bigint, "
+    "bucket int"
+)
+_OVERRUNS = "order_id string, src_seq bigint, planned_qty bigint, output_qty bigint"
+_LATE_ENTRIES = (
+    "src_seq bigint, machine_id string, order_id string, business_date date, reached_date date, "
+    "days_late bigint"
+)
+_MATCHES = {
+    "plan_seq": "bigint",
+    "entry_seq": "bigint",
+    "order_id": "string",
+    "stage": "bigint",
+    "entry_id": "string",
+    "is_void": "boolean",
+    "completed_at": "timestamp_ntz",
+    "changed_at": "timestamp_ntz",
+}
+
+
+class OverrunAlerts:
+    """One alert per order, at the entry that takes its press output past what can be credited.
+
+    Output is the sum of each slice's greatest quantity, so those peaks are stored. Entries
+    outside any slice only raise the planned quantity, under a null employee and date. Batches
+    must come in the order of ``src_seq``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rules: ShopRules = DEFAULT_RULES) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._rules = rules
+        self._peaks = StoredTable(spark, f"{folder}/slice_peaks", _PEAKS, _PEAK_KEYS, "bucket")
+        self._alerts = StoredTable(spark, f"{folder}/overrun_alerts", _OVERRUNS)
+
+    def follow(self, raw_entries: DataFrame) -> DataStreamWriter:
+        """The writer for a stream of raw log rows."""
+        is_press_work = (F.col("stage") == self._rules.press_stage) & is_somebodys_work()
+        in_slice = F.col("calc_date").isNotNull()
+        readings = (
+            type_entries(raw_entries)
+            .withColumn("calc_date", F.when(is_press_work, F.col("end_ts").cast("date")))
+            .withColumns({n: F.when(in_slice, F.col(n)) for n in ("employee", "produced_qty")})
+            .select(*_PEAK_KEYS, "planned_qty", "produced_qty", "src_seq")
+        )
+        return in_steps(readings, self._folder, self._step)
+
+    def read(self) -> DataFrame:
+        """The alerts, with the order's planned quantity and output at that moment."""
+        return self._alerts.read()
+
+    def _step(self, readings: DataFrame, version: int) -> None:
+        peaks, alerts = self._peaks.at(version), self._alerts.at(version)
+        distinct = readings.groupBy(*_PEAK_KEYS, "planned_qty", "produced_qty").agg(
+            F.min("src_seq").alias("src_seq"), id_bucket("order_id").alias("bucket")
+        )
+        alerted = alerts.read().select("order_id")
+        new = materialize(lookup(distinct, alerted, ["order_id"], "left_anti"))
+        earlier = peaks.rows_for(new.select("order_id", "bucket").distinct())
+        known = new.unionByName(earlier, allowMissingColumns=True)
+        new_peaks = known.groupBy(*_PEAK_KEYS, "bucket").agg(
+            *(F.max(name).alias(name) for name in ("planned_qty", "produced_qty"))
+        )
+        side_by_side(
+            self._spark,
+            lambda: alerts.merge(self._first_overruns(known)),
+            lambda: peaks.merge(new_peaks),
+        )
+
+    def _first_overruns(self, known: DataFrame) -> DataFrame:
+        """Stored peaks have no ``src_seq``, and so come before the batch's readings.
+
+        The window holds the distinct quantities that one person logged for one order on one day.
+        """
+        in_slice = Window.partitionBy(*_PEAK_KEYS).orderBy("src_seq")
+        peak, old_peak = (
+            or_zero(F.max("produced_qty").over(in_slice.rowsBetween(Window.unboundedPreceding, n)))
+            for n in (0, -1)
+        )
+        gains = known.withColumn("gain", peak.cast("decimal(19,0)") - old_peak)
+        progress = order_within(gains, ["order_id"], ["src_seq", "employee", "calc_date"])
+        progress = progress.with_earlier(
+            planned_before=max_before(F.col("planned_qty")), output_before=sum_before(F.col("gain"))
+        )
+        planned = F.greatest("planned_qty", "planned_before")
+        output = F.col("output_before") + F.col("gain")
+        limit = planned * F.lit(self._rules.overrun_cap).cast("decimal(9,6)")
+        moment = F.struct("src_seq", planned.alias("planned_qty"), output.alias("output_qty"))
+        return (
+            progress.rows.where(F.col("src_seq").isNotNull() & (planned > 0) & (output > limit))
+            .groupBy("order_id")
+            .agg(F.min(moment).alias("first"))
+            .select("order_id", "first.*")
+        )
+
+
+class LateEntries:
+    """Entries that arrive after their machine has reached a later business date.
+
+    Batches must come in the order of ``src_seq``. Only each machine's latest date is kept.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rules: ShopRules = DEFAULT_RULES) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._rules = rules
+        self._late = StoredTable(spark, f"{folder}/late_entries", _LATE_ENTRIES)
+        self._reached = StoredTable(
+            spark, f"{folder}/reached_dates", "machine_id string, business_date date"
+        )
+
+    def follow(self, raw_entries: DataFrame) -> DataStreamWriter:
+        """The writer for a stream of raw log rows."""
+        day = clock.business_date(F.col("end_ts"), self._rules).alias("business_date")
+        entries = keep(type_entries(raw_entries), F.col("end_ts").isNotNull())
+        dated = entries.select("src_seq", "machine_id", "order_id", day)
+        return in_steps(dated, self._folder, self._step)
+
+    def read(self) -> DataFrame:
+        """The late entries, with the date that their machine had reached."""
+        return self._late.read()
+
+    def _step(self, dated: DataFrame, version: int) -> None:
+        reached = self._reached.at(version)
+        known = dated.unionByName(reached.read(), allowMissingColumns=True)
+        arrivals = order_within(known, ["machine_id"], [F.asc_nulls_first("src_seq")])
+        late = (
+            arrivals.with_earlier(reached_date=max_before(F.col("business_date")))
+            .rows.withColumn("days_late", F.datediff("reached_date", "business_date"))
+            .where("days_late > 0")
+        )
+        latest = F.max("business_date").alias("business_date")
+        side_by_side(
+            self._spark,
+            lambda: self._late.at(version).merge(late),
+            lambda: reached.replace(arrivals.rows.groupBy("machine_id").agg(latest)),
+        )
+
+
+class ChangesAfterCompletion:
+    """Log updates made within ``days`` after their order stage was reported completed.
+
+    The feeds meet in a stream-stream join, so either side may come first. The join key includes
+    a period of ``days``, which keeps old rows from being compared, and one of ``lanes``, which
+    spreads a standing order's updates over that many tasks. Neither can change on a restart.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, days: int = 7, lanes: int = 8) -> None:
+        self._spark = spark
+        self._path = f"{folder}/changes_after_completion"
+        self._days = days
+        self._lanes = lanes
+
+    def follow(self, raw_entry_updates: DataFrame, raw_plan_updates: DataFrame) -> DataStreamWriter:
+        """The writer for the two raw update feeds."""
+        edits = type_entries(raw_entry_updates).selectExpr(
+            "update_seq AS entry_seq", *JOB_KEYS, "entry_id", "is_void", "changed_at"
+        )
+        edits = without_copies(edits, "entry_seq").withColumns(
+            {"period": self._period("changed_at"), "lane": F.pmod(F.hash("entry_seq"), self._lanes)}
+        )
+        completions = completed(type_plans(raw_plan_updates.where("not is_void"))).selectExpr(
+            "update_seq AS plan_seq", *JOB_KEYS, "changed_at AS completed_at"
+        )
+        period = self._period("completed_at")
+        completions = (
+            without_copies(completions, "plan_seq")
+            .withColumn("period", F.explode(F.array(period, period + 1)))
+            .withColumn("lane", F.explode(F.lit(list(range(self._lanes)))))
+        )
+        matches = edits.join(completions, [*JOB_KEYS, "period", "lane"]).where(
+            f"changed_at > completed_at AND changed_at <= completed_at + INTERVAL {self._days} DAYS"
+        )
+        return appending_to(matches.select(*_MATCHES), self._path)
+
+    def read(self) -> DataFrame:
+        """Each pair of a completion and a later log update."""
+        schema = ", ".join(f"{name} {kind}" for name, kind in _MATCHES.items())
+        return self._spark.read.schema(schema).parquet(self._path)
+
+    def _period(self, moment: str) -> Column:
+        return F.floor(clock.minute_number(F.col(moment)) / (self._days * DAY_MINUTES))
+
+
+def stream_overrun_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the time log, and alert once for each order that overruns its quantity."""
+    alerts = OverrunAlerts(spark, new_folder(spark, "overrun_alerts"))
+    replay(spark, data_dir, ["time_entries"], alerts.follow)
+    return alerts.read()
+
+
+def stream_late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the time log, and catch the entries that restate a day already reported."""
+    late = LateEntries(spark, new_folder(spark, "late_entries"))
+    replay(spark, data_dir, ["time_entries"], late.follow)
+    return late.read()
+
+
+def stream_changes_after_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both update feeds, and flag log changes made within a week after completion."""
+    matches = ChangesAfterCompletion(spark, new_folder(spark, "changes_after_completion"))
+    replay(spark, data_dir, ["entry_updates", "plan_updates"], matches.follow)
+    return matches.read()
