@@ -15,6 +15,11 @@ from importlib.resources import files
 _PACKAGES = ("plans", "streaming")
 
 
+def defined_names() -> set[str]:
+    """The results, and the steps toward them, that have a definition."""
+    return set(_texts())
+
+
 def definition(name: str, given: Collection[str] = ()) -> str:
     """One self-contained query for the named result, over the raw tables and those ``given``."""
     steps = (f"{step} AS MATERIALIZED (\n{_body(step)})" for step in _steps(name, given))
@@ -23,7 +28,7 @@ def definition(name: str, given: Collection[str] = ()) -> str:
 
 def _steps(name: str, given: Collection[str]) -> list[str]:
     """``name``, after all the definitions that it reads."""
-    read = set(re.findall(r"\b(?:FROM|JOIN) (\w+)", _texts()[name])) & _texts().keys()
+    read = set(re.findall(r"\b(?:FROM|JOIN) (\w+)", _texts()[name])) & defined_names()
     inputs = sorted(read.difference(given, _local_names(name)))
     return [*dict.fromkeys(step for table in inputs for step in _steps(table, given)), name]
 

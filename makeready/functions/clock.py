@@ -8,7 +8,7 @@ shift of the previous business date.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from makeready.rules import DEFAULT_RULES, NO_SHIFT, SHIFT_MINUTES, SHIFTS, ShopRules
+from makeready.rules import DEFAULT_RULES, NO_SHIFT, SHIFTS, SHIFT_MINUTES, ShopRules
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 

@@ -20,17 +20,16 @@ def is_blank(line: Column) -> Column:
 
 def split_fields(line: Column, separator: str) -> Column:
     """All fields of the line, empty ones included, still in their quotes."""
-    field = f'("(?:[^"]++|"")*+"|[^{separator}]*+)[{separator}]'
+    end = f"\\{separator}"
+    field = f'((?:"[^"]*+")++|[^{end}]*+){end}'
     quote_aware = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field))
-    return F.when(line.contains(_QUOTE), quote_aware).otherwise(
-        F.split(line, f"[{separator}]", limit=-1)
-    )
+    return F.when(line.contains(_QUOTE), quote_aware).otherwise(F.split(line, end, limit=-1))
 
 
 def unquote(field: Column) -> Column:
     """The text that a field of :func:`split_fields` stands for."""
     inside = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.like(f"{_QUOTE}%{_QUOTE}")
+    is_quoted = field.startswith(_QUOTE) & field.endswith(_QUOTE) & (field != _QUOTE)
     return F.when(is_quoted, F.replace(inside, F.lit(_QUOTE * 2), F.lit(_QUOTE))).otherwise(field)
 
 

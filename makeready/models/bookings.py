@@ -4,28 +4,32 @@ Both models are linear in hashed features, so their size is fixed however many m
 product families there are, and unseen values need no special care.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import date
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from makeready.functions.measures import as_doubles, ratio, total
 from makeready.models import HOLDOUT_FROM
-from makeready.operators.filters import keep
-from makeready.operators.slices import completed
-from makeready.plans.inputs import load_plans
+from makeready.operators.filters import completed, keep
+from makeready.plans.inputs import load_completed_plans
 from makeready.plans.schedule import finished_jobs
 from makeready.workspace import materialize
 
-_JOB_SLOTS = 1 << 12
-_MACHINE_SLOTS = 1 << 14
+Predictor = Callable[[DataFrame], DataFrame]
+
+_FEATURE_SLOTS = 1 << 15
+# However large the fleet, it takes no more slots than these and cannot crowd out other features.
+_MACHINE_SLOTS = 1 << 13
 # The ridge penalty, as a number of cases: a value seen less often has most of its effect held back.
 _PRIOR_CASES = 2.0
-_FITTING = {"maxIter": 25, "tol": 1e-4, "standardization": False}
+_FITTING = {"maxIter": 25, "tol": 1e-4, "standardization": False, "weightCol": "cases"}
 _LONGEST_SPAN_DAYS = 7
 
 
@@ -35,25 +39,27 @@ def predict_run_hours(plans: DataFrame, holdout_from: date = HOLDOUT_FROM) -> Da
     The model learns the logarithm of real over planned hours, so it corrects the planners'
     figure by a factor. Without training cases that figure stands.
     """
-    planned, real = F.col("plan_run_h").cast("double"), F.col("effective_run_h").cast("double")
-    is_case = F.col("finish_date").isNotNull() & (planned > 0) & (real > 0)
-    labelled = keep(completed(plans), is_case).withColumn("label", F.log(real / planned))
-    training, held_out = _featurised(
-        labelled.withColumn("is_held_out", F.col("finish_date") >= holdout_from),
-        categories=["stage", "order_type", "machine_code", "pass_count"],
-        numbers={"log_run_h": F.log(planned)},
-        kept=["plan_run_h", "effective_run_h"],
-    )
-    factor = F.lit(1.0)
-    if cases := training.count():
-        learner = LinearRegression(regParam=_PRIOR_CASES / cases, **_FITTING)
-        held_out, factor = learner.fit(training).transform(held_out), F.exp("prediction")
-    return held_out.select(
-        "src_seq",
-        planned.alias("plan_run_h"),
-        real.alias("effective_run_h"),
-        (planned * factor).alias("predicted_run_h"),
+    hours = as_doubles("plan_run_h", "effective_run_h")
+    is_case = F.expr("finish_date IS NOT NULL AND plan_run_h > 0 AND effective_run_h > 0")
+    cases = keep(completed(plans), is_case).withColumns(hours)
+    is_held_out = F.col("finish_date") >= holdout_from
+    predict = fit_run_hours(keep(cases, ~is_held_out))
+    return predict(keep(cases, is_held_out)).select("src_seq", *hours, "predicted_run_h")
+
+
+def fit_run_hours(cases: DataFrame) -> Predictor:
+    """Learn from plan rows with planned and real run hours; the result adds ``predicted_run_h``."""
+    features = _Features(
+        {name: F.col(name) for name in ("stage", "order_type", "machine_code", "pass_count")}
     )
+    overrun = F.log(ratio("effective_run_h", "plan_run_h"))
+    training = features.summarise(cases, [], F.avg(overrun).alias("label"))
+    size = training.agg(total("cases")).first()[0]
+    planned = F.col("plan_run_h").cast("double")
+    if not size:
+        return lambda jobs: jobs.withColumn("predicted_run_h", planned)
+    model = LinearRegression(regParam=_PRIOR_CASES / size, **_FITTING).fit(training)
+    return features.predictor(model, (planned * F.exp("prediction")).alias("predicted_run_h"))
 
 
 def predict_late_finish(plans: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
@@ -61,60 +67,63 @@ def predict_late_finish(plans: DataFrame, holdout_from: date = HOLDOUT_FROM) ->
 
     A job due earlier that finished later is left out: its outcome was not yet known.
     """
-    is_held_out = F.col("calc_end_date") >= holdout_from
+    cases = finished_jobs(plans).withColumn("was_late", F.col("delay_days") > 0)
+    was_known = F.greatest("calc_end_date", "finish_date") < holdout_from
+    predict = fit_late_finish(keep(cases, was_known))
+    held_out = keep(cases, F.col("calc_end_date") >= holdout_from)
+    return predict(held_out).select("src_seq", "was_late", "late_risk")
+
+
+def fit_late_finish(cases: DataFrame) -> Predictor:
+    """Learn from plan rows with ``was_late``; the result adds ``late_risk``."""
     span = F.datediff("calc_end_date", "calc_start_date")
-    facts = {
-        "label": (F.col("delay_days") > 0).cast("double"),
-        "is_held_out": is_held_out,
+    categories = {
+        **{name: F.col(name) for name in ("stage", "order_type", "machine_code", "sequence_no")},
         "span": F.when(span < 0, -1).when(span >= 0, F.least(span, F.lit(_LONGEST_SPAN_DAYS))),
-        "due_weekday": F.dayofweek("calc_end_date"),
+        "size": F.floor(F.log2(F.greatest("scheduled_h", F.lit(0)) + 1)),
     }
-    hours = ("plan_setup_h", "plan_run_h", "scheduled_h")
-    cases = keep(finished_jobs(plans), is_held_out | (F.col("finish_date") < holdout_from))
-    training, held_out = _featurised(
-        cases.withColumns(facts),
-        categories=["stage", "order_type", "machine_code", "sequence_no", "span", "due_weekday"],
-        numbers={f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in hours},
-    )
-    size, late = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-    risk = F.lit((late + 1) / (size + 2))
-    if 0 < late < size:
-        learner = LogisticRegression(regParam=_PRIOR_CASES / size, **_FITTING)
-        held_out = learner.fit(training).transform(held_out)
-        risk = vector_to_array(F.col("probability"))[1]
-    was_late = F.col("label") > 0
-    return held_out.select("src_seq", was_late.alias("was_late"), risk.alias("late_risk"))
+    features = _Features(categories)
+    training = features.summarise(cases, [F.col("was_late").cast("int").alias("label")])
+    size, late = training.agg(total("cases"), total(F.col("cases") * F.col("label"))).first()
+    if late in (0, size):
+        return lambda jobs: jobs.withColumn("late_risk", F.lit((late + 1) / (size + 2)))
+    model = LogisticRegression(regParam=_PRIOR_CASES / size, **_FITTING).fit(training)
+    return features.predictor(model, vector_to_array(F.col("probability"))[1].alias("late_risk"))
 
 
 def run_hours_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted beside planned and real run hours of recent jobs."""
-    return predict_run_hours(load_plans(spark, data_dir))
+    return predict_run_hours(load_completed_plans(spark, data_dir))
 
 
 def late_finish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted risk that recent jobs end late, beside whether they did."""
-    return predict_late_finish(load_plans(spark, data_dir))
+    return predict_late_finish(load_completed_plans(spark, data_dir))
 
 
-def _featurised(
-    cases: DataFrame,
-    categories: Sequence[str],
-    numbers: Mapping[str, Column],
-    kept: Sequence[str] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """The training and the held-out cases with their ``features``.
+class _Features:
+    """Some categories of a job, and its machine, as one hashed vector."""
 
-    Machines are hashed apart, so that a large fleet cannot crowd out the other features.
-    """
-    machine = "scheduled_machine_id"
-    inputs = [*categories, *numbers]
-    cases = cases.withColumns(dict(numbers))
-    cases = materialize(cases.select("src_seq", "label", "is_held_out", machine, *inputs, *kept))
-    job = FeatureHasher(numFeatures=_JOB_SLOTS, inputCols=inputs, outputCol="job")
-    for step in (
-        job.setCategoricalCols(list(categories)),
-        FeatureHasher(numFeatures=_MACHINE_SLOTS, inputCols=[machine], outputCol="machine"),
-        VectorAssembler(inputCols=["job", "machine"], outputCol="features"),
-    ):
-        cases = step.transform(cases)
-    return cases.where("not is_held_out"), cases.where("is_held_out")
+    def __init__(self, categories: Mapping[str, Column]) -> None:
+        machine = F.pmod(F.hash("scheduled_machine_id"), _MACHINE_SLOTS)
+        self._values = {f"by_{name}": value for name, value in categories.items()}
+        self._values["by_machine"] = machine
+        names = list(self._values)
+        self._hasher = FeatureHasher(
+            numFeatures=_FEATURE_SLOTS, inputCols=names, categoricalCols=names, outputCol="features"
+        )
+
+    def summarise(self, cases: DataFrame, keys: list[Column], *measures: Column) -> DataFrame:
+        """Cases that look alike as one weighted row, so that fitting iterates over few."""
+        alike = cases.withColumns(self._values).groupBy(*self._values, *keys)
+        summary = materialize(alike.agg(F.count("*").alias("cases"), *measures))
+        return self._hasher.transform(summary)
+
+    def predictor(self, model: Model, answer: Column) -> Predictor:
+        """A transform that adds the model's ``answer`` to plan rows."""
+
+        def predict(jobs: DataFrame) -> DataFrame:
+            hashed = self._hasher.transform(jobs.withColumns(self._values))
+            return model.transform(hashed).select(*jobs.columns, answer)
+
+        return predict

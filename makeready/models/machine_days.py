@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from makeready.functions.clock import business_date
 from makeready.functions.measures import ratio, total_of_type
-from makeready.operators.filters import keep
+from makeready.operators.filters import keep, of_type
 from makeready.plans.inputs import load_entries
 from makeready.rules import DEFAULT_RULES, IDLE, RUN, SETUP, ShopRules
 from makeready.workspace import materialize
@@ -26,7 +26,7 @@ _SETTLED_SHARE = 0.005
 
 def time_shares(entries: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """Per machine and business date, the parts of its hours spent on setup, run and idling."""
-    timed = entries.where(F.col("entry_type").isin(*_SHARES.values()))
+    timed = of_type(entries, *_SHARES.values())
     timed = keep(timed, F.col("end_ts").isNotNull() & (F.col("spent_h") > 0))
     # Dividing whole numbers gives days with the same mix the very same shares.
     micro_h = (F.col("spent_h") * 1_000_000).cast("double")

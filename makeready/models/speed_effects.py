@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from makeready.operators.equations import solve_by_conjugate_gradients
-from makeready.operators.slices import at_press
+from makeready.operators.filters import at_press
 from makeready.plans.inputs import load_entries
 from makeready.plans.speeds import productive_runs
-from makeready.rules import DEFAULT_RULES, ShopRules
+from makeready.rules import DEFAULT_RULES, RUN, ShopRules
 from makeready.workspace import materialize
 
 
@@ -56,7 +56,7 @@ def fit_speed_effects(
 
 def employee_machine_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each press's speed and each operator's multiplier, either one free of the other."""
-    return fit_speed_effects(load_entries(spark, data_dir))
+    return fit_speed_effects(load_entries(spark, data_dir, [RUN]))
 
 
 def _solve_directly(cells: DataFrame, members: DataFrame, names: list[str]) -> DataFrame:

@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 from makeready.functions import clock
 from makeready.functions.measures import as_doubles, or_zero, ratio, round3, thousandths, total3
-from makeready.operators.joins import lookup
-from makeready.operators.slices import JOB_KEYS, SLICE_COLUMNS, SLICE_HOURS, completed_press_slices
+from makeready.operators.joins import GROUP_ROWS, salted_lookup
+from makeready.operators.slices import (
+    JOB_KEYS,
+    SLICE_COLUMNS,
+    SLICE_HOURS,
+    SLICE_OF_JOB,
+    completed_press_slices,
+)
 from makeready.rules import DEFAULT_RULES, ShopRules
 from makeready.workspace import materialize
 
@@ -46,8 +52,9 @@ def with_job_totals(slices: DataFrame) -> DataFrame:
         total3("setup_h").alias("job_rounded_setup_h"),
         total3("run_h").alias("job_rounded_run_h"),
     )
-    productive = totals.where(F.col("order_produced_qty") > 0)
-    return lookup(slices.withColumns(as_doubles(*SLICE_HOURS)), productive, JOB_KEYS)
+    productive = totals.where("order_produced_qty > 0").withColumn(GROUP_ROWS, F.col("job_slices"))
+    slices = slices.withColumns(as_doubles(*SLICE_HOURS))
+    return salted_lookup(slices, productive, JOB_KEYS, SLICE_OF_JOB)
 
 
 def with_credited_output(slices: DataFrame, overrun_cap: Column | float) -> DataFrame:

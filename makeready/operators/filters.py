@@ -1,8 +1,25 @@
-"""Filtering on values that are costly to compute."""
+"""The filters that most jobs start with."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from makeready.rules import COMPLETED, DEFAULT_RULES, ShopRules
+
+
+def at_press(rows: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """Keep the typed entries or plan rows of the press stage."""
+    return rows.where(F.col("stage") == rules.press_stage)
+
+
+def completed(plans: DataFrame) -> DataFrame:
+    """Keep the plan rows, raw or typed, whose status is exactly ``COMPLETED``."""
+    return plans.where(F.col("status") == COMPLETED)
+
+
+def of_type(entries: DataFrame, *types: str) -> DataFrame:
+    """Keep the entries, raw or typed, of exactly these types."""
+    return entries.where(F.col("entry_type").isin(*types))
+
 
 def keep(rows: DataFrame, condition: Column) -> DataFrame:
     """Like ``where``, for conditions on columns that were just parsed from text.

@@ -1,12 +1,16 @@
 """Equi-joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+GROUP_ROWS = "group_rows"
+
+_SALTED_KEYS = 100
+_ROWS_PER_SALT = 2000
+_MOST_SALTS = 8192
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``facts`` that hold one row per key. Null keys match each other.
@@ -20,5 +24,25 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     renamed = {key: f"_fact_{key}" for key in keys}
-    matches = reduce(and_, (F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()))
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{name}`" for key, name in renamed.items()))
     return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def salted_lookup(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner :func:`lookup` for keys known to be skewed, that needs no adaptive execution.
+
+    ``facts`` say in ``GROUP_ROWS`` about how many rows each key has. The hundred largest keys,
+    which include every one with 1% of the rows, get salts in proportion: their rows pick one by
+    the columns ``spread_by``, and only their facts are repeated.
+    """
+    wanted = F.least(F.ceil(F.col(GROUP_ROWS) / _ROWS_PER_SALT), F.lit(_MOST_SALTS))
+    # Both uses of the facts need all of their columns, so Spark shuffles them only once.
+    largest = facts.orderBy(F.desc(GROUP_ROWS), *facts.columns).limit(_SALTED_KEYS)
+    largest = F.broadcast(largest.select(*keys, wanted.alias("_salts")))
+    picked = F.pmod(F.hash(*spread_by), F.coalesce("_salts", F.lit(1)))
+    offered = F.sequence(F.lit(0), F.nvl2("_salts", wanted, F.lit(1)) - 1)
+    salted_rows = lookup(rows, largest, keys, "left").withColumn("_salt", picked)
+    salted_facts = lookup(facts, largest, keys, "left").withColumn("_salt", F.explode(offered))
+    return lookup(salted_rows, salted_facts, [*keys, "_salt"]).drop("_salt", "_salts", GROUP_ROWS)

@@ -17,6 +17,7 @@ from makeready.workspace import materialize
 
 _BLOCK = "_block"
 _POSITION = "_position"
+_ONLY_GROUP = "_only_group"
 
 
 @dataclass(frozen=True)
@@ -120,14 +121,17 @@ def order_within(
     """Put the rows of each group in order. Null keys form groups like any other.
 
     ``order`` should end in a column that is unique within the group, because rows that tie
-    share a block. The result is stored, as block boundaries come from a sample and would move
-    if they were computed again.
+    share a block. Block boundaries come from a sample, for which ``rows`` are read an extra
+    time; store them first if they were just parsed. The result is stored, since boundaries
+    would move if they were computed again.
     """
     blocks = (
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     )
+    if not keys:
+        blocks, keys = blocks.withColumn(_ONLY_GROUP, F.lit(True)), [_ONLY_GROUP]
     return OrderedGroups(materialize(blocks), tuple(keys))
 
 

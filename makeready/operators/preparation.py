@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from makeready.functions import parsing
-from makeready.operators.joins import lookup
+from makeready.operators.joins import GROUP_ROWS, salted_lookup
 from makeready.rules import UNKNOWN_STAGE
 from makeready.sources.layouts import ENTRY_FIELDS, PLAN_FIELDS, FieldReader
 
@@ -44,7 +44,7 @@ def type_entries(raw: DataFrame, strict: bool = False) -> DataFrame:
     anywhere in ``raw`` raises :class:`UnreadableFieldError` instead.
     """
     if strict:
-        _require_readable(raw, ENTRY_FIELDS)
+        require_readable(raw, ENTRY_FIELDS)
     return raw.where(has_entry_keys()).withColumns(typed_entry_fields())
 
 
@@ -55,18 +55,20 @@ def type_plans(raw: DataFrame, strict: bool = False) -> DataFrame:
     ``raw`` raises :class:`UnreadableFieldError` instead.
     """
     if strict:
-        _require_readable(raw, PLAN_FIELDS)
+        require_readable(raw, PLAN_FIELDS)
     return raw.where(parsing.is_order_id(F.col("order_id"))).withColumns(_typed_fields(PLAN_FIELDS))
 
 
 def order_planned_quantities(entries: DataFrame) -> DataFrame:
     """Each order's greatest planned quantity, over entries of every stage and type."""
-    return entries.groupBy("order_id").agg(F.max("planned_qty").alias("order_planned_qty"))
+    return entries.groupBy("order_id").agg(
+        F.max("planned_qty").alias("order_planned_qty"), F.count("*").alias(GROUP_ROWS)
+    )
 
 
 def with_order_planned_qty(entries: DataFrame) -> DataFrame:
     """Add ``order_planned_qty`` to every typed entry."""
-    return lookup(entries, order_planned_quantities(entries), ["order_id"], "left")
+    return salted_lookup(entries, order_planned_quantities(entries), ["order_id"], ["src_seq"])
 
 
 def find_unreadable(raw: DataFrame, fields: Mapping[str, FieldReader]) -> DataFrame:
@@ -96,8 +98,11 @@ def find_unreadable(raw: DataFrame, fields: Mapping[str, FieldReader]) -> DataFr
     )
 
 
-def _require_readable(raw: DataFrame, fields: Mapping[str, FieldReader]) -> None:
-    """Check in a pass of its own: a failing cast would be pruned along with an unused column."""
+def require_readable(raw: DataFrame, fields: Mapping[str, FieldReader]) -> None:
+    """Raise :class:`UnreadableFieldError` if any value of ``raw`` stops a strict run.
+
+    This is a pass of its own, as a failing cast would be pruned along with an unused column.
+    """
     fatal = find_unreadable(raw, fields).where("stops_strict_run").drop("stops_strict_run")
     examples = [row.asDict(recursive=True) for row in fatal.take(_EXAMPLES_IN_ERROR)]
     if examples:

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from makeready.functions.measures import total_of_type
-from makeready.operators.filters import keep
-from makeready.operators.joins import lookup
+from makeready.operators.filters import at_press, completed, keep
+from makeready.operators.joins import salted_lookup
 from makeready.operators.preparation import order_planned_quantities
-from makeready.rules import COMPLETED, DEFAULT_RULES, IDLE, RUN, SETUP, ShopRules
+from makeready.rules import DEFAULT_RULES, IDLE, RUN, SETUP, ShopRules
 
 # A job is one stage of one order.
 JOB_KEYS = ("order_id", "stage")
-SLICE_KEYS = (*JOB_KEYS, "employee", "calc_date")
+SLICE_OF_JOB = ("employee", "calc_date")
+SLICE_KEYS = (*JOB_KEYS, *SLICE_OF_JOB)
 
 SLICE_HOURS = ("plan_setup_h", "plan_run_h", "setup_h", "run_h")
 SLICE_COLUMNS = (
@@ -30,16 +31,6 @@ SLICE_COLUMNS = (
 )
 
 
-def at_press(rows: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
-    """Keep the entries or plan rows of the press stage."""
-    return rows.where(F.col("stage") == rules.press_stage)
-
-
-def completed(plans: DataFrame) -> DataFrame:
-    """Keep the plan rows whose status is exactly ``COMPLETED``."""
-    return plans.where(F.col("status") == COMPLETED)
-
-
 def planned_jobs(plans: DataFrame, *facts: Column) -> DataFrame:
     """One row per job: its number of ``plan_rows`` and the greatest of each planned duration.
 
@@ -98,7 +89,8 @@ def match_with_jobs(work: DataFrame, jobs: DataFrame, quantities: DataFrame) ->
 
     Work counts once for each plan row of its job, so k rows multiply its hours by k.
     """
-    return lookup(work, jobs.join(quantities, "order_id"), JOB_KEYS).withColumns(
+    matched = salted_lookup(work, jobs.join(quantities, "order_id"), JOB_KEYS, SLICE_OF_JOB)
+    return matched.withColumns(
         {hours: F.col(hours) * F.col("plan_rows") for hours in ("setup_h", "run_h")}
     )
 

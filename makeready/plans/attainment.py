@@ -21,9 +21,9 @@ from makeready.functions.measures import (
 )
 from makeready.operators import rollups, slices
 from makeready.operators.allocation import actual_thousandths, allocate
-from makeready.operators.filters import keep
+from makeready.operators.filters import at_press, completed, keep
 from makeready.operators.ordered import exact_percentile, order_within
-from makeready.plans.inputs import load_detail, load_entries, load_plans
+from makeready.plans.inputs import load_completed_plans, load_detail, load_entries
 from makeready.rules import DEFAULT_RULES, IDLE, ShopRules
 
 
@@ -132,7 +132,7 @@ def rate_order_types(
 ) -> DataFrame:
     """Per product family, exact percentiles of its orders' earned over really logged hours."""
     jobs = slices.planned_jobs(
-        slices.at_press(slices.completed(plans), rules),
+        at_press(completed(plans), rules),
         F.min_by("order_type", "src_seq").alias("order_type"),
     )
     orders = (
@@ -158,7 +158,7 @@ def rate_presses(
     entries: DataFrame, detail: DataFrame, rules: ShopRules = DEFAULT_RULES
 ) -> DataFrame:
     """Per press and month, earned hours against all logged time and cost, idle time included."""
-    logged = keep(slices.at_press(entries, rules), F.col("end_ts").isNotNull()).select(
+    logged = keep(at_press(entries, rules), F.col("end_ts").isNotNull()).select(
         "machine",
         business_date(F.col("end_ts"), rules).alias("business_date"),
         "entry_type",
@@ -208,7 +208,8 @@ def month_to_date_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_type_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product families that earn more or fewer hours than they take."""
-    return rate_order_types(load_entries(spark, data_dir), load_plans(spark, data_dir))
+    plans = load_completed_plans(spark, data_dir)
+    return rate_order_types(load_entries(spark, data_dir), plans)
 
 
 def press_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from makeready.functions import parsing
 from makeready.functions.clock import minutes_between
 from makeready.functions.measures import as_doubles, or_zero, total
-from makeready.operators.filters import keep
+from makeready.operators.filters import at_press, completed, keep
 from makeready.operators.intervals import timeline
 from makeready.operators.joins import lookup
 from makeready.operators.preparation import find_unreadable, type_entries, typed_entry_fields
-from makeready.operators.slices import JOB_KEYS, at_press, collapse_work, completed
-from makeready.plans.inputs import load_entries, load_plans
+from makeready.operators.slices import JOB_KEYS, collapse_work
+from makeready.plans.inputs import load_completed_plans, load_entries, load_plans
 from makeready.rules import DAY_MINUTES, DEFAULT_RULES, IDLE, RUN, SETUP, ShopRules
 from makeready.sources.layouts import ENTRY_FIELDS, PLAN_FIELDS
 from makeready.sources.stored import StoredTable
@@ -155,7 +155,7 @@ def reconcile(
 def find_timeline_faults(entries: DataFrame, longest_gap_min: int = 30) -> DataFrame:
     """The entries that ``overlap`` earlier ones on their machine, or start after a ``gap``."""
     spans = keep(entries, F.col("end_ts") > F.col("start_ts"))
-    spans = spans.select("src_seq", "machine_id", "start_ts", "end_ts")
+    spans = materialize(spans.select("src_seq", "machine_id", "start_ts", "end_ts"))
     overlaps = F.col("gap_min") < 0
     overlap_min = minutes_between(F.col("start_ts"), F.least("end_ts", "covered_until"))
     return (
@@ -184,7 +184,7 @@ def unreadable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def entry_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every raw log row, whether it counts toward earned hours or which rule drops it."""
     raw_entries = read_table(spark, data_dir, "time_entries")
-    outcomes = with_outcome(raw_entries, load_plans(spark, data_dir))
+    outcomes = with_outcome(raw_entries, load_completed_plans(spark, data_dir))
     quarantine_uncounted(outcomes, new_folder(spark, "uncounted_entries"))
     return outcomes.select("src_seq", "outcome")
 

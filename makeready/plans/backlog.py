@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from makeready.functions.clock import business_date
 from makeready.functions.measures import or_zero, ratio, total
-from makeready.operators.filters import keep
+from makeready.operators.filters import at_press, keep, of_type
 from makeready.operators.joins import lookup
 from makeready.operators.ordered import count_before, last_before, order_within, sum_before
-from makeready.operators.slices import at_press
 from makeready.plans.inputs import load_entries, load_plans
 from makeready.rules import DEFAULT_RULES, OPEN, RUN, RUNNING, SETUP, ShopRules
 from makeready.workspace import materialize, side_by_side
@@ -95,7 +94,7 @@ def _bookings(plans: DataFrame, rules: ShopRules) -> DataFrame:
 
 def _working_rates(entries: DataFrame, rules: ShopRules) -> DataFrame:
     """Each press's setup and run hours per calendar day, from its first logged day to its last."""
-    work = at_press(entries.where(F.col("entry_type").isin(SETUP, RUN)), rules)
+    work = at_press(of_type(entries, SETUP, RUN), rules)
     work = keep(work, F.col("end_ts").isNotNull() & (F.col("spent_h") > 0))
     day = business_date(F.col("end_ts"), rules)
     daily = ratio(F.sum("spent_h"), F.datediff(F.max(day), F.min(day)) + 1)

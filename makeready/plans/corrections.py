@@ -10,11 +10,10 @@ from makeready.functions.measures import total3
 from makeready.operators import changes
 from makeready.operators.allocation import earned_hours
 from makeready.operators.changes import ENTRY_KEYS, PLAN_KEYS
-from makeready.operators.filters import keep
+from makeready.operators.filters import at_press, keep
 from makeready.operators.joins import lookup
 from makeready.operators.preparation import type_entries, type_plans
 from makeready.operators.rollups import REPORT_COLUMNS, REPORT_KEYS, report_by_shift
-from makeready.operators.slices import at_press
 from makeready.plans.inputs import load_detail, load_entries, load_plans
 from makeready.plans.ledger import ReportLedger
 from makeready.plans.upserts import live_records, merge_updates, record_table

@@ -53,11 +53,6 @@ def series(
     return report.orderBy("business_date", "machine", "shift").select(*_point())
 
 
-def as_json(rows: DataFrame) -> DataFrame:
-    """Each row as a JSON object in the column ``json``; keys with null values are kept."""
-    return rows.select(F.to_json(F.struct("*"), _KEEP_NULLS).alias("json"))
-
-
 def answer_requests(report: DataFrame, requests: DataFrame) -> DataFrame:
     """The :func:`series` of many requests at once, each under its ``request_id``.
 

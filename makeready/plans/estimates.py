@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from makeready.functions.clock import business_date, month_start
-from makeready.operators.filters import keep
+from makeready.operators.filters import keep, of_type
 from makeready.plans.inputs import load_entries
 from makeready.rules import DEFAULT_RULES, IDLE, RUN, SETUP, ShopRules
 
@@ -45,7 +45,7 @@ def estimate_durations(entries: DataFrame, percents: Sequence[int] = (50, 90, 99
     fractions = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx(F.col("spent_h").cast("double"), fractions, _QUANTILE_ACCURACY)
     return (
-        keep(entries.where(F.col("entry_type").isin(SETUP, RUN, IDLE)), F.col("spent_h") > 0)
+        keep(of_type(entries, SETUP, RUN, IDLE), F.col("spent_h") > 0)
         .groupBy("machine_id", "entry_type")
         .agg(
             F.count("*").alias("entries"),

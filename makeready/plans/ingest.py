@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from makeready.functions import delimited
-from makeready.operators.preparation import with_order_planned_qty
-from makeready.plans.inputs import load_entries, load_plans
+from makeready.operators.preparation import type_entries, type_plans, with_order_planned_qty
 from makeready.sources import files
 from makeready.sources.archive import ARCHIVE_LAYOUTS, archived_lines, restore_files
 from makeready.sources.layouts import FileLayout
+from makeready.sources.tables import read_table
 from makeready.workspace import new_folder
 
 
@@ -67,12 +67,12 @@ def read_plan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_entries(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The typed, validated time log with each order's planned quantity."""
-    return with_order_planned_qty(load_entries(spark, data_dir, strict))
+    return with_order_planned_qty(type_entries(read_table(spark, data_dir, "time_entries"), strict))
 
 
 def prepare_plans(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The typed, validated production plan."""
-    return load_plans(spark, data_dir, strict)
+    return type_plans(read_table(spark, data_dir, "production_plans"), strict)
 
 
 def _read_archive(spark: SparkSession, data_dir: str, archive: str) -> DataFrame:

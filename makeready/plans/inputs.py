@@ -1,22 +1,35 @@
-"""The typed tables of a data folder, as most jobs start from them."""
+"""The typed tables of a data folder, as most jobs start from them.
+
+Labels are filtered here while they are still raw. Once missing markers have been turned into
+null, Spark can no longer hand such a filter to the Parquet scan.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from makeready.operators.allocation import earned_hours
+from makeready.operators.filters import completed, of_type
 from makeready.operators.preparation import type_entries, type_plans
 from makeready.sources.tables import read_table
 
 
-def load_entries(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The typed time log."""
-    return type_entries(read_table(spark, data_dir, "time_entries"), strict)
+def load_entries(spark: SparkSession, data_dir: str, types: Sequence[str] = ()) -> DataFrame:
+    """The typed time log, or only its entries of the given types."""
+    raw = read_table(spark, data_dir, "time_entries")
+    return type_entries(of_type(raw, *types) if types else raw)
 
 
-def load_plans(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def load_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed production plan."""
-    return type_plans(read_table(spark, data_dir, "production_plans"), strict)
+    return type_plans(read_table(spark, data_dir, "production_plans"))
+
+
+def load_completed_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The completed rows of the typed production plan."""
+    return type_plans(completed(read_table(spark, data_dir, "production_plans")))
 
 
 def load_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earned-hours detail under the default rules."""
-    return earned_hours(load_entries(spark, data_dir), load_plans(spark, data_dir))
+    return earned_hours(load_entries(spark, data_dir), load_completed_plans(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from makeready.functions import clock
 from makeready.functions.measures import as_doubles, ratio, total, total_of_type
-from makeready.operators.filters import keep
+from makeready.operators.filters import at_press, keep, of_type
 from makeready.operators.joins import lookup
 from makeready.operators.ordered import (
     count_before,
@@ -14,9 +14,9 @@ from makeready.operators.ordered import (
     order_within,
     sum_before,
 )
-from makeready.operators.slices import at_press
 from makeready.plans.inputs import load_entries, load_plans
 from makeready.rules import DEFAULT_RULES, IDLE, RUN, SETUP, SHIFT_MINUTES, ShopRules
+from makeready.workspace import materialize
 
 
 def split_over_shifts(entries: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
@@ -57,7 +57,7 @@ def rank_stop_codes(entries: DataFrame) -> DataFrame:
     Codes can carry free remarks, so a machine may have about as many codes as stops.
     """
     codes = (
-        keep(entries.where(F.col("entry_type") == IDLE), F.col("spent_h") > 0)
+        keep(of_type(entries, IDLE), F.col("spent_h") > 0)
         .groupBy("machine_id", "stop_code")
         .agg(
             F.count("*").alias("stops"),
@@ -83,9 +83,9 @@ def rank_stop_codes(entries: DataFrame) -> DataFrame:
 
 def measure_reliability(entries: DataFrame) -> DataFrame:
     """Per machine that ever stopped, the length of a stop and the run hours between two stops."""
-    events = keep(entries.where(F.col("entry_type").isin(IDLE, RUN)), F.col("spent_h") > 0)
-    events = keep(events, F.col("end_ts").isNotNull())
-    events = events.select("machine_id", "end_ts", "src_seq", "entry_type", "spent_h")
+    events = of_type(entries, IDLE, RUN)
+    events = keep(events, F.col("end_ts").isNotNull() & (F.col("spent_h") > 0))
+    events = materialize(events.select("machine_id", "end_ts", "src_seq", "entry_type", "spent_h"))
     # A stop shares its number of earlier stops with the runs that lead up to it.
     stops = (
         order_within(events, ["machine_id"], ["end_ts", "src_seq"])
@@ -115,7 +115,7 @@ def measure_changeovers(
 
     A changeover lasts for as long as the press's consecutive entries stay on the new order.
     """
-    work = at_press(entries.where(F.col("entry_type").isin(SETUP, RUN)), rules)
+    work = at_press(of_type(entries, SETUP, RUN), rules)
     work = keep(work, F.col("start_ts").isNotNull()).select(
         "machine_id",
         "start_ts",
@@ -124,7 +124,7 @@ def measure_changeovers(
         F.when(F.col("entry_type") == SETUP, F.col("spent_h")).alias("setup_h"),
     )
     switches = (
-        order_within(work, ["machine_id"], ["start_ts", "src_seq"])
+        order_within(materialize(work), ["machine_id"], ["start_ts", "src_seq"])
         .with_earlier(previous_order=last_before(F.col("order_id")))
         .with_columns(just_left=F.nullif("previous_order", "order_id"))
         .with_earlier(last_left=last_before(F.col("just_left")))
@@ -152,12 +152,12 @@ def shift_time_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_code_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's reasons for standing idle, ranked by the hours lost."""
-    return rank_stop_codes(load_entries(spark, data_dir))
+    return rank_stop_codes(load_entries(spark, data_dir, [IDLE]))
 
 
 def time_between_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's running hours between stops, and the length of a stop."""
-    return measure_reliability(load_entries(spark, data_dir))
+    return measure_reliability(load_entries(spark, data_dir, [IDLE, RUN]))
 
 
 def changeover_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,13 @@ from makeready.workspace import materialize
 
 def rank_employees(detail: DataFrame) -> DataFrame:
     """Each month's employees by earned hours; ties share a rank and leave a gap."""
+    # A bit for each day of the month counts distinct days without a second shuffle.
+    days = F.bit_count(F.expr("bit_or(shiftleft(1L, day(business_date)))"))
     months = detail.groupBy(month_start("business_date").alias("month_start"), "employee").agg(
         total3("earned_h").alias("earned_h"),
         total3("target_h").alias("target_h"),
         ratio(total3("earned_h"), total3("target_h")).alias("attainment"),
-        F.bit_count(F.expr("bit_or(shiftleft(1L, day(business_date)))"))
-        .cast("bigint")
-        .alias("days_worked"),
+        days.cast("bigint").alias("days_worked"),
     )
     by_hours = order_within(months, ["month_start"], [F.desc("earned_h"), "employee"])
     ties = ["month_start", "earned_h"]
@@ -39,7 +39,7 @@ def rank_employees(detail: DataFrame) -> DataFrame:
 def find_work_sessions(entries: DataFrame, longest_break_min: int = 240) -> DataFrame:
     """Each employee's spells of work, with the minutes busy in each and the rest before it."""
     spans = keep(entries.where(F.col("employee").isNotNull()), F.expr("end_ts >= start_ts"))
-    spans = spans.select("employee", "start_ts", "end_ts", "src_seq", "machine_id")
+    spans = materialize(spans.select("employee", "start_ts", "end_ts", "src_seq", "machine_id"))
     newly_covered = minutes_between(F.greatest("start_ts", "covered_until"), F.col("end_ts"))
     return (
         with_spells(spans, "employee", longest_break_min)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from makeready.functions.measures import as_doubles
 from makeready.operators.allocation import earned_hours, reshift_by_duration
-from makeready.operators.preparation import type_entries, type_plans
+from makeready.operators.filters import completed
+from makeready.operators.preparation import require_readable, type_entries, type_plans
 from makeready.operators.rollups import daily_rollup, report_by_machine, report_by_shift
 from makeready.operators.slices import SLICE_COLUMNS, SLICE_HOURS, completed_press_slices
-from makeready.plans.inputs import load_detail, load_entries, load_plans
+from makeready.plans.inputs import load_completed_plans, load_detail, load_entries
 from makeready.rules import DEFAULT_RULES, ShopRules
 from makeready.sources.archive import restore_files
 from makeready.sources.files import read_export
-from makeready.sources.layouts import ENTRY_CSV, PLAN_TSV
+from makeready.sources.layouts import ENTRY_CSV, ENTRY_FIELDS, PLAN_FIELDS, PLAN_TSV
 from makeready.sources.published import FolderStore, ReportStore, in_report_order
 from makeready.sources.tables import read_table
 from makeready.workspace import new_folder, side_by_side
@@ -25,8 +26,14 @@ def refresh_report(
     rules: ShopRules = DEFAULT_RULES,
     strict: bool = False,
 ) -> None:
-    """Compute the shift report from both raw exports and replace the published table."""
-    detail = earned_hours(type_entries(raw_entries, strict), type_plans(raw_plans, strict), rules)
+    """Compute the shift report from both raw exports and replace the published table.
+
+    With ``strict``, an unreadable number anywhere in either export stops the run first.
+    """
+    if strict:
+        require_readable(raw_entries, ENTRY_FIELDS)
+        require_readable(raw_plans, PLAN_FIELDS)
+    detail = earned_hours(type_entries(raw_entries), type_plans(completed(raw_plans)), rules)
     store.publish(report_by_shift(detail))
 
 
@@ -42,12 +49,12 @@ def refresh_report_from_files(
     """:func:`refresh_report` from comma-separated logs and tab-separated plans.
 
     All logs count as one, in the order of their file names. Lines with too many fields go to the
-    tables ``entries`` and ``plans`` below ``quarantine``.
+    tables ``entries`` and ``plans`` below ``quarantine``, and stop a ``strict`` run.
     """
     entries, plans = side_by_side(
         spark,
-        lambda: read_export(spark, entry_path, ENTRY_CSV, f"{quarantine}/entries"),
-        lambda: read_export(spark, plan_path, PLAN_TSV, f"{quarantine}/plans"),
+        lambda: read_export(spark, entry_path, ENTRY_CSV, f"{quarantine}/entries", strict),
+        lambda: read_export(spark, plan_path, PLAN_TSV, f"{quarantine}/plans", strict),
     )
     entries = entries.withColumn("src_seq", F.struct("file_name", "record_no"))
     refresh_report(entries, plans, store, rules, strict)
@@ -81,7 +88,8 @@ def machine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def press_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed press work with its planned hours, per order, employee and calendar day."""
-    slices = completed_press_slices(load_entries(spark, data_dir), load_plans(spark, data_dir))
+    plans = load_completed_plans(spark, data_dir)
+    slices = completed_press_slices(load_entries(spark, data_dir), plans)
     return slices.withColumns(as_doubles(*SLICE_HOURS)).select(*SLICE_COLUMNS)
 
 

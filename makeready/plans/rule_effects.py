@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from makeready.functions import clock
 from makeready.functions.measures import as_doubles, or_zero, ratio, thousandths, total, total3
 from makeready.operators import allocation, slices
-from makeready.operators.filters import keep
+from makeready.operators.filters import at_press, completed, keep
 from makeready.operators.preparation import order_planned_quantities
-from makeready.plans.inputs import load_detail, load_entries, load_plans
+from makeready.plans.inputs import load_completed_plans, load_detail, load_entries, load_plans
 from makeready.rules import COMPLETED, DEFAULT_RULES, UNKNOWN_STAGE, ShopRules
 
 
@@ -23,11 +23,11 @@ def measure_repeated_plans(
     once for each row.
     """
     jobs = slices.planned_jobs(
-        slices.at_press(slices.completed(plans), rules),
+        at_press(completed(plans), rules),
         (total("plan_setup_h") + total("plan_run_h")).alias("summed_plan_h"),
     )
     logged = (
-        slices.collapse_work(slices.at_press(entries, rules))
+        slices.collapse_work(at_press(entries, rules))
         .groupBy(*slices.JOB_KEYS)
         .agg(F.sum(F.col("setup_h") + F.col("run_h")).alias("job_h"))
     )
@@ -94,7 +94,7 @@ def earn_at_every_stage(
     """Monthly hours per stage and machine, every stage being allocated as the press is."""
     stage_slices = slices.match_with_jobs(
         slices.collapse_work(keep(entries, F.col("stage") != UNKNOWN_STAGE)),
-        slices.planned_jobs(slices.completed(plans)),
+        slices.planned_jobs(completed(plans)),
         order_planned_quantities(entries),
     )
     return (
@@ -146,7 +146,7 @@ def earn_pending(
 ) -> DataFrame:
     """What each order would earn if its press stage, of which no row is completed, were closed."""
     jobs = slices.planned_jobs(
-        slices.at_press(plans, rules),
+        at_press(plans, rules),
         F.count_if(F.col("status") == COMPLETED).alias("completed_rows"),
         F.max_by("status", "src_seq").alias("status"),
     )
@@ -164,7 +164,8 @@ def earn_pending(
 
 def repeated_plan_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose repeated press plan rows inflate actual hours and lose planned hours."""
-    return measure_repeated_plans(load_entries(spark, data_dir), load_plans(spark, data_dir))
+    plans = load_completed_plans(spark, data_dir)
+    return measure_repeated_plans(load_entries(spark, data_dir), plans)
 
 
 def order_allocation_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,12 +180,14 @@ def shift_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_stage_earned_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earned and target hours of every production stage, per machine and month."""
-    return earn_at_every_stage(load_entries(spark, data_dir), load_plans(spark, data_dir))
+    plans = load_completed_plans(spark, data_dir)
+    return earn_at_every_stage(load_entries(spark, data_dir), plans)
 
 
 def overrun_cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How monthly earned hours would change under other limits on credited overproduction."""
-    return earn_under_caps(load_entries(spark, data_dir), load_plans(spark, data_dir))
+    plans = load_completed_plans(spark, data_dir)
+    return earn_under_caps(load_entries(spark, data_dir), plans)
 
 
 def pending_earned_hours(spark: SparkSession, data_dir: str) -> DataFrame:

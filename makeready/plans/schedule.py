@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from makeready.functions.clock import month_start
 from makeready.functions.measures import as_doubles, ratio, total
-from makeready.operators.filters import keep
+from makeready.operators.filters import completed, keep
 from makeready.operators.graphs import follow_to_roots
 from makeready.operators.joins import lookup
 from makeready.operators.ordered import last_before, order_within
-from makeready.operators.slices import JOB_KEYS, completed
-from makeready.plans.inputs import load_entries, load_plans
+from makeready.operators.slices import JOB_KEYS
+from makeready.plans.inputs import load_completed_plans, load_entries, load_plans
 from makeready.workspace import materialize
 
 
@@ -110,7 +110,8 @@ def trace_delays(entries: DataFrame, plans: DataFrame) -> DataFrame:
 
 def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often completed work finished late or ran on another machine than the one booked."""
-    return measure_adherence(load_entries(spark, data_dir), load_plans(spark, data_dir))
+    plans = load_completed_plans(spark, data_dir)
+    return measure_adherence(load_entries(spark, data_dir), plans)
 
 
 def scheduled_machine_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from makeready.functions.measures import ratio
-from makeready.operators.filters import keep
+from makeready.operators.filters import keep, of_type
 from makeready.operators.joins import lookup
 from makeready.operators.ordered import OrderedGroups, exact_percentile, order_within
 from makeready.plans.inputs import load_entries
@@ -19,7 +19,7 @@ _EQUALLY_GOOD_CUT = 1e-9
 
 def productive_runs(entries: DataFrame) -> DataFrame:
     """The run entries with both output and hours, and their ``speed`` in units per hour."""
-    runs = entries.where(F.col("entry_type") == RUN)
+    runs = of_type(entries, RUN)
     runs = keep(runs, (F.col("produced_qty") > 0) & (F.col("spent_h") > 0))
     return runs.withColumn("speed", ratio("produced_qty", "spent_h"))
 
@@ -31,7 +31,7 @@ def find_speed_outliers(entries: DataFrame, least_score: float = 3.5) -> DataFra
     spread gives no rows.
     """
     runs = productive_runs(entries).select("src_seq", "machine_id", "order_id", "speed")
-    by_speed = order_within(runs, ["machine_id"], ["speed", "src_seq"])
+    by_speed = order_within(materialize(runs), ["machine_id"], ["speed", "src_seq"])
     medians = _medians(by_speed, "speed", "median_speed")
     offset = F.col("speed") - F.col("median_speed")
     distances = lookup(by_speed.rows, medians, ["machine_id"]).select(
@@ -106,17 +106,17 @@ def find_speed_changes(entries: DataFrame, least_days: int = 14) -> DataFrame:
 
 def run_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs far from their machine's usual speed, such as those with a mistyped quantity."""
-    return find_speed_outliers(load_entries(spark, data_dir))
+    return find_speed_outliers(load_entries(spark, data_dir, [RUN]))
 
 
 def machine_speed_standards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed hours and hours per thousand units of each machine, as fresh planning standards."""
-    return fit_speed_standards(load_entries(spark, data_dir))
+    return fit_speed_standards(load_entries(spark, data_dir, [RUN]))
 
 
 def machine_speed_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day each machine's speed changed most clearly, as a sign of wear or repair."""
-    return find_speed_changes(load_entries(spark, data_dir))
+    return find_speed_changes(load_entries(spark, data_dir, [RUN]))
 
 
 def _medians(ordered: OrderedGroups, value: str, name: str) -> DataFrame:

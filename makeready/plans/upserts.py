@@ -13,14 +13,18 @@ from makeready.workspace import new_folder
 
 
 def record_table(
-    spark: SparkSession, path: str, fields: str, keys: tuple[str, ...], partition_by: str = ""
+    spark: SparkSession,
+    path: str,
+    fields: str,
+    keys: tuple[str, ...],
+    partition_by: str | None = None,
 ) -> StoredTable:
     """A table for :func:`merge_updates`.
 
     A withdrawn record stays in it as a void row, so that no older update can bring it back.
     """
     schema = f"origin string, seq bigint, {fields}, is_void boolean"
-    return StoredTable(spark, path, schema, keys, partition_by or None)
+    return StoredTable(spark, path, schema, keys, partition_by)
 
 
 def merge_updates(table: StoredTable, updates: DataFrame) -> DataFrame:
@@ -28,12 +32,13 @@ def merge_updates(table: StoredTable, updates: DataFrame) -> DataFrame:
 
     Only they are written, so updates may come twice, late or in any order at little cost.
     """
-    records = table.read()
-    applied = records.where(F.col("origin") == changes.UPDATE).select(
-        *table.keys, F.col("seq").alias("applied_seq")
+    fields = [name for name in updates.columns if name in table.columns]
+    latest = changes.latest_changes(updates.select("update_seq", *fields), table.keys)
+    applied = (
+        table.rows_for(updates.select(*table.address))
+        .where(F.col("origin") == changes.UPDATE)
+        .select(*table.keys, F.col("seq").alias("applied_seq"))
     )
-    stored_fields = [name for name in updates.columns if name in records.columns]
-    latest = changes.latest_changes(updates.select("update_seq", *stored_fields), table.keys)
     newer = lookup(latest, applied, table.keys, "left").where("(seq > applied_seq) IS NOT FALSE")
     return table.merge(newer)
 

@@ -10,6 +10,10 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles longer methods, and parsing a whole export generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Batches and passes run the same generated code over and over; compile it only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording Python call sites costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

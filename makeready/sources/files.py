@@ -18,13 +18,13 @@ from makeready.workspace import materialize
 
 _PARTS_COLUMN = "file"
 _PARTS_SUFFIX = ".parts"
-_SPLIT_KEYS = ("file_name", "part_no", "split_start")
+_SPLIT_KEYS = ["path", "split_start"]
 
 
 def read_lines(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:
     """The lines of an export, or of all exports in a folder, that are not blank.
 
-    Gives ``file_name``, the split that holds the line, the ``line`` and its raw ``fields``.
+    Gives the ``path`` and ``split_start`` it was read from, the ``line`` and its raw ``fields``.
     """
     return _split_lines(spark.read.text(path, recursiveFileLookup=True), layout)
 
@@ -39,6 +39,16 @@ def stream_lines(
     return _split_lines(source.text(folder, recursiveFileLookup=True), layout)
 
 
+def export_name() -> Column:
+    """The ``file_name`` of the export that a line's ``path`` belongs to."""
+    escaped = F.substring_index(_parent_name(), "=", -1)
+    # The name was escaped when written, again as a partition value, and again in the URI.
+    parts = F.url_decode(F.url_decode(F.url_decode(escaped)))
+    plain = F.url_decode(F.replace(_own_name(), F.lit("+"), F.lit("%2B")))
+    name = F.when(_is_part(), F.left(parts, F.length(parts) - len(_PARTS_SUFFIX))).otherwise(plain)
+    return name.alias("file_name")
+
+
 def is_too_wide(layout: FileLayout) -> Column:
     """Whether a line has more fields than its layout; such a line is never loaded."""
     return F.size("fields") > layout.width
@@ -51,19 +61,35 @@ def with_named_fields(lines: DataFrame, layout: FileLayout) -> DataFrame:
 
 
 def read_export(
-    spark: SparkSession, path: str, layout: FileLayout, quarantine: str | None = None
+    spark: SparkSession,
+    path: str,
+    layout: FileLayout,
+    quarantine: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The records of an export, or of all exports in a folder, as text.
 
     Gives ``file_name``, ``record_no``, which counts each file's records from 1, and the fields.
     Lines with too many fields are left out, and replace the table ``quarantine`` if it is given.
+    With ``strict``, they then raise ``ValueError``.
     """
-    lines = read_lines(spark, path, layout)
+    too_wide = is_too_wide(layout)
+    lines = materialize(
+        with_named_fields(read_lines(spark, path, layout), layout).select(
+            *_SPLIT_KEYS,
+            *layout.fields,
+            F.when(too_wide, F.col("line")).alias("line"),
+            F.when(~too_wide, F.monotonically_increasing_id()).alias("record_id"),
+        )
+    )
+    rejected = lines.where(F.col("line").isNotNull()).select(export_name(), "line")
     if quarantine:
-        rejected_lines(spark, quarantine).replace(lines.where(is_too_wide(layout)))
-    records = with_named_fields(keep(lines, ~is_too_wide(layout)), layout)
-    return _numbered(records.select(*_SPLIT_KEYS, *layout.fields)).select(
-        "file_name", "record_no", *layout.fields
+        rejected_lines(spark, quarantine).replace(rejected)
+    if strict and (example := rejected.first()):
+        raise ValueError(f"{example.file_name} has lines with more than {layout.width} fields")
+    records = lines.where(F.col("record_id").isNotNull())
+    return records.join(_split_offsets(records), _SPLIT_KEYS).selectExpr(
+        "file_name", "record_id + offset AS record_no", *layout.fields
     )
 
 
@@ -100,17 +126,8 @@ def decoded(line: Column, layout: FileLayout) -> Column:
 
 
 def _split_lines(text: DataFrame, layout: FileLayout) -> DataFrame:
-    own_name = F.col("_metadata.file_name")
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    is_part = parent.like(f"{_PARTS_COLUMN}=%{_PARTS_SUFFIX}")
-    escaped = F.substring_index(F.left(parent, F.length(parent) - len(_PARTS_SUFFIX)), "=", -1)
-    # The name was escaped when written, again as a partition value, and again in the URI.
-    parts_name = F.url_decode(F.url_decode(F.url_decode(escaped)))
-    plain_name = F.url_decode(F.replace(own_name, F.lit("+"), F.lit("%2B")))
-    part_no = F.split_part(own_name, F.lit("-"), F.lit(2)).cast("int")
     lines = text.select(
-        F.when(is_part, parts_name).otherwise(plain_name).alias("file_name"),
-        F.when(is_part, part_no).otherwise(0).alias("part_no"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         decoded(F.col("value"), layout).alias("line"),
     )
@@ -119,24 +136,33 @@ def _split_lines(text: DataFrame, layout: FileLayout) -> DataFrame:
     )
 
 
-def _numbered(records: DataFrame) -> DataFrame:
-    """Add ``record_no`` without shuffling the records.
+def _split_offsets(records: DataFrame) -> DataFrame:
+    """For each split, its ``file_name`` and the ``offset`` from record ids to record numbers.
 
-    A split is read in order by one task, so its row ids are consecutive. Only the sizes of a
-    file's splits have to meet, in a window with one row per split.
+    A split is read in order by one task, so its ids are consecutive. Only the sizes of a file's
+    splits have to meet, in a window with one row per split, and no record is sorted.
     """
-    records = materialize(records.withColumn("row_id", F.monotonically_increasing_id()))
-    file_so_far = Window.partitionBy("file_name").orderBy("part_no", "split_start")
-    offsets = (
+    part_no = F.when(_is_part(), F.split_part(_own_name(), F.lit("-"), F.lit(2)).cast("int"))
+    so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy(part_no, *_SPLIT_KEYS))
+    return materialize(
         records.groupBy(*_SPLIT_KEYS)
-        .agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
-        .select(*_SPLIT_KEYS, (F.sum("size").over(file_so_far) - F.col("last_id")).alias("offset"))
-    )
-    return records.join(materialize(offsets), list(_SPLIT_KEYS)).withColumn(
-        "record_no", F.col("row_id") + F.col("offset")
+        .agg(F.count("*").alias("size"), F.max("record_id").alias("last_id"), export_name())
+        .select(*_SPLIT_KEYS, "file_name", (so_far - F.col("last_id")).alias("offset"))
     )
 
 
+def _own_name() -> Column:
+    return F.substring_index("path", "/", -1)
+
+
+def _parent_name() -> Column:
+    return F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+
+
+def _is_part() -> Column:
+    return _parent_name().like(f"{_PARTS_COLUMN}=%{_PARTS_SUFFIX}")
+
+
 @cache
 def _field_columns(layout: FileLayout) -> tuple[dict[str, Column], dict[str, Column]]:
     """Cached because building them takes several hundred JVM calls."""

@@ -8,19 +8,32 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._location = self._hadoop_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the folder's children; none if it does not exist."""
-        if not self._files.exists(self._location):
-            return []
-        return [child.getPath().getName() for child in self._files.listStatus(self._location)]
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._location)
 
     def holds(self, relative_path: str) -> bool:
         """Whether the path exists below the folder."""
         return self._files.exists(self._location.suffix(f"/{relative_path}"))
 
+    def names(self) -> list[str]:
+        """The names of the folder's children; none if it does not exist."""
+        children = self._files.listStatus(self._location) if self.exists() else []
+        return [child.getPath().getName() for child in children]
+
+    def create(self) -> None:
+        """Make the folder, and its parents."""
+        self._files.mkdirs(self._location)
+
+    def move_to(self, path: str) -> None:
+        """Move a scratch folder that this run made."""
+        if not self._files.rename(self._location, self._hadoop_path(path)):
+            raise OSError(f"could not move {self.path} to {path}")
+
     def remove(self) -> None:
         """Remove a scratch folder that this run made."""
         self._files.delete(self._location, True)

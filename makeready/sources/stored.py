@@ -95,6 +95,16 @@ class StoredTable:
         """The table's folders."""
         return Versions(self.spark, self.path)
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns."""
+        return self._fields.names
+
+    @property
+    def address(self) -> list[str]:
+        """The columns that lead to a row: its partition, if any, and its keys."""
+        return [self.partition_by, *self.keys] if self.partition_by else list(self.keys)
+
     def at(self, version: int) -> "StoredTable":
         """The table for one step of a job: reads see what came before, writes make ``version``.
 
@@ -112,10 +122,10 @@ class StoredTable:
         folders = self.versions.current(self.version)
         patch_folders = [folder for folder in folders if folder.endswith(_PATCH)]
         if folders == patch_folders:
-            nulls = (F.lit(None).alias(name) for name in self._fields.names)
-            rows = self.spark.range(0).select(*nulls).selectExpr(*self._columns).limit(0)
+            nulls = (F.lit(None).alias(name) for name in self.columns)
+            rows = self.spark.range(0).select(*nulls).selectExpr(*self._casts).limit(0)
         else:
-            rows = self._scan(folders[:1], self.schema).select(*self._fields.names)
+            rows = self._scan(folders[:1], self.schema).select(*self.columns)
         if not patch_folders:
             return rows
         patches = self._scan(patch_folders, self._patch_schema)
@@ -137,11 +147,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        rows = rows.selectExpr(*self._columns)
-        partitions = [self.partition_by] if self.partition_by else []
-        if partitions:
-            rows = rows.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *self.keys)
-        committing(rows).parquet(self.versions.new_folder(self.version), partitionBy=partitions)
+        rows = rows.selectExpr(*self._casts)
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(*self.address)
+        folder = self.versions.new_folder(self.version)
+        committing(rows).parquet(folder, partitionBy=self.partition_by)
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Let each row of ``changes`` take the place of all rows with its key.
@@ -152,7 +162,7 @@ class StoredTable:
         folder = self.versions.new_folder(self.version, _PATCH)
         number = _number(folder)
         removed = REMOVED if REMOVED in changes.columns else f"false AS {REMOVED}"
-        patch = changes.selectExpr(*self._columns, removed, f"{number}L AS {_VERSION}")
+        patch = changes.selectExpr(*self._casts, removed, f"{number}L AS {_VERSION}")
         committing(patch).parquet(folder)
         if len(self.versions.current()) > self.max_patches:
             self.at(number).replace(self.at(number + 1).read())
@@ -165,7 +175,7 @@ class StoredTable:
             [F.expr(f"old.`{key}` <=> new.`{key}`") for key in self.keys],
             "full",
         )
-        names = self._fields.names
+        names = self.columns
         is_gone = f"new.{REMOVED} IS NULL"
         is_same = " AND ".join(f"old.`{name}` <=> new.`{name}`" for name in names)
         changes = pairs.where(f"NOT ({is_same})").selectExpr(
@@ -179,7 +189,7 @@ class StoredTable:
         return StructType.fromDDL(self.schema)
 
     @property
-    def _columns(self) -> list[str]:
+    def _casts(self) -> list[str]:
         return [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self._fields]
 
     @property

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from makeready.functions import clock
 from makeready.functions.measures import or_zero
-from makeready.operators.filters import keep
+from makeready.operators.filters import completed, keep
 from makeready.operators.joins import lookup
 from makeready.operators.ordered import max_before, order_within, sum_before
 from makeready.operators.preparation import type_entries, type_plans
-from makeready.operators.slices import JOB_KEYS, completed, is_somebodys_work
+from makeready.operators.slices import JOB_KEYS, is_somebodys_work
 from makeready.rules import DAY_MINUTES, DEFAULT_RULES, ShopRules
 from makeready.sources.stored import StoredTable, id_bucket
 from makeready.streaming.batches import appending_to, in_steps, without_copies
@@ -104,7 +104,8 @@ class OverrunAlerts:
             planned_before=max_before(F.col("planned_qty")), output_before=sum_before(F.col("gain"))
         )
         planned = F.greatest("planned_qty", "planned_before")
-        output = F.col("output_before") + F.col("gain")
+        # At full precision, Spark would drop the limit's fraction to compare the two.
+        output = (F.col("output_before") + F.col("gain")).cast("decimal(30,0)")
         limit = planned * F.lit(self._rules.overrun_cap).cast("decimal(9,6)")
         moment = F.struct("src_seq", planned.alias("planned_qty"), output.alias("output_qty"))
         return (
@@ -180,7 +181,7 @@ class ChangesAfterCompletion:
         edits = without_copies(edits, "entry_seq").withColumns(
             {"period": self._period("changed_at"), "lane": F.pmod(F.hash("entry_seq"), self._lanes)}
         )
-        completions = completed(type_plans(raw_plan_updates.where("not is_void"))).selectExpr(
+        completions = type_plans(completed(raw_plan_updates).where("not is_void")).selectExpr(
             "update_seq AS plan_seq", *JOB_KEYS, "changed_at AS completed_at"
         )
         period = self._period("completed_at")

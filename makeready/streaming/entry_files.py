@@ -35,8 +35,8 @@ class EntryLoader:
         valid = keep(rows, F.col("reason").isNull()).withColumns(typed_entry_fields())
         rejected = keep(rows, F.col("reason").isNotNull())
         return [
-            appending_to(valid.select("file_name", *ENTRY_FIELDS), self._entries),
-            appending_to(rejected.select("file_name", "line", "reason"), self._rejected),
+            appending_to(valid.select(files.export_name(), *ENTRY_FIELDS), self._entries),
+            appending_to(rejected.select(files.export_name(), "line", "reason"), self._rejected),
         ]
 
     def read(self) -> DataFrame:

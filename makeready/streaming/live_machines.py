@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from makeready.functions.clock import minutes_between
 from makeready.functions.measures import as_doubles, total
-from makeready.operators.filters import keep
+from makeready.operators.filters import keep, of_type
 from makeready.operators.intervals import with_spells
 from makeready.operators.joins import lookup
 from makeready.operators.preparation import type_entries
@@ -69,7 +69,7 @@ class IdleEpisodes:
 
     def follow(self, raw_entries: DataFrame) -> DataStreamWriter:
         """The writer for a stream of raw log rows."""
-        idle = type_entries(raw_entries).where(F.col("entry_type") == IDLE)
+        idle = type_entries(of_type(raw_entries, IDLE))
         idle = keep(idle, F.col("end_ts") >= F.col("start_ts"))
         stops = idle.select("machine_id", "start_ts", "end_ts", "spent_h")
         return in_steps(stops, self._folder, self._step)

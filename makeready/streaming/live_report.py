@@ -6,8 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from makeready.operators import slices
 from makeready.operators.allocation import detail_of
+from makeready.operators.filters import at_press, completed
+from makeready.operators.joins import GROUP_ROWS
 from makeready.operators.preparation import order_planned_quantities, type_entries
-from makeready.plans.inputs import load_plans
+from makeready.plans.inputs import load_completed_plans
 from makeready.plans.ledger import ReportLedger
 from makeready.rules import DEFAULT_RULES, ShopRules
 from makeready.sources.published import FolderStore, in_report_order
@@ -21,7 +23,7 @@ _WORK = (
     "machine_seq bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, produced_qty bigint, "
     "setup_h decimal(28,6), run_h decimal(28,6), bucket int"
 )
-_QUANTITIES = "order_id string, order_planned_qty bigint, bucket int"
+_QUANTITIES = f"order_id string, order_planned_qty bigint, {GROUP_ROWS} bigint, bucket int"
 
 
 class LiveShiftReport:
@@ -35,7 +37,7 @@ class LiveShiftReport:
         self._spark = plans.sparkSession
         self._folder = folder
         self._rules = rules
-        press_plans = slices.at_press(slices.completed(plans), rules)
+        press_plans = at_press(completed(plans), rules)
         self._jobs = materialize(slices.planned_jobs(press_plans))
         self._work, self._quantities = (
             StoredTable(self._spark, f"{folder}/{name}", schema, partition_by="bucket")
@@ -43,7 +45,10 @@ class LiveShiftReport:
         )
 
     def follow(self, raw_entries: DataFrame) -> DataStreamWriter:
-        """The writer for a stream of raw log rows."""
+        """The writer for a stream of raw log rows. Until its first batch the report is empty."""
+        published = FolderStore(self._spark, self._folder).table
+        if not published.exists():
+            published.replace(published.read())
         return in_steps(raw_entries, self._folder, self._step)
 
     def read(self) -> DataFrame:
@@ -52,7 +57,7 @@ class LiveShiftReport:
 
     def _step(self, raw_entries: DataFrame, version: int) -> None:
         entries = type_entries(raw_entries)
-        new_work = slices.collapse_work(slices.at_press(entries, self._rules))
+        new_work = slices.collapse_work(at_press(entries, self._rules))
 
         def append(table: StoredTable, rows: DataFrame) -> DataFrame:
             return table.at(version).merge(rows.withColumn("bucket", id_bucket("order_id")))
@@ -67,7 +72,10 @@ class LiveShiftReport:
         quantities = (
             self._quantities.rows_for(orders)
             .groupBy("order_id")
-            .agg(F.max("order_planned_qty").alias("order_planned_qty"))
+            .agg(
+                F.max("order_planned_qty").alias("order_planned_qty"),
+                F.sum(GROUP_ROWS).alias(GROUP_ROWS),
+            )
         )
         detail = detail_of(slices.match_with_jobs(work, self._jobs, quantities), self._rules)
         ReportLedger(self._spark, self._folder, version).reallocate(orders, detail)
@@ -75,6 +83,7 @@ class LiveShiftReport:
 
 def stream_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the shift report by streaming the time log against a fixed plan."""
-    report = LiveShiftReport(load_plans(spark, data_dir), new_folder(spark, "live_report"))
+    plans = load_completed_plans(spark, data_dir)
+    report = LiveShiftReport(plans, new_folder(spark, "live_report"))
     replay(spark, data_dir, ["time_entries"], report.follow)
     return report.read()

@@ -2,46 +2,51 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from makeready.sources.folders import Folder
 from makeready.sources.tables import read_table
 from makeready.streaming.batches import catch_up
-from makeready.workspace import new_folder, side_by_side
+from makeready.workspace import scratch_folder, side_by_side
 
 DELIVERIES = 3
 
-_LEAST_ROWS_PER_FILE = 5000
+_LEAST_ROWS_PER_FILE = 10_000
 
 
 class Feed:
-    """A table that is delivered to an inbox in portions, in the order of its first column."""
+    """A table that is cut into portions by its first column, and delivered in that order."""
 
     def __init__(self, rows: DataFrame, deliveries: int) -> None:
-        self._rows = rows
-        self._position = F.col(rows.columns[0])
-        self._inbox = new_folder(rows.sparkSession, "inbox")
+        self._spark = rows.sparkSession
+        self._schema = rows.schema
+        self._folder = scratch_folder(self._spark)
+        position = F.col(rows.columns[0])
         fractions = [n / deliveries for n in range(1, deliveries + 1)]
-        quantiles = F.percentile_approx(self._position, fractions, accuracy=100)
-        size, ends = rows.agg(F.count("*"), quantiles).first()
-        self._spans = list(pairwise([None, *(ends or [0] * deliveries)]))
+        size, ends = rows.agg(F.count("*"), F.percentile_approx(position, fractions, 100)).first()
+        portion = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
         # Enough files to occupy every core, even if a single task writes them.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._rows_per_file = max(size // (deliveries * cores) + 1, _LEAST_ROWS_PER_FILE)
+        per_file = size // (deliveries * self._spark.sparkContext.defaultParallelism) + 1
+        (
+            rows.withColumn("portion", portion)
+            .write.option("maxRecordsPerFile", max(per_file, _LEAST_ROWS_PER_FILE))
+            .parquet(f"{self._folder}/waiting", partitionBy="portion")
+        )
+        Folder(self._spark, f"{self._folder}/inbox").create()
 
     def deliver(self, portion: int) -> None:
-        """Add one portion's files to the inbox."""
-        after, through = self._spans[portion]
-        rows = self._rows.where(self._position <= through)
-        rows = rows if after is None else rows.where(self._position > after)
-        rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(self._inbox, "append")
+        """Move one portion's files into the inbox."""
+        waiting = Folder(self._spark, f"{self._folder}/waiting/portion={portion}")
+        if waiting.exists():
+            waiting.move_to(f"{self._folder}/inbox/{portion}")
 
     def stream(self) -> DataFrame:
         """The inbox as a stream."""
-        return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._inbox)
+        source = self._spark.readStream.schema(self._schema)
+        return source.parquet(f"{self._folder}/inbox", recursiveFileLookup=True)
 
 
 def replay(
@@ -52,7 +57,10 @@ def replay(
     deliveries: int = DELIVERIES,
 ) -> None:
     """Deliver the tables in portions, and let the job catch up from its checkpoint after each."""
-    feeds = [Feed(read_table(spark, data_dir, table), deliveries) for table in tables]
+    feeds = side_by_side(
+        spark, *(partial(Feed, read_table(spark, data_dir, table), deliveries) for table in tables)
+    )
     for portion in range(deliveries):
-        side_by_side(spark, *(partial(feed.deliver, portion) for feed in feeds))
+        for feed in feeds:
+            feed.deliver(portion)
         catch_up(follow(*(feed.stream() for feed in feeds)))

@@ -36,21 +36,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that goes when the enclosing :func:`scratch_scope` or the application ends."""
+    folder = Folder(spark, new_folder(spark, "scratch"))
+    folder.create()
+    scope = _scope.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.callback(folder.remove)
+    return folder.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and cut their lineage.
 
     Readers of the table scan only the columns they need, and Spark picks their joins by its
-    real size. It is removed when the enclosing :func:`scratch_scope` or the application ends.
+    real size. Neither holds for a checkpoint.
     """
-    spark = rows.sparkSession
-    scratch = Folder(spark, new_folder(spark, "scratch"))
-    rows.write.parquet(scratch.path)
-    scope = _scope.get()
-    if scope is None:
-        scratch.remove_at_exit()
-    else:
-        scope.callback(scratch.remove)
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
