@@ -10,8 +10,9 @@ from makeready.operators.graphs import connected_components
 from makeready.operators.intervals import with_spells
 from makeready.operators.joins import lookup
 from makeready.operators.ordered import order_within
+from makeready.operators.rollups import sum_hours
 from makeready.plans.inputs import load_detail, load_entries
-from makeready.workspace import materialize
+from makeready.workspace import materialize, side_by_side
 
 
 def rank_employees(detail: DataFrame) -> DataFrame:
@@ -68,14 +69,39 @@ def link_identities(entries: DataFrame) -> DataFrame:
     least = pairs.groupBy("employee").agg(F.min("employee_id").alias("other"))
     links = lookup(pairs, least, ["employee"]).select(F.col("employee_id").alias("one"), "other")
     components = connected_components(links).toDF("employee_id", "group_id")
-    grouped = lookup(pairs, components, ["employee_id"], "left").withColumn(
+    return lookup(pairs, components, ["employee_id"], "left").withColumn(
         "group_id", F.coalesce("group_id", "employee_id")
     )
-    sizes = grouped.groupBy("group_id").agg(
+
+
+def with_group_sizes(identities: DataFrame) -> DataFrame:
+    """Add to :func:`link_identities` how many numbers and names each pair's group has."""
+    sizes = identities.groupBy("group_id").agg(
         F.count_distinct("employee_id").alias("group_numbers"),
         F.count_distinct("employee").alias("group_names"),
     )
-    return lookup(grouped, sizes, ["group_id"])
+    return lookup(identities, sizes, ["group_id"])
+
+
+def earn_by_person(detail: DataFrame, identities: DataFrame) -> DataFrame:
+    """Monthly hours with all names of a :func:`link_identities` group taken together.
+
+    A ``person`` goes by the group's most used name, the least of them on a tie. A name that was
+    never logged with a number stays by itself.
+    """
+    names = identities.groupBy("group_id", "employee").agg(F.sum("entries").alias("uses"))
+    usual = F.min_by("employee", F.struct(-F.col("uses"), "employee")).alias("person")
+    people = lookup(names, names.groupBy("group_id").agg(usual), ["group_id"])
+    monthly = detail.withColumn("month_start", month_start("business_date"))
+    return (
+        lookup(sum_hours(monthly, ["month_start", "employee"]), people, ["employee"], "left")
+        .groupBy("month_start", F.coalesce("person", "employee").alias("person"))
+        .agg(
+            F.count("*").alias("names"),
+            total3("earned_h").alias("earned_h"),
+            total3("target_h").alias("target_h"),
+        )
+    )
 
 
 def employee_month_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +116,14 @@ def employee_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers and spellings that belong together; earned hours go by the name alone."""
-    return link_identities(load_entries(spark, data_dir))
+    return with_group_sizes(link_identities(load_entries(spark, data_dir)))
+
+
+def earned_hours_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly earned and target hours per person, whatever spelling they were logged under."""
+    detail, identities = side_by_side(
+        spark,
+        lambda: load_detail(spark, data_dir),
+        lambda: link_identities(load_entries(spark, data_dir)),
+    )
+    return earn_by_person(detail, identities)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from makeready.functions import clock
 from makeready.functions.measures import as_doubles, or_zero, ratio, thousandths, total, total3
 from makeready.operators import allocation, slices
-from makeready.operators.filters import at_press, completed, keep
+from makeready.operators.filters import at_press, completed, keep, of_type
+from makeready.operators.joins import lookup
 from makeready.operators.preparation import order_planned_quantities
 from makeready.plans.inputs import load_completed_plans, load_detail, load_entries, load_plans
-from makeready.rules import COMPLETED, DEFAULT_RULES, UNKNOWN_STAGE, ShopRules
+from makeready.rules import COMPLETED, DEFAULT_RULES, RUN, SETUP, UNKNOWN_STAGE, ShopRules
+from makeready.workspace import materialize
 
 
 def measure_repeated_plans(
@@ -162,6 +164,39 @@ def earn_pending(
     )
 
 
+def find_misplaced_hours(
+    entries: DataFrame, detail: DataFrame, rules: ShopRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per month, the earned hours credited to one press for time that was logged on another.
+
+    A slice goes whole to the first machine it names. Another machine's part of it is taken to
+    be that machine's part of the slice's setup and run hours, of which only positive ones count.
+    """
+    slice_keys = ["order_id", *slices.SLICE_OF_JOB]
+    logged = (
+        keep(at_press(of_type(entries, SETUP, RUN), rules), F.col("spent_h") > 0)
+        .withColumn("calc_date", F.col("end_ts").cast("date"))
+        .groupBy(*slice_keys, F.col("machine").alias("logged_machine"))
+        .agg(F.sum("spent_h").alias("machine_h"))
+    )
+    credited = detail.selectExpr(
+        *slice_keys, "machine AS credited_machine", "business_date", "earned_h"
+    )
+    parts = materialize(lookup(logged, credited, slice_keys))
+    wholes = parts.groupBy(*slice_keys).agg(F.sum("machine_h").alias("slice_h"))
+    elsewhere = parts.where(F.nullif("logged_machine", "credited_machine").isNotNull())
+    month = clock.month_start("business_date").alias("month_start")
+    return (
+        lookup(elsewhere, wholes, slice_keys)
+        .groupBy(month, "credited_machine", "logged_machine")
+        .agg(
+            F.count("*").alias("slices"),
+            F.sum("machine_h").cast("double").alias("logged_h"),
+            F.sum(F.col("earned_h") * ratio("machine_h", "slice_h")).alias("misplaced_earned_h"),
+        )
+    )
+
+
 def repeated_plan_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose repeated press plan rows inflate actual hours and lose planned hours."""
     plans = load_completed_plans(spark, data_dir)
@@ -193,3 +228,9 @@ def overrun_cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_earned_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earned hours held back because a press stage has not been marked completed."""
     return earn_pending(load_entries(spark, data_dir), load_plans(spark, data_dir))
+
+
+def misplaced_machine_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earned hours that the reports show on another press than the one that did the work."""
+    entries = load_entries(spark, data_dir, [SETUP, RUN])
+    return find_misplaced_hours(entries, load_detail(spark, data_dir))

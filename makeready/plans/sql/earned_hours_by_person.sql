@@ -1,0 +1,9 @@
+WITH people AS (
+    SELECT employee, first_value(employee) OVER (
+        PARTITION BY group_id ORDER BY sum(entries) DESC, employee) AS usual_name
+    FROM employee_identity_groups GROUP BY group_id, employee
+)
+SELECT month_start, coalesce(usual_name, employee) AS person, count(DISTINCT employee) AS names,
+       sum(earned_h)::DOUBLE AS earned_h, sum(target_h)::DOUBLE AS target_h
+FROM summable_detail LEFT JOIN people USING (employee)
+GROUP BY ALL

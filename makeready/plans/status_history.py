@@ -91,7 +91,7 @@ class StatusHistory:
             F.when(~F.col("is_void"), F.col("status")).alias("status"),
             F.col("is_void").alias("voided"),
         )
-        seen = states.read().select("update_seq").dropna()
+        seen = states.rows_for(delivered.select("update_seq")).select("update_seq")
         new = states.merge(lookup(delivered.distinct(), seen, ["update_seq"], "left_anti"))
         with scratch_scope():
             touched = self._states.rows_for(new.select(*JOB_KEYS).distinct())

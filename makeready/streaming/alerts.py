@@ -22,7 +22,7 @@ _PEAKS = (
     "order_id string, employee string, calc_date date, planned_qty bigint, produced_qty bigint, "
     "bucket int"
 )
-_OVERRUNS = "order_id string, src_seq bigint, planned_qty bigint, output_qty bigint"
+_OVERRUNS = "order_id string, src_seq bigint, planned_qty bigint, output_qty bigint, bucket int"
 _LATE_ENTRIES = (
     "src_seq bigint, machine_id string, order_id string, business_date date, reached_date date, "
     "days_late bigint"
@@ -52,7 +52,9 @@ class OverrunAlerts:
         self._folder = folder
         self._rules = rules
         self._peaks = StoredTable(spark, f"{folder}/slice_peaks", _PEAKS, _PEAK_KEYS, "bucket")
-        self._alerts = StoredTable(spark, f"{folder}/overrun_alerts", _OVERRUNS)
+        self._alerts = StoredTable(
+            spark, f"{folder}/overrun_alerts", _OVERRUNS, partition_by="bucket"
+        )
 
     def follow(self, raw_entries: DataFrame) -> DataStreamWriter:
         """The writer for a stream of raw log rows."""
@@ -68,17 +70,18 @@ class OverrunAlerts:
 
     def read(self) -> DataFrame:
         """The alerts, with the order's planned quantity and output at that moment."""
-        return self._alerts.read()
+        return self._alerts.read().drop("bucket")
 
     def _step(self, readings: DataFrame, version: int) -> None:
         peaks, alerts = self._peaks.at(version), self._alerts.at(version)
-        distinct = readings.groupBy(*_PEAK_KEYS, "planned_qty", "produced_qty").agg(
-            F.min("src_seq").alias("src_seq"), id_bucket("order_id").alias("bucket")
+        new = materialize(
+            readings.groupBy(*_PEAK_KEYS, "planned_qty", "produced_qty").agg(
+                F.min("src_seq").alias("src_seq"), id_bucket("order_id").alias("bucket")
+            )
         )
-        alerted = alerts.read().select("order_id")
-        new = materialize(lookup(distinct, alerted, ["order_id"], "left_anti"))
-        earlier = peaks.rows_for(new.select("order_id", "bucket").distinct())
-        known = new.unionByName(earlier, allowMissingColumns=True)
+        orders = new.select("order_id", "bucket").distinct()
+        known = new.unionByName(peaks.rows_for(orders), allowMissingColumns=True)
+        known = lookup(known, alerts.rows_for(orders).select("order_id"), ["order_id"], "left_anti")
         new_peaks = known.groupBy(*_PEAK_KEYS, "bucket").agg(
             *(F.max(name).alias(name) for name in ("planned_qty", "produced_qty"))
         )
@@ -112,7 +115,7 @@ class OverrunAlerts:
             progress.rows.where(F.col("src_seq").isNotNull() & (planned > 0) & (output > limit))
             .groupBy("order_id")
             .agg(F.min(moment).alias("first"))
-            .select("order_id", "first.*")
+            .select("order_id", "first.*", id_bucket("order_id").alias("bucket"))
         )
 
 

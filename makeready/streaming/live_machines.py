@@ -109,7 +109,11 @@ class IdleEpisodes:
             minutes_between(F.col("end_ts"), F.col("first_start")),
             minutes_between(F.col("last_end"), F.col("start_ts")),
         )
-        near = lookup(episodes, spans, ["machine_id"]).where(distance < self._calm_min)
+        # This bound reaches the scan, which then skips the files of older batches.
+        earliest = F.min("start_ts") - F.expr(f"INTERVAL {self._calm_min} MINUTES")
+        since = F.lit(new.agg(earliest.cast("string")).first()[0]).cast("timestamp_ntz")
+        recent = episodes.where(F.col("end_ts") > since)
+        near = lookup(recent, spans, ["machine_id"]).where(distance < self._calm_min)
         return near.select(*episodes.columns)
 
 

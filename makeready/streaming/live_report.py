@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from makeready.operators import slices
 from makeready.operators.allocation import detail_of
 from makeready.operators.filters import at_press, completed
-from makeready.operators.joins import GROUP_ROWS
+from makeready.operators.joins import GROUP_ROWS, lookup
 from makeready.operators.preparation import order_planned_quantities, type_entries
 from makeready.plans.inputs import load_completed_plans
 from makeready.plans.ledger import ReportLedger
@@ -30,7 +30,8 @@ class LiveShiftReport:
     """Reallocates, after every batch, the orders that the batch added to.
 
     Entries are not kept. Each batch leaves its partial slices and planned quantities, which
-    combine in any order, in tables that are bucketed by order.
+    combine in any order, in tables that are bucketed by order. ``plans`` are typed, and taken
+    to be fixed: after a restart with other plans, only orders that grow again would follow them.
     """
 
     def __init__(self, plans: DataFrame, folder: str, rules: ShopRules = DEFAULT_RULES) -> None:
@@ -77,7 +78,8 @@ class LiveShiftReport:
                 F.sum(GROUP_ROWS).alias(GROUP_ROWS),
             )
         )
-        detail = detail_of(slices.match_with_jobs(work, self._jobs, quantities), self._rules)
+        jobs = lookup(self._jobs, orders.drop("bucket"), ["order_id"], "left_semi")
+        detail = detail_of(slices.match_with_jobs(work, jobs, quantities), self._rules)
         ReportLedger(self._spark, self._folder, version).reallocate(orders, detail)
 
 
