@@ -12,14 +12,8 @@ from pyspark.sql import functions as F
 
 from makeready.functions import clock
 from makeready.functions.measures import as_doubles, or_zero, ratio, round3, thousandths, total3
-from makeready.operators.joins import GROUP_ROWS, salted_lookup
-from makeready.operators.slices import (
-    JOB_KEYS,
-    SLICE_COLUMNS,
-    SLICE_HOURS,
-    SLICE_OF_JOB,
-    completed_press_slices,
-)
+from makeready.operators.joins import with_totals
+from makeready.operators.slices import JOB_KEYS, SLICE_COLUMNS, SLICE_HOURS, completed_press_slices
 from makeready.rules import DEFAULT_RULES, ShopRules
 from makeready.workspace import materialize
 
@@ -43,8 +37,9 @@ def with_job_totals(slices: DataFrame) -> DataFrame:
 
     The slices are stored first, as totals and shares would otherwise each parse the log.
     """
-    slices = materialize(slices)
-    totals = slices.groupBy(*JOB_KEYS).agg(
+    totalled = with_totals(
+        materialize(slices),
+        JOB_KEYS,
         F.count("*").alias("job_slices"),
         F.sum("produced_qty").alias("order_produced_qty"),
         F.sum("setup_h").cast("double").alias("job_setup_h"),
@@ -52,9 +47,7 @@ def with_job_totals(slices: DataFrame) -> DataFrame:
         total3("setup_h").alias("job_rounded_setup_h"),
         total3("run_h").alias("job_rounded_run_h"),
     )
-    productive = totals.where("order_produced_qty > 0").withColumn(GROUP_ROWS, F.col("job_slices"))
-    slices = slices.withColumns(as_doubles(*SLICE_HOURS))
-    return salted_lookup(slices, productive, JOB_KEYS, SLICE_OF_JOB)
+    return totalled.where("order_produced_qty > 0").withColumns(as_doubles(*SLICE_HOURS))
 
 
 def with_credited_output(slices: DataFrame, overrun_cap: Column | float) -> DataFrame:

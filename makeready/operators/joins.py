@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GROUP_ROWS = "group_rows"
+SALT = "_salt"
 
 _SALTED_KEYS = 100
 _ROWS_PER_SALT = 2000
@@ -33,16 +34,26 @@ def salted_lookup(
 ) -> DataFrame:
     """An inner :func:`lookup` for keys known to be skewed, that needs no adaptive execution.
 
-    ``facts`` say in ``GROUP_ROWS`` about how many rows each key has. The hundred largest keys,
-    which include every one with 1% of the rows, get salts in proportion: their rows pick one by
-    the columns ``spread_by``, and only their facts are repeated.
+    ``facts`` say in ``GROUP_ROWS`` about how many rows each key has, and are repeated once for
+    every few thousand of them. Rows of the hundred largest keys, which include every one with 1%
+    of the rows, pick a copy by the columns ``spread_by``. Their choice stays in ``SALT``.
     """
-    wanted = F.least(F.ceil(F.col(GROUP_ROWS) / _ROWS_PER_SALT), F.lit(_MOST_SALTS))
+    salts = F.least(F.ceil(F.col(GROUP_ROWS) / _ROWS_PER_SALT), F.lit(_MOST_SALTS))
     # Both uses of the facts need all of their columns, so Spark shuffles them only once.
     largest = facts.orderBy(F.desc(GROUP_ROWS), *facts.columns).limit(_SALTED_KEYS)
-    largest = F.broadcast(largest.select(*keys, wanted.alias("_salts")))
-    picked = F.pmod(F.hash(*spread_by), F.coalesce("_salts", F.lit(1)))
-    offered = F.sequence(F.lit(0), F.nvl2("_salts", wanted, F.lit(1)) - 1)
-    salted_rows = lookup(rows, largest, keys, "left").withColumn("_salt", picked)
-    salted_facts = lookup(facts, largest, keys, "left").withColumn("_salt", F.explode(offered))
-    return lookup(salted_rows, salted_facts, [*keys, "_salt"]).drop("_salt", "_salts", GROUP_ROWS)
+    largest = F.broadcast(largest.select(*keys, salts.alias(SALT)))
+    picked = F.pmod(F.hash(*spread_by), F.coalesce(SALT, F.lit(1)))
+    salted = lookup(rows, largest, keys, "left").withColumn(SALT, picked)
+    return _lookup_by_salt(salted, facts.withColumn(SALT, salts - 1).drop(GROUP_ROWS), keys)
+
+
+def with_totals(salted: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates over each key to the rows of a :func:`salted_lookup`, as a window would."""
+    totals = salted.groupBy(*keys).agg(*aggregates, F.max(SALT).alias(SALT))
+    return _lookup_by_salt(salted, totals, keys)
+
+
+def _lookup_by_salt(salted: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Offer each fact under every salt up to its own."""
+    copies = facts.withColumn(SALT, F.explode(F.sequence(F.lit(0), SALT)))
+    return lookup(salted, copies, [*keys, SALT])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from makeready.functions import parsing
-from makeready.operators.joins import GROUP_ROWS, salted_lookup
+from makeready.operators.joins import GROUP_ROWS, SALT, salted_lookup
 from makeready.rules import UNKNOWN_STAGE
 from makeready.sources.layouts import ENTRY_FIELDS, PLAN_FIELDS, FieldReader
 
@@ -68,7 +68,8 @@ def order_planned_quantities(entries: DataFrame) -> DataFrame:
 
 def with_order_planned_qty(entries: DataFrame) -> DataFrame:
     """Add ``order_planned_qty`` to every typed entry."""
-    return salted_lookup(entries, order_planned_quantities(entries), ["order_id"], ["src_seq"])
+    quantities = order_planned_quantities(entries)
+    return salted_lookup(entries, quantities, ["order_id"], ["src_seq"]).drop(SALT)
 
 
 def find_unreadable(raw: DataFrame, fields: Mapping[str, FieldReader]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Play stored tables through a streaming job, to build its table from history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from makeready.workspace import scratch_folder, side_by_side
 DELIVERIES = 3
 
 _LEAST_ROWS_PER_FILE = 10_000
+_ROWS_PER_PARTITION = 100_000
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Feed:
@@ -26,10 +29,11 @@ class Feed:
         self._folder = scratch_folder(self._spark)
         position = F.col(rows.columns[0])
         fractions = [n / deliveries for n in range(1, deliveries + 1)]
-        size, ends = rows.agg(F.count("*"), F.percentile_approx(position, fractions, 100)).first()
+        quantiles = F.percentile_approx(position, fractions, accuracy=100)
+        self.size, ends = rows.agg(F.count("*"), quantiles).first()
         portion = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
         # Enough files to occupy every core, even if a single task writes them.
-        per_file = size // (deliveries * self._spark.sparkContext.defaultParallelism) + 1
+        per_file = self.size // (deliveries * self._spark.sparkContext.defaultParallelism) + 1
         (
             rows.withColumn("portion", portion)
             .write.option("maxRecordsPerFile", max(per_file, _LEAST_ROWS_PER_FILE))
@@ -60,7 +64,23 @@ def replay(
     feeds = side_by_side(
         spark, *(partial(Feed, read_table(spark, data_dir, table), deliveries) for table in tables)
     )
-    for portion in range(deliveries):
-        for feed in feeds:
-            feed.deliver(portion)
-        catch_up(follow(*(feed.stream() for feed in feeds)))
+    with _partitions_for(spark, sum(feed.size for feed in feeds)):
+        for portion in range(deliveries):
+            for feed in feeds:
+                feed.deliver(portion)
+            catch_up(follow(*(feed.stream() for feed in feeds)))
+
+
+@contextmanager
+def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Use fewer partitions than the session's while the rows would leave most of them idle.
+
+    Adaptive execution cannot merge partitions that hold state, and each writes files per batch.
+    """
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    needed = max(rows // _ROWS_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(configured, needed))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
