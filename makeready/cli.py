@@ -13,28 +13,36 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from makeready import models, plans, streaming
 from makeready.plans import corrections, dashboard, privacy, reports
-from makeready.plans.inputs import load_plans
+from makeready.plans.incremental import IncrementalReport
+from makeready.plans.inputs import load_completed_plans
 from makeready.rules import DEFAULT_RULES, ShopRules
 from makeready.session import build_session
 from makeready.sources.published import DatabaseStore, FolderStore, ReportStore
 from makeready.sources.tables import read_table, stream_table
-from makeready.streaming import alerts, entry_files, live_machines, live_report, totals
 from makeready.streaming.batches import catch_up
+from makeready.streaming.completed_work import ChangesAfterCompletion
+from makeready.streaming.entry_files import EntryLoader
+from makeready.streaming.late_entries import LateEntries
+from makeready.streaming.live_machines import IdleEpisodes, MachineBoard
+from makeready.streaming.live_report import LiveShiftReport
+from makeready.streaming.overruns import OverrunAlerts
+from makeready.streaming.totals import CorrectedHours, ShiftOutput
 
 # Secrets come from the environment, since command lines show up in process lists and logs.
 SECRET_VARIABLE = "MAKEREADY_SECRET"
 LOGIN_VARIABLES = {"user": "MAKEREADY_DB_USER", "password": "MAKEREADY_DB_PASSWORD"}
 
-_LOG_FOLLOWERS = {
-    "shift-output": totals.ShiftOutput,
-    "overrun-alerts": alerts.OverrunAlerts,
-    "late-entries": alerts.LateEntries,
-}
-_MACHINE_FOLLOWERS = {
-    "machine-status": live_machines.MachineBoard,
-    "idle-episodes": live_machines.IdleEpisodes,
-}
-_OTHER_FOLLOWERS = ("shift-report", "corrected-hours", "changes-after-completion", "entry-files")
+LIVE_JOBS = (
+    "entry-files",
+    "shift-report",
+    "shift-output",
+    "corrected-hours",
+    "machine-status",
+    "idle-episodes",
+    "overrun-alerts",
+    "late-entries",
+    "changes-after-completion",
+)
 
 _DATA = "folder of the raw Parquet tables"
 _TARGET = "folder of the published report, or a JDBC URL"
@@ -76,13 +84,13 @@ def _refresh_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the shift report and keep its inputs, so that it can be updated."""
-    report = corrections.IncrementalReport(spark, args.folder, _rules(args))
+    report = IncrementalReport(spark, args.folder, _rules(args))
     report.load(*_tables(spark, args, "time_entries", "production_plans"))
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the update feeds to a loaded report."""
-    report = corrections.IncrementalReport(spark, args.folder, _rules(args))
+    report = IncrementalReport(spark, args.folder, _rules(args))
     report.apply(*_tables(spark, args, "entry_updates", "plan_updates"))
 
 
@@ -131,22 +139,29 @@ def _writers(spark: SparkSession, args: argparse.Namespace) -> list[DataStreamWr
     def stream(table: str) -> DataFrame:
         return stream_table(spark, args.data, table)
 
-    rules = _rules(args)
-    if args.job == "entry-files":
-        return entry_files.EntryLoader(spark, args.out).follow(args.data)
-    if args.job == "changes-after-completion":
-        matches = alerts.ChangesAfterCompletion(spark, args.out)
-        return [matches.follow(stream("entry_updates"), stream("plan_updates"))]
-    if args.job == "corrected-hours":
-        hours = totals.CorrectedHours(spark, args.out, rules)
-        hours.load(read_table(spark, args.data, "time_entries"))
-        return [hours.follow(stream("entry_updates"))]
-    if args.job == "shift-report":
-        job = live_report.LiveShiftReport(load_plans(spark, args.data), args.out, rules)
-    elif args.job in _LOG_FOLLOWERS:
-        job = _LOG_FOLLOWERS[args.job](spark, args.out, rules)
-    else:
-        job = _MACHINE_FOLLOWERS[args.job](spark, args.out)
+    folder, rules = args.out, _rules(args)
+    match args.job:
+        case "entry-files":
+            return EntryLoader(spark, folder).follow(args.data)
+        case "changes-after-completion":
+            matches = ChangesAfterCompletion(spark, folder)
+            return [matches.follow(stream("entry_updates"), stream("plan_updates"))]
+        case "corrected-hours":
+            hours = CorrectedHours(spark, folder, rules)
+            hours.load(read_table(spark, args.data, "time_entries"))
+            return [hours.follow(stream("entry_updates"))]
+        case "shift-report":
+            job = LiveShiftReport(load_completed_plans(spark, args.data), folder, rules)
+        case "shift-output":
+            job = ShiftOutput(spark, folder, rules)
+        case "machine-status":
+            job = MachineBoard(spark, folder)
+        case "idle-episodes":
+            job = IdleEpisodes(spark, folder)
+        case "overrun-alerts":
+            job = OverrunAlerts(spark, folder, rules)
+        case "late-entries":
+            job = LateEntries(spark, folder, rules)
     return [job.follow(stream("time_entries"))]
 
 
@@ -188,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     add("export-json", _export_json, target=_TARGET, out="folder for the JSON")
     add("pseudonymise", _pseudonymise, entries="log file, or a folder of them", out="a new folder")
     follow = add("follow", _follow, data=f"{_DATA}, or of log files", out="the job's own folder")
-    follow.add_argument("job", choices=[*_OTHER_FOLLOWERS, *_LOG_FOLLOWERS, *_MACHINE_FOLLOWERS])
+    follow.add_argument("job", choices=LIVE_JOBS)
     follow.add_argument("--every", default="1 minute", help="time between batches")
     follow.add_argument("--once", action="store_true", help="catch up, then stop")
     run = add("run", _run, data=_DATA, out="a new folder")

@@ -5,6 +5,8 @@ the cut-off for business dates. By default, work from 06:10 to 06:30 is therefor
 shift of the previous business date.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def business_date(end: Column, rules: ShopRules = DEFAULT_RULES) -> Column:
     return (end - F.expr(f"INTERVAL {rules.cutoff_minute} MINUTES")).cast("date")
 
 
+def date_literal(day: date | None) -> Column:
+    """A date from the data as a literal; ``lit`` refuses a mistyped year such as 0224."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

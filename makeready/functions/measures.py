@@ -44,6 +44,11 @@ def total3(value: Column | str) -> Column:
     return total(thousandths(value)) / 1000
 
 
+def total_quantity(value: Column | str) -> Column:
+    """Aggregate: the :func:`total` as a decimal, which no mistyped quantity can overflow."""
+    return total(_column(value).cast("decimal(19,0)"))
+
+
 def total_of_type(entry_type: str, value: Column | str = "spent_h") -> Column:
     """Aggregate: the :func:`total` over the log entries of one type."""
     return total(F.when(F.col("entry_type") == entry_type, _column(value)))

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from makeready.functions import clock
-from makeready.functions.measures import as_doubles, or_zero, ratio, round3, thousandths, total3
+from makeready.functions.measures import (
+    as_doubles,
+    or_zero,
+    ratio,
+    round3,
+    thousandths,
+    total3,
+    total_quantity,
+)
 from makeready.operators.joins import with_totals
 from makeready.operators.slices import JOB_KEYS, SLICE_COLUMNS, SLICE_HOURS, completed_press_slices
 from makeready.rules import DEFAULT_RULES, ShopRules
@@ -41,7 +49,7 @@ def with_job_totals(slices: DataFrame) -> DataFrame:
         materialize(slices),
         JOB_KEYS,
         F.count("*").alias("job_slices"),
-        F.sum("produced_qty").alias("order_produced_qty"),
+        total_quantity("produced_qty").alias("order_produced_qty"),
         F.sum("setup_h").cast("double").alias("job_setup_h"),
         F.sum("run_h").cast("double").alias("job_run_h"),
         total3("setup_h").alias("job_rounded_setup_h"),
@@ -100,6 +108,7 @@ def allocate(slices: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
         .transform(with_earned_hours)
         .transform(with_target_hours)
         .fillna(0, ["order_planned_qty", "produced_qty"])
+        .withColumn("order_produced_qty", F.col("order_produced_qty").try_cast("bigint"))
         .withColumn("business_date", clock.business_date(F.col("end_ts"), rules))
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from makeready.functions import parsing
 from makeready.functions.clock import minutes_between
-from makeready.functions.measures import as_doubles, or_zero, total
+from makeready.functions.measures import as_doubles, or_zero, total, total_quantity
 from makeready.operators.filters import at_press, completed, keep
 from makeready.operators.intervals import timeline
 from makeready.operators.joins import lookup
@@ -62,7 +62,7 @@ def with_outcome(
         .otherwise(COUNTED)
     )
     work = collapse_work(at_press(type_entries(raw_entries), rules))
-    output = work.groupBy("order_id").agg(F.sum("produced_qty").alias("order_output"))
+    output = work.groupBy("order_id").agg(total_quantity("produced_qty").alias("order_output"))
     orders = at_press(completed(plans), rules).select("order_id").distinct()
     orders = materialize(orders.join(output, "order_id", "left").fillna(0, "order_output"))
     # Most rows are settled by their own fields and stay out of the join.

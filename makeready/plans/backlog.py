@@ -13,10 +13,12 @@ A pool's proposal stands only if it is no worse in its longest queue and in its
 and better in one of these or in its changeovers. Otherwise the pool stays as booked.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from makeready.functions.clock import business_date
+from makeready.functions.clock import business_date, date_literal
 from makeready.functions.measures import or_zero, ratio, total
 from makeready.operators.filters import at_press, keep, of_type
 from makeready.operators.joins import lookup
@@ -32,20 +34,23 @@ _OUTCOMES = ("queue_no", "finish_date", "late_days", "changeover")
 
 
 def propose_moves(
-    entries: DataFrame, plans: DataFrame, rules: ShopRules = DEFAULT_RULES
+    entries: DataFrame,
+    plans: DataFrame,
+    as_of: date | None = None,
+    rules: ShopRules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per open, booked press job: where it should run, and its outlook before and after.
 
-    Planning starts on the day after the last one logged. Jobs that are running stay where they
-    are, and what is left of their hours comes first.
+    Planning starts on the day after ``as_of``. That defaults to the median of the presses' last
+    logged days, which one mistyped year cannot move. Jobs that are running stay where they are,
+    and what is left of their hours comes first.
     """
     bookings, rates = side_by_side(
         plans.sparkSession,
         lambda: materialize(_bookings(plans, rules)),
         lambda: materialize(_working_rates(entries, rules)),
     )
-    last_logged = rates.agg(F.max("last_day")).first()[0]
-    today = F.lit(last_logged).cast("date")
+    today = date_literal(as_of or rates.agg(F.percentile_approx("last_day", 0.5)).first()[0])
     presses = materialize(_presses(bookings, rates))
     jobs = bookings.where(F.col("status") == OPEN).select(*_JOB_COLUMNS, "machine_id")
     before = _queued(jobs, presses, today, [F.asc_nulls_last("due_date"), "src_seq"])

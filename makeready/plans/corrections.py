@@ -1,4 +1,4 @@
-"""Carry late and corrected rows into the published shift report without a full refresh."""
+"""What late and corrected rows change in the shift report, and rebuilding a month from them."""
 
 from datetime import date
 
@@ -12,96 +12,13 @@ from makeready.operators.allocation import earned_hours
 from makeready.operators.changes import ENTRY_KEYS, PLAN_KEYS
 from makeready.operators.filters import at_press, keep
 from makeready.operators.joins import lookup
-from makeready.operators.preparation import type_entries, type_plans
 from makeready.operators.rollups import REPORT_COLUMNS, REPORT_KEYS, report_by_shift
+from makeready.plans.incremental import ENTRY_INPUTS, PLAN_INPUTS, touched_orders
 from makeready.plans.inputs import load_detail, load_entries, load_plans
-from makeready.plans.ledger import ReportLedger
-from makeready.plans.upserts import live_records, merge_updates, record_table
 from makeready.rules import DEFAULT_RULES, ShopRules
-from makeready.sources.layouts import ENTRY_FIELDS, PLAN_FIELDS, typed_schema
-from makeready.sources.published import FolderStore, in_report_order
+from makeready.sources.published import FolderStore
 from makeready.sources.tables import read_table
-from makeready.workspace import materialize, new_folder, scratch_scope, side_by_side
-
-# The only fields that earned hours depend on.
-_ENTRY_INPUTS = (
-    "entry_id",
-    "order_id",
-    "stage",
-    "machine",
-    "entry_type",
-    "employee",
-    "planned_qty",
-    "start_ts",
-    "end_ts",
-    "spent_h",
-    "produced_qty",
-)
-_PLAN_INPUTS = ("order_id", "stage", "status", "plan_setup_h", "plan_run_h")
-
-
-class IncrementalReport:
-    """A shift report below ``folder`` that keeps its inputs, so that updates can be applied."""
-
-    def __init__(self, spark: SparkSession, folder: str, rules: ShopRules = DEFAULT_RULES) -> None:
-        self.store = FolderStore(spark, folder)
-        self._spark = spark
-        self._folder = folder
-        self._rules = rules
-        self._entries = record_table(
-            spark, f"{folder}/report_entries", typed_schema(ENTRY_FIELDS, _ENTRY_INPUTS), ENTRY_KEYS
-        )
-        self._plans = record_table(
-            spark, f"{folder}/report_plans", typed_schema(PLAN_FIELDS, _PLAN_INPUTS), PLAN_KEYS
-        )
-
-    def load(self, raw_entries: DataFrame, raw_plans: DataFrame) -> None:
-        """Start over from the two exports and publish their report."""
-        step = self.store.table.versions.next_number()
-        entries = changes.as_exported(type_entries(raw_entries))
-        plans = changes.as_exported(at_press(type_plans(raw_plans), self._rules))
-        with scratch_scope():
-            side_by_side(
-                self._spark,
-                lambda: self._entries.at(step).replace(entries),
-                lambda: self._plans.at(step).replace(plans),
-            )
-            detail = self._detail(self._entries.read(), self._plans.read())
-            ReportLedger(self._spark, self._folder, step).rebuild(detail)
-
-    def apply(self, raw_entry_updates: DataFrame, raw_plan_updates: DataFrame) -> None:
-        """Reallocate the orders that the updates touch, and merge the outcome into the report.
-
-        A run that stops leaves the report as it was; run it again with the same or more updates.
-        """
-        step = self.store.table.versions.next_number()
-        entries, plans = self._entries.at(step), self._plans.at(step)
-        if step == 0 or entries.versions.next_number() < step:
-            raise RuntimeError("this report was not published by load(); call that first")
-        entry_updates = changes.type_entry_updates(raw_entry_updates)
-        plan_updates = at_press(changes.type_plan_updates(raw_plan_updates), self._rules)
-        with scratch_scope():
-            new_entries, new_plans = side_by_side(
-                self._spark,
-                lambda: merge_updates(entries, entry_updates),
-                lambda: merge_updates(plans, plan_updates),
-            )
-            orders = touched_orders(entries.read(), new_entries, new_plans)
-            detail = self._detail(self._entries.rows_for(orders), self._plans.rows_for(orders))
-            ReportLedger(self._spark, self._folder, step).reallocate(orders, detail)
-
-    def _detail(self, entries: DataFrame, plans: DataFrame) -> DataFrame:
-        entries = changes.with_file_order(live_records(entries))
-        return earned_hours(entries, live_records(plans), self._rules)
-
-
-def touched_orders(
-    entries: DataFrame, entry_changes: DataFrame, plan_changes: DataFrame
-) -> DataFrame:
-    """The orders that the changes name, and those that a changed entry belonged to before."""
-    replaced = lookup(entries, entry_changes.select(*ENTRY_KEYS), ENTRY_KEYS, "left_semi")
-    named = entry_changes.select("order_id").union(plan_changes.select("order_id"))
-    return materialize(replaced.select("order_id").union(named).distinct())
+from makeready.workspace import materialize, new_folder, side_by_side
 
 
 class Corrections:
@@ -111,10 +28,10 @@ class Corrections:
         self, entries: DataFrame, plans: DataFrame, entry_feed: DataFrame, plan_feed: DataFrame
     ) -> None:
         header = ("update_seq", "is_void")
-        entry_updates = changes.type_entry_updates(entry_feed).select(*header, *_ENTRY_INPUTS)
-        plan_updates = changes.type_plan_updates(plan_feed).select(*header, *_PLAN_INPUTS)
-        self._old_entries = changes.as_exported(entries.select("src_seq", *_ENTRY_INPUTS))
-        self._old_plans = changes.as_exported(plans.select("src_seq", *_PLAN_INPUTS))
+        entry_updates = changes.type_entry_updates(entry_feed).select(*header, *ENTRY_INPUTS)
+        plan_updates = changes.type_plan_updates(plan_feed).select(*header, *PLAN_INPUTS)
+        self._old_entries = changes.as_exported(entries.select("src_seq", *ENTRY_INPUTS))
+        self._old_plans = changes.as_exported(plans.select("src_seq", *PLAN_INPUTS))
         self._entry_changes, self._plan_changes = side_by_side(
             entries.sparkSession,
             lambda: materialize(changes.latest_changes(entry_updates, ENTRY_KEYS)),
@@ -172,7 +89,7 @@ def rebuild_month(
 
     Orders with press work in that month are allocated over all their slices, in any month.
     """
-    first_day = F.lit(month.replace(day=1).isoformat()).cast("date")
+    first_day = clock.date_literal(month.replace(day=1))
     ends_in_month = clock.month_start(clock.business_date(F.col("end_ts"), rules)) == first_day
     orders = keep(at_press(entries, rules), ends_in_month).select("order_id").distinct()
     detail = _detail_of_orders(materialize(orders), entries, plans, rules)
@@ -190,18 +107,6 @@ def load_corrections(spark: SparkSession, data_dir: str) -> Corrections:
     )
 
 
-def shift_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the shift report, then bring it up to date from the two update feeds."""
-    report = IncrementalReport(spark, new_folder(spark, "shift_report"))
-    report.load(
-        read_table(spark, data_dir, "time_entries"), read_table(spark, data_dir, "production_plans")
-    )
-    report.apply(
-        read_table(spark, data_dir, "entry_updates"), read_table(spark, data_dir, "plan_updates")
-    )
-    return in_report_order(report.store)
-
-
 def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published daily figures that the update feeds add, change or remove."""
     corrections, old_detail = side_by_side(
@@ -221,7 +126,8 @@ def report_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     month = store.read().agg(F.max("month_start")).first()[0]
     if month is not None:
         rebuild_month(store, corrections.entries(), corrections.plans(), month)
-    return store.read().select(*REPORT_COLUMNS, (F.col("month_start") == month).alias("rebuilt"))
+    rebuilt = F.col("month_start") == clock.date_literal(month)
+    return store.read().select(*REPORT_COLUMNS, rebuilt.alias("rebuilt"))
 
 
 def _detail_of_orders(

@@ -120,10 +120,8 @@ def earn_under_caps(
     """Monthly earned hours per press under each cap, and their change from the cap in force."""
     in_force = round(rules.overrun_cap * 100)
     cap = F.col("cap_percent")
-    planned, produced = (
-        F.col(name).cast("decimal(19,0)") for name in ("order_planned_qty", "order_produced_qty")
-    )
-    is_capped = (planned > 0) & (produced * 100 > planned * cap)
+    planned = F.col("order_planned_qty").cast("decimal(19,0)")
+    is_capped = (planned > 0) & (F.col("order_produced_qty") * 100 > planned * cap)
     month = clock.month_start(clock.business_date(F.col("end_ts"), rules))
     monthly = (
         allocation.with_job_totals(slices.completed_press_slices(entries, plans, rules))

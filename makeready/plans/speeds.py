@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from makeready.functions.measures import ratio
+from makeready.functions.measures import ratio, total_quantity
 from makeready.operators.filters import keep, of_type
 from makeready.operators.joins import lookup
 from makeready.operators.ordered import OrderedGroups, exact_percentile, order_within
@@ -71,7 +71,7 @@ def find_speed_changes(entries: DataFrame, least_days: int = 14) -> DataFrame:
     one that explains most, which running sums give for all cuts at once. A window holds one row
     per calendar day at most.
     """
-    speed = ratio(F.sum(F.col("produced_qty").cast("double")), F.sum("spent_h"))
+    speed = ratio(total_quantity("produced_qty"), F.sum("spent_h"))
     days = (
         keep(productive_runs(entries), F.col("end_ts").isNotNull())
         .groupBy("machine_id", F.col("end_ts").cast("date").alias("change_date"))

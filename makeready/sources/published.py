@@ -3,13 +3,14 @@
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from functools import reduce
 from typing import Protocol
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from makeready.functions.clock import month_start
+from makeready.functions.clock import date_literal, month_start
 from makeready.operators.rollups import REPORT_COLUMNS, REPORT_KEYS
 from makeready.sources.stored import StoredTable
 from makeready.workspace import materialize
@@ -120,9 +121,21 @@ class DatabaseStore:
                 statement.executeUpdate(f"DROP TABLE {staging}")
 
     def read(self) -> DataFrame:
-        """The published rows. Filters on machine and shift run in the database."""
-        rows = _unlabelled(self._scan(self._table))
-        return rows.withColumn("month_start", month_start("business_date"))
+        """The published rows, each month through a query and a task of its own.
+
+        A filter on ``month_start`` drops the other months' queries, and filters on machine and
+        shift run in the database.
+        """
+        label = LABELS["business_date"]
+        rows, day = self._scan(self._table), F.col(label)
+        days = self._scan(f'(SELECT DISTINCT "{label}" FROM {self._table}) report_days')
+        months = [rows.limit(0).withColumn("month_start", F.lit(None).cast("date"))]
+        firsts = days.agg(F.collect_set(month_start(day.cast("date")))).first()[0]
+        for first in map(date_literal, firsts):
+            start, end = (F.add_months(first, n).cast("timestamp_ntz") for n in (0, 1))
+            in_month = rows.where((day >= start) & (day < end))
+            months.append(in_month.withColumn("month_start", first))
+        return _unlabelled(reduce(DataFrame.union, months))
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.save(format="jdbc", mode=mode, dbtable=table, **self._options)

@@ -141,8 +141,8 @@ class StoredTable:
         """
         rows = self.read()
         if self.partition_by in wanted.columns and self._has_snapshot():
-            partitions = wanted.agg(F.collect_set(self.partition_by)).first()[0]
-            rows = rows.where(F.col(self.partition_by).isin(partitions))
+            partition = F.col(self.partition_by).cast("string")
+            rows = rows.where(partition.isin(wanted.agg(F.collect_set(partition)).first()[0]))
         return lookup(rows, wanted, wanted.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from makeready.functions import clock
-from makeready.functions.measures import as_doubles, total, total_of_type
+from makeready.functions.measures import as_doubles, total, total_of_type, total_quantity
 from makeready.operators import changes
 from makeready.operators.filters import keep
 from makeready.operators.preparation import type_entries
@@ -28,11 +28,11 @@ _DAY_KEYS = ("machine_id", "business_date")
 _DAY_MEASURES = ("entries", "spent_h", "produced_qty")
 _DAY_TOTALS = (
     "machine_id string, business_date date, entries bigint, spent_h decimal(38,6), "
-    "produced_qty bigint"
+    "produced_qty decimal(38,0)"
 )
 _CONTRIBUTIONS = (
     "entry_id string, machine_id string, business_date date, spent_h decimal(18,6), "
-    "produced_qty bigint, bucket int"
+    "produced_qty decimal(19,0), bucket int"
 )
 
 
@@ -59,7 +59,7 @@ class ShiftOutput:
             .groupBy(*_SHIFT_KEYS)
             .agg(
                 F.count("*").alias("entries"),
-                total("produced_qty").alias("produced_qty"),
+                total_quantity("produced_qty").try_cast("bigint").alias("produced_qty"),
                 total_of_type(SETUP).alias("setup_h"),
                 total_of_type(RUN).alias("run_h"),
                 total_of_type(IDLE).alias("idle_h"),
@@ -99,7 +99,8 @@ class CorrectedHours:
 
     def read(self) -> DataFrame:
         """The totals per machine and business date."""
-        return self._totals.read().withColumns(as_doubles("spent_h"))
+        quantity = {"produced_qty": F.col("produced_qty").try_cast("bigint")}
+        return self._totals.read().withColumns(as_doubles("spent_h") | quantity)
 
     def _step(self, raw_updates: DataFrame, version: int) -> None:
         contributions, totals = self._contributions.at(version), self._totals.at(version)

@@ -32,6 +32,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
         },

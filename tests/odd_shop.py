@@ -23,7 +23,8 @@ _FIRST_DAYS = ["2023-12-29", "2024-01-29", "2024-02-27", "2024-04-05", "2024-09-
 def tables(seed):
     shop = _Shop(random.Random(seed))
     steady = [shop.daily_run(day) for day in range(45)]
-    entries = shop.with_copies([shop.entry() for _ in range(700)] + steady)
+    mistyped = entry(order_id="000900", start_ts="4/3/0224-08:00", end_ts="4/3/0224-09:00")
+    entries = shop.with_copies([*(shop.entry() for _ in range(700)), *steady, mistyped])
     plans = shop.with_copies([shop.plan() for _ in range(110)])
     return {
         "time_entries": shop.numbered(entries),

@@ -5,6 +5,7 @@ from makeready.sources.files import read_export
 from makeready.sources.layouts import ENTRY_TSV
 from makeready.sources.published import FolderStore, in_report_order
 from makeready.sources.stored import Versions
+from makeready.sources.tables import SCHEMAS
 from makeready.streaming.live_machines import MachineBoard
 from tests import worked_example
 from tests.support import entry, plan, raw, update
@@ -53,6 +54,14 @@ def test_follow_once(spark, run, tmp_path):
     assert MachineBoard(spark, f"{tmp_path}/board").read().first().entries == 3
 
 
+@pytest.mark.parametrize("job", cli.LIVE_JOBS)
+def test_every_live_job_starts_before_any_row_has_arrived(run, tmp_path, job):
+    for table in SCHEMAS:
+        (tmp_path / "data" / f"{table}.parquet").mkdir(parents=True)
+    run(f"follow {job} --data {tmp_path}/data --out {tmp_path}/out --once")
+    assert list(tmp_path.glob("out/*progress"))
+
+
 def test_run_writes_any_result(spark, run, example_data, tmp_path):
     run(f"run pending_earned_hours --data {example_data} --out {tmp_path}/out")
     (pending,) = spark.read.parquet(f"{tmp_path}/out").collect()

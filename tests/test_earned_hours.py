@@ -3,14 +3,16 @@
 import pytest
 
 from makeready.operators.allocation import earned_hours
+from makeready.operators.preparation import UnreadableFieldError
 from makeready.operators.rollups import daily_rollup, report_by_machine
 from makeready.plans import audits, reports
 from makeready.plans.inputs import load_detail, load_entries, load_plans
 from makeready.rules import SETUP, ShopRules
 from makeready.sources.files import rejected_lines
 from makeready.sources.published import FolderStore, in_report_order
+from makeready.sources.tables import read_table
 from tests import worked_example
-from tests.support import assert_rows, entry, plan
+from tests.support import assert_rows, entry, plan, raw
 from tests.worked_example import FEB_1, JAN_30, JAN_31, SHIFT_REPORT
 
 
@@ -88,6 +90,22 @@ def test_each_dropped_row_names_its_rule(spark, example_data):
     }
 
 
+def test_dropped_rows_are_quarantined_with_their_raw_fields(spark, example_data, tmp_path):
+    raw_entries = read_table(spark, example_data, "time_entries")
+    outcomes = audits.with_outcome(raw_entries, load_plans(spark, example_data))
+    quarantined = audits.quarantine_uncounted(outcomes, str(tmp_path)).read()
+    assert_rows(quarantined.drop("outcome"), raw_entries.where("src_seq IN (4, 9) OR src_seq > 15"))
+
+
+def test_a_strict_refresh_checks_even_unused_plan_rows_and_publishes_nothing(spark, tmp_path):
+    entries = raw(spark, "time_entries", [entry()])
+    plans = raw(spark, "production_plans", [plan(), plan(status="Aberto", unit_cost="?")])
+    store = FolderStore(spark, str(tmp_path))
+    with pytest.raises(UnreadableFieldError, match="unit_cost"):
+        reports.refresh_report(entries, plans, store, strict=True)
+    assert not store.table.exists()
+
+
 def test_missing_values_affect_only_their_own_slice(spark, shop):
     entries = [
         entry(order_id="000001", planned_qty=None),
@@ -108,6 +126,12 @@ def test_missing_values_affect_only_their_own_slice(spark, shop):
     )
 
 
+def test_absurd_quantities_are_capped_and_do_not_stop_the_job(spark, shop):
+    entries = [entry(employee=name, produced_qty=str(2**63 - 1)) for name in ("Ana", "Bia")]
+    detail = load_detail(spark, shop(time_entries=entries, production_plans=[plan()]))
+    assert_rows(detail.select("order_produced_qty", "earned_run_h"), [(None, 1.1)] * 2)
+
+
 def test_a_standing_order_hands_out_its_plan_once(spark, shop):
     people = [f"worker {number}" for number in range(5000)]
     kinds = ({"entry_type": SETUP, "produced_qty": "0"}, {"produced_qty": "1"})

@@ -2,6 +2,8 @@
 
 import gzip
 
+import pytest
+
 from makeready.sources.files import read_export, rejected_lines, write_export, write_lines
 from makeready.sources.layouts import FileLayout
 from tests.support import assert_rows, frame, session_settings
@@ -28,6 +30,12 @@ def test_quotes_blanks_and_widths(spark, tmp_path):
     assert_rows(rejected_lines(spark, f"{tmp_path}/rejected").read(), [(path.name, "1,2,3,")])
 
 
+def test_a_strict_read_stops_on_a_line_with_too_many_fields(spark, tmp_path):
+    (tmp_path / "wide.txt").write_text("1,2,3\n1,2,3,4")
+    with pytest.raises(ValueError, match="wide.txt"):
+        read_export(spark, str(tmp_path), COMMAS, strict=True)
+
+
 def test_a_compressed_file_with_a_very_long_field_is_read_whole(spark, tmp_path):
     text = 'ç"\t' * 50_000
     line = '"' + text.replace('"', '""') + '"\tend'

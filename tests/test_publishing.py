@@ -32,12 +32,16 @@ def folder_store(spark, tmp_path):
 
 
 @pytest.fixture
-def database_store(spark, tmp_path):
+def database_url(spark, tmp_path):
     """Derby, which Spark bundles, as a library inside the test's own process."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.fixture
+def database_store(spark, database_url):
     # Derby cannot compare the type that Spark stores text in.
-    return DatabaseStore(spark, url, {"pushDownPredicate": "false"})
+    return DatabaseStore(spark, database_url, {"pushDownPredicate": "false"})
 
 
 @pytest.fixture(params=["folder_store", "database_store"])
@@ -86,6 +90,15 @@ def test_the_folder_holds_labelled_columns_by_month(spark, folder_store):
     ]
 
 
+def test_the_database_is_asked_for_the_wanted_month_only(spark, database_url, capsys):
+    store = DatabaseStore(spark, database_url)
+    store.publish(frame(spark, REPORT, [*SHIFT_REPORT, UNNAMED]))
+    february = dashboard.series(store.read(), month=2)
+    february.explain()
+    assert capsys.readouterr().out.count("Scan JDBCRelation") == 1
+    assert [point.ho_diaria_realizada for point in february.collect()] == [0.333, 0.667, 3.5]
+
+
 def test_a_swap_that_the_database_refuses_leaves_the_old_rows(spark, database_store):
     database_store.publish(frame(spark, REPORT, SHIFT_REPORT))
     with database_store._transaction() as statement:

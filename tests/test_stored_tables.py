@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from makeready.sources.folders import Folder
 from makeready.sources.stored import REMOVED, StoredTable
 from tests.support import assert_rows, frame
 
@@ -21,6 +22,16 @@ def changes(table, *rows):
     return frame(table.spark, f"{SCHEMA}, {REMOVED} boolean", rows)
 
 
+def test_folders_list_their_children_whatever_they_are_called(spark, tmp_path):
+    folder = Folder(spark, f"{tmp_path}/a, b [1] 5%/")
+    assert folder.names() == []
+    folder.create()
+    assert folder.names() == []
+    for name in ("x, y]", "z"):
+        Path(folder.path, name).touch()
+    assert sorted(folder.names()) == ["x, y]", "z"]
+
+
 def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "none"), SCHEMA)
     assert not table.exists()

@@ -8,11 +8,13 @@ import pytest
 from makeready.plans.inputs import load_plans
 from makeready.rules import IDLE
 from makeready.sources.tables import read_table, stream_table
-from makeready.streaming.alerts import ChangesAfterCompletion, LateEntries, OverrunAlerts
 from makeready.streaming.batches import catch_up
+from makeready.streaming.completed_work import ChangesAfterCompletion
 from makeready.streaming.entry_files import EntryLoader
+from makeready.streaming.late_entries import LateEntries
 from makeready.streaming.live_machines import IdleEpisodes, MachineBoard
 from makeready.streaming.live_report import LiveShiftReport
+from makeready.streaming.overruns import OverrunAlerts
 from makeready.streaming.totals import CorrectedHours, ShiftOutput
 from tests import worked_example
 from tests.stops import stop_before_merging

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from makeready.plans.corrections import IncrementalReport, load_corrections, rebuild_month
+from makeready.plans.corrections import load_corrections, rebuild_month
+from makeready.plans.incremental import IncrementalReport
 from makeready.plans.reports import refresh_report
 from makeready.plans.status_history import StatusHistory
 from makeready.plans.upserts import StoredLog, StoredPlan
