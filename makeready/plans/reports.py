@@ -82,7 +82,10 @@ def shift_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def machine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and month-to-date earned and target hours per press, over all people and shifts."""
+    """Daily and month-to-date earned and target hours per press, over all people and shifts.
+
+    This equals the report of the employee rollup, and going straight there saves a shuffle.
+    """
     return report_by_machine(load_detail(spark, data_dir)).orderBy("machine", "business_date")
 
 

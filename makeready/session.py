@@ -8,8 +8,6 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a standing order's join partition even if the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles longer methods, and parsing a whole export generates one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Batches and passes run the same generated code over and over; compile it only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

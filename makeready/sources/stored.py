@@ -6,8 +6,8 @@ overwritten or removed, so a stopped run cannot damage what readers see. A table
 writer at a time.
 """
 
+import dataclasses
 import re
-from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
@@ -26,7 +26,7 @@ _FOLDER_NAME = re.compile(rf"(\d+)-\d+-({_SNAPSHOT}|{_PATCH})")
 _ID_BUCKETS = 256
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Versions:
     """The numbered folders below ``path``. A later attempt at a version supersedes the earlier."""
 
@@ -69,7 +69,7 @@ class Versions:
         return list(filter(_FOLDER_NAME.fullmatch, Folder(self.spark, self.path).names()))
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class StoredTable:
     """A Parquet table kept as :class:`Versions`.
 
@@ -111,7 +111,7 @@ class StoredTable:
         A step that is repeated after a stop thus starts from the same rows and counts once,
         however many of the job's tables it had already written.
         """
-        return replace(self, version=version)
+        return dataclasses.replace(self, version=version)
 
     def exists(self) -> bool:
         """Whether any write has completed."""

@@ -89,6 +89,7 @@ class IdleEpisodes:
         )
         episodes = self._episodes.at(version)
         nearby = self._within_reach(episodes.read(), new)
+        # A machine's start occurs twice at most here, so any column will do to break ties.
         merged = (
             with_spells(nearby.unionByName(new), "machine_id", self._calm_min - 1, tiebreak="stops")
             .groupBy("machine_id", F.col("spell_start").alias("start_ts"))
