@@ -94,7 +94,8 @@ def rebuild_month(
     orders = keep(at_press(entries, rules), ends_in_month).select("order_id").distinct()
     detail = _detail_of_orders(materialize(orders), entries, plans, rules)
     report = report_by_shift(detail.where(clock.month_start("business_date") == first_day))
-    store.revise(entries.sparkSession.range(1).select(first_day.alias("month_start")), report)
+    scope = materialize(entries.sparkSession.range(1).select(first_day.alias("month_start")))
+    store.revise(scope, report)
 
 
 def load_corrections(spark: SparkSession, data_dir: str) -> Corrections:

@@ -10,6 +10,7 @@ import dataclasses
 import re
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -122,8 +123,9 @@ class StoredTable:
         folders = self.versions.current(self.version)
         patch_folders = [folder for folder in folders if folder.endswith(_PATCH)]
         if folders == patch_folders:
-            nulls = (F.lit(None).alias(name) for name in self.columns)
-            rows = self.spark.range(0).select(*nulls).selectExpr(*self._casts).limit(0)
+            # Not null literals: Spark would fold those into join conditions, leaving nested loops.
+            nothing = pa.table({name: [] for name in self.columns})
+            rows = self.spark.createDataFrame(nothing, self._fields)
         else:
             rows = self._scan(folders[:1], self.schema).select(*self.columns)
         if not patch_folders:

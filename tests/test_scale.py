@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from makeready.operators.joins import GROUP_ROWS, lookup, salted_lookup
 from makeready.plans import machines, reports
+from makeready.sources.stored import StoredTable
 from makeready.workspace import materialize, scratch_scope, shared_folder, side_by_side
 from tests.support import session_settings
 
@@ -61,6 +62,16 @@ def test_a_filter_on_parsed_times_does_not_parse_them_again(spark, small_data):
     assert len(re.findall(r"RLIKE\(end_ts", plan)) == 1
 
 
+def test_a_table_without_a_snapshot_is_still_joined_by_key(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", ("id",))
+    keys = materialize(spark.range(5))
+    for size in (0, 5):
+        found = table.rows_for(keys)
+        assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == size
+        table.merge(keys)
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
     kept = materialize(spark.range(3))
     with scratch_scope():
