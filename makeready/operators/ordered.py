@@ -95,10 +95,11 @@ class OrderedGroups:
         )
         return replace(self, rows=rows)
 
-    def ranked(self, value: str) -> DataFrame:
+    def ranked(self, value: str, few_groups: bool = False) -> DataFrame:
         """Add ``rank``, from 0 and without ties, and the group's number of ``ranked_values``.
 
-        ``value`` is the column that the rows are ordered by. Its nulls must come last.
+        ``value`` is the column that the rows are ordered by. Its nulls must come last. A caller
+        that has bounded the number of groups saves a shuffle by saying ``few_groups``.
         """
         block_keys = [*self.keys, _BLOCK]
         before = or_zero(F.sum("values").over(_preceding(self.keys, _BLOCK)))
@@ -111,7 +112,7 @@ class OrderedGroups:
                 F.sum("values").over(Window.partitionBy(*self.keys)).alias("ranked_values"),
             )
         )
-        rows = lookup(self.rows, blocks, block_keys)
+        rows = lookup(self.rows, F.broadcast(blocks) if few_groups else blocks, block_keys)
         return rows.withColumn("rank", F.col("rank") + F.col(_POSITION))
 
 

@@ -48,14 +48,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute ``rows`` once into a scratch table and cut their lineage.
 
     Readers of the table scan only the columns they need, and Spark picks their joins by its
-    real size. Neither holds for a checkpoint.
+    real size. Neither holds for a checkpoint. Set ``rows_per_file`` if rows are so large that
+    a reader should hold only a few at once.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder, mode="append")
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
