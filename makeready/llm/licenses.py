@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from makeready.llm import license_rules as known
 from makeready.llm.tables import read_corpus
 
-_SENTENCE_END = r"[.!?]\s++|\n[^\p{L}\p{N}\n]*+\n\s*+"
+# A full stop that does not shorten "version", or a line without words.
+_SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s++|\n[^\p{L}\p{N}\n]*+\n\s*+"
 _UNKNOWN = "unknown"
 
 
