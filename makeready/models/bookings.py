@@ -1,7 +1,8 @@
 """Predict, from what is known when a job is booked, its run hours and its risk of ending late.
 
-Both models are linear in hashed features, so their size is fixed however many machines and
-product families there are, and unseen values need no special care.
+Both models are linear in hashed categories, so unseen values need no special care. Machines are
+too many for that. Each gets an effect of its own, in a table: what the model leaves unexplained
+about its jobs, held back while it has few.
 """
 
 from collections.abc import Callable, Mapping
@@ -18,19 +19,19 @@ from pyspark.sql import functions as F
 from makeready.functions.measures import as_doubles, ratio, total
 from makeready.models import HOLDOUT_FROM
 from makeready.operators.filters import completed, keep
+from makeready.operators.joins import lookup
 from makeready.plans.inputs import load_completed_plans
 from makeready.plans.schedule import finished_jobs
 from makeready.workspace import materialize
 
 Predictor = Callable[[DataFrame], DataFrame]
 
+_MACHINE = "scheduled_machine_id"
+_MACHINE_EFFECT = "machine_effect"
 _FEATURE_SLOTS = 1 << 15
-# However large the fleet, it takes no more slots than these and cannot crowd out other features.
-_MACHINE_SLOTS = 1 << 13
 # The ridge penalty, as a number of cases: a value seen less often has most of its effect held back.
 _PRIOR_CASES = 2.0
 _FITTING = {"maxIter": 25, "tol": 1e-4, "standardization": False, "weightCol": "cases"}
-_LONGEST_SPAN_DAYS = 7
 
 
 def predict_run_hours(plans: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
@@ -59,7 +60,9 @@ def fit_run_hours(cases: DataFrame) -> Predictor:
     if not size:
         return lambda jobs: jobs.withColumn("predicted_run_h", planned)
     model = LinearRegression(regParam=_PRIOR_CASES / size, **_FITTING).fit(training)
-    return features.predictor(model, (planned * F.exp("prediction")).alias("predicted_run_h"))
+    unexplained = F.expr("sum(cases * (label - prediction))") / (F.sum("cases") + _PRIOR_CASES)
+    hours = planned * F.exp(F.col("prediction") + F.col(_MACHINE_EFFECT))
+    return features.predictor(model, training, unexplained, hours.alias("predicted_run_h"))
 
 
 def predict_late_finish(plans: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
@@ -79,7 +82,8 @@ def fit_late_finish(cases: DataFrame) -> Predictor:
     span = F.datediff("calc_end_date", "calc_start_date")
     categories = {
         **{name: F.col(name) for name in ("stage", "order_type", "machine_code", "sequence_no")},
-        "span": F.when(span < 0, -1).when(span >= 0, F.least(span, F.lit(_LONGEST_SPAN_DAYS))),
+        # Four steps to a doubling: each day of the first week, and ever wider ranges beyond.
+        "span": F.when(span < 0, -1).otherwise(F.floor(4 * F.log2(span + 1))),
         "size": F.floor(F.log2(F.greatest("scheduled_h", F.lit(0)) + 1)),
     }
     features = _Features(categories)
@@ -88,7 +92,10 @@ def fit_late_finish(cases: DataFrame) -> Predictor:
     if late in (0, size):
         return lambda jobs: jobs.withColumn("late_risk", F.lit((late + 1) / (size + 2)))
     model = LogisticRegression(regParam=_PRIOR_CASES / size, **_FITTING).fit(training)
-    return features.predictor(model, vector_to_array(F.col("probability"))[1].alias("late_risk"))
+    seen, expected = F.col("label"), vector_to_array(F.col("probability"))[1]
+    odds = F.exp(vector_to_array(F.col("rawPrediction"))[1] + F.col(_MACHINE_EFFECT))
+    risk = (1 - 1 / (1 + odds)).alias("late_risk")
+    return features.predictor(model, training, _log_odds(seen) - _log_odds(expected), risk)
 
 
 def run_hours_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +108,17 @@ def late_finish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_late_finish(load_completed_plans(spark, data_dir))
 
 
+def _log_odds(chance: Column) -> Column:
+    """Aggregate: the log odds of an outcome over weighted cases and the prior ones."""
+    yes, no = (F.sum(F.col("cases") * share) + _PRIOR_CASES / 2 for share in (chance, 1 - chance))
+    return F.log(yes / no)
+
+
 class _Features:
-    """Some categories of a job, and its machine, as one hashed vector."""
+    """Some categories of a job as one hashed vector."""
 
     def __init__(self, categories: Mapping[str, Column]) -> None:
-        machine = F.pmod(F.hash("scheduled_machine_id"), _MACHINE_SLOTS)
         self._values = {f"by_{name}": value for name, value in categories.items()}
-        self._values["by_machine"] = machine
         names = list(self._values)
         self._hasher = FeatureHasher(
             numFeatures=_FEATURE_SLOTS, inputCols=names, categoricalCols=names, outputCol="features"
@@ -115,15 +126,20 @@ class _Features:
 
     def summarise(self, cases: DataFrame, keys: list[Column], *measures: Column) -> DataFrame:
         """Cases that look alike as one weighted row, so that fitting iterates over few."""
-        alike = cases.withColumns(self._values).groupBy(*self._values, *keys)
+        alike = cases.withColumns(self._values).groupBy(_MACHINE, *self._values, *keys)
         summary = materialize(alike.agg(F.count("*").alias("cases"), *measures))
         return self._hasher.transform(summary)
 
-    def predictor(self, model: Model, answer: Column) -> Predictor:
-        """A transform that adds the model's ``answer`` to plan rows."""
+    def predictor(
+        self, model: Model, training: DataFrame, machine_effect: Column, answer: Column
+    ) -> Predictor:
+        """A transform that adds the ``answer`` to plan rows. An unseen machine has no effect."""
+        fitted = model.transform(training).groupBy(_MACHINE)
+        machines = materialize(fitted.agg(machine_effect.alias(_MACHINE_EFFECT)))
 
         def predict(jobs: DataFrame) -> DataFrame:
-            hashed = self._hasher.transform(jobs.withColumns(self._values))
+            placed = lookup(jobs, machines, [_MACHINE], "left").fillna(0.0, _MACHINE_EFFECT)
+            hashed = self._hasher.transform(placed.withColumns(self._values))
             return model.transform(hashed).select(*jobs.columns, answer)
 
         return predict

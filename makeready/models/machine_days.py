@@ -5,6 +5,8 @@ cells. Many starts are tried on that summary, and the best is then refined over
 takes a pass or two over the data instead of dozens, and escapes poor local optima.
 """
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,9 +98,10 @@ def _refined(days: DataFrame, centres: list[list[float]], clusters: int) -> list
         if len(groups) < clusters and splittable:
             previous, centres = None, [*means, max(splittable)[1:]]
         elif sum(g.moved for g in groups) <= _SETTLED_SHARE * sum(g.size for g in groups):
-            break
+            return centres
         else:
             previous, centres = centres, means
+    warnings.warn(f"the clusters have not settled after {_MAX_PASSES} passes", stacklevel=2)
     return centres
 
 

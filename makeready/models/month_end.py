@@ -1,7 +1,9 @@
 """Forecast each press's earned hours for a month from its history and the first fifteen days.
 
-The daily rate of the rest of the month is a weighted sum of the rate so far and the press's
-usual rate. Each month's weights are fitted on all earlier months, of all presses.
+The daily rate of the rest of the month is a blend of the rate so far and the press's usual rate,
+its median over earlier months. Each month gets the blend that would have had the least absolute
+error in all earlier months, of all presses. No figure is measured against a fixed number of hours,
+so presses of any size are treated alike.
 """
 
 from datetime import date
@@ -11,25 +13,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from makeready.functions.clock import month_start
-from makeready.functions.measures import ratio, total3
+from makeready.functions.measures import or_zero, total3
 from makeready.models import HOLDOUT_FROM
 from makeready.operators.rollups import sum_hours
 from makeready.plans.inputs import load_detail
 from makeready.workspace import materialize
 
 _KNOWN_DAYS = 15
-# One mistyped plan can earn a press thousands of hours in a day, which says nothing of the next.
-_PLAUSIBLE_DAY_H = 48.0
-# With little history the weights stay near these.
-_PRIOR_WEIGHTS = np.array([0.5, 0.5])
-_PRIOR_STRENGTH = 10.0
-
-
-def forecast_months(machine_days: DataFrame, first_month: date = HOLDOUT_FROM) -> DataFrame:
-    """``forecast_h`` beside the real ``month_h``, for presses with work in the first half."""
-    months = materialize(_monthly_rates(machine_days).where("has_first_half"))
-    rate = _predicted_rate(months, first_month)
-    forecast = F.col("first_half_h") + F.greatest(rate, F.lit(0.0)) * F.col("days_left")
+# The weights that the rate so far can get. Of equally good ones the first is taken.
+_BLENDS = sorted((tenths / 10 for tenths in range(11)), key=lambda weight: abs(weight - 0.5))
+
+
+def forecast_months(
+    machine_days: DataFrame, first_month: date = HOLDOUT_FROM, one_off_factor: float = 8.0
+) -> DataFrame:
+    """``forecast_h`` beside the real ``month_h``, for presses with work in the first half.
+
+    One mistyped plan can earn a press thousands of hours in a day. A day beyond ``one_off_factor``
+    times the median day of its own half month counts in full, but is not expected to recur.
+    """
+    months = materialize(_monthly_rates(machine_days, one_off_factor).where("size(known) > 0"))
+    rate = F.greatest(_blended(_learned_weight(months, first_month)), F.lit(0.0))
+    forecast = F.col("first_half_h") + rate * F.col("days_left")
     return months.where(F.col("month_start") >= first_month).select(
         "machine", "month_start", "first_half_h", "month_h", forecast.alias("forecast_h")
     )
@@ -40,45 +45,42 @@ def month_end_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_months(sum_hours(load_detail(spark, data_dir), ["machine", "business_date"]))
 
 
-def _monthly_rates(machine_days: DataFrame) -> DataFrame:
-    is_known = F.day("business_date") <= _KNOWN_DAYS
-    plausible = F.least(F.greatest("earned_h", F.lit(0.0)), F.lit(_PLAUSIBLE_DAY_H))
+def _monthly_rates(machine_days: DataFrame, one_off_factor: float) -> DataFrame:
+    def add_recurring(so_far: Column, day_h: Column) -> Column:
+        is_one_off = (F.col("median_h") > 0) & (F.abs(day_h) > one_off_factor * F.col("median_h"))
+        return so_far + F.when(is_one_off, F.col("median_h")).otherwise(day_h)
+
+    known_h = F.when(F.day("business_date") <= _KNOWN_DAYS, F.col("earned_h"))
     days = F.day(F.last_day("month_start"))
     earlier = Window.partitionBy("machine").orderBy("month_start")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    usual = ratio(F.sum("plausible_h").over(earlier), F.sum(days).over(earlier))
-    so_far = F.col("known_h") / _KNOWN_DAYS
+    usual = F.percentile(F.col("month_h") / days, 0.5).over(earlier)
     return (
         machine_days.where(F.col("machine").isNotNull())
         .groupBy("machine", month_start("business_date").alias("month_start"))
         .agg(
-            F.bool_or(is_known).alias("has_first_half"),
-            total3(F.when(is_known, F.col("earned_h"))).alias("first_half_h"),
+            F.sort_array(F.collect_list(known_h)).alias("known"),
+            or_zero(F.median(known_h)).alias("median_h"),
+            total3(known_h).alias("first_half_h"),
             total3("earned_h").alias("month_h"),
-            total3(F.when(is_known, plausible)).alias("known_h"),
-            total3(plausible).alias("plausible_h"),
-        )
-        .withColumns(
-            {
-                "days_left": days - _KNOWN_DAYS,
-                "rate_so_far": so_far,
-                "usual_rate": F.coalesce(usual, so_far),
-                "later_rate": (F.col("plausible_h") - F.col("known_h")) / (days - _KNOWN_DAYS),
-            }
         )
+        .withColumn("days_left", days - _KNOWN_DAYS)
+        .withColumn("rate_so_far", F.aggregate("known", F.lit(0.0), add_recurring) / _KNOWN_DAYS)
+        .withColumn("usual_rate", F.coalesce(usual, "rate_so_far"))
     )
 
 
-def _predicted_rate(months: DataFrame, first_month: date) -> Column:
-    """Ridge regression from six sums per calendar month."""
-    inputs = ("rate_so_far", "usual_rate")
-    products = (F.sum(F.col(a) * F.col(b)) for a in inputs for b in (*inputs, "later_rate"))
-    sums = _PRIOR_STRENGTH * np.column_stack([np.eye(len(inputs)), _PRIOR_WEIGHTS])
-    rate = F.when(F.lit(False), 0.0)
-    for month, *month_sums in sorted(months.groupBy("month_start").agg(*products).collect()):
+def _blended(weight: Column | float) -> Column:
+    return F.col("usual_rate") + (F.col("rate_so_far") - F.col("usual_rate")) * weight
+
+
+def _learned_weight(months: DataFrame, first_month: date) -> Column:
+    """Each month's weight, from one sum of errors per calendar month and blend."""
+    later_h = F.col("month_h") - F.col("first_half_h")
+    misses = (F.sum(F.abs(_blended(w) * F.col("days_left") - later_h)) for w in _BLENDS)
+    errors, weight = np.zeros(len(_BLENDS)), F.when(F.lit(False), 0.0)
+    for month, *month_errors in sorted(months.groupBy("month_start").agg(*misses).collect()):
         if month >= first_month:
-            weights = np.linalg.solve(sums[:, :-1], sums[:, -1]).tolist()
-            weighted = sum(weight * F.col(name) for weight, name in zip(weights, inputs))
-            rate = rate.when(F.col("month_start") == month, weighted)
-        sums += np.reshape(month_sums, sums.shape)
-    return rate
+            weight = weight.when(F.col("month_start") == month, _BLENDS[errors.round(6).argmin()])
+        errors += month_errors
+    return weight

@@ -3,15 +3,18 @@
 The logarithm of a run's speed is taken as a press's effect plus an employee's, and fitted by
 least squares. A ridge penalty on employees alone makes the solution unique, and pulls people
 with few runs toward the average.
+
+Given the presses' effects, an employee's is a shrunken mean of what they leave unexplained. That
+eliminates the employees, and leaves one equation per press.
 """
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from makeready.operators.equations import solve_by_conjugate_gradients
 from makeready.operators.filters import at_press
+from makeready.operators.joins import lookup
+from makeready.operators.ordered import order_within
 from makeready.plans.inputs import load_entries
 from makeready.plans.speeds import productive_runs
 from makeready.rules import DEFAULT_RULES, RUN, ShopRules
@@ -22,36 +25,40 @@ def fit_speed_effects(
     entries: DataFrame,
     penalty: float = 25.0,
     rules: ShopRules = DEFAULT_RULES,
-    direct_limit: int = 2048,
+    block_size: int = 128,
 ) -> DataFrame:
     """The ``factor`` of each press, in units per hour, and of each employee, as a multiplier.
 
-    Runs are first summed per press and employee. Up to ``direct_limit`` unknowns the normal
-    equations are small enough to be solved in one pass; beyond it they stay distributed.
+    Presses with neighbouring numbers tend to share their crews, so they are solved together in
+    blocks of ``block_size``. That saves steps, and does not affect the result.
     """
     runs = productive_runs(at_press(entries, rules).where(F.col("employee").isNotNull()))
-    pair = F.array(
-        F.concat(F.lit("machine:"), "machine_id"), F.concat(F.lit("employee:"), "employee")
-    )
     cells = materialize(
-        runs.groupBy("machine_id", "employee")
-        .agg(F.count("*").alias("entries"), F.sum(F.log("speed")).alias("log_speeds"))
-        .select(pair.alias("unknowns"), "entries", "log_speeds")
+        runs.groupBy(F.col("machine_id").alias("unknown"), "employee").agg(
+            F.count("*").alias("runs"), F.avg(F.log("speed")).alias("value")
+        )
     )
-    members = (
-        cells.withColumn("unknown", F.explode("unknowns"))
-        .groupBy("unknown")
-        .agg(F.sum("entries").alias("entries"), F.sum("log_speeds").alias("log_speeds"))
-        .withColumn("kind", F.substring_index("unknown", ":", 1))
-        .withColumn("penalty", F.when(F.col("kind") == "employee", penalty).otherwise(0.0))
+    weights = cells.drop("value")
+
+    def shrunken_means(values: DataFrame) -> DataFrame:
+        mean = F.sum(F.expr("runs * value")) / (F.sum("runs") + penalty)
+        return values.groupBy("employee").agg(F.sum("runs").alias("entries"), mean.alias("mean"))
+
+    def beyond_employees(values: DataFrame) -> DataFrame:
+        """For each press, the sum over its runs of what their employees do not account for."""
+        compared = lookup(values, shrunken_means(values), ["employee"])
+        return compared.groupBy("unknown").agg(F.expr("sum(runs * (value - mean)) AS value"))
+
+    solved = solve_by_conjugate_gradients(
+        beyond_employees(cells),
+        lambda effects: beyond_employees(weights.join(effects, "unknown")),
+        _diagonal_blocks(weights, penalty, block_size),
     )
-    names = sorted(row.unknown for row in members.select("unknown").take(direct_limit + 1))
-    if 0 < len(names) <= direct_limit:
-        effects = _solve_directly(cells, members, names)
-    else:
-        effects = members.join(_solve_iteratively(cells, members), "unknown")
-    member = F.split("unknown", ":", limit=2)[1].alias("member")
-    return effects.select("kind", member, "entries", F.exp("solution").alias("factor"))
+    fitted = cells.join(solved, "unknown")
+    presses = fitted.groupBy("unknown").agg(F.sum("runs"), F.first("solution"))
+    people = shrunken_means(fitted.withColumn("value", F.expr("value - solution")))
+    effects = presses.select(F.lit("machine"), "*").union(people.select(F.lit("employee"), "*"))
+    return effects.toDF("kind", "member", "entries", "factor").withColumn("factor", F.exp("factor"))
 
 
 def employee_machine_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,20 +66,14 @@ def employee_machine_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_speed_effects(load_entries(spark, data_dir, [RUN]))
 
 
-def _solve_directly(cells: DataFrame, members: DataFrame, names: list[str]) -> DataFrame:
-    """The penalty enters as one more observation per employee, that their effect is 0."""
-    encoder = CountVectorizerModel.from_vocabulary(names, "unknowns", "features")
-    alone = members.withColumn("unknowns", F.array("unknown"))
-    observed = cells.selectExpr("unknowns", "log_speeds / entries AS label", "entries AS weight")
-    assumed = alone.where("penalty > 0").select("unknowns", F.lit(0.0), "penalty")
-    regression = LinearRegression(
-        solver="normal", fitIntercept=False, weightCol="weight", predictionCol="solution"
-    )
-    model = regression.fit(encoder.transform(observed.union(assumed)))
-    return model.transform(encoder.transform(alone))
-
-
-def _solve_iteratively(cells: DataFrame, members: DataFrame) -> DataFrame:
-    equations = members.selectExpr("unknown", "entries + penalty AS diagonal", "log_speeds AS goal")
-    couplings = cells.selectExpr("unknowns[0] AS one", "unknowns[1] AS other", "entries AS weight")
-    return solve_by_conjugate_gradients(equations, couplings)
+def _diagonal_blocks(weights: DataFrame, penalty: float, size: int) -> DataFrame:
+    """How the presses within each block are coupled by the employees whom they share."""
+    by_number = [F.length("unknown"), "unknown"]
+    presses = order_within(weights.select("unknown").distinct(), [], by_number)
+    ranks = presses.ranked("unknown", few_groups=True)
+    blocks = ranks.selectExpr("unknown", f"rank div {size} AS block")
+    shrinkage = weights.groupBy("employee").agg((F.sum("runs") + penalty).alias("shrinkage"))
+    placed = materialize(lookup(weights, shrinkage, ["employee"]).join(blocks, "unknown"))
+    rows = placed.selectExpr("block", "employee", "unknown AS row", "runs / shrinkage AS share")
+    element = F.expr("sum(runs * (int(row = unknown) - share)) AS value")
+    return rows.join(placed, ["block", "employee"]).groupBy("block", "row", "unknown").agg(element)

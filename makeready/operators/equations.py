@@ -1,55 +1,91 @@
 """Solve a sparse linear system whose unknowns are too many for one machine."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from makeready.functions.measures import or_zero, total
-from makeready.workspace import materialize
+from makeready.functions.measures import total
+from makeready.workspace import StepStore, materialize
+
+_INVERSE_ROWS = "block bigint, unknown string, place bigint, inverse array<double>"
 
 
 def solve_by_conjugate_gradients(
-    equations: DataFrame, couplings: DataFrame, tolerance: float = 1e-11, max_steps: int = 1000
+    goals: DataFrame,
+    multiply: Callable[[DataFrame], DataFrame],
+    blocks: DataFrame,
+    tolerance: float = 1e-11,
+    max_steps: int = 1000,
 ) -> DataFrame:
     """The ``solution`` for each ``unknown`` of a symmetric, positive definite system.
 
-    ``equations`` gives each unknown's ``diagonal`` element and right-hand side, its ``goal``.
-    ``couplings`` gives every other element once, as ``one``, ``other`` and ``weight``. The
-    diagonal serves as preconditioner. A step is a join and an aggregation, after which only
-    four sums leave the executors. Steps end when the residual has shrunk by ``tolerance``.
+    Each block on the diagonal is inverted once, in a task, and serves as preconditioner. Steps
+    then only have to settle what couples the blocks. After each, four sums leave the executors
+    and the files of the step before are released.
+
+    Args:
+        goals: Each ``unknown``, a text, with its right-hand side as ``value``.
+        multiply: Multiplies such a vector by the matrix.
+        blocks: The elements within the diagonal blocks: ``block``, ``row``, ``unknown``, ``value``.
+        tolerance: The factor by which the residual must shrink.
+        max_steps: After so many, ``ArithmeticError`` is raised.
     """
-    elements = couplings.selectExpr("stack(2, one, other, other, one) AS (row, unknown)", "weight")
-    diagonal, residual, direction, product = map(
-        F.col, ("diagonal", "residual", "direction", "product")
-    )
-    state = equations.selectExpr(
-        "unknown", "diagonal", "0D AS solution", "goal AS residual", "goal / diagonal AS direction"
+    inverses = blocks.groupBy("block").applyInArrow(_inverted, _INVERSE_ROWS)
+    inverses, store = materialize(inverses), StepStore()
+
+    def with_preconditioned(vector: DataFrame) -> DataFrame:
+        return vector.join(inverses, "unknown").select("unknown", "value", _times_inverse("value"))
+
+    state = store(
+        with_preconditioned(goals)
+        .toDF("unknown", "residual", "scaled")
+        .withColumns({"direction": F.col("scaled"), "solution": F.lit(0.0)})
     )
     small_enough = None
     for _ in range(max_steps):
-        coupled = (
-            elements.join(state, "unknown")
-            .groupBy(F.col("row").alias("unknown"))
-            .agg(F.sum(F.col("weight") * direction).alias("product"))
-        )
-        state = state.join(coupled, "unknown", "left")
-        state = materialize(state.withColumn("product", or_zero(product) + diagonal * direction))
+        products = with_preconditioned(multiply(state.selectExpr("unknown", "direction AS value")))
+        state = store(state.join(products.toDF("unknown", "product", "scaled_product"), "unknown"))
         error, curvature, overlap, energy = state.agg(
-            total(residual * residual / diagonal),
-            total(direction * product),
-            total(residual * product / diagonal),
-            total(product * product / diagonal),
+            total(F.expr("residual * scaled")),
+            total(F.expr("direction * product")),
+            total(F.expr("residual * scaled_product")),
+            total(F.expr("product * scaled_product")),
         ).first()
         small_enough = error * tolerance**2 if small_enough is None else small_enough
         if error <= small_enough:
             return state.select("unknown", "solution")
         length = error / curvature
         next_error = max(error - 2 * length * overlap + length**2 * energy, 0.0)
-        next_residual = residual - length * product
+        scaled = F.col("scaled") - length * F.col("scaled_product")
         state = state.select(
             "unknown",
-            "diagonal",
-            (F.col("solution") + length * direction).alias("solution"),
-            next_residual.alias("residual"),
-            (next_residual / diagonal + next_error / error * direction).alias("direction"),
+            (F.col("residual") - length * F.col("product")).alias("residual"),
+            scaled.alias("scaled"),
+            (scaled + next_error / error * F.col("direction")).alias("direction"),
+            (F.col("solution") + length * F.col("direction")).alias("solution"),
         )
     raise ArithmeticError(f"no solution within {max_steps} steps")
+
+
+def _inverted(block: pa.Table) -> pa.Table:
+    names, columns = np.unique(block["unknown"].to_numpy(), return_inverse=True)
+    matrix = np.zeros((len(names), len(names)))
+    matrix[np.searchsorted(names, block["row"].to_numpy()), columns] = block["value"].to_numpy()
+    return pa.table(
+        {
+            "block": block["block"][: len(names)],
+            "unknown": names,
+            "place": np.arange(len(names)),
+            "inverse": list(np.linalg.inv(matrix)),
+        }
+    )
+
+
+def _times_inverse(value: str) -> Column:
+    in_block = Window.partitionBy("block").orderBy("place")
+    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    terms = F.zip_with("inverse", F.collect_list(value).over(whole), lambda one, other: one * other)
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)

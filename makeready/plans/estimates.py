@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from makeready.functions.clock import business_date, month_start
+from makeready.functions.measures import total
 from makeready.operators.filters import keep, of_type
 from makeready.plans.inputs import load_entries
 from makeready.rules import DEFAULT_RULES, IDLE, RUN, SETUP, ShopRules
+from makeready.workspace import materialize
 
 # A sketch of 2**14 hashes is exact up to that count, and has a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -31,13 +33,17 @@ def estimate_activity(entries: DataFrame, rules: ShopRules = DEFAULT_RULES) -> D
             *(F.theta_sketch_agg(field, _SKETCH_BITS).alias(field) for field in counted.values()),
         )
     )
-    return sketches.cube("stage", "month_start").agg(
-        F.sum("entries").alias("entries"),
+    measures = (
+        total("entries").alias("entries"),
         *(
             F.theta_sketch_estimate(F.theta_union_agg(field, _SKETCH_BITS)).alias(name)
             for name, field in counted.items()
         ),
     )
+    sketches, keys = materialize(sketches), ("stage", "month_start")
+    subtotals = sketches.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(*measures)
+    # Unlike a grouping set, a plain aggregate has its row even for an empty log.
+    return subtotals.unionByName(sketches.agg(*measures), allowMissingColumns=True)
 
 
 def estimate_durations(entries: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

@@ -55,9 +55,22 @@ def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     real size. Neither holds for a checkpoint. Set ``rows_per_file`` if rows are so large that
     a reader should hold only a few at once.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession), rows_per_file)
+
+
+class StepStore:
+    """:func:`materialize` for the state of a loop: storing one step releases the step before."""
+
+    def __init__(self) -> None:
+        self._previous: Folder | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        stored = _stored(rows, folder)
+        if self._previous:
+            self._previous.remove()
+        self._previous = Folder(rows.sparkSession, folder)
+        return stored
 
 
 @contextmanager
@@ -76,3 +89,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
             for step in steps
         ]
         return [step.result() for step in running]
+
+
+def _stored(rows: DataFrame, folder: str, rows_per_file: int = 0) -> DataFrame:
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

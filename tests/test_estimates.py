@@ -68,3 +68,7 @@ def test_a_field_that_is_mostly_null_still_shows_its_dominant_value(spark):
     entries = spark.range(400_000, numPartitions=7).selectExpr(code)
     found = estimates.find_dominant_values(entries, ["stop_code"])
     assert found.collect() == [("stop_code", "jam", 10_000, 100)]
+
+
+def test_an_empty_log_still_has_its_total(spark, empty_data):
+    assert estimates.approx_active_counts(spark, empty_data).collect() == [(None, None, 0, 0, 0)]

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from makeready.operators.equations import solve_by_conjugate_gradients
 from makeready.operators.graphs import connected_components, follow_to_roots
@@ -32,11 +33,16 @@ def test_components_match_a_search_by_brute_force(spark):
 def test_conjugate_gradients_solve_a_system_or_say_that_they_did_not(spark):
     matrix = np.array([[4.0, 1, 0, 0], [1, 3, 2, 0], [0, 2, 5, 0], [0, 0, 0, 2]])
     goals = [1.0, -2.0, 3.0, 4.0]
-    equations = frame(
-        spark, "unknown int, diagonal double, goal double", zip(range(4), matrix.diagonal(), goals)
-    )
-    couplings = frame(spark, "one int, other int, weight double", [(0, 1, 1.0), (2, 1, 2.0)])
-    expected = enumerate(np.linalg.solve(matrix, goals).tolist())
-    assert_rows(solve_by_conjugate_gradients(equations, couplings), expected)
+    vector = frame(spark, "unknown string, value double", zip("abcd", goals))
+    cells = [(i // 2, "abcd"[i], "abcd"[j], value) for (i, j), value in np.ndenumerate(matrix)]
+    elements = frame(spark, "block bigint, row string, unknown string, value double", cells)
+    blocks = elements.where("(row < 'c') = (unknown < 'c')")
+
+    def multiply(factors):
+        terms = elements.join(factors.toDF("unknown", "factor"), "unknown")
+        return terms.groupBy("row").agg(F.expr("sum(value * factor)")).toDF("unknown", "value")
+
+    expected = zip("abcd", np.linalg.solve(matrix, goals).tolist())
+    assert_rows(solve_by_conjugate_gradients(vector, multiply, blocks), expected)
     with pytest.raises(ArithmeticError):
-        solve_by_conjugate_gradients(equations, couplings, max_steps=1)
+        solve_by_conjugate_gradients(vector, multiply, blocks, max_steps=1)

@@ -118,6 +118,28 @@ def test_forecasts_use_nothing_after_the_fifteenth(spark):
     assert quiet.keys() == {"old", "new"} and all(4 <= hours < 20 for hours in quiet.values())
 
 
+def test_a_steady_press_of_any_size_is_forecast_exactly_and_a_one_off_is_not_repeated(spark):
+    hours = {"small": 2.0, "large": 100.0, "mistyped": 10.0}
+    dates = [date(2024, month, day) for month in (9, 11) for day in range(1, 31)]
+    days = {(press, day): daily for press, daily in hours.items() for day in dates}
+    days["mistyped", date(2024, 11, 3)] += 5000
+    rows = [(*key, daily) for key, daily in days.items()]
+    report = frame(spark, "machine string, business_date date, earned_h double", rows)
+    forecasts = month_end.forecast_months(report).select("machine", "forecast_h")
+    assert_rows(forecasts, [("small", 60.0), ("large", 3000.0), ("mistyped", 5300.0)])
+
+
+def test_every_machine_of_a_large_fleet_has_its_own_effect(spark):
+    cases = spark.range(200_000).selectExpr(
+        "string(id % 20000) AS scheduled_machine_id",
+        "1D AS plan_run_h",
+        "if(id % 2 = 0, 2D, 0.5D) AS effective_run_h",
+        *(f"'x' AS {name}" for name in ("stage", "order_type", "machine_code", "pass_count")),
+    )
+    misses = F.abs(F.log(F.col("predicted_run_h") / F.col("effective_run_h")))
+    assert bookings.fit_run_hours(cases)(cases).agg(F.max(misses)).first()[0] < 0.12
+
+
 def test_machine_days_form_four_tight_clusters(spark, medium_data):
     days = machine_days.machine_day_clusters(spark, medium_data).toPandas()
     points = days[["setup_share", "run_share", "idle_share"]]
@@ -140,8 +162,8 @@ def test_nearly_equal_mixes_still_get_their_own_clusters(spark, shop, mixes, clu
     assert len({(day.idle_share, day.cluster_no) for day in days}) == mixes
 
 
-@pytest.mark.parametrize("direct_limit", [2048, 0], ids=["direct", "distributed"])
-def test_speed_effects_solve_the_penalised_regression(spark, odd_data, direct_limit):
+@pytest.mark.parametrize("block_size", [128, 2])
+def test_speed_effects_solve_the_penalised_regression(spark, odd_data, block_size):
     query = """
         SELECT machine_id, employee, ln(speed) FROM result WHERE stage = 201 AND employee NOT NULL
     """
@@ -152,7 +174,7 @@ def test_speed_effects_solve_the_penalised_regression(spark, odd_data, direct_li
     penalty = np.diag([25.0 * (kind == "employee") for kind, _ in members])
     effects = np.linalg.solve(design.T @ design + penalty, design.T @ [run[2] for run in runs])
     entries = load_entries(spark, odd_data)
-    found = speed_effects.fit_speed_effects(entries, direct_limit=direct_limit)
+    found = speed_effects.fit_speed_effects(entries, block_size=block_size)
     assert_rows(found, [(*m, members[m], math.exp(e)) for m, e in zip(members, effects)])
 
 
