@@ -2,15 +2,16 @@
 
 Only presses of one model can take each other's jobs, so each model is a pool of its own:
 
-1. Every press works off its queue by due date, at the hours per day that its log shows.
+1. Every press works off its queue by due date, at the hours of its median logged day.
 2. The pool's horizon is the day on which all its presses would finish together. Jobs that lie
    mostly beyond it are released.
 3. The released jobs are lined up by product family and dealt to the presses with room, in
    stretches as long as that room, so that a family tends to stay together.
-4. The queues are put in order again, by due date and then by family, to save changeovers.
+4. Each queue is cut into stretches of due dates, within which each family runs as one campaign.
+   Of several stretch lengths, a press gets that with least lateness, then fewest changeovers.
 
-A pool's proposal stands only if it is no worse in its longest queue and in its days of lateness,
-and better in one of these or in its changeovers. Otherwise the pool stays as booked.
+Step 4 is also tried without any move. A proposal stands only if it is no worse for its pool in
+lateness, longest queue and changeovers, and better in one. Otherwise the pool stays as booked.
 """
 
 from datetime import date
@@ -29,6 +30,7 @@ from makeready.workspace import materialize, side_by_side
 
 # What a press is taken to manage when its log shows nothing.
 _ONE_SHIFT_H = 8.0
+_CAMPAIGN_DAYS = [1, 3, 7, 14, 3650]
 _JOB_COLUMNS = ("src_seq", "order_id", "order_type", "due_date", "booked_h", "from_machine_id")
 _OUTCOMES = ("queue_no", "finish_date", "late_days", "changeover")
 
@@ -53,14 +55,15 @@ def propose_moves(
     today = date_literal(as_of or rates.agg(F.percentile_approx("last_day", 0.5)).first()[0])
     presses = materialize(_presses(bookings, rates))
     jobs = bookings.where(F.col("status") == OPEN).select(*_JOB_COLUMNS, "machine_id")
-    before = _queued(jobs, presses, today, [F.asc_nulls_last("due_date"), "src_seq"])
+    before = _queued(jobs, presses, today, [], [F.asc_nulls_last("due_date"), "src_seq"])
     dealt = jobs.drop("machine_id").join(_deal_released(before, presses), "src_seq", "left")
-    dealt = dealt.withColumn("machine_id", F.coalesce("machine_id", "from_machine_id"))
-    after = _queued(dealt, presses, today, [F.asc_nulls_last("due_date"), "order_type", "src_seq"])
-    improved = _improved_pools(before, after)
-    chosen = lookup(after, improved, ["pool"], "left_semi").unionByName(
-        lookup(before, improved, ["pool"], "left_anti")
+    options = dealt.withColumn("with_moves", F.explode(F.lit([False, True]))).withColumn(
+        "machine_id", F.expr("if(with_moves, nvl(machine_id, from_machine_id), from_machine_id)")
     )
+    after = _in_campaigns(materialize(options), presses, today)
+    best = materialize(_best_improvements(before, after))
+    chosen = lookup(after, best, best.columns, "left_semi").select(*before.columns)
+    chosen = chosen.union(lookup(before, best, ["pool"], "left_anti"))
     proposal = chosen.select(
         "src_seq",
         F.col("machine_id").alias("to_machine_id"),
@@ -98,15 +101,13 @@ def _bookings(plans: DataFrame, rules: ShopRules) -> DataFrame:
 
 
 def _working_rates(entries: DataFrame, rules: ShopRules) -> DataFrame:
-    """Each press's setup and run hours per calendar day, from its first logged day to its last."""
+    """Each press's setup and run hours on its median logged day, the fuller one of two."""
     work = at_press(of_type(entries, SETUP, RUN), rules)
     work = keep(work, F.col("end_ts").isNotNull() & (F.col("spent_h") > 0))
-    day = business_date(F.col("end_ts"), rules)
-    daily = ratio(F.sum("spent_h"), F.datediff(F.max(day), F.min(day)) + 1)
-    return work.groupBy("machine_id").agg(
-        F.greatest(F.least(daily, F.lit(24.0)), F.lit(1.0)).alias("daily_h"),
-        F.max(day).alias("last_day"),
-    )
+    day = business_date(F.col("end_ts"), rules).alias("day")
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours DESC)")
+    days = work.groupBy("machine_id", day).agg(F.sum("spent_h").alias("hours"))
+    return days.groupBy("machine_id").agg(median.alias("daily_h"), F.max("day").alias("last_day"))
 
 
 def _presses(bookings: DataFrame, rates: DataFrame) -> DataFrame:
@@ -140,12 +141,12 @@ def _presses(bookings: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def _queued(
-    jobs: DataFrame, presses: DataFrame, today: Column, order: list[Column | str]
+    jobs: DataFrame, presses: DataFrame, today: Column, variant: list[str], order: list
 ) -> DataFrame:
-    """The jobs as they would be worked off on their ``machine_id``, in the given order."""
+    """The jobs of each ``variant`` as they would be worked off on their ``machine_id``."""
     family = F.struct("order_type")
     jobs = lookup(jobs, presses, ["machine_id"])
-    queues = order_within(jobs, ["machine_id"], order).with_earlier(
+    queues = order_within(jobs, [*variant, "machine_id"], order).with_earlier(
         ahead=count_before(), ahead_h=sum_before(F.col("booked_h")), previous=last_before(family)
     )
     done_h = F.col("running_h") + F.col("ahead_h") + F.col("booked_h")
@@ -154,6 +155,7 @@ def _queued(
     return materialize(
         queues.rows.select(
             *_JOB_COLUMNS,
+            *variant,
             "machine_id",
             "pool",
             (done_h - F.col("booked_h") / 2 > F.col("fair_h")).alias("beyond_horizon"),
@@ -191,12 +193,37 @@ def _deal_released(queued: DataFrame, presses: DataFrame) -> DataFrame:
     )
 
 
-def _improved_pools(before: DataFrame, after: DataFrame) -> DataFrame:
-    cost = F.struct(
-        F.max("queue_days").alias("queue"),
+def _in_campaigns(options: DataFrame, presses: DataFrame, today: Column) -> DataFrame:
+    """The best sequence of each press. Within a stretch, the family that is due first leads."""
+    due_in = F.datediff("due_date", today)
+    stretch = F.when(due_in.isNotNull(), F.floor(F.greatest(due_in, F.lit(0)) / F.col("days")))
+    jobs = options.withColumn("days", F.explode(F.lit(_CAMPAIGN_DAYS)))
+    jobs = jobs.withColumn("stretch", stretch)
+    queue = ["with_moves", "machine_id"]
+    campaign = [*queue, "days", "stretch", "order_type"]
+    jobs = lookup(jobs, jobs.groupBy(*campaign).agg(F.min("due_date").alias("lead")), campaign)
+    order = [*map(F.asc_nulls_last, ("stretch", "lead", "order_type", "due_date")), "src_seq"]
+    queued = _queued(jobs, presses, today, ["with_moves", "days"], order)
+    costs = queued.groupBy(*queue, "days").agg(_cost().alias("cost"))
+    best = costs.groupBy(*queue).agg(F.min(F.struct("cost", "days"))["days"].alias("days"))
+    return lookup(queued, best, best.columns, "left_semi")
+
+
+def _cost() -> Column:
+    return F.struct(
         F.sum("late_days").alias("lateness"),
+        F.max("queue_days").alias("queue"),
         F.count_if("changeover").alias("changeovers"),
     )
-    old = before.groupBy("pool").agg(cost.alias("old"))
-    new = after.groupBy("pool").agg(cost.alias("new"))
-    return old.join(new, "pool").where("new < old AND new.lateness <= old.lateness").select("pool")
+
+
+def _best_improvements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For each ``pool`` that can be improved, whether that is best done ``with_moves``."""
+    old = before.groupBy("pool").agg(_cost().alias("old"))
+    new = after.groupBy("pool", "with_moves").agg(_cost().alias("new"))
+    return (
+        old.join(new, "pool")
+        .where("new < old AND new.queue <= old.queue AND new.changeovers <= old.changeovers")
+        .groupBy("pool")
+        .agg(F.min(F.struct("new", "with_moves"))["with_moves"].alias("with_moves"))
+    )

@@ -2,7 +2,7 @@ from collections import Counter
 
 from makeready.plans.backlog import press_backlog_rebalance
 from makeready.rules import OPEN, RUNNING
-from tests.support import by_definition, entry, plan
+from tests.support import at, by_definition, entry, plan
 
 
 def booking(press, model="OFF1", status=OPEN, **fields):
@@ -40,3 +40,17 @@ def test_every_open_job_keeps_one_place_and_nothing_gets_worse(spark, odd_data):
         assert sorted(queue.queue_no_after) == list(range(1, len(queue) + 1))
     assert jobs.late_days_after.sum() <= jobs.late_days_before.sum()
     assert jobs.finish_date_after.max() <= jobs.finish_date_before.max()
+
+
+def test_a_mistyped_year_leaves_a_balanced_shop_unmoved(spark, shop):
+    plans = [booking(press) for press in "12" * 4]
+    entries = [entry(machine_id=press, spent_h="8") for press in "12"]
+    entries.append(entry(machine_id="1", end_ts=at(days=-3653)))
+    jobs = press_backlog_rebalance(spark, shop(time_entries=entries, production_plans=plans))
+    assert {(job.moved, job.late_days_before) for job in jobs.collect()} == {(False, 0)}
+
+
+def test_lateness_and_changeovers_both_fall_on_the_sample_exports(spark, medium_data):
+    jobs = press_backlog_rebalance(spark, medium_data).toPandas()
+    assert jobs.late_days_after.sum() < jobs.late_days_before.sum()
+    assert jobs.changeover_after.sum() < 0.9 * jobs.changeover_before.sum()
