@@ -6,6 +6,7 @@ import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from makeready import models, plans, streaming
 from makeready.plans import corrections, dashboard, privacy, reports
+from makeready.plans.export_changes import compare_exports
 from makeready.plans.incremental import IncrementalReport
 from makeready.plans.inputs import load_completed_plans
 from makeready.rules import DEFAULT_RULES, ShopRules
 from makeready.session import build_session
+from makeready.sources.files import read_fields
+from makeready.sources.layouts import ENTRY_CSV
 from makeready.sources.published import DatabaseStore, FolderStore, ReportStore
+from makeready.sources.stored import BUCKETS
 from makeready.sources.tables import read_table, stream_table
 from makeready.streaming.batches import catch_up
 from makeready.streaming.completed_work import ChangesAfterCompletion
@@ -82,9 +87,23 @@ def _refresh_files(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _machine_report_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the machine report of the text exports as Parquet."""
+    report = reports.report_on_machines_from_files(
+        spark, args.entries, args.plans, args.quarantine, _rules(args), args.strict
+    )
+    report.write.parquet(args.out)
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write what changed between two full comma-separated exports of the log."""
+    old, new = (read_fields(spark, at, ENTRY_CSV, ENTRY_CSV.fields) for at in (args.old, args.new))
+    compare_exports(old, new, f"{args.out}/changes").write.parquet(f"{args.out}/summary")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the shift report and keep its inputs, so that it can be updated."""
-    report = IncrementalReport(spark, args.folder, _rules(args))
+    report = IncrementalReport(spark, args.folder, _rules(args), args.buckets)
     report.load(*_tables(spark, args, "time_entries", "production_plans"))
 
 
@@ -102,9 +121,9 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _series(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export one filtered series of the published report as JSON."""
+    """Export one filtered series of the published report as a JSON array."""
     report = _store(spark, args.target).read()
-    dashboard.export_json(dashboard.series(report, args.month, args.machine, args.shift), args.out)
+    dashboard.export_series(report, args.out, args.month, args.machine, args.shift)
 
 
 def _export_json(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,21 +140,24 @@ def _pseudonymise(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table up to date while files arrive."""
-    writers = _writers(spark, args)
+    writer = _writer(spark, args)
     if args.once:
-        catch_up(*writers)
-        return
-    for writer in writers:
-        writer.trigger(processingTime=args.every).start()
-    spark.streams.awaitAnyTermination()
+        catch_up(writer)
+    else:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write any result of a data folder as Parquet, under the default rules."""
-    results()[args.result](spark, args.data).write.parquet(args.out)
+    """Write any result of a data folder as Parquet."""
+    job, rules = results()[args.result], _rules(args)
+    if "rules" in inspect.signature(job).parameters:
+        job = partial(job, rules=rules)
+    elif rules != DEFAULT_RULES:
+        raise SystemExit(f"{args.result} runs under the default rules only")
+    job(spark, args.data).write.parquet(args.out)
 
 
-def _writers(spark: SparkSession, args: argparse.Namespace) -> list[DataStreamWriter]:
+def _writer(spark: SparkSession, args: argparse.Namespace) -> DataStreamWriter:
     def stream(table: str) -> DataFrame:
         return stream_table(spark, args.data, table)
 
@@ -144,14 +166,15 @@ def _writers(spark: SparkSession, args: argparse.Namespace) -> list[DataStreamWr
         case "entry-files":
             return EntryLoader(spark, folder).follow(args.data)
         case "changes-after-completion":
-            matches = ChangesAfterCompletion(spark, folder)
-            return [matches.follow(stream("entry_updates"), stream("plan_updates"))]
+            matches = ChangesAfterCompletion(spark, folder, args.standing_orders, args.lanes)
+            return matches.follow(stream("entry_updates"), stream("plan_updates"))
         case "corrected-hours":
-            hours = CorrectedHours(spark, folder, rules)
+            hours = CorrectedHours(spark, folder, rules, args.buckets)
             hours.load(read_table(spark, args.data, "time_entries"))
-            return [hours.follow(stream("entry_updates"))]
+            return hours.follow(stream("entry_updates"))
         case "shift-report":
-            job = LiveShiftReport(load_completed_plans(spark, args.data), folder, rules)
+            plan = load_completed_plans(spark, args.data)
+            job = LiveShiftReport(plan, folder, rules, args.buckets)
         case "shift-output":
             job = ShiftOutput(spark, folder, rules)
         case "machine-status":
@@ -159,10 +182,10 @@ def _writers(spark: SparkSession, args: argparse.Namespace) -> list[DataStreamWr
         case "idle-episodes":
             job = IdleEpisodes(spark, folder)
         case "overrun-alerts":
-            job = OverrunAlerts(spark, folder, rules)
+            job = OverrunAlerts(spark, folder, rules, args.buckets)
         case "late-entries":
             job = LateEntries(spark, folder, rules)
-    return [job.follow(stream("time_entries"))]
+    return job.follow(stream("time_entries"))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -191,9 +214,11 @@ def _parser() -> argparse.ArgumentParser:
     for refresh in (
         add("refresh", _refresh, data=_DATA, target=_TARGET),
         add("refresh-files", _refresh_files, **text_exports, target=_TARGET),
+        add("machine-report-files", _machine_report_files, **text_exports, out="a new folder"),
     ):
         refresh.add_argument("--strict", action="store_true", help="stop on an unreadable number")
-    add("load", _load, data=_DATA, folder=_FOLDER)
+    add("compare", _compare, old="the earlier log", new="the later log", out="a new folder")
+    load = add("load", _load, data=_DATA, folder=_FOLDER)
     add("update", _update, data=_DATA, folder=_FOLDER)
     backfill = add("backfill", _backfill, data=_DATA, folder=_FOLDER)
     backfill.add_argument("--month", required=True, type=_month, help="such as 2024-01")
@@ -206,6 +231,10 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("job", choices=LIVE_JOBS)
     follow.add_argument("--every", default="1 minute", help="time between batches")
     follow.add_argument("--once", action="store_true", help="catch up, then stop")
+    follow.add_argument("--standing-orders", nargs="*", default=[], help="orders to spread out")
+    follow.add_argument("--lanes", type=int, default=8, help="over how many tasks they are spread")
+    for storing in (load, follow):
+        storing.add_argument("--buckets", type=int, default=BUCKETS, help="of each stored table")
     run = add("run", _run, data=_DATA, out="a new folder")
     names = sorted(results())
     run.add_argument("result", choices=names, metavar="result", help=", ".join(names))

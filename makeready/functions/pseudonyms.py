@@ -37,15 +37,19 @@ _SECOND_WORDS = (
 _SUFFIX_DIGITS = 16
 
 
+def keyed_digest(name: Column, key: Column) -> Column:
+    """A hash that is nested as in HMAC, each half of the ``KEY_BYTES`` keying one level."""
+    half = KEY_BYTES // 2
+    inner = F.unhex(F.sha2(F.concat(F.substring(key, 1, half), name.cast("binary")), 256))
+    return F.sha2(F.concat(F.substring(key, half + 1, half), inner), 256)
+
+
 def pseudonym(name: Column, key: Column) -> Column:
     """A name like ``Sabiá Jatobá 3f09c1d27be4a580``; null stays null.
 
-    The hash is nested as in HMAC, each half of the ``KEY_BYTES`` keying one level. The suffix
-    keeps people apart, whose slices would otherwise merge.
+    The suffix keeps people apart, whose slices would otherwise merge.
     """
-    half = KEY_BYTES // 2
-    inner = F.unhex(F.sha2(F.concat(F.substring(key, 1, half), name.cast("binary")), 256))
-    digest = F.sha2(F.concat(F.substring(key, half + 1, half), inner), 256)
+    digest = keyed_digest(name, key)
     number = F.conv(F.substring(digest, -8, 8), 16, 10).cast("bigint")
     words = (
         F.get(F.lit(list(choices)), (number % len(choices)).cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from makeready.functions import parsing
-from makeready.operators.joins import lookup
+from makeready.operators.joins import unmatched
 from makeready.operators.preparation import has_entry_keys, type_plans, typed_entry_fields
 from makeready.operators.slices import JOB_KEYS
 
@@ -59,7 +59,7 @@ def latest_changes(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let each of :func:`latest_changes` replace, or withdraw, all rows of its record."""
-    untouched = lookup(rows, changes.select(*keys), keys, "left_anti")
+    untouched = unmatched(rows, changes, keys, "seq")
     return untouched.unionByName(changes.where("not is_void").select(*rows.columns))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 GROUP_ROWS = "group_rows"
 SALT = "_salt"
 
-_SALTED_KEYS = 100
+_SALTED_KEYS = 1000
 _ROWS_PER_SALT = 2000
 _MOST_SALTS = 8192
 
@@ -29,14 +29,27 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """The ``rows`` whose keys are not among ``others``. A null key matches nothing.
+
+    Rows with one would still all meet in one task, so a column of both sides spreads them.
+    """
+
+    def spread(side: DataFrame) -> DataFrame:
+        lacks_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+        return side.withColumn(SALT, F.when(lacks_key, F.hash(spread_by)).otherwise(0))
+
+    return spread(rows).join(spread(others), [*keys, SALT], "left_anti").select(*rows.columns)
+
+
 def salted_lookup(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
     """An inner :func:`lookup` for keys known to be skewed, that needs no adaptive execution.
 
-    ``facts`` say in ``GROUP_ROWS`` about how many rows each key has, and are repeated once for
-    every few thousand of them. Rows of the hundred largest keys, which include every one with 1%
-    of the rows, pick a copy by the columns ``spread_by``. Their choice stays in ``SALT``.
+    ``facts`` say in ``GROUP_ROWS`` about how many rows each key has. Those of the thousand largest
+    keys, which include every one with 0.1% of the rows, are repeated once for every few thousand
+    rows. These rows pick a copy by the columns ``spread_by``. Their choice stays in ``SALT``.
     """
     salts = F.least(F.ceil(F.col(GROUP_ROWS) / _ROWS_PER_SALT), F.lit(_MOST_SALTS))
     # Both uses of the facts need all of their columns, so Spark shuffles them only once.
@@ -44,7 +57,9 @@ def salted_lookup(
     largest = F.broadcast(largest.select(*keys, salts.alias(SALT)))
     picked = F.pmod(F.hash(*spread_by), F.coalesce(SALT, F.lit(1)))
     salted = lookup(rows, largest, keys, "left").withColumn(SALT, picked)
-    return _lookup_by_salt(salted, facts.withColumn(SALT, salts - 1).drop(GROUP_ROWS), keys)
+    last_salt = F.when(F.col(SALT).isNotNull(), salts - 1).otherwise(0)
+    facts = lookup(facts, largest, keys, "left").withColumn(SALT, last_salt).drop(GROUP_ROWS)
+    return _lookup_by_salt(salted, facts, keys)
 
 
 def with_totals(salted: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -16,8 +16,9 @@ from makeready.operators.slices import JOB_KEYS, collapse_work
 from makeready.plans.inputs import load_completed_plans, load_entries, load_plans
 from makeready.rules import DAY_MINUTES, DEFAULT_RULES, IDLE, RUN, SETUP, ShopRules
 from makeready.sources.layouts import ENTRY_FIELDS, PLAN_FIELDS
+from makeready.sources.outlet import Outlet
 from makeready.sources.stored import StoredTable
-from makeready.sources.tables import SCHEMAS, read_table
+from makeready.sources.tables import read_table
 from makeready.workspace import materialize, new_folder
 
 COUNTED = "counted"
@@ -61,21 +62,25 @@ def with_outcome(
         .when(F.col("order_output") <= 0, "no_output")
         .otherwise(COUNTED)
     )
-    work = collapse_work(at_press(type_entries(raw_entries), rules))
+    # Most rows are settled by their own fields. Only the others are stored, summed and joined.
+    settled = raw_entries.where(by_itself.isNotNull()).withColumn("outcome", by_itself)
+    others = materialize(raw_entries.where(by_itself.isNull()))
+    work = collapse_work(type_entries(others))
     output = work.groupBy("order_id").agg(total_quantity("produced_qty").alias("order_output"))
     orders = at_press(completed(plans), rules).select("order_id").distinct()
     orders = materialize(orders.join(output, "order_id", "left").fillna(0, "order_output"))
-    # Most rows are settled by their own fields and stay out of the join.
-    settled = raw_entries.where(by_itself.isNotNull()).withColumn("outcome", by_itself)
-    others = lookup(raw_entries.where(by_itself.isNull()), orders, ["order_id"], "left")
-    return settled.unionByName(others.withColumn("outcome", with_its_order).drop("order_output"))
+    others = lookup(others, orders, ["order_id"], "left").withColumn("outcome", with_its_order)
+    return settled.unionByName(others.drop("order_output"))
 
 
-def quarantine_uncounted(outcomes: DataFrame, path: str) -> StoredTable:
-    """Replace the table at ``path`` by the rows of :func:`with_outcome` that do not count."""
-    table = StoredTable(outcomes.sparkSession, path, f"{SCHEMAS['time_entries']}, outcome string")
-    table.replace(keep(outcomes, F.col("outcome") != COUNTED))
-    return table
+def store_outcomes(outcomes: DataFrame, folder: str) -> DataFrame:
+    """Replace ``<folder>/entries`` by the rows of :func:`with_outcome`, and read them back.
+
+    The table is partitioned by outcome, so the rows that each rule drops have their own folder.
+    """
+    outlet = Outlet(outcomes.sparkSession, folder, "entries")
+    outlet.replace(outcomes.write.partitionBy("outcome").parquet)
+    return outcomes.sparkSession.read.schema(outcomes.schema).parquet(outlet.path)
 
 
 def find_repeats(entries: DataFrame) -> DataFrame:
@@ -185,8 +190,7 @@ def entry_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every raw log row, whether it counts toward earned hours or which rule drops it."""
     raw_entries = read_table(spark, data_dir, "time_entries")
     outcomes = with_outcome(raw_entries, load_completed_plans(spark, data_dir))
-    quarantine_uncounted(outcomes, new_folder(spark, "uncounted_entries"))
-    return outcomes.select("src_seq", "outcome")
+    return store_outcomes(outcomes, new_folder(spark, "disposition")).select("src_seq", "outcome")
 
 
 def repeated_entries(spark: SparkSession, data_dir: str) -> DataFrame:

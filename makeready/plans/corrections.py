@@ -13,7 +13,7 @@ from makeready.operators.changes import ENTRY_KEYS, PLAN_KEYS
 from makeready.operators.filters import at_press, keep
 from makeready.operators.joins import lookup
 from makeready.operators.rollups import REPORT_COLUMNS, REPORT_KEYS, report_by_shift
-from makeready.plans.incremental import ENTRY_INPUTS, PLAN_INPUTS, touched_orders
+from makeready.plans.incremental import ENTRY_INPUTS, PLAN_INPUTS
 from makeready.plans.inputs import load_detail, load_entries, load_plans
 from makeready.rules import DEFAULT_RULES, ShopRules
 from makeready.sources.published import FolderStore
@@ -53,7 +53,7 @@ class Corrections:
         Only the touched orders are allocated again. All others count the same on both sides.
         """
         plan_changes = at_press(self._plan_changes, rules)
-        orders = touched_orders(self._old_entries, self._entry_changes, plan_changes)
+        orders = _touched_orders(self._old_entries, self._entry_changes, plan_changes)
         old = lookup(old_detail, orders.withColumn("side", F.lit("old")), ["order_id"], "left")
         new = _detail_of_orders(orders, self.entries(), self.plans(), rules)
         figures = []
@@ -131,6 +131,15 @@ def report_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select(*REPORT_COLUMNS, rebuilt.alias("rebuilt"))
 
 
+def _touched_orders(
+    entries: DataFrame, entry_changes: DataFrame, plan_changes: DataFrame
+) -> DataFrame:
+    """The orders that the changes name, and those that a changed entry belonged to before."""
+    replaced = entries.join(entry_changes, list(ENTRY_KEYS), "left_semi")
+    named = entry_changes.select("order_id").union(plan_changes.select("order_id"))
+    return materialize(replaced.select("order_id").union(named).distinct())
+
+
 def _detail_of_orders(
     orders: DataFrame, entries: DataFrame, plans: DataFrame, rules: ShopRules
 ) -> DataFrame:

@@ -6,16 +6,16 @@ filter changes a running total. A month means that month of every year.
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from makeready.functions import clock, parsing
 from makeready.operators.rollups import report_by_shift
 from makeready.plans.inputs import load_detail
+from makeready.sources.outlet import Outlet
 from makeready.sources.published import FolderStore
-from makeready.sources.stored import Versions, committing
 from makeready.sources.tables import read_table
-from makeready.workspace import new_folder
+from makeready.workspace import materialize, new_folder
 
 # The keys under which the dashboard expects the date and each measure of the report.
 _DATE_KEY = "data_conclusao"
@@ -26,6 +26,10 @@ _MEASURE_KEYS = {
     "target_mtd_h": "ho_meta_acumulada",
 }
 
+# The reply that the dashboard expects when a request fails.
+_ERROR_STATUS, _ERROR_REPLY = 500, '{"error": "Erro ao buscar dados"}'
+_OK_STATUS = 200
+
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 # An empty argument adds no filter, and no machine or shift is named by the empty text.
 _ANY = ""
@@ -42,29 +46,50 @@ def series(
 
     Raises ``ValueError`` if ``month`` is not an integer.
     """
-    if month not in (None, _ANY):
-        if not re.fullmatch(" *[+-]?[0-9]+ *", str(month)):
-            raise ValueError(f"the month must be an integer, not {month!r}")
-        report = report.where(F.month("month_start").cast("string") == str(int(month)))
-    if machine:
-        report = report.where(F.col("machine") == machine)
-    if shift:
-        report = report.where(F.col("shift") == shift)
-    return report.orderBy("business_date", "machine", "shift").select(*_point())
+    matching = _filtered(report, month, machine, shift)
+    return matching.orderBy("business_date", "machine", "shift").select(*_point())
+
+
+def export_series(
+    report: DataFrame,
+    folder: str,
+    month: int | str | None = None,
+    machine: str | None = None,
+    shift: str | None = None,
+) -> None:
+    """Write one :func:`series` as a JSON array: the files of ``<folder>/reply``, in name order."""
+    request = report.sparkSession.range(1).selectExpr("id AS request_id", f"{_OK_STATUS} AS status")
+    answers = _filtered(report, month, machine, shift).withColumn("request_id", F.lit(0))
+    pieces = materialize(_in_pieces(answers, request)).orderBy("piece_no").select("piece")
+    Outlet(report.sparkSession, folder, "reply").replace(pieces.write.text)
 
 
 def answer_requests(report: DataFrame, requests: DataFrame) -> DataFrame:
-    """The :func:`series` of many requests at once, each under its ``request_id``.
+    """The :func:`series` of many requests at once, each under its ``request_id``."""
+    return _matches(report, requests).select("request_id", *_point())
 
-    A report row answers eight combinations of arguments. Listing those turns the optional
-    filters into an equi-join, however many requests there are.
+
+def reply_pieces(report: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request's whole reply, one JSON document, cut into a ``piece`` per business date.
+
+    Joined in the order of ``piece_no`` the pieces are the array of the request's :func:`series`,
+    or the error if its ``status`` is 500. An empty or failed reply is one piece without date.
     """
-    offers = report
-    values = (F.month("business_date").cast("string"), F.col("machine"), F.col("shift"))
-    for argument, value in zip(_ARGUMENTS, values):
-        offers = offers.withColumn(argument, F.explode(F.array(value, F.lit(_ANY))))
-    asked = requests.fillna(_ANY, _ARGUMENTS).withColumn("month_arg", _requested_month())
-    return offers.join(asked, _ARGUMENTS).select("request_id", *_point())
+    status = F.when(_requested_month().isNull(), _ERROR_STATUS).otherwise(_OK_STATUS)
+    return _in_pieces(_matches(report, requests), requests.withColumn("status", status))
+
+
+def deliver_replies(report: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
+    """Give the :func:`reply_pieces`, and write each reply to ``<folder>/replies/request_id=<n>``.
+
+    The files there, in name order, are the document; a long one is written by many tasks.
+    """
+    pieces = materialize(reply_pieces(report, requests))
+    order = ("request_id", "piece_no")
+    documents = pieces.repartitionByRange(*order).sortWithinPartitions(*order)
+    writer = documents.select("request_id", "piece").write.partitionBy("request_id")
+    Outlet(report.sparkSession, folder, "replies").replace(writer.text)
+    return pieces
 
 
 def failed_requests(requests: DataFrame) -> DataFrame:
@@ -75,9 +100,9 @@ def failed_requests(requests: DataFrame) -> DataFrame:
 
 def deliver_answers(report: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
     """Export the answers as ``series`` and the failed requests as ``errors``; give the former."""
-    export_json(failed_requests(requests), f"{folder}/errors")
+    export_json(failed_requests(requests), folder, "errors")
     answers = answer_requests(report, requests).orderBy("request_id", _DATE_KEY)
-    return export_json(answers, f"{folder}/series")
+    return export_json(answers, folder)
 
 
 def monthly_payloads(report: DataFrame) -> DataFrame:
@@ -93,19 +118,25 @@ def monthly_payloads(report: DataFrame) -> DataFrame:
     )
 
 
-def export_json(rows: DataFrame, folder: str) -> DataFrame:
-    """Write JSON lines as the folder's next version, which supersedes the last; read them back."""
-    version = Versions(rows.sparkSession, folder).new_folder()
-    committing(rows).options(**_KEEP_NULLS).json(version)
-    return rows.sparkSession.read.schema(rows.schema).json(version)
+def export_json(rows: DataFrame, folder: str, name: str = "series") -> DataFrame:
+    """Replace ``<folder>/<name>`` by files of JSON lines, and read them back."""
+    outlet = Outlet(rows.sparkSession, folder, name)
+    outlet.replace(rows.write.options(**_KEEP_NULLS).json)
+    return rows.sparkSession.read.schema(rows.schema).json(outlet.path)
 
 
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the shift report and answer the dashboard's recorded requests from it."""
     folder = new_folder(spark, "dashboard")
-    store = FolderStore(spark, folder)
-    store.publish(report_by_shift(load_detail(spark, data_dir)))
-    return deliver_answers(store.read(), read_table(spark, data_dir, "dashboard_requests"), folder)
+    report = _published(spark, data_dir, folder)
+    return deliver_answers(report, read_table(spark, data_dir, "dashboard_requests"), folder)
+
+
+def dashboard_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the shift report and deliver the complete reply to each recorded request."""
+    folder = new_folder(spark, "dashboard")
+    report = _published(spark, data_dir, folder)
+    return deliver_replies(report, read_table(spark, data_dir, "dashboard_requests"), folder)
 
 
 def dashboard_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +145,73 @@ def dashboard_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_json(payloads, new_folder(spark, "dashboard"))
 
 
+def _published(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    store = FolderStore(spark, folder)
+    store.publish(report_by_shift(load_detail(spark, data_dir)))
+    return store.read()
+
+
+def _filtered(
+    report: DataFrame, month: int | str | None, machine: str | None, shift: str | None
+) -> DataFrame:
+    if month not in (None, _ANY):
+        if not re.fullmatch(" *[+-]?[0-9]+ *", str(month)):
+            raise ValueError(f"the month must be an integer, not {month!r}")
+        report = report.where(F.month("month_start").cast("string") == str(int(month)))
+    if machine:
+        report = report.where(F.col("machine") == machine)
+    if shift:
+        report = report.where(F.col("shift") == shift)
+    return report
+
+
+def _matches(report: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request with the report rows that it asks for.
+
+    A report row answers eight combinations of arguments. Listing those turns the optional
+    filters into an equi-join, however many requests there are.
+    """
+    offers = report
+    values = (F.month("business_date").cast("string"), F.col("machine"), F.col("shift"))
+    for argument, value in zip(_ARGUMENTS, values):
+        offers = offers.withColumn(argument, F.explode(F.array(value, F.lit(_ANY))))
+    asked = requests.fillna(_ANY, _ARGUMENTS).withColumn("month_arg", _requested_month())
+    return offers.join(asked, _ARGUMENTS)
+
+
+def _in_pieces(answers: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every request starts with a row without date, which stays only if it gets no other.
+
+    Pieces are numbered on their dates alone, so the texts of a reply never meet in one task.
+    """
+    keys = ["request_id", "business_date"]
+    objects = F.array_sort(F.collect_list(F.to_json(F.struct(*_point()), _KEEP_NULLS)))
+    days = answers.groupBy(*keys).agg(F.count("*").alias("points"), objects.alias("objects"))
+    days = materialize(days.withColumn("objects", F.array_join("objects", ",")))
+    own = Window.partitionBy("request_id")
+    places = (
+        requests.select("request_id", "status")
+        .unionByName(days.select(*keys), allowMissingColumns=True)
+        .select(
+            *keys,
+            F.max("status").over(own).alias("status"),
+            F.count("business_date").over(own).alias("dates"),
+            F.count("business_date").over(own.orderBy("business_date")).alias("place"),
+        )
+        .where("place > 0 OR dates = 0")
+    )
+    opening = F.when(F.col("place") <= 1, "[").otherwise(",")
+    array = F.concat_ws("", opening, "objects", F.when(F.expr("place = dates"), "]"))
+    return places.join(days, keys, "left").select(
+        "request_id",
+        F.greatest("place", F.lit(1)).alias("piece_no"),
+        "status",
+        "business_date",
+        F.zeroifnull("points").alias("points"),
+        F.when(F.col("status") == _OK_STATUS, array).otherwise(_ERROR_REPLY).alias("piece"),
+    )
+
+
 def _point() -> list[Column]:
     measures = (F.col(name).alias(key) for name, key in _MEASURE_KEYS.items())
     return [clock.iso_midnight(F.col("business_date")).alias(_DATE_KEY), *measures]

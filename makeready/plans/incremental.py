@@ -1,18 +1,21 @@
 """Carry the update feeds into the published shift report without a full refresh."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from makeready.operators import changes
 from makeready.operators.allocation import earned_hours
 from makeready.operators.changes import ENTRY_KEYS, PLAN_KEYS
 from makeready.operators.filters import at_press
-from makeready.operators.joins import lookup
 from makeready.operators.preparation import type_entries, type_plans
 from makeready.plans.ledger import ReportLedger
-from makeready.plans.upserts import live_records, merge_updates, record_table
+from makeready.plans.upserts import live_records, merge_updates, newer_updates, record_table
 from makeready.rules import DEFAULT_RULES, ShopRules
 from makeready.sources.layouts import ENTRY_FIELDS, PLAN_FIELDS, typed_schema
 from makeready.sources.published import FolderStore, in_report_order
+from makeready.sources.stored import BUCKETS, REMOVED, StoredTable
 from makeready.sources.tables import read_table
 from makeready.workspace import materialize, new_folder, scratch_scope, side_by_side
 
@@ -32,71 +35,91 @@ ENTRY_INPUTS = (
 )
 PLAN_INPUTS = ("order_id", "stage", "status", "plan_setup_h", "plan_run_h")
 
+_PLACE = ("order_id", *ENTRY_KEYS)
+
 
 class IncrementalReport:
-    """A shift report below ``folder`` that keeps its inputs, so that updates can be applied."""
+    """A shift report below ``folder`` that keeps its inputs, so that updates can be applied.
+
+    Log and plan are kept in ``buckets`` by order. An update names an entry but not the order it
+    was in, so a narrow index, bucketed by entry, tells that. Only buckets that an update
+    concerns are opened.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: ShopRules = DEFAULT_RULES,
+        buckets: int = BUCKETS,
+    ) -> None:
+        def table(name: str, fields: str, keys: tuple[str, ...]) -> StoredTable:
+            return record_table(spark, f"{folder}/{name}", fields, keys, buckets)
 
-    def __init__(self, spark: SparkSession, folder: str, rules: ShopRules = DEFAULT_RULES) -> None:
         self.store = FolderStore(spark, folder)
         self._spark = spark
-        self._folder = folder
         self._rules = rules
-        self._entries = record_table(
-            spark, f"{folder}/report_entries", typed_schema(ENTRY_FIELDS, ENTRY_INPUTS), ENTRY_KEYS
-        )
-        self._plans = record_table(
-            spark, f"{folder}/report_plans", typed_schema(PLAN_FIELDS, PLAN_INPUTS), PLAN_KEYS
-        )
+        self._ledger = partial(ReportLedger, spark, folder, buckets=buckets)
+        self._index = table("entry_orders", typed_schema(ENTRY_FIELDS, _PLACE), ENTRY_KEYS)
+        self._entries = table("report_entries", typed_schema(ENTRY_FIELDS, ENTRY_INPUTS), _PLACE)
+        self._plans = table("report_plans", typed_schema(PLAN_FIELDS, PLAN_INPUTS), PLAN_KEYS)
 
     def load(self, raw_entries: DataFrame, raw_plans: DataFrame) -> None:
         """Start over from the two exports and publish their report."""
-        step = self.store.table.versions.next_number()
+        step = self.store.outlet.versions.next_number()
         entries = changes.as_exported(type_entries(raw_entries))
         plans = changes.as_exported(at_press(type_plans(raw_plans), self._rules))
         with scratch_scope():
             side_by_side(
                 self._spark,
+                lambda: self._index.at(step).replace(entries.dropna(subset=ENTRY_KEYS)),
                 lambda: self._entries.at(step).replace(entries),
                 lambda: self._plans.at(step).replace(plans),
             )
-            detail = self._detail(self._entries.read(), self._plans.read())
-            ReportLedger(self._spark, self._folder, step).rebuild(detail)
+            self._ledger(step).rebuild(self._detail(self._entries.read(), self._plans.read()))
 
     def apply(self, raw_entry_updates: DataFrame, raw_plan_updates: DataFrame) -> None:
         """Reallocate the orders that the updates touch, and merge the outcome into the report.
 
         A run that stops leaves the report as it was; run it again with the same or more updates.
         """
-        step = self.store.table.versions.next_number()
-        entries, plans = self._entries.at(step), self._plans.at(step)
-        if step == 0 or entries.versions.next_number() < step:
+        step = self.store.outlet.versions.next_number()
+        if step == 0 or self._entries.versions.next_number() < step:
             raise RuntimeError("the report is new, or another job has changed it; load it first")
-        entry_updates = changes.type_entry_updates(raw_entry_updates)
         plan_updates = at_press(changes.type_plan_updates(raw_plan_updates), self._rules)
         with scratch_scope():
-            new_entries, new_plans = side_by_side(
+            merged = side_by_side(
                 self._spark,
-                lambda: merge_updates(entries, entry_updates),
-                lambda: merge_updates(plans, plan_updates),
+                lambda: self._merge_entries(raw_entry_updates, step).select("order_id"),
+                lambda: merge_updates(self._plans.at(step), plan_updates).select("order_id"),
             )
-            orders = touched_orders(entries.read(), new_entries, new_plans)
-            detail = self._detail(self._entries.rows_for(orders), self._plans.rows_for(orders))
-            ReportLedger(self._spark, self._folder, step).reallocate(orders, detail)
+            orders = merged[0].union(merged[1])
+            touched = side_by_side(
+                self._spark,
+                lambda: materialize(self._entries.rows_for(orders)),
+                lambda: self._plans.rows_for(orders),
+            )
+            self._ledger(step).reallocate(orders, self._detail(*touched))
+
+    def _merge_entries(self, raw_updates: DataFrame, step: int) -> DataFrame:
+        """Take each changed entry out of the orders it was in, and put it into its new one."""
+        index = self._index.at(step)
+        updates = changes.type_entry_updates(raw_updates)
+        updates = updates.select("update_seq", "is_void", *ENTRY_INPUTS)
+        newer = materialize(newer_updates(index, updates))
+        arriving = newer.where("NOT is_void").withColumn(REMOVED, F.lit(False))
+        places = live_records(index.rows_for(newer.select(*ENTRY_KEYS))).select(*_PLACE).distinct()
+        leaving = places.join(arriving, list(_PLACE), "left_anti").withColumn(REMOVED, F.lit(True))
+        moves = arriving.unionByName(leaving, allowMissingColumns=True)
+        return side_by_side(
+            self._spark, lambda: self._entries.at(step).merge(moves), lambda: index.merge(newer)
+        )[0]
 
     def _detail(self, entries: DataFrame, plans: DataFrame) -> DataFrame:
         entries = changes.with_file_order(live_records(entries))
         return earned_hours(entries, live_records(plans), self._rules)
 
 
-def touched_orders(
-    entries: DataFrame, entry_changes: DataFrame, plan_changes: DataFrame
-) -> DataFrame:
-    """The orders that the changes name, and those that a changed entry belonged to before."""
-    replaced = lookup(entries, entry_changes.select(*ENTRY_KEYS), ENTRY_KEYS, "left_semi")
-    named = entry_changes.select("order_id").union(plan_changes.select("order_id"))
-    return materialize(replaced.select("order_id").union(named).distinct())
-
-
 def shift_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the shift report, then bring it up to date from the two update feeds."""
     report = IncrementalReport(spark, new_folder(spark, "shift_report"))

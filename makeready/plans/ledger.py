@@ -1,46 +1,80 @@
 """Update the published shift report order by order.
 
 Any change to an order can move hours between all of its slices, in any month. A ledger beside
-the report keeps what each order contributes to each report row. Changing some orders then means
-exchanging their ledger rows and summing again only the monthly series in which one differs.
+the report keeps what each order contributes to each report row, bucketed by order, and the sums
+of those, bucketed by monthly series. Changing some orders exchanges their contributions, adds the
+difference to the sums, and runs up again only the series in which a sum moved.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from makeready.functions.clock import month_start
 from makeready.operators.rollups import REPORT_KEYS, report_by_shift, sum_hours
 from makeready.sources.published import FolderStore
-from makeready.sources.stored import StoredTable
+from makeready.sources.stored import BUCKETS, REMOVED, StoredTable
+from makeready.workspace import materialize, side_by_side
 
-_KEYS = ("order_id", *REPORT_KEYS)
-_SCHEMA = (
-    "order_id string, machine string, business_date date, shift string, "
-    "earned_h double, target_h double, month_start date"
+BY_ORDER = ("order_id",)
+
+_SERIES = ("machine", "shift", "month_start")
+_DAY_KEYS = (*REPORT_KEYS, "month_start")
+_MEASURES = ("earned_h", "target_h", "orders")
+_DAYS = (
+    "machine string, business_date date, shift string, month_start date, "
+    "earned_h double, target_h double, orders bigint"
 )
 
 
 def order_contributions(detail: DataFrame) -> DataFrame:
     """The earned and target hours that each order adds to each report row."""
-    return sum_hours(detail, _KEYS).withColumn("month_start", month_start("business_date"))
+    hours = sum_hours(detail, (*BY_ORDER, *REPORT_KEYS))
+    return hours.withColumns({"month_start": month_start("business_date"), "orders": F.lit(1)})
 
 
 class ReportLedger:
     """One step of the report below ``folder``. The report is written last and marks it done."""
 
-    def __init__(self, spark: SparkSession, folder: str, version: int) -> None:
-        ledger = StoredTable(spark, f"{folder}/order_hours", _SCHEMA, _KEYS, "month_start")
-        self._before = ledger.at(version)
-        self._after = ledger.at(version + 1)
+    def __init__(
+        self, spark: SparkSession, folder: str, version: int, buckets: int = BUCKETS
+    ) -> None:
+        schema, keys = f"order_id string, {_DAYS}", (*BY_ORDER, *REPORT_KEYS)
+        by_order = StoredTable(spark, f"{folder}/order_hours", schema, keys, BY_ORDER, buckets)
+        by_day = StoredTable(spark, f"{folder}/daily_hours", _DAYS, _DAY_KEYS, _SERIES, buckets)
+        self._spark = spark
+        self._contributions = by_order.at(version)
+        self._sums, self._new_sums = by_day.at(version), by_day.at(version + 1)
         self._report = FolderStore(spark, folder, version)
 
     def rebuild(self, detail: DataFrame) -> None:
         """Publish the report of the whole earned-hours ``detail``."""
-        self._before.replace(order_contributions(detail))
-        self._report.publish(report_by_shift(self._after.read()))
+        contributions = materialize(order_contributions(detail))
+        side_by_side(
+            self._spark,
+            lambda: self._contributions.replace(contributions),
+            lambda: self._sums.replace(_summed(contributions)),
+        )
+        self._report.publish(report_by_shift(self._new_sums.read()))
 
     def reallocate(self, orders: DataFrame, detail: DataFrame) -> None:
         """Take back what ``orders`` contributed, and put their new ``detail`` in its place."""
-        old = self._before.rows_for(orders.select("order_id"))
-        changed = self._before.exchange(old, order_contributions(detail))
-        series = changed.select("machine", "shift", "month_start").distinct()
-        self._report.revise(series, report_by_shift(self._after.rows_for(series)))
+        old = self._contributions.rows_for(orders.select(*BY_ORDER))
+        new = materialize(order_contributions(detail))
+        _, moved = side_by_side(
+            self._spark,
+            lambda: self._contributions.exchange(old, new),
+            lambda: self._add_difference(old, new),
+        )
+        series = moved.select(*_SERIES)
+        self._report.revise(series, report_by_shift(self._new_sums.rows_for(series)))
+
+    def _add_difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        taken_back = old.withColumns({name: -F.col(name) for name in _MEASURES})
+        difference = _summed(new.unionByName(taken_back))
+        difference = materialize(difference.where(" OR ".join(f"{m} != 0" for m in _MEASURES)))
+        sums = _summed(self._sums.rows_for(difference.select(*_DAY_KEYS)).unionByName(difference))
+        return self._sums.merge(sums.withColumn(REMOVED, F.col("orders") == 0))
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return sum_hours(rows, _DAY_KEYS, _MEASURES)

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from makeready.functions import parsing
-from makeready.functions.pseudonyms import KEY_BYTES, pseudonym
+from makeready.functions.pseudonyms import KEY_BYTES, keyed_digest, pseudonym
 from makeready.operators.ordered import order_within
 from makeready.sources.archive import restore_files
-from makeready.sources.files import read_export, write_export
+from makeready.sources.files import read_altered, write_export
 from makeready.sources.layouts import ENTRY_TSV, FileLayout
 from makeready.sources.tables import read_table
 from makeready.workspace import new_folder
@@ -40,12 +40,14 @@ def pseudonymise(rows: DataFrame, secret: str, column: str = "employee") -> Data
     """
     if not secret:
         raise ValueError("pseudonyms need a secret")
-    names = rows.select(column).dropna().distinct()
     for attempt in count():
-        replacement = pseudonym(F.col(column), _key(rows.sparkSession, secret, attempt))
-        pairs = names.select(column, replacement.alias("replacement"))
-        both = pairs.select(F.explode(F.array(column, "replacement")).alias("name"))
-        if both.groupBy("name").count().where("count > 1").isEmpty():
+        key = _key(rows.sparkSession, secret, attempt)
+        replacement = pseudonym(F.col(column), key)
+        names = rows.select(column).dropna().select(F.array(column, replacement).alias("pair"))
+        # Shuffle files lie on the executors' disks, so only digests may be shuffled.
+        pairs = names.select(F.array(*(keyed_digest(F.col("pair")[n], key) for n in (0, 1))))
+        both = pairs.toDF("pair").distinct().select(F.explode("pair").alias("digest"))
+        if both.groupBy("digest").count().where("count > 1").isEmpty():
             return rows.withColumn(column, replacement)
 
 
@@ -54,9 +56,10 @@ def pseudonymise_files(
 ) -> DataFrame:
     """Copy log files into the new folder ``target`` with pseudonyms; give the rows written.
 
-    Lines with too many fields may hold a name anywhere, so they are not written at all.
+    Names are replaced before anything is stored, even as scratch. Lines with too many fields may
+    hold a name anywhere, so they are not written at all.
     """
-    records = pseudonymise(read_export(spark, source, layout), secret)
+    records = read_altered(spark, source, layout, lambda rows: pseudonymise(rows, secret))
     write_export(records, target, layout)
     return records
 

@@ -1,5 +1,7 @@
 """The earned-hours reports, from the slices up to the published table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +9,29 @@ from makeready.functions.measures import as_doubles
 from makeready.operators.allocation import earned_hours, reshift_by_duration
 from makeready.operators.filters import completed
 from makeready.operators.preparation import require_readable, type_entries, type_plans
-from makeready.operators.rollups import daily_rollup, report_by_machine, report_by_shift
+from makeready.operators.rollups import (
+    REPORT_COLUMNS,
+    daily_rollup,
+    report_by_machine,
+    report_by_shift,
+)
 from makeready.operators.slices import SLICE_COLUMNS, SLICE_HOURS, completed_press_slices
+from makeready.plans.corrections import load_corrections
+from makeready.plans.incremental import ENTRY_INPUTS, PLAN_INPUTS
 from makeready.plans.inputs import load_completed_plans, load_detail, load_entries
 from makeready.rules import DEFAULT_RULES, ShopRules
 from makeready.sources.archive import restore_files
-from makeready.sources.files import read_export
-from makeready.sources.layouts import ENTRY_CSV, ENTRY_FIELDS, PLAN_FIELDS, PLAN_TSV
-from makeready.sources.published import FolderStore, ReportStore, in_report_order
+from makeready.sources.files import read_fields
+from makeready.sources.layouts import ENTRY_CSV, ENTRY_FIELDS, PLAN_FIELDS, PLAN_TSV, FileLayout
+from makeready.sources.published import (
+    LABELS,
+    TABLE_NAME,
+    FolderStore,
+    ReportStore,
+    in_report_order,
+)
 from makeready.sources.tables import read_table
-from makeready.workspace import new_folder, side_by_side
+from makeready.workspace import materialize, new_folder, side_by_side
 
 
 def refresh_report(
@@ -30,11 +45,7 @@ def refresh_report(
 
     With ``strict``, an unreadable number anywhere in either export stops the run first.
     """
-    if strict:
-        require_readable(raw_entries, ENTRY_FIELDS)
-        require_readable(raw_plans, PLAN_FIELDS)
-    detail = earned_hours(type_entries(raw_entries), type_plans(completed(raw_plans)), rules)
-    store.publish(report_by_shift(detail))
+    store.publish(report_by_shift(_detail(raw_entries, raw_plans, rules, strict)))
 
 
 def refresh_report_from_files(
@@ -51,42 +62,92 @@ def refresh_report_from_files(
     All logs count as one, in the order of their file names. Lines with too many fields go to the
     tables ``entries`` and ``plans`` below ``quarantine``, and stop a ``strict`` run.
     """
-    entries, plans = side_by_side(
-        spark,
-        lambda: read_export(spark, entry_path, ENTRY_CSV, f"{quarantine}/entries", strict),
-        lambda: read_export(spark, plan_path, PLAN_TSV, f"{quarantine}/plans", strict),
-    )
-    entries = entries.withColumn("src_seq", F.struct("file_name", "record_no"))
-    refresh_report(entries, plans, store, rules, strict)
+    exports = _read_files(spark, entry_path, plan_path, quarantine, strict)
+    refresh_report(*exports, store, rules, strict)
 
 
-def shift_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_on_machines(
+    raw_entries: DataFrame,
+    raw_plans: DataFrame,
+    rules: ShopRules = DEFAULT_RULES,
+    strict: bool = False,
+) -> DataFrame:
+    """Daily and month-to-date earned and target hours per press, over all people and shifts.
+
+    This equals the report of the employee rollup, and going straight there saves a shuffle.
+    """
+    detail = _detail(raw_entries, raw_plans, rules, strict)
+    return report_by_machine(detail).orderBy("machine", "business_date")
+
+
+def report_on_machines_from_files(
+    spark: SparkSession,
+    entry_path: str,
+    plan_path: str,
+    quarantine: str,
+    rules: ShopRules = DEFAULT_RULES,
+    strict: bool = False,
+) -> DataFrame:
+    """:func:`report_on_machines` from the files of :func:`refresh_report_from_files`."""
+    exports = _read_files(spark, entry_path, plan_path, quarantine, strict)
+    return report_on_machines(*exports, rules, strict)
+
+
+def publish_and_correct(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Publish the report to ``<folder>/aggregate_data``, and then that of the corrected data.
+
+    Gives what a program that knows only this address and Parquet finds after each ``run_no``.
+    """
+    fixed = load_corrections(spark, data_dir)
+    details = side_by_side(
+        spark,
+        lambda: load_detail(spark, data_dir),
+        lambda: earned_hours(fixed.entries(), fixed.plans()),
+    )
+    found = []
+    for run_no, detail in enumerate(details, 1):
+        FolderStore(spark, folder, by_month=False).publish(report_by_shift(detail))
+        table = spark.read.parquet(f"{folder}/{TABLE_NAME}")
+        columns = (table[LABELS[name]].alias(name) for name in REPORT_COLUMNS)
+        found.append(materialize(table.select(F.lit(run_no).alias("run_no"), *columns)))
+    return found[0].union(found[1])
+
+
+def shift_report_refresh(
+    spark: SparkSession, data_dir: str, *, rules: ShopRules = DEFAULT_RULES, strict: bool = False
+) -> DataFrame:
     """Publish daily and month-to-date earned and target hours per press and shift."""
     store = FolderStore(spark, new_folder(spark, "shift_report"))
-    raw_entries = read_table(spark, data_dir, "time_entries")
-    refresh_report(raw_entries, read_table(spark, data_dir, "production_plans"), store)
+    exports = (read_table(spark, data_dir, name) for name in ("time_entries", "production_plans"))
+    refresh_report(*exports, store, rules, strict)
     return in_report_order(store)
 
 
-def shift_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_report_from_files(
+    spark: SparkSession, data_dir: str, *, rules: ShopRules = DEFAULT_RULES, strict: bool = False
+) -> DataFrame:
     """Publish the shift report of the archived export files."""
     folder = new_folder(spark, "shift_report")
     store = FolderStore(spark, folder)
-    entry_path, plan_path = side_by_side(
-        spark,
-        lambda: restore_files(spark, data_dir, "entry_csv_lines"),
-        lambda: restore_files(spark, data_dir, "plan_tsv_lines"),
-    )
-    refresh_report_from_files(spark, entry_path, plan_path, store, f"{folder}/rejected_lines")
+    paths = _restored_files(spark, data_dir)
+    refresh_report_from_files(spark, *paths, store, f"{folder}/rejected_lines", rules, strict)
     return in_report_order(store)
 
 
-def machine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and month-to-date earned and target hours per press, over all people and shifts.
+def machine_report(
+    spark: SparkSession, data_dir: str, *, rules: ShopRules = DEFAULT_RULES, strict: bool = False
+) -> DataFrame:
+    """Daily and month-to-date earned and target hours per press."""
+    exports = (read_table(spark, data_dir, name) for name in ("time_entries", "production_plans"))
+    return report_on_machines(*exports, rules, strict)
 
-    This equals the report of the employee rollup, and going straight there saves a shuffle.
-    """
-    return report_by_machine(load_detail(spark, data_dir)).orderBy("machine", "business_date")
+
+def machine_report_from_files(
+    spark: SparkSession, data_dir: str, *, rules: ShopRules = DEFAULT_RULES, strict: bool = False
+) -> DataFrame:
+    """The machine report of the archived export files."""
+    paths, quarantine = _restored_files(spark, data_dir), new_folder(spark, "rejected_lines")
+    return report_on_machines_from_files(spark, *paths, quarantine, rules, strict)
 
 
 def press_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +175,34 @@ def daily_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_by_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily earned and target hours, split into setup and run, per employee and press."""
     return daily_rollup(load_detail(spark, data_dir), "employee")
+
+
+def _detail(entries: DataFrame, plans: DataFrame, rules: ShopRules, strict: bool) -> DataFrame:
+    if strict:
+        require_readable(entries, ENTRY_FIELDS)
+        require_readable(plans, PLAN_FIELDS)
+    return earned_hours(type_entries(entries), type_plans(completed(plans)), rules)
+
+
+def _read_files(
+    spark: SparkSession, entry_path: str, plan_path: str, quarantine: str, strict: bool
+) -> list[DataFrame]:
+    """The raw log and plan. Only a strict run looks at more than earned hours depend on."""
+
+    def read(path: str, layout: FileLayout, needed: Sequence[str], name: str) -> DataFrame:
+        fields = layout.fields if strict else needed
+        return read_fields(spark, path, layout, fields, f"{quarantine}/{name}", strict)
+
+    return side_by_side(
+        spark,
+        lambda: read(entry_path, ENTRY_CSV, ("machine_id", *ENTRY_INPUTS[1:]), "entries"),
+        lambda: read(plan_path, PLAN_TSV, PLAN_INPUTS, "plans"),
+    )
+
+
+def _restored_files(spark: SparkSession, data_dir: str) -> list[str]:
+    return side_by_side(
+        spark,
+        lambda: restore_files(spark, data_dir, "entry_csv_lines"),
+        lambda: restore_files(spark, data_dir, "plan_tsv_lines"),
+    )

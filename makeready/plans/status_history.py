@@ -8,7 +8,7 @@ from makeready.operators.joins import lookup
 from makeready.operators.ordered import last_before, order_within, sum_before
 from makeready.operators.preparation import type_plans
 from makeready.operators.slices import JOB_KEYS
-from makeready.sources.stored import StoredTable
+from makeready.sources.stored import BUCKETS, StoredTable
 from makeready.sources.tables import read_table
 from makeready.workspace import new_folder, scratch_scope
 
@@ -53,12 +53,14 @@ class StatusHistory:
     """The history below ``folder``.
 
     Every state seen is kept beside it, because a late update can split an earlier version.
+    Both tables are kept in ``buckets`` by order, and only those of updated orders are opened.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._states = StoredTable(spark, f"{folder}/plan_states", _STATES)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+        by_order = {"bucket_by": ("order_id",), "buckets": buckets}
+        self._states = StoredTable(spark, f"{folder}/plan_states", _STATES, **by_order)
         self.table = StoredTable(
-            spark, f"{folder}/plan_status_history", _HISTORY, (*JOB_KEYS, "version_no")
+            spark, f"{folder}/plan_status_history", _HISTORY, (*JOB_KEYS, "version_no"), **by_order
         )
 
     def load(self, raw_plans: DataFrame) -> None:
@@ -91,7 +93,7 @@ class StatusHistory:
             F.when(~F.col("is_void"), F.col("status")).alias("status"),
             F.col("is_void").alias("voided"),
         )
-        seen = states.rows_for(delivered.select("update_seq")).select("update_seq")
+        seen = states.rows_for(delivered.select(*JOB_KEYS, "update_seq")).select("update_seq")
         new = states.merge(lookup(delivered.distinct(), seen, ["update_seq"], "left_anti"))
         with scratch_scope():
             touched = self._states.rows_for(new.select(*JOB_KEYS).distinct())

@@ -7,40 +7,40 @@ from makeready.operators import changes
 from makeready.operators.joins import lookup
 from makeready.operators.preparation import type_plans
 from makeready.sources.layouts import ENTRY_CSV, PLAN_FIELDS, typed_schema
-from makeready.sources.stored import StoredTable
+from makeready.sources.stored import BUCKETS, StoredTable
 from makeready.sources.tables import SCHEMAS, read_table
 from makeready.workspace import new_folder
 
 
 def record_table(
-    spark: SparkSession,
-    path: str,
-    fields: str,
-    keys: tuple[str, ...],
-    partition_by: str | None = None,
+    spark: SparkSession, path: str, fields: str, keys: tuple[str, ...], buckets: int = BUCKETS
 ) -> StoredTable:
-    """A table for :func:`merge_updates`.
+    """A table for :func:`merge_updates`, bucketed by its first key.
 
     A withdrawn record stays in it as a void row, so that no older update can bring it back.
     """
     schema = f"origin string, seq bigint, {fields}, is_void boolean"
-    return StoredTable(spark, path, schema, keys, partition_by)
+    return StoredTable(spark, path, schema, keys, keys[:1], buckets, spread_by="seq")
+
+
+def newer_updates(table: StoredTable, updates: DataFrame) -> DataFrame:
+    """Each record's latest update, if it is newer than what the table holds."""
+    applied = (
+        table.rows_for(updates.select(*table.keys))
+        .where(F.col("origin") == changes.UPDATE)
+        .select(*table.keys, F.col("seq").alias("applied_seq"))
+    )
+    latest = lookup(changes.latest_changes(updates, table.keys), applied, table.keys, "left")
+    return latest.where("(seq > applied_seq) IS NOT FALSE").drop("applied_seq")
 
 
 def merge_updates(table: StoredTable, updates: DataFrame) -> DataFrame:
-    """Merge the updates that are newer than what the table holds, and give those.
+    """Merge the :func:`newer_updates`, and give those.
 
     Only they are written, so updates may come twice, late or in any order at little cost.
     """
     fields = [name for name in updates.columns if name in table.columns]
-    latest = changes.latest_changes(updates.select("update_seq", *fields), table.keys)
-    applied = (
-        table.rows_for(updates.select(*table.address))
-        .where(F.col("origin") == changes.UPDATE)
-        .select(*table.keys, F.col("seq").alias("applied_seq"))
-    )
-    newer = lookup(latest, applied, table.keys, "left").where("(seq > applied_seq) IS NOT FALSE")
-    return table.merge(newer)
+    return table.merge(newer_updates(table, updates.select("update_seq", *fields)))
 
 
 def live_records(records: DataFrame) -> DataFrame:
@@ -51,8 +51,9 @@ def live_records(records: DataFrame) -> DataFrame:
 class StoredLog:
     """The raw time log below ``folder``, with a quarantine for updates that name no entry."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = record_table(spark, f"{folder}/entries", ENTRY_CSV.schema, changes.ENTRY_KEYS)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+        fields = ENTRY_CSV.schema
+        self.table = record_table(spark, f"{folder}/entries", fields, changes.ENTRY_KEYS, buckets)
         self.rejected = _rejected_updates(spark, folder, "entry_updates")
 
     def load(self, raw_entries: DataFrame) -> None:
@@ -72,9 +73,9 @@ class StoredLog:
 class StoredPlan:
     """The typed plan below ``folder``, with a quarantine for updates that name no order stage."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
         fields = typed_schema(PLAN_FIELDS)
-        self.table = record_table(spark, f"{folder}/plans", fields, changes.PLAN_KEYS)
+        self.table = record_table(spark, f"{folder}/plans", fields, changes.PLAN_KEYS, buckets)
         self.rejected = _rejected_updates(spark, folder, "plan_updates")
 
     def load(self, raw_plans: DataFrame) -> None:

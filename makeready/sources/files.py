@@ -5,6 +5,7 @@ Spark writes the second form, so that no large export passes through one task. B
 read in parallel splits.
 """
 
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from makeready.functions import delimited, parsing
 from makeready.operators.filters import keep
+from makeready.sources.folders import Folder
 from makeready.sources.layouts import FileLayout
 from makeready.sources.stored import StoredTable
 from makeready.workspace import materialize
@@ -25,14 +27,19 @@ def read_lines(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:
     """The lines of an export, or of all exports in a folder, that are not blank.
 
     Gives the ``path`` and ``split_start`` it was read from, the ``line`` and its raw ``fields``.
+    Spark cannot read a file whose name starts with ``_`` or ``.``; that raises ``ValueError``.
     """
+    _require_visible(spark, path)
     return _split_lines(spark.read.text(path, recursiveFileLookup=True), layout)
 
 
 def stream_lines(
     spark: SparkSession, folder: str, layout: FileLayout, files_per_batch: int
 ) -> DataFrame:
-    """:func:`read_lines` as a stream. Files must appear in the folder whole."""
+    """:func:`read_lines` as a stream. Files must appear in the folder whole.
+
+    So deliver each under a name that starts with ``_`` or ``.``, and rename it when complete.
+    """
     source = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # A file copied with its old modification time would otherwise be skipped after a week.
     source = source.option("maxFileAge", "36500d")
@@ -73,24 +80,39 @@ def read_export(
     Lines with too many fields are left out, and replace the table ``quarantine`` if it is given.
     With ``strict``, they then raise ``ValueError``.
     """
-    too_wide = is_too_wide(layout)
-    lines = materialize(
-        with_named_fields(read_lines(spark, path, layout), layout).select(
-            *_SPLIT_KEYS,
-            *layout.fields,
-            F.when(too_wide, F.col("line")).alias("line"),
-            F.when(~too_wide, F.monotonically_increasing_id()).alias("record_id"),
-        )
-    )
-    rejected = lines.where(F.col("line").isNotNull()).select(export_name(), "line")
-    if quarantine:
-        rejected_lines(spark, quarantine).replace(rejected)
-    if strict and (example := rejected.first()):
-        raise ValueError(f"{example.file_name} has lines with more than {layout.width} fields")
-    records = lines.where(F.col("record_id").isNotNull())
-    return records.join(_split_offsets(records), _SPLIT_KEYS).selectExpr(
-        "file_name", "record_id + offset AS record_no", *layout.fields
-    )
+    records = _stored_records(spark, path, layout, layout.fields, quarantine, strict)
+    return _numbered(records, layout)
+
+
+def read_fields(
+    spark: SparkSession,
+    path: str,
+    layout: FileLayout,
+    fields: Sequence[str],
+    quarantine: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """A cheaper :func:`read_export` that keeps only ``fields``, and leaves the others null.
+
+    Records are not numbered. Instead, ``src_seq`` sorts them by file name and place in the file.
+    """
+    records = _stored_records(spark, path, layout, fields, quarantine, strict)
+    src_seq = F.struct(export_name(), _part_number(), *_SPLIT_KEYS, "record_id")
+    unread = {name: F.lit(None).cast("string") for name in layout.fields if name not in fields}
+    return records.withColumns({"src_seq": src_seq, **unread}).select("src_seq", *layout.fields)
+
+
+def read_altered(
+    spark: SparkSession, path: str, layout: FileLayout, alter: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """:func:`read_export` for secret content: nothing is stored but what ``alter`` makes of it.
+
+    ``alter`` may replace fields, but must not move or drop rows. Rejected lines are not kept.
+    """
+    lines = keep(read_lines(spark, path, layout), ~is_too_wide(layout))
+    records = alter(with_named_fields(lines, layout).select(*_SPLIT_KEYS, *layout.fields))
+    stored = materialize(records.withColumn("record_id", F.monotonically_increasing_id()))
+    return _numbered(stored, layout)
 
 
 def rejected_lines(spark: SparkSession, path: str) -> StoredTable:
@@ -125,6 +147,51 @@ def decoded(line: Column, layout: FileLayout) -> Column:
     return F.decode(line.cast("binary"), layout.encoding)
 
 
+def _require_visible(spark: SparkSession, path: str) -> None:
+    """Empty files and checksums are only markers, and may be hidden."""
+    folder, depth, hidden = Folder(spark, path), "", []
+    while len(folder.matches(f"{depth}*")):
+        found = folder.matches(f"{depth}[_.]*")
+        hidden += [str(f.getPath()) for f in found if f.isDirectory() or f.getLen() > 0]
+        depth += "*/"
+    is_hidden_file = not depth and path.rstrip("/").rpartition("/")[2].startswith(("_", "."))
+    hidden = [path] if is_hidden_file else [name for name in hidden if not name.endswith(".crc")]
+    if hidden:
+        raise ValueError(f"Spark would skip these; rename them or move them away: {hidden}")
+
+
+def _stored_records(
+    spark: SparkSession,
+    path: str,
+    layout: FileLayout,
+    fields: Sequence[str],
+    quarantine: str | None,
+    strict: bool,
+) -> DataFrame:
+    """Split the lines once, and set aside those with too many fields."""
+    too_wide = is_too_wide(layout)
+    lines = materialize(
+        with_named_fields(read_lines(spark, path, layout), layout).select(
+            *_SPLIT_KEYS,
+            *fields,
+            F.when(too_wide, F.col("line")).alias("line"),
+            F.when(~too_wide, F.monotonically_increasing_id()).alias("record_id"),
+        )
+    )
+    rejected = lines.where(F.col("line").isNotNull()).select(export_name(), "line")
+    if quarantine:
+        rejected_lines(spark, quarantine).replace(rejected)
+    if strict and (example := rejected.first()):
+        raise ValueError(f"{example.file_name} has lines with more than {layout.width} fields")
+    return lines.where(F.col("record_id").isNotNull())
+
+
+def _numbered(records: DataFrame, layout: FileLayout) -> DataFrame:
+    return records.join(_split_offsets(records), _SPLIT_KEYS).selectExpr(
+        "file_name", "record_id + offset AS record_no", *layout.fields
+    )
+
+
 def _split_lines(text: DataFrame, layout: FileLayout) -> DataFrame:
     lines = text.select(
         F.col("_metadata.file_path").alias("path"),
@@ -142,8 +209,8 @@ def _split_offsets(records: DataFrame) -> DataFrame:
     A split is read in order by one task, so its ids are consecutive. Only the sizes of a file's
     splits have to meet, in a window with one row per split, and no record is sorted.
     """
-    part_no = F.when(_is_part(), F.split_part(_own_name(), F.lit("-"), F.lit(2)).cast("int"))
-    so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy(part_no, *_SPLIT_KEYS))
+    in_order = Window.partitionBy("file_name").orderBy(_part_number(), *_SPLIT_KEYS)
+    so_far = F.sum("size").over(in_order)
     return materialize(
         records.groupBy(*_SPLIT_KEYS)
         .agg(F.count("*").alias("size"), F.max("record_id").alias("last_id"), export_name())
@@ -151,6 +218,10 @@ def _split_offsets(records: DataFrame) -> DataFrame:
     )
 
 
+def _part_number() -> Column:
+    return F.when(_is_part(), F.split_part(_own_name(), F.lit("-"), F.lit(2)).cast("int"))
+
+
 def _own_name() -> Column:
     return F.substring_index("path", "/", -1)
 

@@ -1,5 +1,9 @@
 """Folders on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,10 +33,27 @@ class Folder:
         """Make the folder, and its parents."""
         self._files.mkdirs(self._location)
 
+    def matches(self, pattern: str) -> Sequence[JavaObject]:
+        """The Hadoop file statuses of all that matches a glob pattern below the folder."""
+        return self._files.globStatus(self._location.suffix(f"/{pattern}")) or []
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
+        with closing(self._files.open(self._location.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file to the folder, which appears whole or not at all."""
+        draft = self._location.suffix(f"/{name}.draft")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        self._rename(draft, self._location.suffix(f"/{name}"))
+
     def move_to(self, path: str) -> None:
-        """Move a scratch folder that this run made."""
-        if not self._files.rename(self._location, self._hadoop_path(path)):
-            raise OSError(f"could not move {self.path} to {path}")
+        """Give the folder a path that is still free."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        self._rename(self._location, target)
 
     def remove(self) -> None:
         """Remove a scratch folder that this run made."""
@@ -41,3 +62,7 @@ class Folder:
     def remove_at_exit(self) -> None:
         """Remove a scratch folder that this run made, once the application ends."""
         self._files.deleteOnExit(self._location)
+
+    def _rename(self, source: JavaObject, target: JavaObject) -> None:
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")

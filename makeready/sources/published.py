@@ -1,9 +1,9 @@
 """The published shift report: the table ``aggregate_data``, in a folder or in a SQL database."""
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
-from functools import reduce
+from collections.abc import Mapping
+from contextlib import closing
+from functools import partial, reduce
 from typing import Protocol
 
 from py4j.java_gateway import JavaObject
@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from makeready.functions.clock import date_literal, month_start
+from makeready.operators.joins import lookup
 from makeready.operators.rollups import REPORT_COLUMNS, REPORT_KEYS
-from makeready.sources.stored import StoredTable
+from makeready.sources.folders import Folder
+from makeready.sources.outlet import Outlet
 from makeready.workspace import materialize
 
 TABLE_NAME = "aggregate_data"
@@ -46,41 +48,59 @@ def in_report_order(store: ReportStore) -> DataFrame:
 
 
 class FolderStore:
-    """Keeps the report below ``folder`` as Parquet, partitioned by month."""
+    """Keeps the report as plain Parquet in ``<folder>/aggregate_data``, for any program to read.
 
-    def __init__(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
-        columns = ", ".join(f"`{label}` {kind}" for label, kind in _PUBLISHED_AS.values())
-        self.table = StoredTable(
-            spark,
-            f"{folder}/{TABLE_NAME}",
-            f"{columns}, month_start date",
-            keys=tuple(LABELS[key] for key in REPORT_KEYS),
-            partition_by="month_start",
-            version=version,
-        )
+    It is partitioned by ``month_start``, which readers see as an eighth column. Without
+    ``by_month`` it has only the seven labels, but can only be replaced whole. A job that updates
+    the report in steps says which ``version`` a step writes.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, version: int | None = None, by_month: bool = True
+    ) -> None:
+        self.outlet = Outlet(spark, folder, TABLE_NAME)
+        self._spark = spark
+        self._version = version
+        self._by_month = by_month
 
     def publish(self, report: DataFrame) -> None:
-        """Replace the whole table."""
-        self.table.replace(self._stored_form(report))
+        """Replace the whole table, whatever columns it had."""
+        self.outlet.replace(partial(self._write, report), version=self._version)
 
     def revise(self, scope: DataFrame, report: DataFrame) -> None:
-        """Replace the rows within ``scope`` by ``report``; no other row is written again.
+        """Replace the rows within ``scope`` by ``report``; no other month is read or written.
 
         ``scope`` has ``month_start``, and may narrow it by ``machine`` and ``shift``.
         """
-        published = self.table.rows_for(scope.withColumnsRenamed(LABELS))
-        self.table.exchange(published, self._stored_form(report))
+        self.outlet.settle()
+        if not self._by_month or self._is_flat():
+            raise RuntimeError("only a report that is published by month can be revised")
+        months = scope.agg(F.collect_set(F.col("month_start").cast("string"))).first()[0]
+        published = self.read().where(F.col("month_start").cast("string").isin(months))
+        rows = lookup(published, scope, scope.columns, "left_anti").select(*REPORT_COLUMNS)
+        parts = [f"month_start={month}" for month in months]
+        self.outlet.replace(partial(self._write, rows.unionByName(report)), parts, self._version)
 
     def read(self) -> DataFrame:
         """The published rows. A filter on ``month_start`` skips the other months' files."""
-        if not self.table.exists():
-            raise FileNotFoundError(f"no report has been published to {self.table.path}")
-        return _unlabelled(self.table.read())
+        if not Folder(self._spark, self.outlet.path).exists():
+            raise FileNotFoundError(f"no report has been published to {self.outlet.path}")
+        columns = ", ".join(f"`{label}` {kind}" for label, kind in _PUBLISHED_AS.values())
+        table = self._spark.read.schema(f"{columns}, month_start date").parquet(self.outlet.path)
+        rows = _unlabelled(table)
+        return _with_month(rows, "business_date") if self._is_flat() else rows
+
+    def _is_flat(self) -> bool:
+        return len(Folder(self._spark, self.outlet.path).matches("*.parquet")) > 0
 
-    @staticmethod
-    def _stored_form(report: DataFrame) -> DataFrame:
-        day = F.col(LABELS["business_date"]).cast("date")
-        return _labelled(report).withColumn("month_start", month_start(day))
+    def _write(self, report: DataFrame, path: str) -> None:
+        rows, order = _labelled(report), [LABELS[key] for key in REPORT_KEYS]
+        if self._by_month:
+            rows = _with_month(rows, LABELS["business_date"]).hint("rebalance", "month_start")
+            rows = rows.sortWithinPartitions("month_start", *order)
+            rows.write.parquet(path, partitionBy="month_start")
+        else:
+            rows.orderBy(*order).write.parquet(path)
 
 
 class DatabaseStore:
@@ -103,9 +123,13 @@ class DatabaseStore:
         self._options.update(options or {})
 
     def publish(self, report: DataFrame) -> None:
-        """Load a staging table in parallel, then swap its rows in with one transaction."""
+        """Load a staging table in parallel, then swap its rows in with one transaction.
+
+        A table that has the right columns keeps its grants and indexes; any other is made anew.
+        """
         rows = materialize(_labelled(report).orderBy(*(LABELS[key] for key in REPORT_KEYS)))
         staging = f"{self._table}_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(f'"{label}"' for label in LABELS.values())
         self._write(rows.limit(0), self._table, "ignore")
         self._write(rows.limit(0), staging, "errorifexists")
         try:
@@ -113,12 +137,10 @@ class DatabaseStore:
             # A task that is lost right after its commit runs again and inserts its rows twice.
             if self._scan(staging).count() != rows.count():
                 raise RuntimeError("a retried task loaded rows twice; nothing was published")
-            with self._transaction() as statement:
-                statement.executeUpdate(f"DELETE FROM {self._table}")
-                statement.executeUpdate(f"INSERT INTO {self._table} SELECT * FROM {staging}")
+            fill = f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"
+            self._execute(*self._emptying(rows, self._scan(staging)), fill)
         finally:
-            with self._transaction() as statement:
-                statement.executeUpdate(f"DROP TABLE {staging}")
+            self._execute(f"DROP TABLE {staging}")
 
     def read(self) -> DataFrame:
         """The published rows, each month through a query and a task of its own.
@@ -143,24 +165,42 @@ class DatabaseStore:
     def _scan(self, table: str) -> DataFrame:
         return self._spark.read.load(format="jdbc", dbtable=table, **self._options)
 
-    @contextmanager
-    def _transaction(self) -> Iterator[JavaObject]:
-        """A statement on a connection that is opened just as Spark's JDBC source opens its own."""
+    def _emptying(self, rows: DataFrame, staged: DataFrame) -> list[str]:
+        """The statements that leave the table empty, with the columns of the staging table."""
+        if self._scan(self._table).dtypes == staged.dtypes:
+            return [f"DELETE FROM {self._table}"]
+        jvm = self._spark._jvm
+        no_overrides = jvm.scala.Option.empty()
+        columns = jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils.schemaString(
+            self._dialect, rows._jdf.schema(), False, no_overrides
+        )
+        return [f"DROP TABLE {self._table}", f"CREATE TABLE {self._table} ({columns})"]
+
+    @property
+    def _dialect(self) -> JavaObject:
+        return self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+
+    def _execute(self, *statements: str) -> None:
+        """One transaction, on a connection opened just as Spark's JDBC source opens its own."""
         jvm = self._spark._jvm
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
             jvm.PythonUtils.toScalaMap(self._options | {"dbtable": self._table})
         )
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options.url())
-        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+        with closing(self._dialect.createConnectionFactory(options).apply(-1)) as connection:
             connection.setAutoCommit(False)
             try:
-                yield connection.createStatement()
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
                 connection.commit()
             except BaseException:
                 connection.rollback()
                 raise
 
 
+def _with_month(rows: DataFrame, day: str) -> DataFrame:
+    return rows.withColumn("month_start", month_start(F.col(day).cast("date")))
+
+
 def _labelled(report: DataFrame) -> DataFrame:
     return report.select(
         *(F.col(name).cast(kind).alias(label) for name, (label, kind) in _PUBLISHED_AS.items())

@@ -1,85 +1,47 @@
-"""Tables on plain files that can be replaced or merged into without ever being half written.
+"""Parquet tables that a job can replace or merge into without ever leaving them half written.
 
-Each write goes to a new numbered folder, and counts once Spark has put ``_SUCCESS`` there. A
-folder is a snapshot of the whole table, or a patch with only the rows that changed. Nothing is
-overwritten or removed, so a stopped run cannot damage what readers see. A table takes one
+A table is split into buckets by a hash. Each bucket is a snapshot, and patches with only the rows
+that changed since. Lookups, merges and compaction open only the buckets that they concern. Nothing
+is overwritten or removed, so a stopped run cannot damage what readers see. A table takes one
 writer at a time.
 """
 
 import dataclasses
-import re
+from collections.abc import Iterable
 from functools import cached_property
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from makeready.operators.joins import lookup
+from makeready.operators.joins import lookup, unmatched
 from makeready.sources.folders import Folder
+from makeready.sources.versions import Versions
 
 REMOVED = "_removed"
+BUCKETS = 8
 
+_BUCKET = "bucket"
 _VERSION = "_version"
 _SNAPSHOT = "snapshot"
 _PATCH = "patch"
-_FOLDER_NAME = re.compile(rf"(\d+)-\d+-({_SNAPSHOT}|{_PATCH})")
-_ID_BUCKETS = 256
-
-
-@dataclasses.dataclass(frozen=True)
-class Versions:
-    """The numbered folders below ``path``. A later attempt at a version supersedes the earlier."""
-
-    spark: SparkSession
-    path: str
-
-    def current(self, before: int | None = None) -> list[str]:
-        """The latest complete snapshot, if any, and the complete patches after it, in order."""
-        folder = Folder(self.spark, self.path)
-        found: dict[int, str] = {}
-        for name in sorted(self._names(), reverse=True):
-            number = _number(name)
-            is_wanted = number not in found and (before is None or number < before)
-            if is_wanted and folder.holds(f"{name}/_SUCCESS"):
-                found[number] = f"{self.path}/{name}"
-                if name.endswith(_SNAPSHOT):
-                    break
-        return sorted(found.values())
-
-    def next_number(self) -> int:
-        """The number after that of the latest complete version; 0 if there is none."""
-        return max(map(_number, self.current()), default=-1) + 1
-
-    def new_folder(self, number: int | None = None, kind: str = _SNAPSHOT) -> str:
-        """Where to write the next version, or the latest one again."""
-        upcoming = self.next_number()
-        number = upcoming if number is None else number
-        if number < upcoming - 1:
-            raise ValueError(f"{self.path} is already past version {number}")
-        attempt = sum(_number(name) == number for name in self._names())
-        return f"{self.path}/{number:010d}-{attempt:04d}-{kind}"
-
-    def expired(self) -> list[str]:
-        """The folders that neither a reader nor a restarted writer needs any more."""
-        needed = self.current(before=self.next_number() - 1)
-        paths = (f"{self.path}/{name}" for name in self._names())
-        return sorted(path for path in paths if needed and path < needed[0])
-
-    def _names(self) -> list[str]:
-        return list(filter(_FOLDER_NAME.fullmatch, Folder(self.spark, self.path).names()))
 
 
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table kept as :class:`Versions`.
+    """A table kept as :class:`Versions`, each of which notes the folders of every bucket.
 
     Attributes:
         schema: The columns, as DDL.
         keys: The columns by which :meth:`merge` replaces rows. Without any, it appends.
-        partition_by: A column with few values, none null, that follows from the keys. Snapshots
-            are split by it, so that :meth:`rows_for` skips most of the table.
-        max_patches: The number of patches at which they are folded into a new snapshot.
+        bucket_by: The columns, among the keys if there are any, whose hash picks a row's bucket.
+        buckets: Their number, which a table keeps until it is replaced. Choose it so that one
+            task can read a bucket.
+        max_patches: The number of patches beyond which a bucket is folded into a new snapshot.
+        spread_by: If changes never have null keys, a column by which the stored rows that have
+            one are spread over all tasks instead of meeting in one.
         version: See :meth:`at`.
     """
 
@@ -87,8 +49,10 @@ class StoredTable:
     path: str
     schema: str
     keys: tuple[str, ...] = ()
-    partition_by: str | None = None
-    max_patches: int = 64
+    bucket_by: tuple[str, ...] = ()
+    buckets: int = BUCKETS
+    max_patches: int = 16
+    spread_by: str | None = None
     version: int | None = None
 
     @property
@@ -101,11 +65,6 @@ class StoredTable:
         """The names of the columns."""
         return self._fields.names
 
-    @property
-    def address(self) -> list[str]:
-        """The columns that lead to a row: its partition, if any, and its keys."""
-        return [self.partition_by, *self.keys] if self.partition_by else list(self.keys)
-
     def at(self, version: int) -> "StoredTable":
         """The table for one step of a job: reads see what came before, writes make ``version``.
 
@@ -116,44 +75,29 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self.versions.current(self.version))
+        return self.versions.latest(self.version) is not None
 
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written."""
-        folders = self.versions.current(self.version)
-        patch_folders = [folder for folder in folders if folder.endswith(_PATCH)]
-        if folders == patch_folders:
-            # Not null literals: Spark would fold those into join conditions, leaving nested loops.
-            nothing = pa.table({name: [] for name in self.columns})
-            rows = self.spark.createDataFrame(nothing, self._fields)
-        else:
-            rows = self._scan(folders[:1], self.schema).select(*self.columns)
-        if not patch_folders:
-            return rows
-        patches = self._scan(patch_folders, self._patch_schema)
-        if self.keys:
-            rows = lookup(rows, patches.select(*self.keys), self.keys, "left_anti")
-            patches = self._newest(patches) if len(patch_folders) > 1 else patches
-        return rows.unionByName(patches.where(~F.col(REMOVED)).drop(REMOVED, _VERSION))
+        return self._read(self._note()["folders"].values())
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with any row of ``wanted`` in all its columns.
 
         Pass stored rows. Spark then knows their size, and broadcasts them if they are few.
         """
-        rows = self.read()
-        if self.partition_by in wanted.columns and self._has_snapshot():
-            partition = F.col(self.partition_by).cast("string")
-            rows = rows.where(partition.isin(wanted.agg(F.collect_set(partition)).first()[0]))
-        return lookup(rows, wanted, wanted.columns, "left_semi")
+        note = self._note()
+        folders = note["folders"]
+        if folders and self.bucket_by and set(self.bucket_by) <= set(wanted.columns):
+            concerned = wanted.agg(F.collect_set(self._bucket(note["buckets"]))).first()[0]
+            folders = {bucket: folders.get(f"{_BUCKET}={bucket}", []) for bucket in concerned}
+        return lookup(self._read(folders.values()), wanted, wanted.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        rows = rows.selectExpr(*self._casts)
-        if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(*self.address)
-        folder = self.versions.new_folder(self.version)
-        committing(rows).parquet(folder, partitionBy=self.partition_by)
+        name = self.versions.new_name(self.version)
+        written = self._write(rows.selectExpr(*self._casts), f"{name}/{_SNAPSHOT}", self.buckets)
+        self.versions.commit(name, {"buckets": self.buckets, "folders": written})
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Let each row of ``changes`` take the place of all rows with its key.
@@ -161,14 +105,17 @@ class StoredTable:
         ``changes`` holds a key at most once. Where its optional column ``REMOVED`` is true, the
         key's rows go and nothing is added. Returns the changes as they were stored.
         """
-        folder = self.versions.new_folder(self.version, _PATCH)
-        number = _number(folder)
+        number = self.versions.next_number() if self.version is None else self.version
+        name, note = self.versions.new_name(number), self._note()
         removed = REMOVED if REMOVED in changes.columns else f"false AS {REMOVED}"
         patch = changes.selectExpr(*self._casts, removed, f"{number}L AS {_VERSION}")
-        committing(patch).parquet(folder)
-        if len(self.versions.current()) > self.max_patches:
-            self.at(number).replace(self.at(number + 1).read())
-        return self._scan([folder], self._patch_schema).drop(_VERSION)
+        patched = self._write(patch, f"{name}/{_PATCH}", note["buckets"])
+        folders = note["folders"]
+        folders |= {bucket: folders.get(bucket, []) + new for bucket, new in patched.items()}
+        if full := [folders.pop(b) for b in patched if len(folders[b]) > self.max_patches + 1]:
+            folders |= self._write(self._read(full), f"{name}/{_SNAPSHOT}", note["buckets"])
+        self.versions.commit(name, note)
+        return self._scan([f"{name}/{_PATCH}"], self._patch_schema).drop(_VERSION)
 
     def exchange(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """Turn ``old``, some rows of the table, into ``new``, and merge only what differs."""
@@ -186,6 +133,15 @@ class StoredTable:
         )
         return self.merge(changes)
 
+    def expired(self) -> list[str]:
+        """The versions that neither a reader nor a restarted writer needs any more."""
+        last = self.versions.next_number() - 1
+        previous = self.versions.latest(before=last) or ""
+        notes = (self.at(last)._note(), self.at(last + 1)._note())
+        needed = {f.split("/")[0] for note in notes for f in chain(*note["folders"].values())}
+        unused = set(self.versions.names()) - needed
+        return sorted(f"{self.path}/{name}" for name in unused if name < previous)
+
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
@@ -198,29 +154,52 @@ class StoredTable:
     def _patch_schema(self) -> str:
         return f"{self.schema}, {REMOVED} boolean, {_VERSION} bigint"
 
-    def _has_snapshot(self) -> bool:
-        return any(folder.endswith(_SNAPSHOT) for folder in self.versions.current(self.version))
+    def _note(self) -> dict:
+        return self.versions.note(self.version) or {"buckets": self.buckets, "folders": {}}
+
+    def _bucket(self, buckets: int) -> Column:
+        typed = (F.col(name).cast(self._fields[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets))
+
+    def _write(self, rows: DataFrame, folder: str, buckets: int) -> dict[str, list[str]]:
+        """Write the rows, and give the new folder of each bucket that got any."""
+        path = f"{self.path}/{folder}"
+        if not self.bucket_by:
+            rows.write.parquet(path)
+            return {"": [folder]}
+        dealt = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        dealt = dealt.sortWithinPartitions(_BUCKET, *self.bucket_by)
+        dealt.write.parquet(path, partitionBy=_BUCKET)
+        names = Folder(self.spark, path).names()
+        return {name: [f"{folder}/{name}"] for name in names if name.startswith(_BUCKET)}
+
+    def _read(self, buckets: Iterable[list[str]]) -> DataFrame:
+        folders = list(chain(*buckets))
+        snapshots, patched = ([f for f in folders if kind in f] for kind in (_SNAPSHOT, _PATCH))
+        if snapshots:
+            rows = self._scan(snapshots, self.schema)
+        else:
+            # Not null literals: Spark would fold those into join conditions, leaving nested loops.
+            nothing = pa.table({name: [] for name in self.columns})
+            rows = self.spark.createDataFrame(nothing, self._fields)
+        if not patched:
+            return rows
+        patches = self._scan(patched, self._patch_schema)
+        if self.keys:
+            if self.spread_by:
+                rows = unmatched(rows, patches, self.keys, self.spread_by)
+            else:
+                rows = lookup(rows, patches.select(*self.keys), self.keys, "left_anti")
+            is_layered = len({folder.split("/")[0] for folder in patched}) > 1
+            patches = self._newest(patches) if is_layered else patches
+        return rows.unionByName(patches.where(~F.col(REMOVED)).drop(REMOVED, _VERSION))
 
     def _scan(self, folders: list[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _newest(self, patches: DataFrame) -> DataFrame:
         """A window holds one row per patch at most."""
         newest = F.max(_VERSION).over(Window.partitionBy(*self.keys))
         flagged = patches.withColumn("_is_newest", F.col(_VERSION) == newest)
         return flagged.where("_is_newest").drop("_is_newest")
-
-
-def committing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves ``_SUCCESS`` behind even where the cluster has turned that off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-
-
-def id_bucket(identifier: str) -> Column:
-    """A partition that ids issued close together share, so that recent work touches few."""
-    stem = F.left(F.col(identifier), F.length(identifier) - 4)
-    return F.pmod(F.hash(stem), F.lit(_ID_BUCKETS))
-
-
-def _number(folder: str) -> int:
-    return int(_FOLDER_NAME.fullmatch(folder.rpartition("/")[2])[1])

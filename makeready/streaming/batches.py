@@ -1,9 +1,8 @@
-"""What the streaming jobs share: repeatable batch steps and exact removal of copies."""
+"""What the streaming jobs share: repeatable batch steps, sinks and the layout of state."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from makeready.workspace import scratch_scope
@@ -42,17 +41,14 @@ def catch_up(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def without_copies(stream: DataFrame, identity: str) -> DataFrame:
-    """Let each row through once; rows that share ``identity`` must be equal throughout.
+def state_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A copy of the session in which new streams split their state so many ways.
 
-    ``dropDuplicates`` does not combine before it shuffles, so a flood of one row would all reach
-    one task. Each task therefore thins out its own rows first.
+    A stream keeps that number in its checkpoint for good. The caller's session is not changed.
     """
-
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            rows = pa.Table.from_batches([chunk])
-            distinct = rows.group_by(chunk.schema.names, use_threads=False).aggregate([])
-            yield from distinct.cast(chunk.schema).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([identity])
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            copy.conf.set(key, value)
+    copy.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return copy

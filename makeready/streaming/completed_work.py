@@ -1,5 +1,7 @@
 """Flag changes to the log of work that the plan has already closed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +11,8 @@ from makeready.operators.filters import completed
 from makeready.operators.preparation import type_entries, type_plans
 from makeready.operators.slices import JOB_KEYS
 from makeready.rules import DAY_MINUTES
-from makeready.streaming.batches import appending_to, without_copies
+from makeready.sources.tables import read_table
+from makeready.streaming.batches import appending_to
 from makeready.streaming.replay import replay
 from makeready.workspace import new_folder
 
@@ -29,22 +32,30 @@ class ChangesAfterCompletion:
     """Log updates made within ``days`` after their order stage was reported completed.
 
     The feeds meet in a stream-stream join, so either side may come first. The join key includes
-    a period of ``days``, which keeps old rows from being compared, and one of ``lanes``, which
-    spreads a standing order's updates over that many tasks. Neither can change on a restart.
+    a period of ``days``, which keeps old rows from being compared. The updates of the named
+    ``standing_orders`` are spread over ``lanes``, and only their completions are copied to each.
+    None of these settings can change on a restart.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, days: int = 7, lanes: int = 8) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        standing_orders: Sequence[str] = (),
+        lanes: int = 8,
+        days: int = 7,
+    ) -> None:
         self._spark = spark
         self._path = f"{folder}/changes_after_completion"
         self._days = days
-        self._lanes = lanes
+        self._lanes = F.when(F.col("order_id").isin(*standing_orders), lanes).otherwise(1)
 
     def follow(self, raw_entry_updates: DataFrame, raw_plan_updates: DataFrame) -> DataStreamWriter:
         """The writer for the two raw update feeds."""
         edits = type_entries(raw_entry_updates).selectExpr(
             "update_seq AS entry_seq", *JOB_KEYS, "entry_id", "is_void", "changed_at"
         )
-        edits = without_copies(edits, "entry_seq").withColumns(
+        edits = edits.dropDuplicates(["entry_seq"]).withColumns(
             {"period": self._period("changed_at"), "lane": F.pmod(F.hash("entry_seq"), self._lanes)}
         )
         completions = type_plans(completed(raw_plan_updates).where("not is_void")).selectExpr(
@@ -52,9 +63,9 @@ class ChangesAfterCompletion:
         )
         period = self._period("completed_at")
         completions = (
-            without_copies(completions, "plan_seq")
+            completions.dropDuplicates(["plan_seq"])
             .withColumn("period", F.explode(F.array(period, period + 1)))
-            .withColumn("lane", F.explode(F.lit(list(range(self._lanes)))))
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
         )
         matches = edits.join(completions, [*JOB_KEYS, "period", "lane"]).where(
             f"changed_at > completed_at AND changed_at <= completed_at + INTERVAL {self._days} DAYS"
@@ -70,8 +81,23 @@ class ChangesAfterCompletion:
         return F.floor(clock.minute_number(F.col(moment)) / (self._days * DAY_MINUTES))
 
 
-def stream_changes_after_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both update feeds, and flag log changes made within a week after completion."""
-    matches = ChangesAfterCompletion(spark, new_folder(spark, "changes_after_completion"))
-    replay(spark, data_dir, ["entry_updates", "plan_updates"], matches.follow)
+def dominant_orders(rows: DataFrame, parts: int) -> list[str]:
+    """The orders that alone hold more than one of so many equal ``parts`` of the rows."""
+    sizes = rows.groupBy("order_id").count().dropna()
+    dominant = sizes.where(F.col("count") > rows.count() / parts)
+    return sorted(row.order_id for row in dominant.collect())
+
+
+def stream_changes_after_completion(
+    spark: SparkSession, data_dir: str, *, state_partitions: int | None = None
+) -> DataFrame:
+    """Stream both update feeds, and flag log changes made within a week after completion.
+
+    State is split into ``state_partitions``, by default one per core. An order that would fill
+    half of one by itself is spread over all of them.
+    """
+    lanes = state_partitions or spark.sparkContext.defaultParallelism
+    standing = dominant_orders(read_table(spark, data_dir, "entry_updates"), 2 * lanes)
+    matches = ChangesAfterCompletion(spark, new_folder(spark, "completed_work"), standing, lanes)
+    replay(spark, data_dir, ["entry_updates", "plan_updates"], matches.follow, lanes)
     return matches.read()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from makeready.operators.filters import keep
 from makeready.operators.preparation import has_entry_keys, typed_entry_fields
 from makeready.sources import files
 from makeready.sources.archive import restore_files
@@ -16,6 +15,8 @@ from makeready.streaming.batches import appending_to, catch_up
 from makeready.streaming.replay import DELIVERIES
 from makeready.workspace import new_folder
 
+_LOADED = "loaded"
+
 
 class EntryLoader:
     """Appends each file's valid rows once, and quarantines the lines that it cannot use."""
@@ -23,31 +24,33 @@ class EntryLoader:
     def __init__(self, spark: SparkSession, folder: str, layout: FileLayout = ENTRY_CSV) -> None:
         self._spark = spark
         self._layout = layout
-        self._entries = f"{folder}/entries"
-        self._rejected = f"{folder}/rejected_lines"
+        self._path = f"{folder}/entries"
 
-    def follow(self, inbox: str, files_per_batch: int = 1000) -> list[DataStreamWriter]:
-        """The writers of the table and of the quarantine, which both watch ``inbox``."""
+    def follow(self, inbox: str, files_per_batch: int = 1000) -> DataStreamWriter:
+        """The writer that watches ``inbox``. The quarantine is a partition of the same table."""
         lines = files.stream_lines(self._spark, inbox, self._layout, files_per_batch)
         too_wide = F.when(files.is_too_wide(self._layout), "too_many_fields")
-        reason = too_wide.when(~has_entry_keys(), "invalid_keys")
-        rows = files.with_named_fields(lines, self._layout).withColumn("reason", reason)
-        valid = keep(rows, F.col("reason").isNull()).withColumns(typed_entry_fields())
-        rejected = keep(rows, F.col("reason").isNotNull())
-        return [
-            appending_to(valid.select(files.export_name(), *ENTRY_FIELDS), self._entries),
-            appending_to(rejected.select(files.export_name(), "line", "reason"), self._rejected),
-        ]
+        outcome = too_wide.when(~has_entry_keys(), "invalid_keys").otherwise(_LOADED)
+        is_loaded = F.col("outcome") == _LOADED
+        fields = {"order_id": F.col("order_id")} | typed_entry_fields()
+        typed = (F.when(is_loaded, fields[name]).alias(name) for name in ENTRY_FIELDS)
+        rows = files.with_named_fields(lines, self._layout).withColumn("outcome", outcome)
+        rejected_line = F.when(~is_loaded, F.col("line")).alias("line")
+        rows = rows.select(files.export_name(), *typed, rejected_line, "outcome")
+        return appending_to(rows, self._path).partitionBy("outcome")
 
     def read(self) -> DataFrame:
         """The typed entries loaded so far, each with its ``file_name``."""
-        schema = f"file_name string, {typed_schema(ENTRY_FIELDS)}"
-        return self._spark.read.schema(schema).parquet(self._entries)
+        return self._table().where(F.col("outcome") == _LOADED).select("file_name", *ENTRY_FIELDS)
 
     def rejected(self) -> DataFrame:
         """The quarantined lines, each with its ``file_name`` and ``reason``."""
-        schema = "file_name string, line string, reason string"
-        return self._spark.read.schema(schema).parquet(self._rejected)
+        rejected = self._table().where(F.col("outcome") != _LOADED)
+        return rejected.selectExpr("file_name", "line", "outcome AS reason")
+
+    def _table(self) -> DataFrame:
+        schema = f"file_name string, {typed_schema(ENTRY_FIELDS)}, line string, outcome string"
+        return self._spark.read.schema(schema).parquet(self._path)
 
 
 def stream_entry_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,5 +58,5 @@ def stream_entry_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = restore_files(spark, data_dir, "entry_csv_lines")
     loader = EntryLoader(spark, new_folder(spark, "entry_loader"))
     files_per_batch = max(ceil(len(Folder(spark, inbox).names()) / DELIVERIES), 1)
-    catch_up(*loader.follow(inbox, files_per_batch))
+    catch_up(loader.follow(inbox, files_per_batch))
     return loader.read()

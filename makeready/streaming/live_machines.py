@@ -118,10 +118,13 @@ class IdleEpisodes:
         return near.select(*episodes.columns)
 
 
-def stream_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_machine_status(
+    spark: SparkSession, data_dir: str, *, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the time log into a board of what each machine did last."""
     board = MachineBoard(spark, new_folder(spark, "machine_status"))
-    replay(spark, data_dir, ["time_entries"], board.follow)
+    state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+    replay(spark, data_dir, ["time_entries"], board.follow, state_partitions)
     return board.read()
 
 

@@ -7,23 +7,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from makeready.operators import slices
 from makeready.operators.allocation import detail_of
 from makeready.operators.filters import at_press, completed
-from makeready.operators.joins import GROUP_ROWS, lookup
+from makeready.operators.joins import GROUP_ROWS
 from makeready.operators.preparation import order_planned_quantities, type_entries
+from makeready.operators.rollups import REPORT_COLUMNS
 from makeready.plans.inputs import load_completed_plans
-from makeready.plans.ledger import ReportLedger
+from makeready.plans.ledger import BY_ORDER, ReportLedger
 from makeready.rules import DEFAULT_RULES, ShopRules
 from makeready.sources.published import FolderStore, in_report_order
-from makeready.sources.stored import StoredTable, id_bucket
+from makeready.sources.stored import BUCKETS, StoredTable
 from makeready.streaming.batches import in_steps
 from makeready.streaming.replay import replay
-from makeready.workspace import materialize, new_folder, side_by_side
+from makeready.workspace import new_folder, scratch_folder, side_by_side
 
 _WORK = (
     "order_id string, stage bigint, employee string, calc_date date, machine string, "
     "machine_seq bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, produced_qty bigint, "
-    "setup_h decimal(28,6), run_h decimal(28,6), bucket int"
+    "setup_h decimal(28,6), run_h decimal(28,6)"
+)
+_QUANTITIES = f"order_id string, order_planned_qty bigint, {GROUP_ROWS} bigint"
+_JOBS = (
+    "order_id string, stage bigint, plan_rows bigint, plan_setup_h decimal(18,6), "
+    "plan_run_h decimal(18,6)"
 )
-_QUANTITIES = f"order_id string, order_planned_qty bigint, {GROUP_ROWS} bigint, bucket int"
 
 
 class LiveShiftReport:
@@ -34,22 +39,31 @@ class LiveShiftReport:
     to be fixed: after a restart with other plans, only orders that grow again would follow them.
     """
 
-    def __init__(self, plans: DataFrame, folder: str, rules: ShopRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self,
+        plans: DataFrame,
+        folder: str,
+        rules: ShopRules = DEFAULT_RULES,
+        buckets: int = BUCKETS,
+    ) -> None:
+        def by_order(path: str, schema: str) -> StoredTable:
+            return StoredTable(self._spark, path, schema, bucket_by=BY_ORDER, buckets=buckets)
+
         self._spark = plans.sparkSession
         self._folder = folder
         self._rules = rules
-        press_plans = at_press(completed(plans), rules)
-        self._jobs = materialize(slices.planned_jobs(press_plans))
-        self._work, self._quantities = (
-            StoredTable(self._spark, f"{folder}/{name}", schema, partition_by="bucket")
-            for name, schema in (("partial_slices", _WORK), ("planned_quantities", _QUANTITIES))
-        )
+        self._buckets = buckets
+        self._work = by_order(f"{folder}/partial_slices", _WORK)
+        self._quantities = by_order(f"{folder}/planned_quantities", _QUANTITIES)
+        self._jobs = by_order(scratch_folder(self._spark), _JOBS)
+        self._jobs.replace(slices.planned_jobs(at_press(completed(plans), rules)))
 
     def follow(self, raw_entries: DataFrame) -> DataStreamWriter:
         """The writer for a stream of raw log rows. Until its first batch the report is empty."""
-        published = FolderStore(self._spark, self._folder).table
-        if not published.exists():
-            published.replace(published.read())
+        store = FolderStore(self._spark, self._folder)
+        if not store.outlet.versions.latest():
+            blank = {name: F.lit(None) for name in REPORT_COLUMNS}
+            store.publish(self._spark.range(0).withColumns(blank))
         return in_steps(raw_entries, self._folder, self._step)
 
     def read(self) -> DataFrame:
@@ -59,16 +73,12 @@ class LiveShiftReport:
     def _step(self, raw_entries: DataFrame, version: int) -> None:
         entries = type_entries(raw_entries)
         new_work = slices.collapse_work(at_press(entries, self._rules))
-
-        def append(table: StoredTable, rows: DataFrame) -> DataFrame:
-            return table.at(version).merge(rows.withColumn("bucket", id_bucket("order_id")))
-
         _, new_quantities = side_by_side(
             self._spark,
-            lambda: append(self._work, new_work),
-            lambda: append(self._quantities, order_planned_quantities(entries)),
+            lambda: self._work.at(version).merge(new_work),
+            lambda: self._quantities.at(version).merge(order_planned_quantities(entries)),
         )
-        orders = new_quantities.select("order_id", "bucket")
+        orders = new_quantities.select(*BY_ORDER)
         work = slices.combine_work(self._work.rows_for(orders))
         quantities = (
             self._quantities.rows_for(orders)
@@ -78,9 +88,9 @@ class LiveShiftReport:
                 F.sum(GROUP_ROWS).alias(GROUP_ROWS),
             )
         )
-        jobs = lookup(self._jobs, orders.drop("bucket"), ["order_id"], "left_semi")
+        jobs = self._jobs.rows_for(orders)
         detail = detail_of(slices.match_with_jobs(work, jobs, quantities), self._rules)
-        ReportLedger(self._spark, self._folder, version).reallocate(orders, detail)
+        ReportLedger(self._spark, self._folder, version, self._buckets).reallocate(orders, detail)
 
 
 def stream_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:

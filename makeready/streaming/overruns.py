@@ -1,6 +1,6 @@
 """Alert as soon as an order makes more than can be credited."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,17 +10,14 @@ from makeready.operators.ordered import max_before, order_within, sum_before
 from makeready.operators.preparation import type_entries
 from makeready.operators.slices import is_somebodys_work
 from makeready.rules import DEFAULT_RULES, ShopRules
-from makeready.sources.stored import StoredTable, id_bucket
+from makeready.sources.stored import BUCKETS, StoredTable
 from makeready.streaming.batches import in_steps
 from makeready.streaming.replay import replay
 from makeready.workspace import materialize, new_folder, side_by_side
 
 _PEAK_KEYS = ("order_id", "employee", "calc_date")
-_PEAKS = (
-    "order_id string, employee string, calc_date date, planned_qty bigint, produced_qty bigint, "
-    "bucket int"
-)
-_OVERRUNS = "order_id string, src_seq bigint, planned_qty bigint, output_qty bigint, bucket int"
+_PEAKS = "order_id string, employee string, calc_date date, planned_qty bigint, produced_qty bigint"
+_OVERRUNS = "order_id string, src_seq bigint, planned_qty bigint, output_qty bigint"
 
 
 class OverrunAlerts:
@@ -31,14 +28,19 @@ class OverrunAlerts:
     must come in the order of ``src_seq``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: ShopRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: ShopRules = DEFAULT_RULES,
+        buckets: int = BUCKETS,
+    ) -> None:
+        by_order = {"bucket_by": ("order_id",), "buckets": buckets}
         self._spark = spark
         self._folder = folder
         self._rules = rules
-        self._peaks = StoredTable(spark, f"{folder}/slice_peaks", _PEAKS, _PEAK_KEYS, "bucket")
-        self._alerts = StoredTable(
-            spark, f"{folder}/overrun_alerts", _OVERRUNS, partition_by="bucket"
-        )
+        self._peaks = StoredTable(spark, f"{folder}/slice_peaks", _PEAKS, _PEAK_KEYS, **by_order)
+        self._alerts = StoredTable(spark, f"{folder}/overrun_alerts", _OVERRUNS, **by_order)
 
     def follow(self, raw_entries: DataFrame) -> DataStreamWriter:
         """The writer for a stream of raw log rows."""
@@ -54,19 +56,16 @@ class OverrunAlerts:
 
     def read(self) -> DataFrame:
         """The alerts, with the order's planned quantity and output at that moment."""
-        return self._alerts.read().drop("bucket")
+        return self._alerts.read()
 
     def _step(self, readings: DataFrame, version: int) -> None:
         peaks, alerts = self._peaks.at(version), self._alerts.at(version)
-        new = materialize(
-            readings.groupBy(*_PEAK_KEYS, "planned_qty", "produced_qty").agg(
-                F.min("src_seq").alias("src_seq"), id_bucket("order_id").alias("bucket")
-            )
-        )
-        orders = new.select("order_id", "bucket").distinct()
+        distinct = readings.groupBy(*_PEAK_KEYS, "planned_qty", "produced_qty")
+        new = materialize(distinct.agg(F.min("src_seq").alias("src_seq")))
+        orders = new.select("order_id").distinct()
         known = new.unionByName(peaks.rows_for(orders), allowMissingColumns=True)
         known = lookup(known, alerts.rows_for(orders).select("order_id"), ["order_id"], "left_anti")
-        new_peaks = known.groupBy(*_PEAK_KEYS, "bucket").agg(
+        new_peaks = known.groupBy(*_PEAK_KEYS).agg(
             *(F.max(name).alias(name) for name in ("planned_qty", "produced_qty"))
         )
         side_by_side(
@@ -76,16 +75,11 @@ class OverrunAlerts:
         )
 
     def _first_overruns(self, known: DataFrame) -> DataFrame:
-        """Stored peaks have no ``src_seq``, and so come before the batch's readings.
-
-        The window holds the distinct quantities that one person logged for one order on one day.
-        """
-        in_slice = Window.partitionBy(*_PEAK_KEYS).orderBy("src_seq")
-        peak, old_peak = (
-            or_zero(F.max("produced_qty").over(in_slice.rowsBetween(Window.unboundedPreceding, n)))
-            for n in (0, -1)
-        )
-        gains = known.withColumn("gain", peak.cast("decimal(19,0)") - old_peak)
+        """Stored peaks have no ``src_seq``, and so come before the batch's readings."""
+        in_slices = order_within(known, _PEAK_KEYS, ["src_seq"])
+        in_slices = in_slices.with_earlier(old_peak=max_before(F.col("produced_qty")))
+        peak = or_zero(F.greatest("produced_qty", "old_peak")).cast("decimal(19,0)")
+        gains = in_slices.rows.select(*known.columns, (peak - or_zero("old_peak")).alias("gain"))
         progress = order_within(gains, ["order_id"], ["src_seq", "employee", "calc_date"])
         progress = progress.with_earlier(
             planned_before=max_before(F.col("planned_qty")), output_before=sum_before(F.col("gain"))
@@ -101,7 +95,7 @@ class OverrunAlerts:
             progress.rows.where(F.col("src_seq").isNotNull() & (planned > 0) & (output > limit))
             .groupBy("order_id")
             .agg(F.min(moment).alias("first"))
-            .select("order_id", "first.*", id_bucket("order_id").alias("bucket"))
+            .select("order_id", "first.*")
         )
 
 

@@ -1,7 +1,6 @@
 """Play stored tables through a streaming job, to build its table from history."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from makeready.sources.folders import Folder
 from makeready.sources.tables import read_table
-from makeready.streaming.batches import catch_up
+from makeready.streaming.batches import catch_up, state_session
 from makeready.workspace import scratch_folder, side_by_side
 
 DELIVERIES = 3
 
 _LEAST_ROWS_PER_FILE = 10_000
-_ROWS_PER_PARTITION = 100_000
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Feed:
@@ -47,9 +44,9 @@ class Feed:
         if waiting.exists():
             waiting.move_to(f"{self._folder}/inbox/{portion}")
 
-    def stream(self) -> DataFrame:
+    def stream(self, spark: SparkSession) -> DataFrame:
         """The inbox as a stream."""
-        source = self._spark.readStream.schema(self._schema)
+        source = spark.readStream.schema(self._schema)
         return source.parquet(f"{self._folder}/inbox", recursiveFileLookup=True)
 
 
@@ -58,29 +55,18 @@ def replay(
     data_dir: str,
     tables: Sequence[str],
     follow: Callable[..., DataStreamWriter],
+    state_partitions: int | None = None,
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Deliver the tables in portions, and let the job catch up from its checkpoint after each."""
+    """Deliver the tables in portions, and let the job catch up from its checkpoint after each.
+
+    A job that keeps state in Spark may say into how many ``state_partitions`` it is split.
+    """
     feeds = side_by_side(
         spark, *(partial(Feed, read_table(spark, data_dir, table), deliveries) for table in tables)
     )
-    with _partitions_for(spark, sum(feed.size for feed in feeds)):
-        for portion in range(deliveries):
-            for feed in feeds:
-                feed.deliver(portion)
-            catch_up(follow(*(feed.stream() for feed in feeds)))
-
-
-@contextmanager
-def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Use fewer partitions than the session's while the rows would leave most of them idle.
-
-    Adaptive execution cannot merge partitions that hold state, and each writes files per batch.
-    """
-    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    needed = max(rows // _ROWS_PER_PARTITION, spark.sparkContext.defaultParallelism)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(configured, needed))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+    session = state_session(spark, state_partitions) if state_partitions else spark
+    for portion in range(deliveries):
+        for feed in feeds:
+            feed.deliver(portion)
+        catch_up(follow(*(feed.stream(session) for feed in feeds)))

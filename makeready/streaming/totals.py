@@ -12,9 +12,9 @@ from makeready.operators.preparation import type_entries
 from makeready.plans.upserts import live_records, merge_updates, record_table
 from makeready.rules import DEFAULT_RULES, IDLE, RUN, SETUP, ShopRules
 from makeready.sources.layouts import ENTRY_FIELDS
-from makeready.sources.stored import REMOVED, StoredTable, id_bucket
+from makeready.sources.stored import BUCKETS, REMOVED, StoredTable
 from makeready.sources.tables import read_table
-from makeready.streaming.batches import in_steps, without_copies
+from makeready.streaming.batches import in_steps
 from makeready.streaming.replay import replay
 from makeready.workspace import materialize, new_folder
 
@@ -32,7 +32,7 @@ _DAY_TOTALS = (
 )
 _CONTRIBUTIONS = (
     "entry_id string, machine_id string, business_date date, spent_h decimal(18,6), "
-    "produced_qty decimal(19,0), bucket int"
+    "produced_qty decimal(19,0)"
 )
 
 
@@ -55,7 +55,7 @@ class ShiftOutput:
             "produced_qty",
         )
         totals = (
-            without_copies(entries, "digest")
+            entries.dropDuplicates(["digest"])
             .groupBy(*_SHIFT_KEYS)
             .agg(
                 F.count("*").alias("entries"),
@@ -78,12 +78,20 @@ class CorrectedHours:
     What each entry contributes is stored, so that a correction can take exactly that back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: ShopRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: ShopRules = DEFAULT_RULES,
+        buckets: int = BUCKETS,
+    ) -> None:
         self._folder = folder
         self._rules = rules
-        self._totals = StoredTable(spark, f"{folder}/daily_hours", _DAY_TOTALS, _DAY_KEYS)
+        self._totals = StoredTable(
+            spark, f"{folder}/daily_hours", _DAY_TOTALS, _DAY_KEYS, ("machine_id",), buckets
+        )
         self._contributions = record_table(
-            spark, f"{folder}/contributions", _CONTRIBUTIONS, changes.ENTRY_KEYS, "bucket"
+            spark, f"{folder}/contributions", _CONTRIBUTIONS, changes.ENTRY_KEYS, buckets
         )
 
     def load(self, raw_entries: DataFrame) -> None:
@@ -112,13 +120,19 @@ class CorrectedHours:
 
     def _placed(self, entries: DataFrame) -> DataFrame:
         day = clock.business_date(F.col("end_ts"), self._rules)
-        return entries.withColumns({"business_date": day, "bucket": id_bucket("entry_id")})
+        return entries.withColumn("business_date", day)
 
 
-def stream_shift_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the time log into output and hours per machine and eight-hour shift."""
+def stream_shift_output(
+    spark: SparkSession, data_dir: str, *, state_partitions: int | None = None
+) -> DataFrame:
+    """Stream the time log into output and hours per machine and eight-hour shift.
+
+    State is split into ``state_partitions``, by default one per core.
+    """
+    state_partitions = state_partitions or spark.sparkContext.defaultParallelism
     output = ShiftOutput(spark, new_folder(spark, "shift_output"))
-    replay(spark, data_dir, ["time_entries"], output.follow)
+    replay(spark, data_dir, ["time_entries"], output.follow, state_partitions)
     return output.read()
 
 

@@ -1,24 +1,21 @@
-"""Stop a job just before it writes one of its tables, as a lost cluster would."""
+"""Stop a job just before it commits one of its tables, as a lost cluster would."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
 
-from makeready.sources.stored import StoredTable
+from makeready.sources.versions import Versions
 
 
 @contextmanager
 def stop_before_merging(table_name):
-    merge = StoredTable.merge
+    commit = Versions.commit
 
-    def failing(table, changes):
-        if table.path.endswith(f"/{table_name}"):
+    def failing(versions, name, note):
+        if table_name in versions.path.rpartition("/")[2]:
             raise OSError("made-up stop")
-        return merge(table, changes)
+        return commit(versions, name, note)
 
-    with (
-        patch.object(StoredTable, "merge", failing),
-        pytest.raises(Exception, match="made-up stop"),
-    ):
+    with patch.object(Versions, "commit", failing), pytest.raises(Exception, match="made-up stop"):
         yield

@@ -3,11 +3,13 @@
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -101,6 +103,31 @@ def assert_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected), f"{actual[len(expected):]} for {expected[len(actual):]}"
 
 
+def damage_files(folder, unless):
+    """Make Parquet files unreadable, except those with a given value in the first such column."""
+    damaged = 0
+    for file in Path(folder).rglob("*.parquet"):
+        rows = pq.ParquetFile(file).read()
+        column = next(name for name in unless if name in rows.column_names)
+        if unless[column] not in rows[column].to_pylist():
+            file.write_bytes(b"made-up damage")
+            damaged += 1
+    return damaged
+
+
+@contextmanager
+def noting_writes():
+    """Collect the DataFrames that are written as Parquet within the block."""
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noting):
+        yield written
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key) for key in settings}

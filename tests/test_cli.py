@@ -1,10 +1,12 @@
+import json
+from pathlib import Path
+
 import pytest
 
 from makeready import cli
 from makeready.sources.files import read_export
 from makeready.sources.layouts import ENTRY_TSV
 from makeready.sources.published import FolderStore, in_report_order
-from makeready.sources.stored import Versions
 from makeready.sources.tables import SCHEMAS
 from makeready.streaming.live_machines import MachineBoard
 from tests import worked_example
@@ -21,11 +23,32 @@ def test_refresh_then_export_series(spark, run, example_data, tmp_path):
     run(f"--overrun-cap 1 refresh --data {example_data} --target {tmp_path} --strict")
     run(f"series --target {tmp_path} --month 1 --machine PRESS-A --out {tmp_path}/one")
     run(f"export-json --target {tmp_path} --out {tmp_path}/all")
-    one, everything = (
-        spark.read.json(Versions(spark, f"{tmp_path}/{name}").current()) for name in ("one", "all")
-    )
-    assert sorted(row.ho_diaria_realizada for row in one.collect()) == [2.75, 3.5, 4.5, 4.6]
-    assert everything.count() == 6
+    one = json.loads("".join(map(Path.read_text, sorted(tmp_path.glob("one/reply/part-*")))))
+    assert sorted(point["ho_diaria_realizada"] for point in one) == [2.75, 3.5, 4.5, 4.6]
+    assert spark.read.json(f"{tmp_path}/all/series").count() == 6
+
+
+def test_the_machine_report_and_a_comparison_from_text_files(spark, run, tmp_path):
+    (tmp_path / "log.txt").write_text(worked_example.LOG, encoding="utf-8")
+    (tmp_path / "bad.txt").write_text(worked_example.LOG.replace('"0,58"', "x"), encoding="utf-8")
+    (tmp_path / "plan.txt").write_text(worked_example.PLAN_FILE, encoding="latin-1")
+    command = f"machine-report-files --plans {tmp_path}/plan.txt --quarantine {tmp_path}/rejected"
+    for cap, earned in ((1.1, [4.6, 11.35, 1.0, 3.5]), (1, [4.6, 10.75, 1.0, 3.5])):
+        run(f"--overrun-cap {cap} {command} --entries {tmp_path}/log.txt --out {tmp_path}/{cap}")
+        report = spark.read.parquet(f"{tmp_path}/{cap}").orderBy("machine", "business_date")
+        assert [day.earned_h for day in report.collect()] == earned
+    with pytest.raises(ValueError, match="spent_h"):
+        run(f"{command} --entries {tmp_path}/bad.txt --out {tmp_path}/never --strict")
+    run(f"compare --old {tmp_path}/log.txt --new {tmp_path}/bad.txt --out {tmp_path}/diff")
+    summary = spark.read.parquet(f"{tmp_path}/diff/summary")
+    assert summary.collect() == [("10", "changed", 1, 1, "spent_h")]
+
+
+def test_run_honours_or_refuses_other_rules(spark, run, example_data, tmp_path):
+    with pytest.raises(SystemExit, match="default rules"):
+        run(f"--overrun-cap 1 run daily_by_shift --data {example_data} --out {tmp_path}/out")
+    run(f"--overrun-cap 1 run machine_report --data {example_data} --out {tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out").where("earned_h = 10.75").count() == 1
 
 
 @pytest.mark.parametrize("correct", ["update", "backfill --month 2024-02"])

@@ -67,3 +67,14 @@ def test_written_exports_read_back_the_same(spark, tmp_path):
     write_export(records, f"{tmp_path}/out", TABS)
     assert_rows(read_export(spark, f"{tmp_path}/out", TABS), rows)
     assert any(b"Conclu\xeddo" in part.read_bytes() for part in tmp_path.glob("out/*/part-*"))
+
+
+@pytest.mark.parametrize("name", ["_jan.txt", "2024/.jan.txt", "_old/jan.txt"])
+def test_no_export_is_skipped_silently(spark, tmp_path, name):
+    (tmp_path / "_SUCCESS").touch()
+    (tmp_path / "feb.txt").write_text("1,2,3")
+    assert read_export(spark, str(tmp_path), COMMAS).count() == 1
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("4,5,6")
+    with pytest.raises(ValueError, match=name.removesuffix("/jan.txt")):
+        read_export(spark, str(tmp_path), COMMAS)

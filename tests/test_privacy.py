@@ -1,5 +1,9 @@
 """Pseudonyms. All names and secrets are made up for the tests."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
 from makeready.functions.parsing import MISSING_MARKERS
@@ -9,6 +13,7 @@ from makeready.plans.inputs import load_entries, load_plans
 from makeready.plans.privacy import pseudonymise, pseudonymise_entry_export, pseudonymise_files
 from makeready.sources.files import read_export
 from makeready.sources.layouts import ENTRY_TSV
+from makeready.workspace import shared_folder
 from tests.support import assert_rows, by_definition, frame
 from tests.worked_example import SHIFT_REPORT
 
@@ -49,7 +54,11 @@ def test_no_pseudonym_equals_a_name_even_in_a_file_that_holds_earlier_ones(spark
 def test_no_name_or_secret_is_written_even_from_a_rejected_line(spark, tmp_path):
     line = "\t".join(["1", "100001", "201", "1", "1", "P", "Produção", "7", "Zuleica Inventada"])
     (tmp_path / "log.txt").write_text(f"{line}\n{line}" + "\t" * 20, encoding="latin-1")
+    shared = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(shared.iterdir())
     written = pseudonymise_files(spark, f"{tmp_path}/log.txt", f"{tmp_path}/out", SECRET)
+    scratch = str([pq.read_table(folder).to_pylist() for folder in set(shared.iterdir()) - earlier])
+    assert "Produção" in scratch and "Zuleica" not in scratch and SECRET not in scratch
     assert_rows(read_export(spark, f"{tmp_path}/out", ENTRY_TSV), written)
     content = b"".join(file.read_bytes() for file in tmp_path.glob("out/**/*") if file.is_file())
     assert "Produção".encode("latin-1") in content

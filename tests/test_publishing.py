@@ -4,16 +4,18 @@ import json
 import uuid
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from makeready.plans import dashboard
+from makeready.plans.reports import publish_and_correct
+from makeready.sources.folders import Folder
 from makeready.sources.published import DatabaseStore, FolderStore, in_report_order
-from makeready.sources.stored import Versions
 from tests.support import assert_rows, by_definition, frame, raw
-from tests.worked_example import JAN_30, SHIFT_REPORT
+from tests.worked_example import FEB_1, JAN_30, JAN_31, SHIFT_REPORT
 
 REPORT = (
     "business_date date, machine string, shift string, "
@@ -49,9 +51,12 @@ def store(request):
     return request.getfixturevalue(request.param)
 
 
-def json_lines(spark, folder):
-    parts = sorted(Path(Versions(spark, str(folder)).current()[0]).glob("part-*"))
-    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+def content(folder):
+    return "".join(part.read_text() for part in sorted(folder.rglob("part-*")))
+
+
+def json_lines(folder):
+    return [json.loads(line) for line in content(folder).splitlines()]
 
 
 def test_publishing_replaces_the_whole_table(spark, store):
@@ -77,7 +82,7 @@ def test_the_folder_holds_labelled_columns_by_month(spark, folder_store):
     with pytest.raises(FileNotFoundError):
         folder_store.read()
     folder_store.publish(frame(spark, REPORT, SHIFT_REPORT))
-    snapshot = Path(folder_store.table.versions.current()[0])
+    snapshot = Path(folder_store.outlet.path)
     january = pq.ParquetFile(next(snapshot.glob("month_start=2024-01-01/*.parquet"))).read()
     assert list(january.to_pylist()[0].items()) == [
         ("Data de Conclusão", datetime(2024, 1, 30)),
@@ -90,6 +95,67 @@ def test_the_folder_holds_labelled_columns_by_month(spark, folder_store):
     ]
 
 
+@pytest.mark.parametrize("by_month", [True, False])
+def test_other_programs_find_only_the_latest_rows_at_one_address(spark, tmp_path, by_month):
+    spark.range(3).write.parquet(f"{tmp_path}/aggregate_data")
+    (tmp_path / "neighbour.txt").write_text("untouched")
+    for rows in (SHIFT_REPORT, SHIFT_REPORT[:2]):
+        FolderStore(spark, str(tmp_path), by_month=by_month).publish(frame(spark, REPORT, rows))
+        table = pq.read_table(tmp_path / "aggregate_data")
+        assert table.shape == (len(rows), 7 + by_month)
+        assert spark.read.parquet(f"{tmp_path}/aggregate_data").count() == len(rows)
+    assert dashboard.series(FolderStore(spark, str(tmp_path)).read(), month=1).count() == 2
+    assert (tmp_path / "neighbour.txt").read_text() == "untouched"
+
+
+def test_a_switch_that_was_cut_short_is_completed(spark, folder_store):
+    def month(first_day):
+        return frame(spark, "month_start date", [(first_day,)])
+
+    def stop_before_moving_in(folder, path):
+        if "/new/" in folder.path:
+            raise OSError("made-up stop")
+        move(folder, path)
+
+    move = Folder.move_to
+    folder_store.publish(frame(spark, REPORT, SHIFT_REPORT))
+    with patch.object(Folder, "move_to", stop_before_moving_in), pytest.raises(OSError):
+        folder_store.revise(month(JAN_30.replace(day=1)), frame(spark, REPORT, SHIFT_REPORT[:1]))
+    folder_store.revise(month(FEB_1), frame(spark, REPORT, []))
+    assert in_report_order(folder_store).collect() == SHIFT_REPORT[:1]
+
+
+def test_both_runs_are_read_back_by_address(spark, odd_data, tmp_path):
+    found = publish_and_correct(spark, odd_data, str(tmp_path))
+    assert_rows(found, by_definition("published_report_by_name", odd_data))
+
+
+@pytest.mark.parametrize("columns", ["id INT", '"Hora Ouro Meta" DOUBLE, "Hora Ouro" DOUBLE'])
+def test_a_database_table_of_another_shape_is_made_anew(spark, database_store, columns):
+    database_store._execute(f"CREATE TABLE aggregate_data ({columns})")
+    database_store.publish(frame(spark, REPORT, SHIFT_REPORT))
+    assert in_report_order(database_store).collect() == SHIFT_REPORT
+
+
+def test_each_reply_is_one_document_cut_by_date(spark, tmp_path):
+    asked = [{}, {"month_arg": "maio"}, {"month_arg": "7"}, {"machine_arg": "PRESS-B"}]
+    report, requests = frame(spark, REPORT, SHIFT_REPORT), raw(spark, "dashboard_requests", asked)
+    pieces = sorted(dashboard.deliver_replies(report, requests, str(tmp_path)).collect())
+    assert [piece[:5] for piece in pieces] == [
+        (1, 1, 200, JAN_30, 1),
+        (1, 2, 200, JAN_31, 3),
+        (1, 3, 200, FEB_1, 3),
+        (2, 1, 500, None, 0),
+        (3, 1, 200, None, 0),
+        (4, 1, 200, FEB_1, 1),
+    ]
+    replies = [json.loads(content(tmp_path / f"replies/request_id={n}")) for n in (1, 2, 3, 4)]
+    assert replies[0] == json.loads("".join(piece.piece for piece in pieces[:3]))
+    assert_rows([point.values() for point in replies[0]], dashboard.series(report))
+    assert replies[1:3] == [{"error": "Erro ao buscar dados"}, []]
+    assert replies[3] == [dashboard.series(report, machine="PRESS-B").first().asDict()]
+
+
 def test_the_database_is_asked_for_the_wanted_month_only(spark, database_url, capsys):
     store = DatabaseStore(spark, database_url)
     store.publish(frame(spark, REPORT, [*SHIFT_REPORT, UNNAMED]))
@@ -101,8 +167,7 @@ def test_the_database_is_asked_for_the_wanted_month_only(spark, database_url, ca
 
 def test_a_swap_that_the_database_refuses_leaves_the_old_rows(spark, database_store):
     database_store.publish(frame(spark, REPORT, SHIFT_REPORT))
-    with database_store._transaction() as statement:
-        statement.executeUpdate('ALTER TABLE aggregate_data ADD CHECK ("Hora Ouro" <> 1)')
+    database_store._execute('ALTER TABLE aggregate_data ADD CHECK ("Hora Ouro" <> 1)')
     with pytest.raises(Py4JJavaError):
         database_store.publish(frame(spark, REPORT, [UNNAMED]))
     assert in_report_order(database_store).collect() == SHIFT_REPORT
@@ -111,11 +176,11 @@ def test_a_swap_that_the_database_refuses_leaves_the_old_rows(spark, database_st
 def test_answers_are_delivered_in_date_order_and_errors_apart(spark, tmp_path):
     requests = raw(spark, "dashboard_requests", [{}, {"month_arg": "maio"}, {"month_arg": "2"}])
     dashboard.deliver_answers(frame(spark, REPORT, SHIFT_REPORT[::-1]), requests, str(tmp_path))
-    delivered = json_lines(spark, tmp_path / "series")
+    delivered = json_lines(tmp_path / "series")
     points = [(point["request_id"], point["data_conclusao"]) for point in delivered]
     assert points == sorted(points)
     assert [request for request, _ in points] == [1] * 7 + [3] * 3
-    assert json_lines(spark, tmp_path / "errors") == [
+    assert json_lines(tmp_path / "errors") == [
         {"request_id": 2, "month_arg": "maio", "error": "unreadable month"}
     ]
 
@@ -123,7 +188,7 @@ def test_answers_are_delivered_in_date_order_and_errors_apart(spark, tmp_path):
 def test_json_keeps_null_keys_and_supersedes_the_last_export(spark, tmp_path):
     for rows in (SHIFT_REPORT, [UNNAMED]):
         dashboard.export_json(dashboard.monthly_payloads(frame(spark, REPORT, rows)), str(tmp_path))
-    (exported,) = json_lines(spark, tmp_path)
+    (exported,) = json_lines(tmp_path / "series")
     assert exported["machine"] is None
 
 

@@ -8,11 +8,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from makeready.operators import joins
 from makeready.operators.joins import GROUP_ROWS, lookup, salted_lookup
-from makeready.plans import machines, reports
+from makeready.plans import audits, machines, reports
+from makeready.sources.layouts import ENTRY_FIELDS, PLAN_FIELDS
 from makeready.sources.stored import StoredTable
 from makeready.workspace import materialize, scratch_scope, shared_folder, side_by_side
-from tests.support import session_settings
+from tests.support import assert_rows, frame, noting_writes, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -36,6 +38,37 @@ def test_salts_spread_a_hot_key_without_adaptive_execution(spark, skewed):
     assert sum(sizes) == 200_000 and max(sizes) < 0.4 * 200_000
 
 
+def test_only_the_largest_keys_have_their_facts_copied(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_SALTED_KEYS", 1)
+    monkeypatch.setattr(joins, "_lookup_by_salt", lambda rows, facts, keys: facts)
+    facts = frame(spark, f"key int, {GROUP_ROWS} bigint", [(1, 9000), (2, 8000)])
+    assert_rows(salted_lookup(facts, facts, ["key"], ["key"]), [(1, 4), (2, 0)])
+
+
+def test_rows_without_a_key_are_spread_over_an_anti_join(spark):
+    rows = spark.range(20_000).selectExpr("id AS seq", "if(id % 2 = 0, NULL, id) AS key")
+    with session_settings(spark, NO_BROADCAST):
+        left = joins.unmatched(rows, rows.where("seq < 100"), ["key"], "seq")
+        sizes = [size for _, size in left.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 19_950 and max(sizes) < 0.3 * 20_000
+
+
+def test_the_file_job_stores_only_the_fields_it_needs(spark, small_data):
+    with noting_writes() as written:
+        reports.shift_report_from_files(spark, small_data)
+    exported = {*ENTRY_FIELDS, *PLAN_FIELDS}
+    parsed = [exported & set(rows.columns) for rows in written if "record_id" in rows.columns]
+    assert sorted(map(len, parsed)) == [5, 11]
+
+
+def test_the_disposition_scans_the_raw_log_twice(spark, small_data):
+    with noting_writes() as written:
+        written.append(audits.entry_disposition(spark, small_data))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plans = "".join(rows._jdf.queryExecution().sparkPlan().toString() for rows in written)
+    assert plans.count("time_entries.parquet") == 2
+
+
 def test_adaptive_execution_can_split_a_lookup_of_an_aggregate(spark, skewed):
     small_limits = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -6,14 +6,14 @@ from pyspark.errors import SparkRuntimeException
 
 from makeready.sources.folders import Folder
 from makeready.sources.stored import REMOVED, StoredTable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, damage_files, frame
 
 SCHEMA = "key string, value int, part int"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "table"), SCHEMA, ("key",), "part")
+    table = StoredTable(spark, str(tmp_path / "table"), SCHEMA, ("key",), ("key",), buckets=64)
     table.replace(frame(spark, SCHEMA, [("a", 1, 0), ("a", 2, 0), ("b", 3, 1), (None, 4, 1)]))
     return table
 
@@ -52,7 +52,7 @@ def test_a_failed_write_is_never_seen(spark, table):
     with pytest.raises(SparkRuntimeException):
         table.merge(doomed)
     table.replace(frame(spark, SCHEMA, [("half", 0, 0)]))
-    Path(table.versions.current()[-1], "_SUCCESS").unlink()
+    Path(table.path, table.versions.latest(), "_committed.json").unlink()
     assert_rows(table.read(), before)
     table.replace(frame(spark, SCHEMA, [("whole", 0, 0)]))
     assert_rows(table.read(), [("whole", 0, 0)])
@@ -75,17 +75,25 @@ def test_exchange_writes_only_the_difference(spark, table):
     assert_rows(table.read(), [("a", 1, 0), ("a", 2, 0), (None, 4, 1), ("c", 9, 1)])
 
 
-def test_lookups_do_not_open_other_partitions(spark, table):
-    for file in Path(table.versions.current()[0]).glob("part=0/*.parquet"):
-        file.write_bytes(b"made-up damage")
-    assert_rows(table.rows_for(frame(spark, "key string, part int", [("b", 1)])), [("b", 3, 1)])
+def test_lookups_open_neither_snapshots_nor_patches_of_other_buckets(spark, table):
+    table.merge(changes(table, ("a", 5, 0, False), ("b", 6, 1, False)))
+    assert damage_files(table.path, unless={"key": "b"}) == 3
+    assert_rows(table.rows_for(frame(spark, "key string", [("b",)])), [("b", 6, 1)])
 
 
-def test_patches_are_folded_into_a_snapshot_and_old_folders_are_only_listed(table):
+def test_a_table_keeps_its_number_of_buckets(spark, table):
+    reopened = replace(table, buckets=3)
+    reopened.merge(changes(table, ("a", 5, 0, False)))
+    found = reopened.rows_for(frame(spark, "key string", ["a", "b"]))
+    assert_rows(found, [("a", 5, 0), ("b", 3, 1)])
+
+
+def test_only_a_bucket_with_many_patches_is_folded_and_old_folders_are_only_listed(spark, table):
     table = replace(table, max_patches=2)
-    for value in range(3):
+    damage_files(table.path, unless={"key": "a"})
+    for value in range(4):
         table.merge(changes(table, ("a", value, 0, False)))
-    assert_rows(table.read(), [("a", 2, 0), ("b", 3, 1), (None, 4, 1)])
-    assert len(table.versions.current()) == 2
-    expired = table.versions.expired()
-    assert len(expired) == 3 and all(Path(folder).exists() for folder in expired)
+    assert_rows(table.rows_for(frame(spark, "key string", ["a"])), [("a", 3, 0)])
+    assert sorted(map(len, table.versions.note()["folders"].values())) == [1, 1, 2]
+    assert [int(Path(folder).name[:10]) for folder in table.expired()] == [1, 2]
+    assert all(Path(folder).exists() for folder in table.expired())

@@ -8,7 +8,7 @@ import pytest
 from makeready.plans.inputs import load_plans
 from makeready.rules import IDLE
 from makeready.sources.tables import read_table, stream_table
-from makeready.streaming.batches import catch_up
+from makeready.streaming.batches import catch_up, state_session
 from makeready.streaming.completed_work import ChangesAfterCompletion
 from makeready.streaming.entry_files import EntryLoader
 from makeready.streaming.late_entries import LateEntries
@@ -18,7 +18,7 @@ from makeready.streaming.overruns import OverrunAlerts
 from makeready.streaming.totals import CorrectedHours, ShiftOutput
 from tests import worked_example
 from tests.stops import stop_before_merging
-from tests.support import assert_rows, at, by_definition, entry, plan, raw, update
+from tests.support import assert_rows, at, by_definition, damage_files, entry, plan, raw, update
 
 IN_ORDER = ("src_seq < 4000", "src_seq >= 4000")
 SCATTERED = ("src_seq % 2 = 0", "src_seq % 2 != 0")
@@ -110,11 +110,46 @@ def test_an_overrun_needs_more_than_the_cap_and_is_raised_once(spark, folder, ar
     assert_rows(alerts.read(), [("000001", 1, 5, 6), ("000002", 4, 100, 111)])
 
 
-def test_changes_match_completions_that_arrive_later(spark, folder, arrive):
+@pytest.mark.parametrize("kind", [LiveShiftReport, OverrunAlerts])
+def test_a_batch_opens_no_file_of_other_orders(spark, shop, folder, arrive, kind):
+    def work(n, **fields):
+        return entry(order_id=f"10000{n}", machine=f"P{n}", end_ts=at(60, 31 * n), **fields)
+
+    data = shop(production_plans=[plan(order_id=f"10000{n}") for n in range(4)])
+    job = kind(load_plans(spark, data) if kind is LiveShiftReport else spark, folder, buckets=101)
+    catch_up(job.follow(arrive("time_entries", [work(n) for n in range(4)])))
+    own = {"order_id": "100002", "machine": "P2", "Nome do Equipamento": "P2"}
+    assert damage_files(folder, unless=own) >= 3
+    catch_up(job.follow(arrive("time_entries", [work(2, produced_qty="2.000", src_seq=9)])))
+    if kind is OverrunAlerts:
+        assert job.read().collect() == [("100002", 9, 1000, 2000)]
+    else:
+        may = spark.read.parquet(f"{folder}/aggregate_data/month_start=2024-05-01")
+        assert may.select("Hora Ouro").collect() == [(3.2,)]
+
+
+def test_only_standing_orders_are_copied_into_lanes(spark, folder, arrive):
+    completions = [update(n, plan(order_id=f"10000{n}")) for n in range(4)]
+    feeds = arrive("entry_updates", []), arrive("plan_updates", completions)
+    job = ChangesAfterCompletion(spark, folder, standing_orders=["100002"], lanes=5)
+    query = job.follow(*feeds).trigger(availableNow=True).start()
+    query.awaitTermination()
+    held = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert held["symmetricHashJoin"] == 2 * (3 + 5)
+
+
+def test_state_is_split_without_changing_the_callers_session(spark):
+    own, zone = state_session(spark, 11), "spark.sql.session.timeZone"
+    widths = [session.conf.get("spark.sql.shuffle.partitions") for session in (spark, own)]
+    assert widths == ["4", "11"] and own.conf.get(zone) == spark.conf.get(zone)
+
+
+@pytest.mark.parametrize("standing", [[], ["100001"]])
+def test_changes_match_completions_that_arrive_later(spark, folder, arrive, standing):
     week = 7 * 24 * 60
     edits = [update(n, entry(), minutes=when) for n, when in enumerate([0, 1, week, week + 0.01])]
     completions = [update(1, plan()), update(2, plan(), void=True), update(3, plan(stage=None))]
-    job = ChangesAfterCompletion(spark, folder)
+    job = ChangesAfterCompletion(spark, folder, standing)
     for plans in ([], completions * 2):
         catch_up(job.follow(arrive("entry_updates", edits), arrive("plan_updates", plans)))
     forget_last_batch(folder)
@@ -127,11 +162,11 @@ def test_each_file_is_loaded_once_however_old_it_is(spark, folder, tmp_path):
     inbox.mkdir()
     loader = EntryLoader(spark, folder)
     (inbox / "new.txt").write_text(worked_example.LOG + "," * 18, encoding="utf-8")
-    catch_up(*loader.follow(str(inbox)))
+    catch_up(loader.follow(str(inbox)))
     forget_last_batch(folder)
     (inbox / "old.txt").write_text(worked_example.LOG * 2, encoding="utf-8")
     os.utime(inbox / "old.txt", (1e9, 1e9))
-    catch_up(*loader.follow(str(inbox)))
+    catch_up(loader.follow(str(inbox)))
     assert_rows(loader.read().groupBy("file_name").count(), [("new.txt", 20), ("old.txt", 40)])
     reasons = loader.rejected().groupBy("reason").count()
     assert_rows(reasons, [("invalid_keys", 6), ("too_many_fields", 1)])

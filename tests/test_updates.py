@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from makeready.plans.corrections import load_corrections, rebuild_month
+from makeready.plans.export_changes import apply_export_changes, compare_exports
 from makeready.plans.incremental import IncrementalReport
 from makeready.plans.reports import refresh_report
 from makeready.plans.status_history import StatusHistory
@@ -14,7 +15,7 @@ from makeready.sources.published import FolderStore, in_report_order
 from makeready.sources.tables import read_table
 from tests import worked_example
 from tests.stops import stop_before_merging
-from tests.support import assert_rows, by_definition, entry, plan, raw, update
+from tests.support import assert_rows, at, by_definition, damage_files, entry, plan, raw, update
 from tests.worked_example import FEB_1, SHIFT_REPORT
 
 # Newer updates come first, and some come again.
@@ -70,7 +71,56 @@ def test_an_entry_that_changes_order_rewrites_only_the_rows_of_both(spark, examp
     report.apply(raw(spark, "entry_updates", [update(1, moved)]), raw(spark, "plan_updates", []))
     restated = (FEB_1, "PRESS-B", "2 Turno", 2.0, 2.0, 2.0, 2.0)
     assert in_report_order(report.store).collect() == [*SHIFT_REPORT[:-1], restated]
-    assert spark.read.parquet(report.store.table.versions.current()[-1]).count() == 1
+    assert report.store.outlet.versions.note() == {"replaces": ["/month_start=2024-02-01"]}
+
+
+def test_an_update_opens_no_file_of_other_orders_entries_or_months(spark, tmp_path):
+    def work(n, **fields):
+        names = {"entry_id": str(n), "order_id": f"10000{n}", "machine": f"P{n}"}
+        return entry(**names, start_ts=at(0, 31 * n), end_ts=at(60, 31 * n), **fields)
+
+    def apply(*entries):
+        report.apply(raw(spark, "entry_updates", entries), raw(spark, "plan_updates", []))
+
+    report = IncrementalReport(spark, str(tmp_path), buckets=101)
+    plans = raw(spark, "production_plans", [plan(order_id=f"10000{n}") for n in range(4)])
+    report.load(raw(spark, "time_entries", [work(n) for n in range(4)]), plans)
+    apply(*(update(n, work(n, produced_qty="900")) for n in range(4)))
+    own = {"order_id": "100002", "machine": "P2", "Nome do Equipamento": "P2"}
+    assert damage_files(tmp_path, unless=own) >= 30
+    apply(update(9, work(2, produced_qty="500")))
+    may = report.store.read().where("month_start = '2024-05-01'")
+    assert may.select("machine", "earned_h").collect() == [("P2", 2.0)]
+
+
+def test_a_status_update_opens_no_file_of_other_orders(spark, tmp_path):
+    plans = [plan(order_id=f"10000{n}") for n in range(4)]
+    history = StatusHistory(spark, str(tmp_path), buckets=101)
+    history.load(raw(spark, "production_plans", plans))
+    history.apply(raw(spark, "plan_updates", [update(*row, void=True) for row in enumerate(plans)]))
+    assert damage_files(tmp_path, unless={"order_id": "100002"}) == 12
+    history.apply(raw(spark, "plan_updates", [update(9, plans[2])]))
+    versions = history.table.rows_for(raw(spark, "production_plans", plans[2:3]).select("order_id"))
+    assert_rows(versions.select("version_no", "voided"), [(1, False), (2, True), (3, False)])
+
+
+def test_written_changes_turn_the_old_export_into_the_new(spark, tmp_path):
+    def export(*rows):
+        fields = ("entry_id", "employee", "spent_h")
+        return raw(spark, "time_entries", [entry(**dict(zip(fields, row))) for row in rows])
+
+    old = export("1A1", "1B2", "2A1", "3A1", "4A1", "4B2", ("5", "NA"), ("NA", "A", "1"))
+    new = export("1B2", "1A1", "2A1", "2A1", "4A2", "4B1", ("5", None), "6A1", (None, "B", "2"))
+    expected = [
+        ("2", "changed", 1, 2, ""),
+        ("3", "removed", 1, 0, None),
+        ("4", "changed", 2, 2, ""),
+        ("6", "added", 0, 1, None),
+        (None, "changed", 1, 1, "employee,spent_h"),
+    ]
+    assert_rows(compare_exports(old, new, f"{tmp_path}/changes"), expected)
+    rebuilt = apply_export_changes(old, spark.read.parquet(f"{tmp_path}/changes"))
+    assert_rows(rebuilt, new.drop("src_seq"))
 
 
 def test_backfill_leaves_the_files_and_figures_of_other_months(spark, shop, tmp_path):
@@ -79,12 +129,12 @@ def test_backfill_leaves_the_files_and_figures_of_other_months(spark, shop, tmp_
     data = shop(**worked_example.tables(), plan_updates=feed)
     store = FolderStore(spark, str(tmp_path))
     refresh_report(*exports(spark, data), store)
-    files = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    files = {file: file.read_bytes() for file in tmp_path.rglob("*=2024-01-01/*.parquet")}
     fixed = load_corrections(spark, data)
     for _ in range(2):
         rebuild_month(store, fixed.entries(), fixed.plans(), date(2024, 2, 20))
         assert in_report_order(store).collect() == SHIFT_REPORT[:4] + SHIFT_REPORT[-1:]
-    assert all(Path(file).read_bytes() == content for file, content in files.items())
+    assert files and all(Path(file).read_bytes() == content for file, content in files.items())
 
 
 def test_status_history_survives_a_stop_and_late_updates(spark, odd_data, tmp_path):
