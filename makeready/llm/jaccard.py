@@ -6,7 +6,7 @@ what passes them all is verified (Rong et al., 2013).
 
 Nothing is ever listed per pair of documents. Equal sets are collapsed, and the others are gathered
 into bounded blocks of likely partners. Spark joins blocks on their prefixes; a task then filters
-and verifies the documents of two blocks, and hands back a spanning forest and link counts.
+and verifies one block against a batch of others, and hands back a spanning forest and link counts.
 """
 
 from dataclasses import dataclass
@@ -77,10 +77,11 @@ def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
         .groupBy("digest", F.col("n_shingles").alias("size"))
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     )
-    tokens = shared_tokens(docs, sets, join.width, join.bin_size)
+    copies = sets.join(classes, sets["doc_id"] == classes["node"], "left_anti")
+    tokens = shared_tokens(without(docs, copies, ["doc_id"]), sets, join.width, join.bin_size)
     tokens = tokens.withColumnRenamed("doc_id", "node").join(classes.drop("digest"), "node")
     members = _in_blocks(_with_prefixes(tokens, join), join)
-    links = materialize(_verify(members, _block_pairs(members, join), join))
+    links = materialize(_verify(members, _visits(members, join), join))
 
     components = connected_components(links.selectExpr("node AS one", "root AS other"))
     degrees = links.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -141,40 +142,51 @@ def _with_prefixes(tokens: DataFrame, join: JaccardJoin) -> DataFrame:
     )
 
 
+def _load(join: JaccardJoin) -> Column:
+    """Aggregate: how many blocks some sets fill."""
+    return F.greatest(F.count("*") / join.block_rows, F.sum("n_tokens") / join.block_tokens)
+
+
 def _in_blocks(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Deal the sets of each anchor into as many blocks as they need."""
     sets = materialize(sets)
-    load = F.greatest(F.count("*") / join.block_rows, F.sum("n_tokens") / join.block_tokens)
-    crowded = sets.groupBy("anchor").agg(F.ceil(load).alias("parts")).where("parts > 1")
+    crowded = sets.groupBy("anchor").agg(F.ceil(_load(join)).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
     dealt = lookup(sets, materialize(crowded), ["anchor"], "left")
     block = F.xxhash64("anchor", part).alias("block")
-    return dealt.select(block, "node", "size", "copies", "tokens")
+    return dealt.select(block, "node", "size", "copies", "tokens", "n_tokens")
 
 
-def _block_pairs(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The blocks, ``one`` and ``other``, that share a prefix token under every order."""
-    postings = (
+def _visits(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each ``block`` with every ``host`` that it must be compared with, and its ``batch`` there.
+
+    Blocks are compared if they share a prefix token under every order. The heavier one is the
+    host, and takes its guests a blockful at a time, so it is not copied for each small one.
+    """
+    loads = members.groupBy("block").agg(_load(join).alias("load"), F.count("*").alias("sets"))
+    postings = materialize(
         members.select("block", F.inline("tokens"))
         .withColumn("order", F.explode(F.lit([1 << order for order in range(join.orders)])))
         .where(F.col("prefixes").bitwiseAND(F.col("order")) > 0)
         .select("order", "token", "block")
+        .distinct()
+        .join(loads, "block")
     )
-    postings = materialize(postings.distinct())
-    one, other = (postings.withColumnRenamed("block", side) for side in ("one", "other"))
-    between = (
-        one.join(other, ["order", "token"])
-        .where("one < other")
-        .groupBy("one", "other")
+    hosts = postings.selectExpr("order", "token", "block AS host", "load AS host_load")
+    visits = materialize(
+        postings.join(hosts, ["order", "token"])
+        .where("load < host_load OR load = host_load AND block < host OR block = host AND sets > 1")
+        .groupBy("host", "block", "load")
         .agg(F.bit_count(F.bit_or("order")).alias("orders"))
         .where(F.col("orders") == join.orders)
     )
-    within = members.groupBy("block").count().where("count > 1").select("block", "block")
-    return between.select("one", "other").union(within)
+    batches = visits.groupBy("host").agg(F.ceil(F.sum("load")).alias("batches"))
+    batch = F.pmod(F.xxhash64("block"), F.col("batches")).alias("batch")
+    return lookup(visits, batches, ["host"]).select("host", batch, "block")
 
 
-def _verify(members: DataFrame, pairs: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Per pair of blocks, each linked ``node``, its ``root`` there, and its ``partners`` there."""
+def _verify(members: DataFrame, visits: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Per host and batch, each linked ``node``, its ``root`` there, and its ``partners`` there."""
 
     def verify(sets: pa.Table) -> pa.Table:
         nodes, copies = sets["node"].to_numpy(), sets["copies"].to_numpy()
@@ -186,15 +198,17 @@ def _verify(members: DataFrame, pairs: DataFrame, join: JaccardJoin) -> DataFram
             np.minimum.at(roots, ends, roots[far_ends])
         return pa.table({"node": nodes, "root": roots, "partners": partners}).filter(partners > 0)
 
-    sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
-    tasks = members.join(sides, "block").groupBy("one", "other")
+    guests = visits.withColumn("is_guest", F.lit(True))
+    hosts = visits.select("host", "batch", "host", F.lit(False))
+    seats = guests.union(hosts).groupBy(visits.columns).agg(F.max("is_guest").alias("is_guest"))
+    tasks = members.join(seats, "block").groupBy("host", "batch")
     return tasks.applyInArrow(verify, "node long, root long, partners long")
 
 
 def _links(sets: pa.Table, join: JaccardJoin) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the first block and of the second, which may be the same, that link."""
+    """The rows of the host and of its guests, among which it may be itself, that link."""
     least, whole = join.ratio
-    block, sizes = sets["block"].to_numpy(), sets["size"].to_numpy()
+    is_host, sizes = pc.equal(sets["block"], sets["host"]).to_numpy(), sets["size"].to_numpy()
     lists = sets["tokens"].combine_chunks()
     owners = pc.list_parent_indices(lists).to_numpy()
     tokens, weights, prefixes = (field.to_numpy() for field in lists.flatten().flatten())
@@ -210,11 +224,9 @@ def _links(sets: pa.Table, join: JaccardJoin) -> tuple[np.ndarray, np.ndarray]:
             totals += matrix[left] @ np.sign(matrix[right]).T
         return totals
 
-    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    left, right = np.flatnonzero(is_host), np.flatnonzero(sets["is_guest"])
     smaller, larger = (pick.outer(sizes[left], sizes[right]) for pick in (np.minimum, np.maximum))
-    candidates = smaller * whole >= larger * least
-    if block.min() == block.max():
-        candidates = np.triu(candidates, 1)
+    candidates = (smaller * whole >= larger * least) & (~is_host[right] | (left[:, None] < right))
     for order in range(join.orders):
         candidates &= overlaps(left, right, np.flatnonzero(prefixes >> order & 1)) > 0
 

@@ -21,8 +21,10 @@ from makeready.operators.graphs import connected_components
 from makeready.operators.joins import lookup
 from makeready.workspace import materialize
 
-_WORD_CHARACTER = r"\p{L}\p{M}\p{N}"
+_WORD_CHARACTER = r"\p{javaLetterOrDigit}\p{M}"
 _FIRST_ASTRAL_CODE_POINT = 0x10000
+# So many votes of at most this weight fit into 15 bits.
+_STRETCH_WORDS, _GREATEST_WEIGHT = 1024, 31
 
 
 @dataclass(frozen=True)
@@ -98,31 +100,39 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _fingerprints(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """Each ``line`` with its SimHash ``blocks``; a word votes with the weight of its length.
+    """Each ``line`` with its ``length`` in words and its SimHash ``blocks``.
 
-    Each sum counts the votes for two bits, in its lower and upper half. The words are grouped as
-    their lines already are, so they are never shuffled.
+    A word votes with the weight of its length. Within a stretch of words, one sum counts the votes
+    for four bits in its quarters; over the whole line, for two in its halves. Words are grouped
+    as their lines already are, so they are never shuffled.
     """
-    sums = (match.blocks * match.block_bits + 1) // 2
-    hashes = [f"xxhash64({n}, word) AS hash_{n}" for n in range((sums + 31) // 32)]
-    votes = (f"weight * (shiftright(hash_{n // 32}, {n % 32}) & {2**32 + 1})" for n in range(sums))
+    keys, size = ("high", "low", "doc_id", "number"), match.blocks * match.block_bits
+    quarters = range((size + 3) // 4)
+    hashes = [f"xxhash64({n // 16}, word) AS hash_{n // 16}" for n in quarters[::16]]
+    in_stretch = (
+        f"sum(weight * (shiftright(hash_{n // 16}, {n % 16}) & {0x1000100010001})) AS four_{n}"
+        for n in quarters
+    )
+    in_line = (
+        f"sum(shiftright(four_{n}, {16 * odd}) & {0xFFFF0000FFFF}) AS two_{n}_{odd}"
+        for n in quarters
+        for odd in (0, 1)
+    )
 
-    def bit(number: int) -> str:
-        in_favour = f"shiftright(votes_{number // 2}, {number % 2 * 32}) & {2**32 - 1}"
-        return f"if(2 * ({in_favour}) > total, {1 << number % match.block_bits}, 0)"
+    def bit(n: int) -> str:
+        in_favour = f"shiftright(two_{n // 4}_{n % 2}, {n % 4 // 2 * 32}) & {0xFFFFFFFF}"
+        return f"if(2 * ({in_favour}) > total, {1 << n % match.block_bits}, 0)"
 
-    bits = [bit(number) for number in range(match.blocks * match.block_bits)]
-    starts = range(0, len(bits), match.block_bits)
-    blocks = (F.expr(" | ".join(bits[start : start + match.block_bits])) for start in starts)
+    starts = range(0, size, match.block_bits)
+    blocks = (" | ".join(map(bit, range(start, start + match.block_bits))) for start in starts)
     return (
-        lines.selectExpr("high", "low", "line.*", "explode(split(words, ' ')) AS word")
-        .selectExpr("*", "octet_length(word) AS weight", *hashes)
-        .groupBy("high", "low", "doc_id", "number")
-        .agg(
-            F.sum("weight").alias("total"),
-            *(F.expr(f"sum({vote}) AS votes_{n}") for n, vote in enumerate(votes)),
-        )
-        .select(F.struct("doc_id", "number").alias("line"), F.array(*blocks).alias("blocks"))
+        lines.selectExpr("high", "low", "line.*", "posexplode(split(words, ' ')) AS (place, word)")
+        .selectExpr("*", f"least(octet_length(word), {_GREATEST_WEIGHT}L) AS weight", *hashes)
+        .groupBy(*keys, F.expr(f"place div {_STRETCH_WORDS}"))
+        .agg(*map(F.expr, ("count(*) AS length", "sum(weight) AS total", *in_stretch)))
+        .groupBy(*keys)
+        .agg(*map(F.expr, ("sum(length) AS length", "sum(total) AS total", *in_line)))
+        .selectExpr("struct(doc_id, number) line", "length", f"array({', '.join(blocks)}) blocks")
     )
 
 
@@ -137,14 +147,14 @@ def _bucket_members(firsts: DataFrame, match: LineMatch) -> DataFrame:
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
     members = likely_among(entries, shared, ["bucket"]).join(shared, "bucket")
     company = F.sum("count").over(Window.partitionBy("line"))
-    return materialize(members.select("bucket", "line", "blocks", company.alias("company")))
+    return materialize(members.select("bucket", *firsts.columns, company.alias("company")))
 
 
 def _links(firsts: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
     """Links, ``one`` to ``other``, that connect the same lines as all links would."""
     members = _bucket_members(firsts, match)
     one, other = (
-        members.select("bucket", "company", F.struct("line", "blocks").alias(side))
+        members.select("bucket", "company", F.struct(*firsts.columns).alias(side))
         for side in ("one", "other")
     )
     # The line with most company is typical of its group, not one that fell in by chance.
@@ -155,20 +165,34 @@ def _links(firsts: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
     is_linked = (spokes["one.line"] == direct["one"]) & (spokes["other.line"] == direct["other"])
     strays = materialize(spokes.join(direct, is_linked, "left_anti").select("bucket", "other"))
     rest = strays.toDF("bucket", "one").join(spokes.select("bucket", "other"), "bucket")
-    return direct.union(_verified(rest.where("one.line != other.line"), docs, match))
+    rest = rest.where(F.expr("one.line != other.line") & _is_first_meeting(match))
+    return direct.union(_verified(rest, docs, match))
+
+
+def _is_first_meeting(match: LineMatch) -> Column:
+    """Whether this is the first bucket that a pair shares; every bucket settles all its pairs."""
+    agree = [F.expr(f"one.blocks[{n}] = other.blocks[{n}]") for n in range(match.blocks)]
+    tables = (F.when(a & b, table) for table, (a, b) in enumerate(combinations(agree, 2)))
+    return F.shiftright("bucket", 2 * match.block_bits) == F.coalesce(*tables)
+
+
+def _allowed_edits(one_length: str, other_length: str, match: LineMatch) -> str:
+    return f"int(greatest({one_length}, {other_length}) * {1 - match.similarity + 1e-12}D)"
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
     """The pairs that are close in fingerprint and in words. Only their lines are read again."""
     differences = (F.expr(f"one.blocks[{n}] ^ other.blocks[{n}]") for n in range(match.blocks))
-    close = pairs.where(sum(map(F.bit_count, differences)) <= match.max_distance)
+    close = pairs.where(sum(map(F.bit_count, differences)) <= match.max_distance).where(
+        f"abs(one.length - other.length) <= {_allowed_edits('one.length', 'other.length', match)}"
+    )
     close = materialize(close.selectExpr("one.line AS one", "other.line AS other").distinct())
     wanted = close.select(F.explode(F.array("one", "other")).alias("line"))
     holders = likely_among(docs, wanted.select("line.doc_id"), ["doc_id"])
     lines = likely_among(_lines(holders), wanted, ["line"])
     spelt = materialize(lines.withColumn("raw", _one_character_per_word(_normalised("raw"))))
     both = close.join(spelt.toDF("one", "ones"), "one").join(spelt.toDF("other", "others"), "other")
-    allowed = f"int(greatest(length(ones), length(others)) * (1 - {match.similarity}))"
+    allowed = _allowed_edits("length(ones)", "length(others)", match)
     similar = both.where(f"levenshtein(ones, others, {allowed}) >= 0")
     return materialize(similar.select("one", "other"))
 

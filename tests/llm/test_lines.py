@@ -22,7 +22,7 @@ def simhash(words, match):
     hashes = [[xxhash.xxh64_intdigest(word, seed) for seed in seeds] for word in words]
 
     def bit(n):
-        votes = (own[n // 64] >> (n % 64 // 2 + n % 2 * 32) & 1 for own in hashes)
+        votes = (own[n // 64] >> (n % 64 // 4 + n % 4 * 16) & 1 for own in hashes)
         return sum(len(word) * (2 * vote - 1) for word, vote in zip(words, votes)) > 0
 
     size = match.block_bits
