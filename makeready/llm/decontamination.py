@@ -6,7 +6,7 @@ and joined. Windows at the same shift form an alignment, which counts if it fill
 consistently: a question about Ann and Bo is not leaked by a text that mixes the two up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from makeready.llm.tables import read_corpus
 from makeready.operators.joins import lookup
 from makeready.workspace import materialize
 
-_LEVELS = ("literal", "quantities_typed", "names_typed")
+_LEVELS = [templates.WORD, templates.UNIT, templates.NAME]
 # The text's hash tells apart rows whose id is null or repeated.
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -39,7 +39,7 @@ class LeakRule:
     window: int = 8
     min_tokens: int = 13
     shortest_item: int = 5
-    tied_slots: tuple[str, ...] = (templates.NAME, templates.UNIT)
+    tied_slots: tuple[int, ...] = (templates.NAME, templates.UNIT)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -50,13 +50,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     slot was ``reparameterised``. Null and empty texts match nothing; repeated rows count once.
     """
     items = _tokenised(benchmark.select("item_id", "text").distinct(), "item_id")
-    items = materialize(items.where(F.size("literal") >= rule.shortest_item))
-    item_width = F.least(F.size("literal"), F.lit(rule.window))
+    items = materialize(items.where(F.size("tokens") >= rule.shortest_item))
+    item_width = F.least(F.size("tokens"), F.lit(rule.window))
     widths = [row[0] for row in items.select(item_width).distinct().collect()] or [rule.window]
 
     sought = materialize(_item_windows(_windows(items, widths).where(F.col("width") == item_width)))
     present = likely_among(_windows(_tokenised(docs, "doc_id"), widths), sought, ["window"])
-    hits = present.select(*_DOCUMENT, "window", "start", _in_window("literal").alias("found"))
+    hits = present.select(*_DOCUMENT, "window", "start", _in_window(templates.value).alias("found"))
     alignments = _alignments(hits.join(sought, "window"))
     return (
         alignments.where(_is_consistent(F.col("pairs"), rule.tied_slots))
@@ -108,32 +108,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tokenised(texts: DataFrame, key: str) -> DataFrame:
-    """One array of tokens for each level; they line up."""
-    words = templates.tokens(F.coalesce("text", F.lit(""))).alias("words")
-    return (
-        texts.select(key, F.xxhash64("text").alias("text_hash"), words)
-        .withColumn("literal", templates.caseless(F.col("words")))
-        .withColumn("quantities_typed", templates.without_quantities(F.col("literal")))
-        .withColumn("names_typed", templates.without_names(F.col("words"), F.col(_LEVELS[1])))
-        .drop("words")
-    )
+    words = templates.spellings(F.coalesce("text", F.lit(""))).alias("words")
+    spelt = texts.select(key, F.xxhash64("text").alias("text_hash"), words)
+    return spelt.select(key, "text_hash", templates.tokens(F.col("words")).alias("tokens"))
 
 
 def _windows(tokenised: DataFrame, widths: Sequence[int]) -> DataFrame:
     """A row for every ``level``, ``width`` and ``start``, with the hash of that ``window``."""
     start, width = F.col("start"), F.col("width")
-    members = (F.when(width > n, F.get("template", start + n)) for n in range(max(widths)))
-    last_start = F.size("template") - width
+    members = {f"at_{n}": F.when(width > n, F.get("tokens", start + n)) for n in range(max(widths))}
+    template = (_in_template(F.col(member)) for member in members)
+    last_start = F.size("tokens") - width
     return (
-        tokenised.select("*", F.posexplode(F.array(*_LEVELS)).alias("level", "template"))
-        .withColumn("width", F.explode(F.lit(list(widths))))
+        tokenised.withColumn("width", F.explode(F.lit(list(widths))))
         .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-        .withColumn("window", F.xxhash64("level", *members))
+        .withColumns(members)
+        .withColumn("level", F.explode(F.lit(_LEVELS)))
+        .withColumn("window", F.xxhash64("level", *template))
     )
 
 
-def _in_window(tokens: str) -> Column:
-    return F.slice(tokens, F.col("start") + 1, F.col("width"))
+def _in_template(token: Column) -> Column:
+    return templates.in_template(token, F.col("level"))
+
+
+def _in_window(read: Callable[[Column], Column]) -> Column:
+    return F.transform(F.slice("tokens", F.col("start") + 1, F.col("width")), read)
 
 
 def _item_windows(windows: DataFrame) -> DataFrame:
@@ -143,10 +143,10 @@ def _item_windows(windows: DataFrame) -> DataFrame:
         "level",
         "item_id",
         F.col("text_hash").alias("item_hash"),
-        F.size("literal").alias("item_tokens"),
+        F.size("tokens").alias("item_tokens"),
         F.col("start").alias("item_start"),
-        _in_window("template").alias("kind"),
-        _in_window("literal").alias("wanted"),
+        _in_window(_in_template).alias("kind"),
+        _in_window(templates.value).alias("wanted"),
     ).where(2 * slots <= F.size("kind"))
 
 
@@ -162,16 +162,13 @@ def _alignments(hits: DataFrame) -> DataFrame:
     )
 
 
-def _is_consistent(pairs: Column, tied_slots: Sequence[str]) -> Column:
+def _is_consistent(pairs: Column, tied_slots: Sequence[int]) -> Column:
     """Whether each tied value has one replacement, and no two names have the same one."""
 
     def different(slots: Column, *sides: str) -> Column:
-        def singular(slot: Column) -> Column:
-            return F.concat_ws(" ", *(F.rtrim(slot[side], F.lit("S")) for side in sides))
-
-        return F.size(F.array_distinct(F.transform(slots, singular)))
+        return F.size(F.array_distinct(F.arrays_zip(*(slots[side] for side in sides))))
 
-    def holds_for(kind: str) -> Column:
+    def holds_for(kind: int) -> Column:
         slots = F.filter(pairs, lambda pair: pair["kind"] == kind)
         replacements = different(slots, "wanted", "found")
         one_each = replacements == different(slots, "wanted")

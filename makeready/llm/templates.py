@@ -1,9 +1,13 @@
-"""Turn text into tokens, and tokens into templates with typed placeholders."""
+"""Turn text into typed tokens, and tokens into templates with placeholders.
+
+A token is one integer: a hash of its spelling without case, and its kind in the two lowest bits.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER, UNIT, NAME = PLACEHOLDERS = ("<number>", "<unit>", "<name>")
+WORD, NUMBER, UNIT, NAME = range(4)
+PLACEHOLDERS = (NUMBER, UNIT, NAME)
 
 # A run of letters, one ideograph or kana, a number such as 1,250.5 or 3/4, or a sign of measure.
 _TOKEN = (
@@ -39,31 +43,38 @@ _OPENERS = """
 """.upper().split()
 
 
-def tokens(text: Column) -> Column:
+def spellings(text: Column) -> Column:
     """The words, numbers and signs of measure in a text; other characters only separate them."""
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def caseless(words: Column) -> Column:
-    """The tokens in upper case, which unlike lower case also makes ``ß`` and ``SS`` equal."""
-    return F.transform(words, lambda word: F.upper(word))
+def tokens(words: Column) -> Column:
+    """The token of each of the :func:`spellings`. A unit's plural equals its singular.
 
+    Spellings are compared in upper case, which unlike lower case also makes ``ß`` and ``SS`` equal.
+    """
 
-def without_quantities(caseless_words: Column) -> Column:
-    """:func:`caseless` tokens with placeholders for numbers and units."""
+    def token(spelling: Column, of_kind: int) -> Column:
+        return F.shiftleft(F.xxhash64(spelling), 2).bitwiseOR(of_kind)
 
-    def typed(word: Column) -> Column:
-        is_number = word.between("0", ":") | word.isin(_NUMBER_WORDS)
-        return F.when(is_number, NUMBER).when(word.isin(_UNITS), UNIT).otherwise(word)
+    def typed(word: Column, upper: Column) -> Column:
+        is_capitalised = upper.startswith(F.substring(word, 1, 1)) & (word != upper)
+        return (
+            F.when(upper.between("0", ":") | upper.isin(_NUMBER_WORDS), token(upper, NUMBER))
+            .when(upper.isin(_UNITS), token(F.rtrim(upper, F.lit("S")), UNIT))
+            .when(is_capitalised & ~upper.isin(_OPENERS), token(upper, NAME))
+            .otherwise(token(upper, WORD))
+        )
 
-    return F.transform(caseless_words, typed)
+    return F.zip_with(words, F.transform(words, lambda word: F.upper(word)), typed)
 
 
-def without_names(words: Column, template: Column) -> Column:
-    """The ``template`` of ``words`` with placeholders for capitalised words as well."""
+def value(token: Column) -> Column:
+    """What a token says, whatever its kind."""
+    return F.shiftright(token, 2)
 
-    def typed(word: Column, token: Column) -> Column:
-        is_capitalised = token.startswith(F.substring(word, 1, 1)) & (word != token)
-        return F.when(is_capitalised & ~token.isin(_OPENERS), NAME).otherwise(token)
 
-    return F.zip_with(words, template, typed)
+def in_template(token: Column, level: Column) -> Column:
+    """The token's placeholder if it has one up to the kind ``level``, or else its value."""
+    kind = token.bitwiseAND(3)
+    return F.when(kind.between(NUMBER, level), kind).otherwise(value(token))
