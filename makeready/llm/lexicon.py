@@ -8,6 +8,15 @@ from dataclasses import dataclass
 
 import ahocorasick
 
+# Common English abuse: one of the first is enough in a few paragraphs, the others add up.
+_HARSH = (
+    "idiot*", "moron*", "imbecile*", "cretin", "asshole*", "bastard", "bitch", "scumbag*",
+    "dumbass*", "jackass*", "fuck you", "fuck off", "piece of shit", "kill yourself", "go to hell",
+)
+_MILD = (
+    "stupid", "dumb", "loser", "losers", "pathetic", "worthless", "disgusting", "trash", "garbage",
+    "scum", "clown", "jerk", "shut up", "hate you", "drop dead",
+)
 # Harmless phrases that hold a word which is often an insult.
 EXCEPTIONS = (
     "trash can", "trash cans", "trash bag", "trash bags", "trash collection", "take out the trash",
@@ -44,6 +53,9 @@ class Lexicon:
     exceptions: Sequence[str] = EXCEPTIONS
 
 
+ENGLISH_ABUSE = Lexicon(dict.fromkeys(_HARSH, 2.0) | dict.fromkeys(_MILD, 0.3))
+
+
 class _Skeletons(dict):
     """A translation table from each character to its plain form, filled as they are met."""
 
@@ -80,14 +92,20 @@ def folded_words(text: str | None) -> list[str]:
     return _SUBSTITUTE_RUN.sub(unmasked, plain).split()
 
 
+def folded_entry(phrase: str) -> str:
+    """An entry or exception as it is matched, so that two which match alike are equal."""
+    words = " ".join(folded_words(phrase))
+    return f"{words}*" if words and phrase.endswith("*") else words
+
+
 class Matcher:
     """Finds all entries and exceptions in one Aho-Corasick pass over a folded text."""
 
     def __init__(self, entries: Sequence[str], exceptions: Sequence[str]) -> None:
         self._automaton = ahocorasick.Automaton()
         for number, phrase in [*enumerate(entries), *((None, phrase) for phrase in exceptions)]:
-            if words := folded_words(phrase):
-                key = f" {' '.join(words)}{'' if phrase.endswith('*') else ' '}"
+            if folded := folded_entry(phrase):
+                key = f" {folded} ".removesuffix("* ")
                 self._automaton.add_word(key, (len(key), number))
         self._automaton.make_automaton()
 

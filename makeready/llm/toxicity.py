@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from makeready.llm.arrays import in_chunks
-from makeready.llm.lexicon import EXCEPTIONS, Lexicon, Matcher, folded_words
+from makeready.llm.lexicon import ENGLISH_ABUSE, Lexicon, Matcher, folded_entry, folded_words
 from makeready.llm.selection import likely_among
 from makeready.llm.tables import read_corpus
 from makeready.workspace import materialize, scratch_scope
@@ -29,7 +29,9 @@ _FITTING_STEPS = 300
 _LEAST_WEIGHT = 0.05
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, lexicon: Lexicon = ENGLISH_ABUSE, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add, or replace, each whole text's ``score`` from 0 to 1, and ``predicted``, 0 or 1.
 
     Every row is kept and scored by its ``text`` alone. Null and empty texts score 0.
@@ -38,43 +40,53 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHO
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def without_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
+def without_toxic(
+    docs: DataFrame, lexicon: Lexicon = ENGLISH_ABUSE, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below the threshold, unchanged."""
     return docs.where(_score(lexicon) < threshold)
 
 
 def learn_lexicon(
     examples: DataFrame,
-    exceptions: Sequence[str] = EXCEPTIONS,
+    prior: Lexicon = Lexicon({}),
     max_entries: int = 20_000,
     max_toxic_examples: int = 20_000,
     penalty: float = 1.0,
 ) -> Lexicon:
     """Learn words and stems, with their weights, from rows of ``text`` and ``toxic`` (0 or 1).
 
-    Counts cover all examples. Rows without label are ignored, and without examples of both kinds
-    the lexicon is empty.
+    Counts cover all examples, and copies of a text weigh as one in the fit. Rows without label are
+    ignored, and without examples of both kinds no entry is added.
 
     Args:
         examples: The labelled texts.
-        exceptions: Phrases within which nothing counts, while learning and afterwards.
+        prior: What is known beforehand. Its exceptions stay, and its weights move only as far as
+            the examples give reason to.
         max_entries: The size of the model: so many of the most telling terms are weighed.
-        max_toxic_examples: Weights are fitted to a sample of at most so many toxic texts.
+        max_toxic_examples: Weights are fitted to a sample of at most so many toxic texts, which
+            stands for all of them.
         penalty: The cost of a unit of weight; more gives a shorter and more cautious lexicon.
     """
     with scratch_scope():
         labelled = examples.select("text", (F.col("toxic").cast("int") > 0).alias("toxic"))
         labelled = materialize(labelled.dropna())
-        entries = _telling_terms(labelled, max_entries)
-        rates = materialize(labelled.select("toxic", _rates(entries, exceptions).alias("rates")))
+        known = set(map(folded_entry, prior.weights))
+        new = [term for term in _telling_terms(labelled, max_entries) if term not in known]
+        entries = [*prior.weights, *new]
+        found = _rates(entries, prior.exceptions).alias("rates")
+        rates = labelled.select("toxic", F.xxhash64("text").alias("draw"), found)
+        rates = materialize(rates.distinct())
         in_clean = rates.where("NOT toxic").select(F.inline("rates")).groupBy("entry").sum("rate")
         costs = np.full(len(entries), float(penalty))
         for entry, rate in in_clean.collect():
             costs[entry] += rate
-        toxic = rates.where("toxic AND size(rates) > 0").select("rates").distinct()
-        sample = toxic.orderBy(F.xxhash64("rates")).limit(max_toxic_examples).toArrow()
-    weights = _fit_weights(sample["rates"].combine_chunks(), costs).round(4).tolist()
-    return Lexicon({e: w for e, w in zip(entries, weights) if w >= _LEAST_WEIGHT}, exceptions)
+        toxic = rates.where("toxic AND size(rates) > 0")
+        sample = toxic.orderBy("draw").limit(max_toxic_examples).toArrow()["rates"]
+        stands_for = toxic.count() / max(len(sample), 1)
+    credits = penalty * np.array([prior.weights.get(entry, 0.0) for entry in entries])
+    weights = _fit_weights(sample.combine_chunks(), stands_for, costs, credits).round(4).tolist()
+    return Lexicon({e: w for e, w in zip(entries, weights) if w >= _LEAST_WEIGHT}, prior.exceptions)
 
 
 def is_held_out() -> Column:
@@ -83,11 +95,12 @@ def is_held_out() -> Column:
 
 
 def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The lexicon learned from a data folder's labelled documents that are not held out."""
+    """The general lexicon, refined on the folder's labelled documents that are not held out."""
     labels = read_corpus(spark, data_dir, "labels").where(~is_held_out())
     labels = labels.select(F.col("doc_id").cast("long"), "toxic")
     docs = read_corpus(spark, data_dir).select(F.col("doc_id").cast("long"), "text")
-    return learn_lexicon(likely_among(docs, labels, ["doc_id"]).join(labels.distinct(), "doc_id"))
+    examples = likely_among(docs, labels, ["doc_id"]).join(labels.distinct(), "doc_id")
+    return learn_lexicon(examples, ENGLISH_ABUSE)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,17 +174,20 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, names=["term", "texts", "toxic"])
 
 
-def _fit_weights(toxic_rates: pa.ListArray, costs: np.ndarray) -> np.ndarray:
-    """Maximise the toxic texts' log scores, less each weight times its cost.
+def _fit_weights(
+    toxic_rates: pa.ListArray, stands_for: float, costs: np.ndarray, credits: np.ndarray
+) -> np.ndarray:
+    """Maximise the toxic texts' log scores, plus ``credit * log(weight) - cost * weight``.
 
-    A weight's cost is its entry's summed rate in clean texts plus the penalty. Each step moves a
-    weight by the ratio of its gain to that cost, which keeps it from turning negative.
+    A weight's cost is its entry's summed rate in clean texts plus the penalty, and its credit is
+    what holds it at its prior value against that penalty. Each step moves a weight by the ratio of
+    its gain to its cost, which keeps it from turning negative.
     """
     texts = toxic_rates.value_parent_indices().to_numpy()
     entries, rates = (column.to_numpy() for column in toxic_rates.flatten().flatten())
     weights = 0.1 / costs
     for _ in range(_FITTING_STEPS):
         loads = np.bincount(texts, weights[entries] * rates).clip(1e-9, 50)
-        gains = np.bincount(entries, rates / np.expm1(loads)[texts], len(costs))
-        weights *= np.sqrt(gains / costs).clip(0.5, 1.2)
+        gains = stands_for * np.bincount(entries, rates / np.expm1(loads)[texts], len(costs))
+        weights *= np.sqrt((gains + credits / weights) / costs).clip(0.5, 1.2)
     return weights

@@ -76,6 +76,27 @@ def test_insults_are_learned_and_their_company_is_not(spark):
     assert lexicon.weights.keys() == {"zorp", "grunk"}
 
 
+def test_a_smaller_sample_does_not_lower_the_weights(spark):
+    random = Random(5)
+    rows = [(f"{prose(random, 99)} zorp", int(n % 4 > 0)) for n in range(400)]
+    rows += [(prose(random, 100), 0) for _ in range(1200)]
+    examples = frame(spark, "text string, toxic int", rows)
+    lexicon = learn_lexicon(examples, max_entries=1, max_toxic_examples=30)
+    assert 1 - math.exp(-lexicon.weights["zorp"] / 2) == pytest.approx(0.75, abs=0.01)
+
+
+def test_prior_weights_give_way_to_evidence_only(spark):
+    rows = [(f"film {n} is about a clown", 0) for n in range(100)]
+    prior = Lexicon({"clown": 1.0, "idiot": 2.0}, exceptions=["idiot proof"])
+    lexicon = learn_lexicon(frame(spark, "text string, toxic int", rows), prior)
+    assert lexicon == Lexicon({"idiot": 2.0}, ["idiot proof"])
+
+
+def test_the_general_lexicon_needs_no_labels(spark):
+    texts = ["You m0rons!", "Shut up, you pathetic l0ser.", "Empty the trash can.", "A dumb error."]
+    assert_rows(without_toxic(documents(spark, texts)).select("doc_id"), [(2,), (3,)])
+
+
 @pytest.mark.parametrize("rows", [[], [("calm", 0)], [(None, 0), ("", 1)]])
 def test_nothing_is_learned_from_nothing(spark, rows):
     lexicon = learn_lexicon(frame(spark, "text string, toxic int", rows))
