@@ -48,33 +48,39 @@ def mix_sources(
     ``position`` in the stream; and whether it is ``selected``. No document is used twice.
 
     All rows are returned, and repeated rows each take a turn. Null is a source like any other.
-    Rows of a source without positive weight have no schedule and are not selected.
+    Rows of a source without a positive, finite weight have no schedule and are not selected.
+
+    There may be any number of sources. Those too light for half a block a cycle share one lane,
+    which is scheduled like a source of their summed weight and draws among them by weight.
 
     Args:
         docs: Rows with ``doc_id`` and ``source``.
         weight: An expression over ``source`` and its number of ``documents``; by default
             :func:`smoothed_weights`. Weights are scaled to sum to 1 over the sources present.
         block_rows: Documents of one source that follow each other.
-        cycle: Weights are rounded to multiples of about ``1 / cycle``, and never to 0. There may
-            be at most that many weighted sources, which bounds all that is broadcast.
+        cycle: Weights that have a common denominator up to this are kept exactly, and others are
+            rounded to the one that fits them best. It bounds all that is broadcast.
         tolerance: The mix ends once sources with more than this weight in all have run dry, so
             that a tiny source cannot cut it short. Till then their slots stay empty.
         seed: Decides the order of the documents within a source.
     """
-    if block_rows < 1 or not 0 <= tolerance < 1:
-        raise ValueError("block_rows must be positive, and tolerance at least 0 and below 1")
-    lanes = _lanes(docs, smoothed_weights() if weight is None else weight, cycle)
+    if min(block_rows, cycle) < 1 or not 0 <= tolerance < 1:
+        raise ValueError("block_rows and cycle must be positive, and tolerance in [0, 1)")
+    sources = _shares(docs, smoothed_weights() if weight is None else weight, cycle)
+    lanes = materialize(_lanes(sources, cycle))
     turns = materialize(_one_cycle(lanes))
     end = _end_of_mix(lanes, turns, block_rows, tolerance)
 
-    draw = F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-    packed = docs.select(F.struct("*").alias("row"), "source", "doc_id", draw)
-    in_lanes = lookup(packed, F.broadcast(lanes), ["source"], "left")
+    packed = docs.select(F.struct("*").alias("row"), "source", "doc_id")
+    # Spread over the time that a source lasts, so those that share a lane come up by their weight.
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1) * F.expr("documents / share")
+    drawn = lookup(packed, sources, ["source"], "left").withColumn("draw", draw)
+    in_lanes = drawn.join(F.broadcast(lanes), "lane_name", "left")
     ranked = order_within(in_lanes, ["lane"], ["draw", "doc_id"]).ranked("draw", few_groups=True)
     block = F.expr(f"if(lane IS NULL, NULL, rank div {block_rows})")
     scheduled = _with_slot(ranked.withColumn("block", block), turns).withColumns(
         {
-            "target_weight": F.zeroifnull(F.col("quota") / F.col("period")),
+            "target_weight": F.zeroifnull(F.expr("quota / period * (share / lane_share)")),
             "release": _release(F.col("block"), F.col("quota")),
             "deadline": _deadline(F.col("block"), F.col("quota")),
             "position": F.col("slot") * block_rows + F.col("rank") % block_rows,
@@ -98,20 +104,36 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_corpus(spark, data_dir).select("doc_id", "source"))
 
 
-def _lanes(docs: DataFrame, weight: Column, cycle: int) -> DataFrame:
-    """Number the weighted sources, and give each its ``quota`` of slots in a ``period``."""
+def _shares(docs: DataFrame, weight: Column, cycle: int) -> DataFrame:
+    """Each weighted ``source`` with its ``documents``, its ``share`` and its ``lane_name``."""
     sizes = docs.groupBy("source").agg(F.count("*").alias("documents"))
-    weighted = materialize(sizes.withColumn("weight", weight).where("weight > 0"))
-    if weighted.count() > cycle:
-        raise ValueError(f"more than {cycle} sources have weight; merge some or raise the cycle")
+    weighted = sizes.withColumn("weight", weight.cast("double"))
+    weighted = materialize(weighted.where("weight > 0 AND weight < double('inf')"))
+    share = F.col("weight") / (weighted.agg(F.sum("weight")).first()[0] or 1)
+    is_light = share * cycle < 0.5
+    name = F.struct(is_light.alias("is_shared"), F.when(~is_light, F.col("source")).alias("source"))
+    return weighted.select("source", "documents", share.alias("share"), name.alias("lane_name"))
+
+
+def _lanes(sources: DataFrame, cycle: int) -> DataFrame:
+    """At most ``2 * cycle + 1`` numbered lanes, each with its ``quota`` of a ``period``."""
+    lanes = sources.groupBy("lane_name").agg(
+        F.sum("documents").alias("lane_documents"), F.sum("share").alias("lane_share")
+    )
+
+    def quota(slots: Column | int) -> Column:
+        return F.greatest(F.rint(F.col("lane_share") * slots).cast("long"), F.lit(1))
+
+    error = F.abs(quota(F.col("slots")) / F.col("slots") - F.col("lane_share"))
+    tried = lanes.withColumn("slots", F.explode(F.sequence(F.lit(1), F.lit(cycle))))
+    errors = tried.groupBy("slots").agg(F.round(F.max(error), 12).alias("error"))
+    slots = errors.agg(F.min_by("slots", F.struct("error", "slots"))).first()[0] or 1
     everyone = Window.partitionBy(F.lit(0))
-    quota = F.round(F.col("weight") / F.sum("weight").over(everyone) * cycle).cast("long")
-    return weighted.select(
-        "source",
-        "documents",
-        (F.row_number().over(everyone.orderBy("source")) - 1).alias("lane"),
-        F.greatest(quota, F.lit(1)).alias("quota"),
-    ).withColumn("period", F.sum("quota").over(everyone))
+    return (
+        lanes.withColumn("lane", F.row_number().over(everyone.orderBy("lane_name")) - 1)
+        .withColumn("quota", quota(slots))
+        .withColumn("period", F.sum("quota").over(everyone))
+    )
 
 
 def _release(block: Column, quota: Column) -> Column:
@@ -158,7 +180,8 @@ def _with_slot(blocks: DataFrame, turns: DataFrame) -> DataFrame:
 
 def _end_of_mix(lanes: DataFrame, turns: DataFrame, block_rows: int, tolerance: float) -> int:
     """The first slot at which too much of the weight has no whole block left."""
-    lacking = _with_slot(lanes.withColumn("block", F.expr(f"documents div {block_rows}")), turns)
+    whole_blocks = F.expr(f"lane_documents div {block_rows}")
+    lacking = _with_slot(lanes.withColumn("block", whole_blocks), turns)
     dry = F.sum("quota").over(Window.partitionBy("period").orderBy("slot")) / F.col("period")
     too_dry = lacking.withColumn("dry", dry).where(F.col("dry") > tolerance)
     return too_dry.agg(F.min("slot")).first()[0] or 0

@@ -63,10 +63,29 @@ def test_partitioning_does_not_change_the_mix(spark):
     assert_rows(mix_sources(docs.repartition(7), cycle=50), mix_sources(docs, cycle=50))
 
 
-def test_an_empty_table_and_too_many_sources(spark):
+def test_weights_whose_denominator_does_not_divide_the_cycle_stay_exact(spark):
+    sizes = {"a": 300, "b": 600, "c": 1200}
+    mix = mix_sources(corpus(spark, sizes), fixed_weights(sizes), cycle=100).collect()
+    assert {row.target_weight for row in mix} == {1 / 7, 2 / 7, 4 / 7}
+    assert all(row.selected for row in mix)
+    assert_fair(mix)
+
+
+def test_light_sources_share_a_lane_by_their_weights(spark):
+    weights = {"web": 400} | {f"a{n}": 1 for n in range(100)} | {f"b{n}": 3 for n in range(100)}
+    docs = corpus(spark, {source: 1000 if source == "web" else 20 for source in weights})
+    mix = mix_sources(docs, fixed_weights(weights), cycle=10).where("selected").collect()
+    stream = [row.source[0] for row in sorted(mix, key=lambda row: row.position)]
+    assert stream[::2] == ["w"] * 1000
+    assert Counter(stream[1::2]) == pytest.approx({"a": 250, "b": 750}, abs=40)
+    assert {round(row.target_weight * 800, 9) for row in mix} == {400, 1, 3}
+
+
+def test_an_empty_table_and_one_without_usable_weights(spark):
     assert mix_sources(corpus(spark, {})).count() == 0
-    with pytest.raises(ValueError, match="sources"):
-        mix_sources(corpus(spark, dict.fromkeys("abc", 1)), cycle=2)
+    weights = {"a": float("nan"), "b": float("inf"), "c": -1}
+    mix = mix_sources(corpus(spark, dict.fromkeys(weights, 1)), fixed_weights(weights))
+    assert_rows(mix.select("slot", "selected"), [(None, False)] * 3)
 
 
 def test_the_whole_table_is_mixed_without_python(spark, medium_data, monkeypatch):
