@@ -77,7 +77,11 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of 24 shards of equal bytes, in which equal texts lie side by side."""
+    """The manifest of 24 shards of equal bytes.
+
+    Shards are contiguous in ``text_hash``, then ``doc_id``: equal texts lie side by side, and all
+    others are shuffled. A null text has the size, checksum and hash of an empty one.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
     records = read_corpus(spark, data_dir).select(
         "doc_id",
@@ -89,7 +93,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         materialize(records), order=["text_hash", "doc_id"], size=F.col("size"), keep_groups=True
     )
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    return assigned.select(
+        "doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "text_hash"
+    )
 
 
 def _with_global_offsets(ordered: DataFrame) -> DataFrame:
