@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from makeready.llm.selection import likely_among, one_row_per_id, without
+from makeready.llm.selection import likely_among, one_row_per_id
 from makeready.llm.tables import read_corpus
 from makeready.operators.graphs import connected_components
 from makeready.operators.joins import lookup
@@ -25,6 +25,7 @@ _WORD_CHARACTER = r"\p{javaLetterOrDigit}\p{M}"
 _FIRST_ASTRAL_CODE_POINT = 0x10000
 # So many votes of at most this weight fit into 15 bits.
 _STRETCH_WORDS, _GREATEST_WEIGHT = 1024, 31
+_WORDS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -64,14 +65,9 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """
     docs = one_row_per_id(docs)
     named = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    firsts = materialize(_fingerprints(_distinct_lines(named), match))
-    surplus = connected_components(_links(firsts, named, match)).selectExpr("node AS line")
-    kept = (
-        without(firsts.select("line"), surplus, ["line"])
-        .groupBy(F.col("line.doc_id").alias("doc_id"))
-        .agg(F.collect_list("line.number").alias("kept"))
-    )
-    return _keep_lines(docs, kept)
+    firsts = materialize(_first_occurrences(_votes(named, match), match))
+    surplus = connected_components(_links(firsts, named, match))
+    return _keep_lines(docs, _kept_numbers(firsts, surplus))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,66 +80,101 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.select(F.struct("doc_id", "number").alias("line"), "raw")
 
 
-def _normalised(line: str) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), f"[^{_WORD_CHARACTER}]+", " "))
+def _words(line: str) -> Column:
+    return F.array_remove(F.split(F.lower(line), f"[^{_WORD_CHARACTER}]+"), "")
 
 
 def _has_words(line: Column) -> Column:
     return line.rlike(f"[{_WORD_CHARACTER}]")
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """The first occurrence of each normalised line, keyed by a 128-bit hash of it."""
-    lines = _lines(docs).where(_has_words(F.col("raw"))).withColumn("words", _normalised("raw"))
-    halves = (F.xxhash64(F.lit(half), "words").alias(half) for half in ("high", "low"))
-    return lines.groupBy(*halves).agg(F.min("line").alias("line"), F.first("words").alias("words"))
+def _voters(docs: DataFrame, hashes: int) -> DataFrame:
+    """The words of each line as weights and hashes, several to a row so that few rows are summed.
+
+    A document's rows share a partition, so they are grouped by line without a shuffle.
+    """
+    seats = range(_WORDS_PER_ROW)
+    starts = f"if(size(words) > 0, sequence(0, size(words) - 1, {_WORDS_PER_ROW}), NULL)"
+    weight = f"least(zeroifnull(octet_length(word_{{0}})), {_GREATEST_WEIGHT}L) AS weight_{{0}}"
+    hashed = (f"xxhash64({n}, word_{s}) AS hash_{s}_{n}" for s in seats for n in range(hashes))
+    return (
+        _lines(docs.repartition("doc_id"))
+        .select("line.*", _words("raw").alias("words"))
+        .selectExpr("*", f"explode({starts}) AS start", "size(words) AS length")
+        .selectExpr("*", *(f"get(words, start + {s}) AS word_{s}" for s in seats))
+        .selectExpr("*", *map(weight.format, seats), *hashed)
+        .withColumn("digest", F.xxhash64("start", *(f"hash_{s}_0" for s in seats)))
+    )
 
 
-def _fingerprints(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """Each ``line`` with its ``length`` in words and its SimHash ``blocks``.
+def _votes(docs: DataFrame, match: LineMatch) -> DataFrame:
+    """Each line that has words, with their ``digest`` and their votes on each fingerprint bit.
 
     A word votes with the weight of its length. Within a stretch of words, one sum counts the votes
-    for four bits in its quarters; over the whole line, for two in its halves. Words are grouped
-    as their lines already are, so they are never shuffled.
+    for four bits in its quarters; over the whole line, for two in its halves.
     """
-    keys, size = ("high", "low", "doc_id", "number"), match.blocks * match.block_bits
-    quarters = range((size + 3) // 4)
-    hashes = [f"xxhash64({n // 16}, word) AS hash_{n // 16}" for n in quarters[::16]]
-    in_stretch = (
-        f"sum(weight * (shiftright(hash_{n // 16}, {n % 16}) & {0x1000100010001})) AS four_{n}"
-        for n in quarters
-    )
-    in_line = (
-        f"sum(shiftright(four_{n}, {16 * odd}) & {0xFFFF0000FFFF}) AS two_{n}_{odd}"
-        for n in quarters
-        for odd in (0, 1)
+    quarters = range((match.blocks * match.block_bits + 3) // 4)
+
+    def over_words(term: str) -> str:
+        return f"sum({' + '.join(map(term.format, range(_WORDS_PER_ROW)))})"
+
+    def four_bits(n: int) -> str:
+        in_favour = f"shiftright(hash_{{0}}_{n // 16}, {n % 16}) & {0x1000100010001}"
+        return over_words(f"weight_{{0}} * ({in_favour})") + f" AS four_{n}"
+
+    def two_bits(n: int, odd: int) -> str:
+        return f"sum(shiftright(four_{n}, {16 * odd}) & {0xFFFF0000FFFF}) AS two_{n}_{odd}"
+
+    line, digest = ("doc_id", "number", "length"), F.bit_xor("digest").alias("digest")
+    in_stretch = [over_words("weight_{0}") + " AS total", *map(four_bits, quarters)]
+    in_line = ["sum(total) AS total", *(two_bits(n, odd) for n in quarters for odd in (0, 1))]
+    return (
+        _voters(docs, hashes=len(quarters[::16]))
+        .groupBy(*line, F.expr(f"start div {_STRETCH_WORDS}"))
+        .agg(digest, *map(F.expr, in_stretch))
+        .groupBy(*line)
+        .agg(digest, *map(F.expr, in_line))
     )
 
+
+def _first_occurrences(votes: DataFrame, match: LineMatch) -> DataFrame:
+    """Of lines with the same words the first ``line``, its ``length`` and SimHash ``blocks``."""
+
     def bit(n: int) -> str:
         in_favour = f"shiftright(two_{n // 4}_{n % 2}, {n % 4 // 2 * 32}) & {0xFFFFFFFF}"
         return f"if(2 * ({in_favour}) > total, {1 << n % match.block_bits}, 0)"
 
-    starts = range(0, size, match.block_bits)
-    blocks = (" | ".join(map(bit, range(start, start + match.block_bits))) for start in starts)
+    # As aggregates the blocks get a method each; together they are too long for the JIT compiler.
+    def block(n: int) -> Column:
+        bits = map(bit, range(n * match.block_bits, (n + 1) * match.block_bits))
+        return F.min(F.expr(" | ".join(bits))).alias(f"block_{n}")
+
+    names = [f"block_{n}" for n in range(match.blocks)]
+    first = F.struct(F.min("doc_id").alias("doc_id"), F.min_by("number", "doc_id").alias("number"))
     return (
-        lines.selectExpr("high", "low", "line.*", "posexplode(split(words, ' ')) AS (place, word)")
-        .selectExpr("*", f"least(octet_length(word), {_GREATEST_WEIGHT}L) AS weight", *hashes)
-        .groupBy(*keys, F.expr(f"place div {_STRETCH_WORDS}"))
-        .agg(*map(F.expr, ("count(*) AS length", "sum(weight) AS total", *in_stretch)))
-        .groupBy(*keys)
-        .agg(*map(F.expr, ("sum(length) AS length", "sum(total) AS total", *in_line)))
-        .selectExpr("struct(doc_id, number) line", "length", f"array({', '.join(blocks)}) blocks")
+        votes.groupBy("doc_id", "digest", "length")
+        .agg(F.min("number").alias("number"), *map(block, range(match.blocks)))
+        .groupBy("digest", "length", *names)
+        .agg(first.alias("line"))
+        .select("line", "length", F.struct(*names).alias("blocks"))
     )
 
 
+def _blocks(column: str, match: LineMatch) -> list[Column]:
+    return [F.col(f"{column}.block_{n}").cast("long") for n in range(match.blocks)]
+
+
 def _bucket_members(firsts: DataFrame, match: LineMatch) -> DataFrame:
-    """The lines of each ``bucket`` with several, and how much ``company`` each has in all."""
-    blocks = [F.col("blocks")[n].cast("long") for n in range(match.blocks)]
+    """The lines of each ``bucket`` with several, and how much ``company`` each has in all.
+
+    A line too short for a single edit is similar to no other, and enters no bucket.
+    """
     keys = (
         F.shiftleft(one + (table << match.block_bits), match.block_bits) + other
-        for table, (one, other) in enumerate(combinations(blocks, 2))
+        for table, (one, other) in enumerate(combinations(_blocks("blocks", match), 2))
     )
-    entries = firsts.withColumn("bucket", F.explode(F.array(*keys)))
+    editable = firsts.where(f"{_allowed_edits('length', 'length + 1', match)} > 0")
+    entries = editable.withColumn("bucket", F.explode(F.array(*keys)))
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
     members = likely_among(entries, shared, ["bucket"]).join(shared, "bucket")
     company = F.sum("count").over(Window.partitionBy("line"))
@@ -160,7 +191,7 @@ def _links(firsts: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
     # The line with most company is typical of its group, not one that fell in by chance.
     pivots = one.groupBy("bucket").agg(F.max(F.struct("company", "one"))["one"].alias("one"))
     spokes = materialize(lookup(other, pivots, ["bucket"]).where("one.line != other.line"))
-    direct = _verified(spokes, docs, match)
+    direct = materialize(_verified(spokes, docs, match))
 
     is_linked = (spokes["one.line"] == direct["one"]) & (spokes["other.line"] == direct["other"])
     strays = materialize(spokes.join(direct, is_linked, "left_anti").select("bucket", "other"))
@@ -169,9 +200,15 @@ def _links(firsts: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
     return direct.union(_verified(rest, docs, match))
 
 
+def _differences(match: LineMatch) -> list[Column]:
+    """For each block, the bits in which ``one`` and ``other`` differ."""
+    sides = (_blocks(f"{side}.blocks", match) for side in ("one", "other"))
+    return [one.bitwiseXOR(other) for one, other in zip(*sides)]
+
+
 def _is_first_meeting(match: LineMatch) -> Column:
     """Whether this is the first bucket that a pair shares; every bucket settles all its pairs."""
-    agree = [F.expr(f"one.blocks[{n}] = other.blocks[{n}]") for n in range(match.blocks)]
+    agree = [bits == 0 for bits in _differences(match)]
     tables = (F.when(a & b, table) for table, (a, b) in enumerate(combinations(agree, 2)))
     return F.shiftright("bucket", 2 * match.block_bits) == F.coalesce(*tables)
 
@@ -182,19 +219,17 @@ def _allowed_edits(one_length: str, other_length: str, match: LineMatch) -> str:
 
 def _verified(pairs: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
     """The pairs that are close in fingerprint and in words. Only their lines are read again."""
-    differences = (F.expr(f"one.blocks[{n}] ^ other.blocks[{n}]") for n in range(match.blocks))
-    close = pairs.where(sum(map(F.bit_count, differences)) <= match.max_distance).where(
+    close = pairs.where(sum(map(F.bit_count, _differences(match))) <= match.max_distance).where(
         f"abs(one.length - other.length) <= {_allowed_edits('one.length', 'other.length', match)}"
     )
     close = materialize(close.selectExpr("one.line AS one", "other.line AS other").distinct())
     wanted = close.select(F.explode(F.array("one", "other")).alias("line"))
     holders = likely_among(docs, wanted.select("line.doc_id"), ["doc_id"])
     lines = likely_among(_lines(holders), wanted, ["line"])
-    spelt = materialize(lines.withColumn("raw", _one_character_per_word(_normalised("raw"))))
+    spelt = materialize(lines.withColumn("raw", _one_character_per_word(_words("raw"))))
     both = close.join(spelt.toDF("one", "ones"), "one").join(spelt.toDF("other", "others"), "other")
     allowed = _allowed_edits("length(ones)", "length(others)", match)
-    similar = both.where(f"levenshtein(ones, others, {allowed}) >= 0")
-    return materialize(similar.select("one", "other"))
+    return both.where(f"levenshtein(ones, others, {allowed}) >= 0").select("one", "other")
 
 
 def _one_character_per_word(words: Column) -> Column:
@@ -203,14 +238,25 @@ def _one_character_per_word(words: Column) -> Column:
     def code_point(word: Column) -> Column:
         return F.lpad(F.hex(F.pmod(F.xxhash64(word), 2**20) + _FIRST_ASTRAL_CODE_POINT), 8, "0")
 
-    digits = F.array_join(F.transform(F.split(words, " "), code_point), "")
+    digits = F.array_join(F.transform(words, code_point), "")
     return F.decode(F.unhex(digits), "UTF-32")
 
 
+def _kept_numbers(firsts: DataFrame, surplus: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the numbers of its ``kept`` lines."""
+    listed = firsts.selectExpr("line.doc_id", "line.number AS first")
+    struck = surplus.selectExpr("node.doc_id", "node.number AS surplus")
+    kept = F.array_except(F.collect_list("first"), F.collect_list("surplus")).alias("kept")
+    return listed.unionByName(struck, allowMissingColumns=True).groupBy("doc_id").agg(kept)
+
+
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    is_nameless = F.col("doc_id").isNull()
-    exempt = F.transform("lines", lambda line, n: F.when(is_nameless | ~_has_words(line), n))
-    numbers = F.concat(F.coalesce("kept", F.array()), F.array_compact(exempt))
+    def is_exempt(number: Column) -> Column:
+        return F.col("doc_id").isNull() | ~_has_words(F.col("lines")[number])
+
+    firsts = F.coalesce("kept", F.array())
+    others = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), firsts)
+    numbers = F.concat(firsts, F.filter(others, is_exempt))
     text = F.array_join(F.transform("kept", lambda number: F.col("lines")[number]), "\n")
     row = (
         F.col("row")
