@@ -6,17 +6,16 @@ that same model, so a word that merely keeps company with insults is explained a
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from makeready.llm.arrays import in_chunks
+from makeready.llm.arrays import in_chunks, runs, split_words
 from makeready.llm.lexicon import ENGLISH_ABUSE, Lexicon, Matcher, folded_entry, folded_words
-from makeready.llm.selection import likely_among
 from makeready.llm.tables import read_corpus
 from makeready.workspace import materialize, scratch_scope
 
@@ -25,6 +24,7 @@ THRESHOLD = 0.3
 _STEM_LENGTHS = (4, 5, 6, 7)
 _COUNTED_BYTES = 4 << 20
 _LEAST_EVIDENCE = 6.0
+_LEAST_EFFECT = 0.3
 _FITTING_STEPS = 300
 _LEAST_WEIGHT = 0.05
 
@@ -94,13 +94,17 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The general lexicon, refined on the folder's labelled documents that are not held out."""
+def corpus_lexicon(spark: SparkSession, data_dir: str, max_labels: int = 500_000) -> Lexicon:
+    """The general lexicon, refined on the folder's labelled documents that are not held out.
+
+    At most ``max_labels`` of them are drawn by id. Their labels go to the texts, which stay put.
+    """
     labels = read_corpus(spark, data_dir, "labels").where(~is_held_out())
-    labels = labels.select(F.col("doc_id").cast("long"), "toxic")
-    docs = read_corpus(spark, data_dir).select(F.col("doc_id").cast("long"), "text")
-    examples = likely_among(docs, labels, ["doc_id"]).join(labels.distinct(), "doc_id")
-    return learn_lexicon(examples, ENGLISH_ABUSE)
+    labels = labels.select("doc_id", "toxic").dropna().distinct()
+    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(labels.count() or 1)) < max_labels
+    sample = labels.where(is_drawn).orderBy(F.hash("doc_id"), *labels.columns).limit(max_labels)
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    return learn_lexicon(docs.join(F.broadcast(materialize(sample)), "doc_id"), ENGLISH_ABUSE)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +141,11 @@ def _rates(entries: Sequence[str], exceptions: Sequence[str]) -> Column:
 
 
 def _telling_terms(labelled: DataFrame, most: int) -> list[str]:
-    """The words and stems whose texts are toxic most clearly beyond chance, by likelihood ratio."""
+    """The words and stems whose texts are toxic most clearly beyond chance, by likelihood ratio.
+
+    With enough examples any slight bias is beyond chance. So a term must also account for a fair
+    part of its texts that would otherwise be clean.
+    """
     base_rate = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if base_rate in (None, 0, 1):
         return []
@@ -148,7 +156,8 @@ def _telling_terms(labelled: DataFrame, most: int) -> list[str]:
         F.zeroifnull(seen * F.log(seen / expected))
         for seen, expected in ((share, base_rate), (1 - share, 1 - base_rate))
     )
-    telling = totals.where((share > base_rate) & (evidence >= _LEAST_EVIDENCE))
+    effect = (share - base_rate) / (1 - base_rate)
+    telling = totals.where((effect >= _LEAST_EFFECT) & (evidence >= _LEAST_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "term").limit(most).collect()
     # A stem that finds no more toxic texts than one longer term does would only add risk.
     needless = {
@@ -162,16 +171,23 @@ def _telling_terms(labelled: DataFrame, most: int) -> list[str]:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, "text", _COUNTED_BYTES):
-        texts, toxic = Counter(), Counter()
-        for text, is_toxic in zip(chunk["text"].to_pylist(), chunk["toxic"].to_pylist()):
-            terms = set(folded_words(text))
-            terms |= {f"{word[:n]}*" for n in _STEM_LENGTHS for word in terms if len(word) >= n}
-            texts.update(terms)
-            if is_toxic:
-                toxic.update(terms)
-        if texts:
-            columns = [list(texts), list(texts.values()), [toxic.get(term, 0) for term in texts]]
-            yield pa.record_batch(columns, names=["term", "texts", "toxic"])
+        folded = [" ".join(folded_words(text)) for text in chunk["text"].to_pylist()]
+        words, places, owners = split_words(pa.array(folded, pa.string()))
+        is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)
+        for forms in (words, *(_stems(words, length) for length in _STEM_LENGTHS)):
+            forms = forms.dictionary_encode(null_encoding="encode")
+            held = np.sort(forms.indices.to_numpy().astype(np.int64)[places] * len(chunk) + owners)
+            terms, holders = np.divmod(held[runs(held)[0]], len(chunk))
+            starts, texts = runs(terms)
+            toxic = np.add.reduceat(is_toxic[holders], starts, dtype=np.int64)
+            spelt = forms.dictionary.take(terms[starts])
+            yield pa.record_batch({"term": spelt, "texts": texts, "toxic": toxic}).drop_null()
+
+
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """Each word's first characters and a ``*``; null if it has too few."""
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+    return pc.if_else(pc.less(pc.utf8_length(words), length), None, stems)
 
 
 def _fit_weights(

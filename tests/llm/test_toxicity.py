@@ -76,6 +76,14 @@ def test_insults_are_learned_and_their_company_is_not(spark):
     assert lexicon.weights.keys() == {"zorp", "grunk"}
 
 
+def test_a_slight_bias_is_no_entry_however_certain(spark):
+    def rows(word, toxic):
+        return [(f"{word} {n}", int(n % 100 < toxic)) for n in range(3000)]
+
+    examples = frame(spark, "text string, toxic int", [*rows("forum", 20), *rows("garden", 5)])
+    assert learn_lexicon(examples).weights == {}
+
+
 def test_a_smaller_sample_does_not_lower_the_weights(spark):
     random = Random(5)
     rows = [(f"{prose(random, 99)} zorp", int(n % 4 > 0)) for n in range(400)]
