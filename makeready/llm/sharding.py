@@ -2,14 +2,13 @@
 
 Rows are range-partitioned on their order, and each partition sums its own sizes. One total per
 partition then turns those local sums into global byte offsets, which are cut at equal targets.
-The rows are shuffled once, and no task sees more than its partition.
+All of that reads the sizes alone. The rows themselves are shuffled once, and are then told their
+shard by a table of the cuts. No task sees more than its partition.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from makeready.llm.tables import read_corpus
@@ -54,20 +53,21 @@ def assign_shards(
         raise ValueError("at least one shard is needed")
     size = F.greatest(record_size() if size is None else size, F.lit(0)).cast("long")
     keys = [f"key_{number}" for number in range(len(order))]
-    ordered = (
+    # Stored, because partition boundaries come from a sample and would move if drawn again.
+    ordered = materialize(
         rows.select(F.struct("*"), size, *order)
         .toDF("row", "size", *keys)
         .repartitionByRange(*keys)
         .sortWithinPartitions(*keys, "size")
-        .select("row", "size", F.col(keys[0]).alias("group"), F.spark_partition_id().alias("part"))
+        .select("row", "size", keys[0], F.spark_partition_id(), F.monotonically_increasing_id())
+        .toDF("row", "size", "group", "part", "place")
     )
-    placed = _with_global_offsets(ordered).withColumn("shard", _shard_of_middle(shards))
-    if keep_groups:
-        placed = _rejoin_cut_groups(placed, shards)
-    firsts = placed.groupBy("shard").agg(F.min("index").alias("first"))
-    slot = F.col("index") - F.col("first")
+    placed = _with_global_offsets(ordered.drop("row")).withColumn("shard", _shard_of_middle(shards))
+    runs = _runs(_rejoin_cut_groups(placed, shards) if keep_groups else placed)
+    slot = F.col("first_slot") + F.col("place") - F.col("first")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
-    return placed.join(F.broadcast(firsts), "shard").select(row.alias("row")).select("row.*")
+    in_runs = ordered.join(F.broadcast(runs), "part").where("place BETWEEN first AND last")
+    return in_runs.select(row.alias("row")).select("row.*")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -98,37 +98,38 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_global_offsets(ordered: DataFrame) -> DataFrame:
-    """Add the bytes (``offset``) and rows (``index``) before each row, and the table's totals."""
-    blank = ordered.withColumns({name: F.lit(0).cast("long") for name in ("offset", "index")})
-    # Stored, because partition boundaries come from a sample and would move if drawn again.
-    local = materialize(blank.mapInArrow(_count_within_partition, blank.schema))
-    in_order = Window.partitionBy(F.lit(0)).orderBy("part")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _with_global_offsets(sizes: DataFrame) -> DataFrame:
+    """Add the bytes before each row (``offset``), and the table's ``total`` and ``largest``."""
+    everything = Window.partitionBy(F.lit(0))
     one_per_partition = (
-        local.groupBy("part")
-        .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"), F.max("size").alias("most"))
+        sizes.groupBy("part")
+        .agg(F.sum("size").alias("bytes"), F.max("size").alias("most"))
         .select(
             "part",
-            F.zeroifnull(F.sum("bytes").over(earlier)).alias("bytes_before"),
-            F.zeroifnull(F.sum("rows").over(earlier)).alias("rows_before"),
-            F.sum("bytes").over(whole).alias("total"),
-            F.max("most").over(whole).alias("largest"),
+            _sum_before("bytes", everything.orderBy("part")).alias("bytes_before"),
+            F.sum("bytes").over(everything).alias("total"),
+            F.max("most").over(everything).alias("largest"),
         )
     )
-    return local.join(F.broadcast(one_per_partition), "part").withColumns(
-        {"offset": F.expr("offset + bytes_before"), "index": F.expr("index + rows_before")}
+    local = _sum_before("size", Window.partitionBy("part").orderBy("place"))
+    return (
+        sizes.withColumn("offset", local)
+        .join(F.broadcast(one_per_partition), "part")
+        .withColumn("offset", F.col("bytes_before") + F.col("offset"))
+    )
+
+
+def _runs(placed: DataFrame) -> DataFrame:
+    """Where each shard lies in each partition: fewer rows than shards and partitions together."""
+    runs = placed.groupBy("part", "shard").agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("rows")
     )
+    first_slot = _sum_before("rows", Window.partitionBy("shard").orderBy("part"))
+    return runs.withColumn("first_slot", first_slot)
 
 
-def _count_within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    offset = index = 0
-    for batch in batches:
-        sizes = batch["size"].to_numpy()
-        counts = [offset + np.cumsum(sizes) - sizes, index + np.arange(len(sizes))]
-        yield pa.record_batch([*batch.columns[:-2], *counts], schema=batch.schema)
-        offset, index = offset + sizes.sum(), index + len(sizes)
+def _sum_before(column: str, window: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
 
 def _shard_of_middle(shards: int) -> Column:
