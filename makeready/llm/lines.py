@@ -10,7 +10,7 @@ match it are connected already, so only the others need comparing with the rest
 """
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,9 +23,8 @@ from makeready.workspace import materialize
 
 _WORD_CHARACTER = r"\p{javaLetterOrDigit}\p{M}"
 _FIRST_ASTRAL_CODE_POINT = 0x10000
-# So many votes of at most this weight fit into 15 bits.
-_STRETCH_WORDS, _GREATEST_WEIGHT = 1024, 31
-_WORDS_PER_ROW = 8
+# The votes of a row fit into 7 bits, and those of a stretch into 15.
+_GREATEST_WEIGHT, _WORDS_PER_ROW, _STRETCH_WORDS = 15, 8, 2048
 
 
 @dataclass(frozen=True)
@@ -81,59 +80,62 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _words(line: str) -> Column:
-    return F.array_remove(F.split(F.lower(line), f"[^{_WORD_CHARACTER}]+"), "")
+    """The lower-case words of a line, between an empty first and an empty last one."""
+    padded = F.concat(F.lit(" "), F.lower(line), F.lit(" "))
+    return F.split(padded, f"[^{_WORD_CHARACTER}]+")
 
 
 def _has_words(line: Column) -> Column:
     return line.rlike(f"[{_WORD_CHARACTER}]")
 
 
-def _voters(docs: DataFrame, hashes: int) -> DataFrame:
+def _voters(docs: DataFrame) -> DataFrame:
     """The words of each line as weights and hashes, several to a row so that few rows are summed.
 
     A document's rows share a partition, so they are grouped by line without a shuffle.
     """
     seats = range(_WORDS_PER_ROW)
-    starts = f"if(size(words) > 0, sequence(0, size(words) - 1, {_WORDS_PER_ROW}), NULL)"
-    weight = f"least(zeroifnull(octet_length(word_{{0}})), {_GREATEST_WEIGHT}L) AS weight_{{0}}"
-    hashed = (f"xxhash64({n}, word_{s}) AS hash_{s}_{n}" for s in seats for n in range(hashes))
+    starts = f"if(length > 0, sequence(1, length, {_WORDS_PER_ROW}), NULL)"
+    weights = (f"least(octet_length(word_{s}), {_GREATEST_WEIGHT}L) AS weight_{s}" for s in seats)
     return (
         _lines(docs.repartition("doc_id"))
         .select("line.*", _words("raw").alias("words"))
-        .selectExpr("*", f"explode({starts}) AS start", "size(words) AS length")
-        .selectExpr("*", *(f"get(words, start + {s}) AS word_{s}" for s in seats))
-        .selectExpr("*", *map(weight.format, seats), *hashed)
+        .withColumn("length", F.size("words") - 2)
+        .withColumn("start", F.explode(F.expr(starts)))
+        .selectExpr("*", *(f"coalesce(get(words, start + {s}), '') AS word_{s}" for s in seats))
+        .selectExpr("*", *weights, *(f"xxhash64(word_{s}) AS hash_{s}_0" for s in seats))
         .withColumn("digest", F.xxhash64("start", *(f"hash_{s}_0" for s in seats)))
     )
 
 
 def _votes(docs: DataFrame, match: LineMatch) -> DataFrame:
-    """Each line that has words, with their ``digest`` and their votes on each fingerprint bit.
+    """Each line that has words, with their ``digest``, their ``total`` weight and their votes.
 
-    A word votes with the weight of its length. Within a stretch of words, one sum counts the votes
-    for four bits in its quarters; over the whole line, for two in its halves.
+    A word votes with the weight of its length for the bits that are set in its hash. Tallies lie
+    side by side in one integer: eight for a row, four for a stretch of rows and two for a line.
     """
-    quarters = range((match.blocks * match.block_bits + 3) // 4)
+    seats, octets = range(_WORDS_PER_ROW), range((match.blocks * match.block_bits + 7) // 8)
+    further = product(seats, range(1, octets[-1] // 8 + 1))
+    more_hashes = (f"xxhash64({n}, hash_{s}_0) AS hash_{s}_{n}" for s, n in further)
 
-    def over_words(term: str) -> str:
-        return f"sum({' + '.join(map(term.format, range(_WORDS_PER_ROW)))})"
+    def tallies(n: int) -> str:
+        in_favour = f"shiftright(hash_{{0}}_{n // 8}, {n % 8}) & {0x0101010101010101}"
+        return " + ".join(map(f"weight_{{0}} * ({in_favour})".format, seats))
 
-    def four_bits(n: int) -> str:
-        in_favour = f"shiftright(hash_{{0}}_{n // 16}, {n % 16}) & {0x1000100010001}"
-        return over_words(f"weight_{{0}} * ({in_favour})") + f" AS four_{n}"
+    def summed(weight: str, packed: list[str], width: int, mask: int) -> list[Column]:
+        halves = (f"shiftright({one}, {shift}) & {mask}" for one in packed for shift in (0, width))
+        sums = (f"sum({half}) AS votes_{n}" for n, half in enumerate(halves))
+        return [*map(F.expr, ("bit_xor(digest) AS digest", f"sum({weight}) AS total", *sums))]
 
-    def two_bits(n: int, odd: int) -> str:
-        return f"sum(shiftright(four_{n}, {16 * odd}) & {0xFFFF0000FFFF}) AS two_{n}_{odd}"
-
-    line, digest = ("doc_id", "number", "length"), F.bit_xor("digest").alias("digest")
-    in_stretch = [over_words("weight_{0}") + " AS total", *map(four_bits, quarters)]
-    in_line = ["sum(total) AS total", *(two_bits(n, odd) for n in quarters for odd in (0, 1))]
+    line, row_weight = ("doc_id", "number", "length"), " + ".join(f"weight_{s}" for s in seats)
+    of_stretch = [f"votes_{n}" for n in range(2 * len(octets))]
     return (
-        _voters(docs, hashes=len(quarters[::16]))
+        _voters(docs)
+        .selectExpr("*", *more_hashes)
         .groupBy(*line, F.expr(f"start div {_STRETCH_WORDS}"))
-        .agg(digest, *map(F.expr, in_stretch))
+        .agg(*summed(row_weight, [*map(tallies, octets)], 8, 0x00FF00FF00FF00FF))
         .groupBy(*line)
-        .agg(digest, *map(F.expr, in_line))
+        .agg(*summed("total", of_stretch, 16, 0x0000FFFF0000FFFF))
     )
 
 
@@ -141,7 +143,7 @@ def _first_occurrences(votes: DataFrame, match: LineMatch) -> DataFrame:
     """Of lines with the same words the first ``line``, its ``length`` and SimHash ``blocks``."""
 
     def bit(n: int) -> str:
-        in_favour = f"shiftright(two_{n // 4}_{n % 2}, {n % 4 // 2 * 32}) & {0xFFFFFFFF}"
+        in_favour = f"shiftright(votes_{n // 2}, {n % 2 * 32}) & {0xFFFFFFFF}"
         return f"if(2 * ({in_favour}) > total, {1 << n % match.block_bits}, 0)"
 
     # As aggregates the blocks get a method each; together they are too long for the JIT compiler.
@@ -165,7 +167,7 @@ def _blocks(column: str, match: LineMatch) -> list[Column]:
 
 
 def _bucket_members(firsts: DataFrame, match: LineMatch) -> DataFrame:
-    """The lines of each ``bucket`` with several, and how much ``company`` each has in all.
+    """The lines of each ``bucket`` with a ``count`` of several, and their ``company`` in all.
 
     A line too short for a single edit is similar to no other, and enters no bucket.
     """
@@ -178,24 +180,24 @@ def _bucket_members(firsts: DataFrame, match: LineMatch) -> DataFrame:
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
     members = likely_among(entries, shared, ["bucket"]).join(shared, "bucket")
     company = F.sum("count").over(Window.partitionBy("line"))
-    return materialize(members.select("bucket", *firsts.columns, company.alias("company")))
+    return materialize(members.withColumn("company", company))
 
 
 def _links(firsts: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
     """Links, ``one`` to ``other``, that connect the same lines as all links would."""
     members = _bucket_members(firsts, match)
-    one, other = (
-        members.select("bucket", "company", F.struct(*firsts.columns).alias(side))
-        for side in ("one", "other")
-    )
+    whole = F.struct(*firsts.columns)
     # The line with most company is typical of its group, not one that fell in by chance.
-    pivots = one.groupBy("bucket").agg(F.max(F.struct("company", "one"))["one"].alias("one"))
-    spokes = materialize(lookup(other, pivots, ["bucket"]).where("one.line != other.line"))
+    pivot = F.max(F.struct("company", whole.alias("one")))["one"].alias("one")
+    others = members.select("bucket", "count", whole.alias("other"))
+    spokes = lookup(others, members.groupBy("bucket").agg(pivot), ["bucket"])
+    spokes = materialize(spokes.where("one.line != other.line"))
     direct = materialize(_verified(spokes, docs, match))
 
-    is_linked = (spokes["one.line"] == direct["one"]) & (spokes["other.line"] == direct["other"])
-    strays = materialize(spokes.join(direct, is_linked, "left_anti").select("bucket", "other"))
-    rest = strays.toDF("bucket", "one").join(spokes.select("bucket", "other"), "bucket")
+    crowded = spokes.where("count > 2")
+    is_linked = (crowded["one.line"] == direct["one"]) & (crowded["other.line"] == direct["other"])
+    strays = materialize(crowded.join(direct, is_linked, "left_anti").select("bucket", "other"))
+    rest = strays.toDF("bucket", "one").join(crowded.select("bucket", "other"), "bucket")
     rest = rest.where(F.expr("one.line != other.line") & _is_first_meeting(match))
     return direct.union(_verified(rest, docs, match))
 
@@ -228,12 +230,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
     lines = likely_among(_lines(holders), wanted, ["line"])
     spelt = materialize(lines.withColumn("raw", _one_character_per_word(_words("raw"))))
     both = close.join(spelt.toDF("one", "ones"), "one").join(spelt.toDF("other", "others"), "other")
-    allowed = _allowed_edits("length(ones)", "length(others)", match)
-    return both.where(f"levenshtein(ones, others, {allowed}) >= 0").select("one", "other")
+    allowed = _allowed_edits("length(ones) - 2", "length(others) - 2", match)
+    # Most pairs differ in a word or two, which a narrow band of the comparison already shows.
+    bands = (f"levenshtein(ones, others, {n}) >= 0" for n in (f"least({allowed}, 2)", allowed))
+    return both.where(" OR ".join(bands)).select("one", "other")
 
 
 def _one_character_per_word(words: Column) -> Column:
-    """Hash each word to one of a million characters, so that ``levenshtein`` counts words."""
+    """Hash the :func:`_words` to a million characters, so that ``levenshtein`` counts words."""
 
     def code_point(word: Column) -> Column:
         return F.lpad(F.hex(F.pmod(F.xxhash64(word), 2**20) + _FIRST_ASTRAL_CODE_POINT), 8, "0")
@@ -266,7 +270,7 @@ def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     )
     return (
         docs.select("doc_id", F.struct("*").alias("row"))
-        .join(kept, "doc_id", "left")
+        .join(kept.hint("shuffle_hash"), "doc_id", "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("kept", F.sort_array(numbers))
         .select(row.alias("row"))

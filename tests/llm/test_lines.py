@@ -17,13 +17,18 @@ from tests.support import assert_rows
 
 
 def simhash(words, match):
-    """The blocks of a line, with each word hashed as Spark's ``xxhash64(n, word)`` does."""
-    seeds = [xxhash.xxh64_intdigest(n.to_bytes(4, "little"), 42) for n in range(3)]
-    hashes = [[xxhash.xxh64_intdigest(word, seed) for seed in seeds] for word in words]
+    """The blocks of a line, from the same bits of Spark's ``xxhash64`` as the operator takes."""
+
+    def hash_bit(word, n):
+        hashed = xxhash.xxh64_intdigest(word, 42)
+        if n >= 64:
+            seed = xxhash.xxh64_intdigest((n // 64).to_bytes(4, "little"), 42)
+            hashed = xxhash.xxh64_intdigest(hashed.to_bytes(8, "little"), seed)
+        byte = (0, 4, 2, 6, 1, 5, 3, 7)[n % 8]
+        return hashed >> (8 * byte + n % 64 // 8) & 1
 
     def bit(n):
-        votes = (own[n // 64] >> (n % 64 // 4 + n % 4 * 16) & 1 for own in hashes)
-        return sum(len(word) * (2 * vote - 1) for word, vote in zip(words, votes)) > 0
+        return sum(len(word) * (2 * hash_bit(word, n) - 1) for word in words) > 0
 
     size = match.block_bits
     return [[bit(block * size + n) for n in range(size)] for block in range(match.blocks)]
