@@ -113,7 +113,7 @@ class CorrectedHours:
     def _step(self, raw_updates: DataFrame, version: int) -> None:
         contributions, totals = self._contributions.at(version), self._totals.at(version)
         new = merge_updates(contributions, self._placed(changes.type_entry_updates(raw_updates)))
-        old = contributions.rows_for(new.select(*contributions.address))
+        old = contributions.rows_for(new.select(*contributions.keys))
         change = materialize(_summed(_counted(new, sign=1).union(_counted(old, sign=-1))))
         revised = _summed(totals.rows_for(change.select(*_DAY_KEYS)).unionByName(change))
         totals.merge(revised.withColumn(REMOVED, F.col("entries") == 0))

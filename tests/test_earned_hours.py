@@ -93,7 +93,8 @@ def test_each_dropped_row_names_its_rule(spark, example_data):
 def test_dropped_rows_are_quarantined_with_their_raw_fields(spark, example_data, tmp_path):
     raw_entries = read_table(spark, example_data, "time_entries")
     outcomes = audits.with_outcome(raw_entries, load_plans(spark, example_data))
-    quarantined = audits.quarantine_uncounted(outcomes, str(tmp_path)).read()
+    stored = audits.store_outcomes(outcomes, str(tmp_path))
+    quarantined = stored.where(stored.outcome != audits.COUNTED)
     assert_rows(quarantined.drop("outcome"), raw_entries.where("src_seq IN (4, 9) OR src_seq > 15"))
 
 
@@ -103,7 +104,7 @@ def test_a_strict_refresh_checks_even_unused_plan_rows_and_publishes_nothing(spa
     store = FolderStore(spark, str(tmp_path))
     with pytest.raises(UnreadableFieldError, match="unit_cost"):
         reports.refresh_report(entries, plans, store, strict=True)
-    assert not store.table.exists()
+    assert not any(tmp_path.iterdir())
 
 
 def test_missing_values_affect_only_their_own_slice(spark, shop):
