@@ -23,8 +23,11 @@ from makeready.workspace import materialize
 
 _WORD_CHARACTER = r"\p{javaLetterOrDigit}\p{M}"
 _FIRST_ASTRAL_CODE_POINT = 0x10000
+# From 1 to 15, by the square of a word's length. Short words are common to all lines, and with
+# more weight they would pull unrelated fingerprints together.
+_WEIGHT = "coalesce(get(array(0L, 1, 1, 2, 3, 4, 6, 7, 10, 12), octet_length({})), 15)"
 # The votes of a row fit into 7 bits, and those of a stretch into 15.
-_GREATEST_WEIGHT, _WORDS_PER_ROW, _STRETCH_WORDS = 15, 8, 2048
+_WORDS_PER_ROW, _STRETCH_WORDS = 8, 2048
 
 
 @dataclass(frozen=True)
@@ -96,7 +99,7 @@ def _voters(docs: DataFrame) -> DataFrame:
     """
     seats = range(_WORDS_PER_ROW)
     starts = f"if(length > 0, sequence(1, length, {_WORDS_PER_ROW}), NULL)"
-    weights = (f"least(octet_length(word_{s}), {_GREATEST_WEIGHT}L) AS weight_{s}" for s in seats)
+    weights = (_WEIGHT.format(f"word_{s}") + f" AS weight_{s}" for s in seats)
     return (
         _lines(docs.repartition("doc_id"))
         .select("line.*", _words("raw").alias("words"))
@@ -111,8 +114,8 @@ def _voters(docs: DataFrame) -> DataFrame:
 def _votes(docs: DataFrame, match: LineMatch) -> DataFrame:
     """Each line that has words, with their ``digest``, their ``total`` weight and their votes.
 
-    A word votes with the weight of its length for the bits that are set in its hash. Tallies lie
-    side by side in one integer: eight for a row, four for a stretch of rows and two for a line.
+    A word votes with its weight for the bits that are set in its hash. Tallies lie side by side in
+    one integer: eight for a row, four for a stretch of rows and two for a line.
     """
     seats, octets = range(_WORDS_PER_ROW), range((match.blocks * match.block_bits + 7) // 8)
     further = product(seats, range(1, octets[-1] // 8 + 1))

@@ -1,4 +1,5 @@
 from itertools import combinations
+from math import ceil
 from random import Random
 
 import pytest
@@ -28,7 +29,7 @@ def simhash(words, match):
         return hashed >> (8 * byte + n % 64 // 8) & 1
 
     def bit(n):
-        return sum(len(word) * (2 * hash_bit(word, n) - 1) for word in words) > 0
+        return sum(ceil(len(word) ** 2 / 7) * (2 * hash_bit(word, n) - 1) for word in words) > 0
 
     size = match.block_bits
     return [[bit(block * size + n) for n in range(size)] for block in range(match.blocks)]
