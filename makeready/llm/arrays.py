@@ -28,6 +28,8 @@ def in_chunks(
             room -= ends[-1]
     if waiting:
         yield pa.concat_batches(waiting)
+    # A worker outlives its task, and would keep what the chunks needed while the JVM runs on.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
