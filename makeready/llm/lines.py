@@ -1,15 +1,19 @@
 """Remove repeated and nearly repeated lines from a corpus.
 
-Distinct normalised lines get a SimHash fingerprint, cut into blocks. Fingerprints that differ in
-few bits must agree in some whole blocks (Manku et al., 2007), so lines meet in buckets keyed on
-pairs of blocks. Those that meet are verified by edit similarity, and of each connected group
-only the first occurrence stays.
+Distinct normalised lines get a SimHash fingerprint of several blocks. The projection is sparse:
+each word votes in just one block, chosen by its hash, so an edit can disturb two blocks at most.
+By the pigeonhole principle near repeats then agree in whole blocks (Manku et al., 2007), however
+short they are, and meet in buckets keyed on pairs of blocks. Those that meet are verified by edit
+similarity, and of each connected group only the first occurrence stays.
 
 A bucket is not expanded into all of its pairs. Its lines are compared with one pivot. Those that
-match it are connected already, so only the others need comparing with the rest of the bucket.
+match it are connected already, and by the triangle inequality only near misses can link with them.
+So each pivot takes a whole family out of the bucket, and just the leftovers meet pair by pair.
 """
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,39 +26,50 @@ from makeready.operators.joins import lookup
 from makeready.workspace import materialize
 
 _WORD_CHARACTER = r"\p{javaLetterOrDigit}\p{M}"
-_FIRST_ASTRAL_CODE_POINT = 0x10000
+_FIVE_DIGIT_CODES = range(0x10000, 0x100000)
 # From 1 to 15, by the square of a word's length. Short words are common to all lines, and with
 # more weight they would pull unrelated fingerprints together.
 _WEIGHT = "coalesce(get(array(0L, 1, 1, 2, 3, 4, 6, 7, 10, 12), octet_length({})), 15)"
 # The votes of a row fit into 7 bits, and those of a stretch into 15.
 _WORDS_PER_ROW, _STRETCH_WORDS = 8, 2048
+# New pivots are drawn while lines have so many bucket mates, and the last ones saved this share of
+# the pairs. Neither changes the result.
+_MATES_WORTH_A_PIVOT, _LEAST_SAVING = 32, 0.1
 
 
 @dataclass(frozen=True)
 class LineMatch:
     """When two different lines link: their fingerprints meet, and their words are similar.
 
-    Fingerprints meet if they agree in two whole blocks and differ in at most ``max_distance``
-    bits. That is certain within ``blocks - 2`` bits, and ever less likely beyond.
+    Fingerprints meet if they agree in two whole blocks that hold enough weight. Two blocks are
+    certain to agree where the lines differ in at most ``blocks - 2`` words, counting a replaced
+    word and its replacement. Beyond that it is ever less likely.
 
     Attributes:
         similarity: The least value of 1 - edits / words of the longer line, where an edit
             inserts, deletes or replaces one word.
         blocks: Blocks in a fingerprint. More find more links, and put a line in more buckets.
         block_bits: Bits in a block. Buckets fill by chance once the distinct lines number more
-            than ``4 ** block_bits``, so raise it with the corpus: 20 suits 100 TB.
-        max_distance: The most bits in which fingerprints may differ.
+            than ``4 ** block_bits``, so raise it with the corpus: 23 suits 100 TB.
+        min_weight: What the words of two blocks must weigh, in both lines, for their agreement to
+            count; a word weighs from 1 to 15 by its length. Unrelated lines agree all the time
+            in blocks that hold nothing, or only "of" and "the".
     """
 
     similarity: float = 0.8
-    blocks: int = 5
-    block_bits: int = 14
-    max_distance: int = 12
+    blocks: int = 4
+    block_bits: int = 15
+    min_weight: int = 24
 
     def __post_init__(self) -> None:
         if not (0 < self.similarity <= 1 and 2 <= self.blocks <= 16 and 1 <= self.block_bits <= 28):
             raise ValueError("need a similarity in (0, 1], 2 to 16 blocks and 1 to 28 bits in each")
 
+    @property
+    def octets(self) -> int:
+        """Groups of eight tallies in a block, which has one for its weight and one for each bit."""
+        return self.block_bits // 8 + 1
+
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """Replace each ``text`` by its kept lines, and add or replace ``n_lines`` and ``n_removed``.
@@ -92,160 +107,202 @@ def _has_words(line: Column) -> Column:
     return line.rlike(f"[{_WORD_CHARACTER}]")
 
 
-def _voters(docs: DataFrame) -> DataFrame:
-    """The words of each line as weights and hashes, several to a row so that few rows are summed.
+def _voters(docs: DataFrame, match: LineMatch) -> DataFrame:
+    """The words of each line as hashes and weights, several to a row so that few rows are summed.
 
-    A document's rows share a partition, so they are grouped by line without a shuffle.
+    A word's ``weights`` have four bits for each block, and are 0 for all blocks but its own. Its
+    hash is odd, so that the first tally of a block sums all of its weight. A document's rows share
+    a partition, so they are grouped by line without a shuffle.
     """
+
+    def weights(seat: int) -> str:
+        own_block = f"shiftright(int(shiftrightunsigned(hash_{seat}, 60)) * {match.blocks}, 4)"
+        weight = _WEIGHT.format(f"word_{seat}")
+        return f"shiftleft({weight}, shiftleft({own_block}, 2)) AS weights_{seat}"
+
     seats = range(_WORDS_PER_ROW)
     starts = f"if(length > 0, sequence(1, length, {_WORDS_PER_ROW}), NULL)"
-    weights = (_WEIGHT.format(f"word_{s}") + f" AS weight_{s}" for s in seats)
     return (
         _lines(docs.repartition("doc_id"))
         .select("line.*", _words("raw").alias("words"))
         .withColumn("length", F.size("words") - 2)
         .withColumn("start", F.explode(F.expr(starts)))
         .selectExpr("*", *(f"coalesce(get(words, start + {s}), '') AS word_{s}" for s in seats))
-        .selectExpr("*", *weights, *(f"xxhash64(word_{s}) AS hash_{s}_0" for s in seats))
-        .withColumn("digest", F.xxhash64("start", *(f"hash_{s}_0" for s in seats)))
+        .selectExpr("*", *(f"xxhash64(word_{s}) | 1 AS hash_{s}" for s in seats))
+        .selectExpr("*", *map(weights, seats))
+        .withColumn("digest", F.xxhash64("start", *(f"hash_{s}" for s in seats)))
     )
 
 
 def _votes(docs: DataFrame, match: LineMatch) -> DataFrame:
-    """Each line that has words, with their ``digest``, their ``total`` weight and their votes.
+    """Each line that has words, with their ``digest`` and their votes, block after block.
 
     A word votes with its weight for the bits that are set in its hash. Tallies lie side by side in
     one integer: eight for a row, four for a stretch of rows and two for a line.
     """
-    seats, octets = range(_WORDS_PER_ROW), range((match.blocks * match.block_bits + 7) // 8)
-    further = product(seats, range(1, octets[-1] // 8 + 1))
-    more_hashes = (f"xxhash64({n}, hash_{s}_0) AS hash_{s}_{n}" for s, n in further)
 
-    def tallies(n: int) -> str:
-        in_favour = f"shiftright(hash_{{0}}_{n // 8}, {n % 8}) & {0x0101010101010101}"
-        return " + ".join(map(f"weight_{{0}} * ({in_favour})".format, seats))
+    def tallies(block: int, octet: int) -> str:
+        weight = f"shiftright(weights_{{0}}, {4 * block}) & 15"
+        in_favour = f"shiftright(hash_{{0}}, {octet}) & {0x0101010101010101}"
+        return " + ".join(map(f"({weight}) * ({in_favour})".format, range(_WORDS_PER_ROW)))
 
-    def summed(weight: str, packed: list[str], width: int, mask: int) -> list[Column]:
+    def summed(packed: list[str], width: int, mask: int) -> list[Column]:
         halves = (f"shiftright({one}, {shift}) & {mask}" for one in packed for shift in (0, width))
         sums = (f"sum({half}) AS votes_{n}" for n, half in enumerate(halves))
-        return [*map(F.expr, ("bit_xor(digest) AS digest", f"sum({weight}) AS total", *sums))]
+        return [*map(F.expr, ("bit_xor(digest) AS digest", *sums))]
 
-    line, row_weight = ("doc_id", "number", "length"), " + ".join(f"weight_{s}" for s in seats)
-    of_stretch = [f"votes_{n}" for n in range(2 * len(octets))]
+    line = ("doc_id", "number", "length")
+    of_row = [tallies(*at) for at in product(range(match.blocks), range(match.octets))]
+    of_stretch = [f"votes_{n}" for n in range(2 * len(of_row))]
     return (
-        _voters(docs)
-        .selectExpr("*", *more_hashes)
+        _voters(docs, match)
         .groupBy(*line, F.expr(f"start div {_STRETCH_WORDS}"))
-        .agg(*summed(row_weight, [*map(tallies, octets)], 8, 0x00FF00FF00FF00FF))
+        .agg(*summed(of_row, 8, 0x00FF00FF00FF00FF))
         .groupBy(*line)
-        .agg(*summed("total", of_stretch, 16, 0x0000FFFF0000FFFF))
+        .agg(*summed(of_stretch, 16, 0x0000FFFF0000FFFF))
     )
 
 
 def _first_occurrences(votes: DataFrame, match: LineMatch) -> DataFrame:
     """Of lines with the same words the first ``line``, its ``length`` and SimHash ``blocks``."""
 
-    def bit(n: int) -> str:
-        in_favour = f"shiftright(votes_{n // 2}, {n % 2 * 32}) & {0xFFFFFFFF}"
-        return f"if(2 * ({in_favour}) > total, {1 << n % match.block_bits}, 0)"
+    def tally(block: int, n: int) -> str:
+        n += 8 * match.octets * block
+        return f"(shiftright(votes_{n // 2}, {n % 2 * 32}) & {0xFFFFFFFF})"
 
-    # As aggregates the blocks get a method each; together they are too long for the JIT compiler.
-    def block(n: int) -> Column:
-        bits = map(bit, range(n * match.block_bits, (n + 1) * match.block_bits))
-        return F.min(F.expr(" | ".join(bits))).alias(f"block_{n}")
+    fields = {}
+    for block in range(match.blocks):
+        total, *in_favour = (tally(block, n) for n in range(match.block_bits + 1))
+        bits = (f"if(2 * {ayes} > {total}, {1 << n}, 0)" for n, ayes in enumerate(in_favour))
+        fields[f"bits_{block}"] = " | ".join(bits)
+        fields[f"weight_{block}"] = f"int(least({total}, {match.min_weight}))"
 
-    names = [f"block_{n}" for n in range(match.blocks)]
+    # As aggregates the fields get a method each; together they are too long for the JIT compiler.
+    aggregates = (F.min(F.expr(value)).alias(name) for name, value in fields.items())
     first = F.struct(F.min("doc_id").alias("doc_id"), F.min_by("number", "doc_id").alias("number"))
     return (
         votes.groupBy("doc_id", "digest", "length")
-        .agg(F.min("number").alias("number"), *map(block, range(match.blocks)))
-        .groupBy("digest", "length", *names)
+        .agg(F.min("number").alias("number"), *aggregates)
+        .groupBy("digest", "length", *fields)
         .agg(first.alias("line"))
-        .select("line", "length", F.struct(*names).alias("blocks"))
+        .select("line", "length", F.struct(*fields).alias("blocks"))
     )
 
 
-def _blocks(column: str, match: LineMatch) -> list[Column]:
-    return [F.col(f"{column}.block_{n}").cast("long") for n in range(match.blocks)]
+def _buckets(blocks: Column, match: LineMatch) -> list[Column]:
+    """For each pair of blocks, the bucket that it names; null if it holds too little weight."""
+
+    def bucket(table: int, one: int, other: int) -> Column:
+        key = F.lit(table).cast("long")
+        for block in (one, other):
+            key = F.shiftleft(key, match.block_bits) + blocks[f"bits_{block}"]
+        return F.when(blocks[f"weight_{one}"] + blocks[f"weight_{other}"] >= match.min_weight, key)
+
+    return [bucket(n, *pair) for n, pair in enumerate(combinations(range(match.blocks), 2))]
 
 
 def _bucket_members(firsts: DataFrame, match: LineMatch) -> DataFrame:
-    """The lines of each ``bucket`` with a ``count`` of several, and their ``company`` in all.
+    """Each ``bucket`` of several lines, with each line as ``other`` and its ``company`` in all.
 
     A line too short for a single edit is similar to no other, and enters no bucket.
     """
-    keys = (
-        F.shiftleft(one + (table << match.block_bits), match.block_bits) + other
-        for table, (one, other) in enumerate(combinations(_blocks("blocks", match), 2))
-    )
-    editable = firsts.where(f"{_allowed_edits('length', 'length + 1', match)} > 0")
-    entries = editable.withColumn("bucket", F.explode(F.array(*keys)))
+    buckets = F.array(*_buckets(F.col("blocks"), match))
+    editable = firsts.where(f"{_edits(1 - match.similarity, 'length', 'length + 1')} > 0")
+    entries = editable.withColumn("bucket", F.explode(buckets)).where("bucket IS NOT NULL")
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
     members = likely_among(entries, shared, ["bucket"]).join(shared, "bucket")
     company = F.sum("count").over(Window.partitionBy("line"))
-    return materialize(members.withColumn("company", company))
+    whole = F.struct(*firsts.columns)
+    return materialize(members.select("bucket", company.alias("company"), whole.alias("other")))
 
 
 def _links(firsts: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
     """Links, ``one`` to ``other``, that connect the same lines as all links would."""
-    members = _bucket_members(firsts, match)
-    whole = F.struct(*firsts.columns)
+
+    def meetings(ones: DataFrame, others: DataFrame) -> DataFrame:
+        return ones.selectExpr("bucket", "other AS one").join(others["bucket", "other"], "bucket")
+
+    strays, links, unsettled, pairs_before = _bucket_members(firsts, match), [], [], math.inf
+    while True:
+        spokes = _against_pivots(strays, docs, match)
+        matched = spokes.where("is_link")
+        links.append(matched.select("one_line", "other_line"))
+        unsettled.append(meetings(spokes.where("NOT is_link"), matched))
+        strays = spokes.where("is_link IS NOT TRUE").select(strays.columns)
+        sizes = strays.groupBy("bucket").count()
+        lines, pairs = sizes.selectExpr("sum(count)", "sum(pow(count, 2))").first()
+        is_crowded = lines and pairs > _MATES_WORTH_A_PIVOT * lines
+        if not is_crowded or pairs > (1 - _LEAST_SAVING) * pairs_before:
+            break
+        pairs_before = pairs
+
+    unsettled.append(meetings(strays, strays).where("one.line < other.line"))
+    rest = reduce(DataFrame.union, unsettled).where(_is_first_meeting(match))
+    links.append(_compared(rest, docs, match).where("is_link").drop("is_link"))
+    return reduce(DataFrame.union, links).toDF("one", "other")
+
+
+def _against_pivots(members: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
+    """All but the pivot of each bucket, with what :func:`_compared` says of them and the pivot."""
     # The line with most company is typical of its group, not one that fell in by chance.
-    pivot = F.max(F.struct("company", whole.alias("one")))["one"].alias("one")
-    others = members.select("bucket", "count", whole.alias("other"))
-    spokes = lookup(others, members.groupBy("bucket").agg(pivot), ["bucket"])
+    pivot = F.max(F.struct("company", "other"))["other"].alias("one")
+    spokes = lookup(members, members.groupBy("bucket").agg(pivot), ["bucket"])
+    spokes = spokes.withColumn("one", F.col("one").dropFields("blocks"))
     spokes = materialize(spokes.where("one.line != other.line"))
-    direct = materialize(_verified(spokes, docs, match))
-
-    crowded = spokes.where("count > 2")
-    is_linked = (crowded["one.line"] == direct["one"]) & (crowded["other.line"] == direct["other"])
-    strays = materialize(crowded.join(direct, is_linked, "left_anti").select("bucket", "other"))
-    rest = strays.toDF("bucket", "one").join(crowded.select("bucket", "other"), "bucket")
-    rest = rest.where(F.expr("one.line != other.line") & _is_first_meeting(match))
-    return direct.union(_verified(rest, docs, match))
-
-
-def _differences(match: LineMatch) -> list[Column]:
-    """For each block, the bits in which ``one`` and ``other`` differ."""
-    sides = (_blocks(f"{side}.blocks", match) for side in ("one", "other"))
-    return [one.bitwiseXOR(other) for one, other in zip(*sides)]
+    ends = spokes.selectExpr(*members.columns, "one.line AS one_line", "other.line AS other_line")
+    outcomes = materialize(_compared(spokes, docs, match))
+    return materialize(ends.join(outcomes, ["one_line", "other_line"], "left"))
 
 
 def _is_first_meeting(match: LineMatch) -> Column:
     """Whether this is the first bucket that a pair shares; every bucket settles all its pairs."""
-    agree = [bits == 0 for bits in _differences(match)]
-    tables = (F.when(a & b, table) for table, (a, b) in enumerate(combinations(agree, 2)))
-    return F.shiftright("bucket", 2 * match.block_bits) == F.coalesce(*tables)
+    ones, others = (_buckets(F.col(f"{side}.blocks"), match) for side in ("one", "other"))
+    return F.col("bucket") == F.coalesce(*(F.when(a == b, a) for a, b in zip(ones, others)))
 
 
-def _allowed_edits(one_length: str, other_length: str, match: LineMatch) -> str:
-    return f"int(greatest({one_length}, {other_length}) * {1 - match.similarity + 1e-12}D)"
+def _edits(share: float, one_length: str, other_length: str) -> str:
+    """How many edits make up this share of the longer line."""
+    return f"int(greatest({one_length}, {other_length}) * {min(share, 1) + 1e-12}D)"
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
-    """The pairs that are close in fingerprint and in words. Only their lines are read again."""
-    close = pairs.where(sum(map(F.bit_count, _differences(match))) <= match.max_distance).where(
-        f"abs(one.length - other.length) <= {_allowed_edits('one.length', 'other.length', match)}"
+def _compared(pairs: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
+    """Whether ``one_line`` and ``other_line`` link. Only the lines of these pairs are read again.
+
+    ``is_link`` is false for a near miss, where a third line could link with both. It is null, or
+    the pair is left out, if they are further apart.
+    """
+    allowed = 1 - match.similarity
+    reach = 2 * allowed / match.similarity
+    close = pairs.where(
+        f"abs(one.length - other.length) <= {_edits(reach, 'one.length', 'other.length')}"
     )
-    close = materialize(close.selectExpr("one.line AS one", "other.line AS other").distinct())
-    wanted = close.select(F.explode(F.array("one", "other")).alias("line"))
+    close = close.selectExpr("one.line AS one_line", "other.line AS other_line")
+    close = materialize(close.distinct())
+    wanted = close.select(F.explode(F.array("one_line", "other_line")).alias("line"))
     holders = likely_among(docs, wanted.select("line.doc_id"), ["doc_id"])
     lines = likely_among(_lines(holders), wanted, ["line"])
     spelt = materialize(lines.withColumn("raw", _one_character_per_word(_words("raw"))))
-    both = close.join(spelt.toDF("one", "ones"), "one").join(spelt.toDF("other", "others"), "other")
-    allowed = _allowed_edits("length(ones) - 2", "length(others) - 2", match)
+    both = close.join(spelt.toDF("one_line", "ones"), "one_line")
+    both = both.join(spelt.toDF("other_line", "others"), "other_line")
+
+    def within(edits: str) -> Column:
+        return F.expr(f"levenshtein(ones, others, {edits}) >= 0")
+
+    lengths = ("length(ones) - 2", "length(others) - 2")
+    linking = _edits(allowed, *lengths)
     # Most pairs differ in a word or two, which a narrow band of the comparison already shows.
-    bands = (f"levenshtein(ones, others, {n}) >= 0" for n in (f"least({allowed}, 2)", allowed))
-    return both.where(" OR ".join(bands)).select("one", "other")
+    is_link = F.when(within(f"least({linking}, 2)") | within(linking), True)
+    is_link = is_link.when(within(_edits(reach, *lengths)), False)
+    return both.select("one_line", "other_line", is_link.alias("is_link"))
 
 
 def _one_character_per_word(words: Column) -> Column:
     """Hash the :func:`_words` to a million characters, so that ``levenshtein`` counts words."""
 
     def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), 2**20) + _FIRST_ASTRAL_CODE_POINT), 8, "0")
+        return F.hex(F.pmod(F.xxhash64(word), len(_FIVE_DIGIT_CODES)) + _FIVE_DIGIT_CODES.start)
 
-    digits = F.array_join(F.transform(words, code_point), "")
+    digits = F.concat(F.lit("000"), F.array_join(F.transform(words, code_point), "000"))
     return F.decode(F.unhex(digits), "UTF-32")
 
 

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 import xxhash
 
+from makeready.llm import lines as line_dedup
 from makeready.llm.lines import LineMatch, dedup_lines, deduplicated_lines
 from tests.llm.texts import (
     assert_native,
@@ -18,21 +19,21 @@ from tests.support import assert_rows
 
 
 def simhash(words, match):
-    """The blocks of a line, from the same bits of Spark's ``xxhash64`` as the operator takes."""
+    """Each block's bits and weight, from the same bits of ``xxhash64`` as the operator takes."""
+    tallies, weights = [[0] * match.block_bits for _ in range(match.blocks)], [0] * match.blocks
+    for word in words:
+        hashed, weight = xxhash.xxh64_intdigest(word, 42), ceil(len(word) ** 2 / 7)
+        block = (hashed >> 60) * match.blocks // 16
+        weights[block] += weight
+        for n in range(1, match.block_bits + 1):
+            byte = (0, 4, 2, 6, 1, 5, 3, 7)[n % 8]
+            tallies[block][n - 1] += weight if hashed >> (8 * byte + n // 8) & 1 else -weight
+    return [([tally > 0 for tally in block], weight) for block, weight in zip(tallies, weights)]
 
-    def hash_bit(word, n):
-        hashed = xxhash.xxh64_intdigest(word, 42)
-        if n >= 64:
-            seed = xxhash.xxh64_intdigest((n // 64).to_bytes(4, "little"), 42)
-            hashed = xxhash.xxh64_intdigest(hashed.to_bytes(8, "little"), seed)
-        byte = (0, 4, 2, 6, 1, 5, 3, 7)[n % 8]
-        return hashed >> (8 * byte + n % 64 // 8) & 1
 
-    def bit(n):
-        return sum(ceil(len(word) ** 2 / 7) * (2 * hash_bit(word, n) - 1) for word in words) > 0
-
-    size = match.block_bits
-    return [[bit(block * size + n) for n in range(size)] for block in range(match.blocks)]
+def buckets(words, match):
+    pairs = combinations(simhash(words, match), 2)
+    return {(n, *a, *b) for n, ((a, x), (b, y)) in enumerate(pairs) if x + y >= match.min_weight}
 
 
 def edit_distance(one, other):
@@ -50,12 +51,11 @@ def by_all_pairs(texts, match):
         for doc_id, text in enumerate(texts)
         for number, line in enumerate(text.split("\n"))
     }
-    prints = {place: simhash(words, match) for place, words in lines.items()}
+    entered = {place: buckets(words, match) for place, words in lines.items()}
 
     def is_link(a, b):
-        differing = [sum(x != y for x, y in zip(*pair)) for pair in zip(prints[a], prints[b])]
-        if differing.count(0) < 2 or sum(differing) > match.max_distance:
-            return False
+        if not entered[a] & entered[b]:
+            return lines[a] == lines[b]
         longer = max(len(lines[a]), len(lines[b]))
         return 1 - edit_distance(lines[a], lines[b]) / longer >= match.similarity - 1e-9
 
@@ -64,7 +64,7 @@ def by_all_pairs(texts, match):
     return [(n, "\n".join(line for own, line in kept if own == n)) for n in range(len(texts))]
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(0.9, 4, block_bits=3, max_distance=2)])
+@pytest.mark.parametrize("match", [LineMatch(), LineMatch(0.9, 5, block_bits=3, min_weight=40)])
 def test_kept_lines_equal_those_of_all_pairs(spark, match):
     random = Random(2)
     roots = [prose(random, words) for words in (10, 25, 40, 40)]
@@ -79,6 +79,35 @@ def test_kept_lines_equal_those_of_all_pairs(spark, match):
     assert sum(row.n_removed for row in result) > len(lines) - len(set(lines)) + 30
 
 
+@pytest.mark.parametrize(
+    ("match", "edits", "least_found"),
+    [(LineMatch(min_weight=0), 1, 1.0), (LineMatch(), 1, 0.95), (LineMatch(), 2, 0.8)],
+)
+def test_near_repeats_are_found_and_other_lines_stay(spark, match, edits, least_found):
+    random = Random(3)
+    lines = [prose(random, random.randint(5 * edits, 60)) for _ in range(300)]
+    repeats = [edited(random, line, edits) for line in lines]
+    docs = documents(spark, ["\n".join(lines), "\n".join(repeats)])
+    original, copy = sorted(dedup_lines(docs, match).collect())
+    assert original.n_removed == 0 and copy.n_removed >= least_found * len(lines)
+
+
+def test_two_large_families_in_the_same_buckets_do_not_meet_pair_by_pair(spark, monkeypatch):
+    random, compared, compare = Random(5), [], line_dedup._compared
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return compare(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_compared", counting)
+    forward = prose(random, 50)
+    backward = " ".join(reversed(forward.split()))
+    texts = [edited(random, root, 1) for _ in range(1000) for root in (forward, backward)]
+    kept = dedup_lines(documents(spark, texts)).where("n_removed = 0").collect()
+    assert sorted(row.doc_id for row in kept) == [0, 1]
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_odd_rows(spark):
     random = Random(4)
     long = prose(random, 20_000)
