@@ -32,6 +32,7 @@ _OTHER_UNITS = """
     mm cm m km inch inches foot feet ft mg g kg oz ml l sec min hr mph kph yen percent % $ € £ ¥
 """.upper().split()
 _UNITS = [*_COUNTED_UNITS, *(f"{unit}S" for unit in _COUNTED_UNITS), *_OTHER_UNITS]
+_IRREGULAR_PLURALS = {"INCHES": "INCH", "FEET": "FOOT"}
 
 # Words that owe their capital to opening a sentence.
 _OPENERS = """
@@ -57,11 +58,15 @@ def tokens(words: Column) -> Column:
     def token(spelling: Column, of_kind: int) -> Column:
         return F.shiftleft(F.xxhash64(spelling), 2).bitwiseOR(of_kind)
 
+    def singular(unit: Column) -> Column:
+        irregular = (F.when(unit == plural, one) for plural, one in _IRREGULAR_PLURALS.items())
+        return F.coalesce(*irregular, F.rtrim(unit, F.lit("S")))
+
     def typed(word: Column, upper: Column) -> Column:
         is_capitalised = upper.startswith(F.substring(word, 1, 1)) & (word != upper)
         return (
             F.when(upper.between("0", ":") | upper.isin(_NUMBER_WORDS), token(upper, NUMBER))
-            .when(upper.isin(_UNITS), token(F.rtrim(upper, F.lit("S")), UNIT))
+            .when(upper.isin(_UNITS), token(singular(upper), UNIT))
             .when(is_capitalised & ~upper.isin(_OPENERS), token(upper, NAME))
             .otherwise(token(upper, WORD))
         )

@@ -33,6 +33,8 @@ CASES = [
     ("filler " * 100_000 + WALK, [1], False),
     (QUESTION.format("Éloïse", 12, "km", "Raj", "Éloïse", 12, "km", "Éloïse"), [1], True),
     (OTHER_NUMBERS.upper(), [1], True),
+    (QUESTION.format("Cy", 1, "foot", "Di", "Cy", 9, "feet", "Cy"), [1], True),
+    (QUESTION.format("Cy", 9, "inches", "Di", "Cy", 1, "inch", "Cy"), [1], True),
     (WALK.replace("on the way", "on the very long way"), [1], False),
     (QUESTION.format("Cy", 5, "km", "Di", "Di", 5, "km", "Eve"), [], False),
     (QUESTION.format("Cy", 5, "km", "Cy", "Cy", 5, "km", "Cy"), [], False),
