@@ -33,7 +33,22 @@ def solve_by_conjugate_gradients(
         tolerance: The factor by which the residual must shrink.
         max_steps: After so many, ``ArithmeticError`` is raised.
     """
-    inverses = blocks.groupBy("block").applyInArrow(_inverted, _INVERSE_ROWS)
+
+    # Nested, so that it travels with its tasks and executors need not import this package.
+    def inverted(block: pa.Table) -> pa.Table:
+        names, columns = np.unique(block["unknown"].to_numpy(), return_inverse=True)
+        matrix = np.zeros((len(names), len(names)))
+        matrix[np.searchsorted(names, block["row"].to_numpy()), columns] = block["value"].to_numpy()
+        return pa.table(
+            {
+                "block": block["block"][: len(names)],
+                "unknown": names,
+                "place": np.arange(len(names)),
+                "inverse": list(np.linalg.inv(matrix)),
+            }
+        )
+
+    inverses = blocks.groupBy("block").applyInArrow(inverted, _INVERSE_ROWS)
     inverses, store = materialize(inverses), StepStore()
 
     def with_preconditioned(vector: DataFrame) -> DataFrame:
@@ -70,20 +85,6 @@ def solve_by_conjugate_gradients(
     raise ArithmeticError(f"no solution within {max_steps} steps")
 
 
-def _inverted(block: pa.Table) -> pa.Table:
-    names, columns = np.unique(block["unknown"].to_numpy(), return_inverse=True)
-    matrix = np.zeros((len(names), len(names)))
-    matrix[np.searchsorted(names, block["row"].to_numpy()), columns] = block["value"].to_numpy()
-    return pa.table(
-        {
-            "block": block["block"][: len(names)],
-            "unknown": names,
-            "place": np.arange(len(names)),
-            "inverse": list(np.linalg.inv(matrix)),
-        }
-    )
-
-
 def _times_inverse(value: str) -> Column:
     in_block = Window.partitionBy("block").orderBy("place")
     whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

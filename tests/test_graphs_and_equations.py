@@ -1,7 +1,11 @@
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from makeready.operators.equations import solve_by_conjugate_gradients
@@ -46,3 +50,18 @@ def test_conjugate_gradients_solve_a_system_or_say_that_they_did_not(spark):
     assert_rows(solve_by_conjugate_gradients(vector, multiply, blocks), expected)
     with pytest.raises(ArithmeticError):
         solve_by_conjugate_gradients(vector, multiply, blocks, max_steps=1)
+
+
+def test_the_solver_needs_no_package_on_the_executors(spark, monkeypatch):
+    sent, apply = [], GroupedData.applyInArrow
+
+    def noting(groups, function, schema):
+        sent.append(function)
+        return apply(groups, function, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", noting)
+    goals = frame(spark, "unknown string, value double", [("a", 2.0)])
+    blocks = goals.selectExpr("0L AS block", "unknown AS row", "unknown", "1D AS value")
+    assert_rows(solve_by_conjugate_gradients(goals, lambda vector: vector, blocks), [("a", 2.0)])
+    load = "import pickle, sys; sys.modules['makeready'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(sent[0]), check=True)
