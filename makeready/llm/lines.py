@@ -41,7 +41,7 @@ _MATES_WORTH_A_PIVOT, _LEAST_SAVING = 32, 0.1
 class LineMatch:
     """When two different lines link: their fingerprints meet, and their words are similar.
 
-    Fingerprints meet if they agree in two whole blocks that hold enough weight. Two blocks are
+    Fingerprints meet if they agree in two whole blocks. Two blocks are
     certain to agree where the lines differ in at most ``blocks - 2`` words, counting a replaced
     word and its replacement. Beyond that it is ever less likely.
 
@@ -51,15 +51,11 @@ class LineMatch:
         blocks: Blocks in a fingerprint. More find more links, and put a line in more buckets.
         block_bits: Bits in a block. Buckets fill by chance once the distinct lines number more
             than ``4 ** block_bits``, so raise it with the corpus: 23 suits 100 TB.
-        min_weight: What the words of two blocks must weigh, in both lines, for their agreement to
-            count; a word weighs from 1 to 15 by its length. Unrelated lines agree all the time
-            in blocks that hold nothing, or only "of" and "the".
     """
 
     similarity: float = 0.8
     blocks: int = 4
     block_bits: int = 15
-    min_weight: int = 24
 
     def __post_init__(self) -> None:
         if not (0 < self.similarity <= 1 and 2 <= self.blocks <= 16 and 1 <= self.block_bits <= 28):
@@ -175,7 +171,6 @@ def _first_occurrences(votes: DataFrame, match: LineMatch) -> DataFrame:
         total, *in_favour = (tally(block, n) for n in range(match.block_bits + 1))
         bits = (f"if(2 * {ayes} > {total}, {1 << n}, 0)" for n, ayes in enumerate(in_favour))
         fields[f"bits_{block}"] = " | ".join(bits)
-        fields[f"weight_{block}"] = f"int(least({total}, {match.min_weight}))"
 
     # As aggregates the fields get a method each; together they are too long for the JIT compiler.
     aggregates = (F.min(F.expr(value)).alias(name) for name, value in fields.items())
@@ -190,13 +185,13 @@ def _first_occurrences(votes: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _buckets(blocks: Column, match: LineMatch) -> list[Column]:
-    """For each pair of blocks, the bucket that it names; null if it holds too little weight."""
+    """For each pair of blocks, the bucket that it names."""
 
     def bucket(table: int, one: int, other: int) -> Column:
         key = F.lit(table).cast("long")
         for block in (one, other):
             key = F.shiftleft(key, match.block_bits) + blocks[f"bits_{block}"]
-        return F.when(blocks[f"weight_{one}"] + blocks[f"weight_{other}"] >= match.min_weight, key)
+        return key
 
     return [bucket(n, *pair) for n, pair in enumerate(combinations(range(match.blocks), 2))]
 

@@ -33,7 +33,7 @@ def simhash(words, match):
 
 def buckets(words, match):
     pairs = combinations(simhash(words, match), 2)
-    return {(n, *a, *b) for n, ((a, x), (b, y)) in enumerate(pairs) if x + y >= match.min_weight}
+    return {(n, *a, *b) for n, ((a, _), (b, _)) in enumerate(pairs)}
 
 
 def edit_distance(one, other):
@@ -64,7 +64,7 @@ def by_all_pairs(texts, match):
     return [(n, "\n".join(line for own, line in kept if own == n)) for n in range(len(texts))]
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(0.9, 5, block_bits=3, min_weight=40)])
+@pytest.mark.parametrize("match", [LineMatch(), LineMatch(0.9, 5, block_bits=3)])
 def test_kept_lines_equal_those_of_all_pairs(spark, match):
     random = Random(2)
     roots = [prose(random, words) for words in (10, 25, 40, 40)]
@@ -81,7 +81,7 @@ def test_kept_lines_equal_those_of_all_pairs(spark, match):
 
 @pytest.mark.parametrize(
     ("match", "edits", "least_found"),
-    [(LineMatch(min_weight=0), 1, 1.0), (LineMatch(), 1, 0.95), (LineMatch(), 2, 0.8)],
+    [(LineMatch(), 1, 1.0), (LineMatch(), 2, 0.8)],
 )
 def test_near_repeats_are_found_and_other_lines_stay(spark, match, edits, least_found):
     random = Random(3)
@@ -92,6 +92,13 @@ def test_near_repeats_are_found_and_other_lines_stay(spark, match, edits, least_
     assert original.n_removed == 0 and copy.n_removed >= least_found * len(lines)
 
 
+def test_short_lines_of_short_words_meet_their_near_repeats(spark):
+    lines = "it is up to us\nwe go on as we do\nso be it my boy\nas it is\nas it was"
+    repeats = "it is up to me\nwe go on as we all do\nso be it boy"
+    result = dedup_lines(documents(spark, [lines, repeats]))
+    assert_rows(result.select("doc_id", "text"), [(0, lines), (1, "")])
+
+
 def test_two_large_families_in_the_same_buckets_do_not_meet_pair_by_pair(spark, monkeypatch):
     random, compared, compare = Random(5), [], line_dedup._compared
 
