@@ -1,20 +1,19 @@
 """Remove repeated and nearly repeated lines from a corpus.
 
-Distinct normalised lines get a SimHash fingerprint of several blocks. The projection is sparse:
-each word votes in just one block, chosen by its hash, so an edit can disturb two blocks at most.
-By the pigeonhole principle near repeats then agree in whole blocks (Manku et al., 2007), however
-short they are, and meet in buckets keyed on pairs of blocks. Those that meet are verified by edit
+A line is cut into blocks of consecutive words, more of them than the edits that its length allows.
+An edit spoils one block at most, so by the pigeonhole principle every similar line that is no
+longer holds one of the blocks intact, and near the same place (Li et al., 2011). Lines meet in a
+bucket for each block, and no similar pair is missed. Those that meet are verified by edit
 similarity, and of each connected group only the first occurrence stays.
 
-A bucket is not expanded into all of its pairs. Its lines are compared with one pivot. Those that
-match it are connected already, and by the triangle inequality only near misses can link with them.
-So each pivot takes a whole family out of the bucket, and just the leftovers meet pair by pair.
+A crowded bucket is not expanded into all of its pairs. Its lines are compared with one pivot. Those
+that match it are connected already, and by the triangle inequality only near misses can link with
+them. So each pivot takes a whole family out of the bucket, and just the leftovers meet in pairs.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,15 +22,12 @@ from makeready.llm.selection import likely_among, one_row_per_id
 from makeready.llm.tables import read_corpus
 from makeready.operators.graphs import connected_components
 from makeready.operators.joins import lookup
-from makeready.workspace import materialize
+from makeready.workspace import materialize, scratch_folder, scratch_scope
 
 _WORD_CHARACTER = r"\p{javaLetterOrDigit}\p{M}"
 _FIVE_DIGIT_CODES = range(0x10000, 0x100000)
-# From 1 to 15, by the square of a word's length. Short words are common to all lines, and with
-# more weight they would pull unrelated fingerprints together.
-_WEIGHT = "coalesce(get(array(0L, 1, 1, 2, 3, 4, 6, 7, 10, 12), octet_length({})), 15)"
-# The votes of a row fit into 7 bits, and those of a stretch into 15.
-_WORDS_PER_ROW, _STRETCH_WORDS = 8, 2048
+# Unrelated lines seldom share so many words in a row. The result does not depend on it.
+_WIDEST_BLOCK = 4
 # New pivots are drawn while lines have so many bucket mates, and the last ones saved this share of
 # the pairs. Neither changes the result.
 _MATES_WORTH_A_PIVOT, _LEAST_SAVING = 32, 0.1
@@ -39,32 +35,18 @@ _MATES_WORTH_A_PIVOT, _LEAST_SAVING = 32, 0.1
 
 @dataclass(frozen=True)
 class LineMatch:
-    """When two different lines link: their fingerprints meet, and their words are similar.
-
-    Fingerprints meet if they agree in two whole blocks. Two blocks are
-    certain to agree where the lines differ in at most ``blocks - 2`` words, counting a replaced
-    word and its replacement. Beyond that it is ever less likely.
+    """When two different lines link.
 
     Attributes:
         similarity: The least value of 1 - edits / words of the longer line, where an edit
             inserts, deletes or replaces one word.
-        blocks: Blocks in a fingerprint. More find more links, and put a line in more buckets.
-        block_bits: Bits in a block. Buckets fill by chance once the distinct lines number more
-            than ``4 ** block_bits``, so raise it with the corpus: 23 suits 100 TB.
     """
 
     similarity: float = 0.8
-    blocks: int = 4
-    block_bits: int = 15
 
     def __post_init__(self) -> None:
-        if not (0 < self.similarity <= 1 and 2 <= self.blocks <= 16 and 1 <= self.block_bits <= 28):
-            raise ValueError("need a similarity in (0, 1], 2 to 16 blocks and 1 to 28 bits in each")
-
-    @property
-    def octets(self) -> int:
-        """Groups of eight tallies in a block, which has one for its weight and one for each bit."""
-        return self.block_bits // 8 + 1
+        if not 0 < self.similarity <= 1:
+            raise ValueError("need a similarity in (0, 1]")
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -78,9 +60,15 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """
     docs = one_row_per_id(docs)
     named = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    firsts = materialize(_first_occurrences(_votes(named, match), match))
-    surplus = connected_components(_links(firsts, named, match))
-    return _keep_lines(docs, _kept_numbers(firsts, surplus))
+    spark = docs.sparkSession
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        coded = materialize(_coded_lines(named, match))
+        firsts = coded.groupBy("digest", "length").agg(F.min("line").alias("line"))
+        firsts = materialize(firsts.select("line"))
+        surplus = connected_components(_links(_bucket_members(coded, firsts, match), coded, match))
+        _kept_numbers(firsts, surplus).write.parquet(folder, mode="append")
+    return _keep_lines(docs, spark.read.parquet(folder))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,126 +91,119 @@ def _has_words(line: Column) -> Column:
     return line.rlike(f"[{_WORD_CHARACTER}]")
 
 
-def _voters(docs: DataFrame, match: LineMatch) -> DataFrame:
-    """The words of each line as hashes and weights, several to a row so that few rows are summed.
+def _edits(share: float, length: Column) -> Column:
+    """How many edits make up this share of a line."""
+    return (length * (min(share, 1) + 1e-12)).cast("int")
 
-    A word's ``weights`` have four bits for each block, and are 0 for all blocks but its own. Its
-    hash is odd, so that the first tally of a block sums all of its weight. A document's rows share
-    a partition, so they are grouped by line without a shuffle.
-    """
 
-    def weights(seat: int) -> str:
-        own_block = f"shiftright(int(shiftrightunsigned(hash_{seat}, 60)) * {match.blocks}, 4)"
-        weight = _WEIGHT.format(f"word_{seat}")
-        return f"shiftleft({weight}, shiftleft({own_block}, 2)) AS weights_{seat}"
-
-    seats = range(_WORDS_PER_ROW)
-    starts = f"if(length > 0, sequence(1, length, {_WORDS_PER_ROW}), NULL)"
-    return (
-        _lines(docs.repartition("doc_id"))
-        .select("line.*", _words("raw").alias("words"))
-        .withColumn("length", F.size("words") - 2)
-        .withColumn("start", F.explode(F.expr(starts)))
-        .selectExpr("*", *(f"coalesce(get(words, start + {s}), '') AS word_{s}" for s in seats))
-        .selectExpr("*", *(f"xxhash64(word_{s}) | 1 AS hash_{s}" for s in seats))
-        .selectExpr("*", *map(weights, seats))
-        .withColumn("digest", F.xxhash64("start", *(f"hash_{s}" for s in seats)))
-    )
+def _block_width(length: Column, match: LineMatch) -> Column:
+    """The words in each block of a line; null if it is too short for a single edit."""
+    edits = _edits(1 - match.similarity, length)
+    return F.when(edits > 0, F.least((length / (edits + 1)).cast("int"), F.lit(_WIDEST_BLOCK)))
 
 
-def _votes(docs: DataFrame, match: LineMatch) -> DataFrame:
-    """Each line that has words, with their ``digest`` and their votes, block after block.
+def _coded_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
+    """Each ``line`` that has words, with their ``digest``, their ``codes`` and its ``length``.
 
-    A word votes with its weight for the bits that are set in its hash. Tallies lie side by side in
-    one integer: eight for a row, four for a stretch of rows and two for a line.
+    ``widths`` are those of its own blocks, and of any longer line that it could be similar to.
     """
 
-    def tallies(block: int, octet: int) -> str:
-        weight = f"shiftright(weights_{{0}}, {4 * block}) & 15"
-        in_favour = f"shiftright(hash_{{0}}, {octet}) & {0x0101010101010101}"
-        return " + ".join(map(f"({weight}) * ({in_favour})".format, range(_WORDS_PER_ROW)))
-
-    def summed(packed: list[str], width: int, mask: int) -> list[Column]:
-        halves = (f"shiftright({one}, {shift}) & {mask}" for one in packed for shift in (0, width))
-        sums = (f"sum({half}) AS votes_{n}" for n, half in enumerate(halves))
-        return [*map(F.expr, ("bit_xor(digest) AS digest", *sums))]
-
-    line = ("doc_id", "number", "length")
-    of_row = [tallies(*at) for at in product(range(match.blocks), range(match.octets))]
-    of_stretch = [f"votes_{n}" for n in range(2 * len(of_row))]
-    return (
-        _voters(docs, match)
-        .groupBy(*line, F.expr(f"start div {_STRETCH_WORDS}"))
-        .agg(*summed(of_row, 8, 0x00FF00FF00FF00FF))
-        .groupBy(*line)
-        .agg(*summed(of_stretch, 16, 0x0000FFFF0000FFFF))
+    def code(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), len(_FIVE_DIGIT_CODES)).cast("int")
+
+    length = F.size("words") - 2
+    # Up to a similarity of one half all blocks are single words, however long the other line is.
+    longest = (length / max(match.similarity - 1e-9, 0.5)).cast("int")
+    widths = F.transform(F.sequence(length, longest), lambda other: _block_width(other, match))
+    worded = _lines(docs).where(_has_words(F.col("raw"))).withColumn("words", _words("raw"))
+    return worded.select(
+        "line",
+        length.alias("length"),
+        F.xxhash64("words").alias("digest"),
+        F.slice(F.transform("words", code), 2, length).alias("codes"),
+        F.array_compact(F.array_distinct(widths)).alias("widths"),
     )
 
 
-def _first_occurrences(votes: DataFrame, match: LineMatch) -> DataFrame:
-    """Of lines with the same words the first ``line``, its ``length`` and SimHash ``blocks``."""
+def _runs(coded: DataFrame, step: Column) -> DataFrame:
+    """The ``start`` and ``bucket`` of a run of ``width`` words at every ``step`` of each line."""
+    start, width = F.col("start"), F.col("width")
+    last = F.col("length") - width
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, step))
+    words = (F.when(width > n, F.get("codes", start + n)) for n in range(_WIDEST_BLOCK))
+    return coded.withColumn("start", F.explode(starts)).withColumn("bucket", F.xxhash64(*words))
 
-    def tally(block: int, n: int) -> str:
-        n += 8 * match.octets * block
-        return f"(shiftright(votes_{n // 2}, {n % 2 * 32}) & {0xFFFFFFFF})"
 
-    fields = {}
-    for block in range(match.blocks):
-        total, *in_favour = (tally(block, n) for n in range(match.block_bits + 1))
-        bits = (f"if(2 * {ayes} > {total}, {1 << n}, 0)" for n, ayes in enumerate(in_favour))
-        fields[f"bits_{block}"] = " | ".join(bits)
+def _shared_runs(coded: DataFrame, match: LineMatch) -> DataFrame:
+    """The runs that are some line's block and occur again, with their ``count`` in the corpus.
 
-    # As aggregates the fields get a method each; together they are too long for the JIT compiler.
-    aggregates = (F.min(F.expr(value)).alias(name) for name, value in fields.items())
-    first = F.struct(F.min("doc_id").alias("doc_id"), F.min_by("number", "doc_id").alias("number"))
-    return (
-        votes.groupBy("doc_id", "digest", "length")
-        .agg(F.min("number").alias("number"), *aggregates)
-        .groupBy("digest", "length", *fields)
-        .agg(first.alias("line"))
-        .select("line", "length", F.struct(*fields).alias("blocks"))
+    Most runs occur once, so only their hashes are shuffled to find that out.
+    """
+    own_width = _block_width(F.col("length"), match)
+    blocks = _runs(coded.withColumn("width", own_width), F.col("width"))
+    runs = _runs(coded.withColumn("width", F.explode("widths")), F.lit(1))
+    is_block = own_width.eqNullSafe(F.col("width")) & (F.col("start") % F.col("width") == 0)
+    runs = runs.select("bucket", "line", "length", "start", is_block.alias("is_block"))
+    shared = materialize(
+        likely_among(runs, blocks, ["bucket"])
+        .select("bucket", "is_block")
+        .repartition("bucket")
+        .groupBy("bucket")
+        .agg(F.count("*").alias("count"), F.bool_or("is_block").alias("has_block"))
+        .where("has_block AND count > 1")
+        .drop("has_block")
     )
+    return likely_among(runs, shared, ["bucket"]).join(shared, "bucket")
 
 
-def _buckets(blocks: Column, match: LineMatch) -> list[Column]:
-    """For each pair of blocks, the bucket that it names."""
-
-    def bucket(table: int, one: int, other: int) -> Column:
-        key = F.lit(table).cast("long")
-        for block in (one, other):
-            key = F.shiftleft(key, match.block_bits) + blocks[f"bits_{block}"]
-        return key
-
-    return [bucket(n, *pair) for n, pair in enumerate(combinations(range(match.blocks), 2))]
-
+def _bucket_members(coded: DataFrame, firsts: DataFrame, match: LineMatch) -> DataFrame:
+    """Each ``bucket`` and its ``size``, with each line as ``other`` and its ``company`` in all.
 
-def _bucket_members(firsts: DataFrame, match: LineMatch) -> DataFrame:
-    """Each ``bucket`` of several lines, with each line as ``other`` and its ``company`` in all.
-
-    A line too short for a single edit is similar to no other, and enters no bucket.
+    A line holds the bucket's words from the start ``first`` to the start ``last``, and ``seeks``
+    its like there if they are one of its blocks. Any blocks will do that outnumber its edits, so
+    one with blocks to spare does not seek by the most common ones.
     """
-    buckets = F.array(*_buckets(F.col("blocks"), match))
-    editable = firsts.where(f"{_edits(1 - match.similarity, 'length', 'length + 1')} > 0")
-    entries = editable.withColumn("bucket", F.explode(buckets)).where("bucket IS NOT NULL")
-    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    members = likely_among(entries, shared, ["bucket"]).join(shared, "bucket")
-    company = F.sum("count").over(Window.partitionBy("line"))
-    whole = F.struct(*firsts.columns)
-    return materialize(members.select("bucket", company.alias("company"), whole.alias("other")))
+    length, of_line = F.col("length"), Window.partitionBy("line")
+    spare = F.floor(length / _block_width(length, match)) - _edits(1 - match.similarity, length) - 1
+    commoner = F.sum("blocks").over(of_line.orderBy(F.desc("count"), "bucket"))
+    seeks = ((F.col("blocks") > 0) & (commoner > spare)).alias("seeks")
+    members = materialize(
+        _shared_runs(coded, match)
+        .join(firsts, "line", "left_semi")
+        .groupBy("line", "length", "bucket", "count")
+        .agg(
+            F.count_if("is_block").alias("blocks"),
+            F.min("start").alias("first"),
+            F.max("start").alias("last"),
+        )
+        .select(
+            "bucket",
+            F.sum("count").over(of_line).alias("company"),
+            F.struct("line", "length", "first", "last", seeks).alias("other"),
+        )
+    )
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.bool_or("other.seeks").alias("is_sought")
+    )
+    sizes = sizes.where("is_sought AND size > 1").drop("is_sought")
+    return materialize(lookup(members, sizes, ["bucket"]))
 
 
-def _links(firsts: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
+def _links(members: DataFrame, coded: DataFrame, match: LineMatch) -> DataFrame:
     """Links, ``one`` to ``other``, that connect the same lines as all links would."""
 
     def meetings(ones: DataFrame, others: DataFrame) -> DataFrame:
-        return ones.selectExpr("bucket", "other AS one").join(others["bucket", "other"], "bucket")
-
-    strays, links, unsettled, pairs_before = _bucket_members(firsts, match), [], [], math.inf
-    while True:
-        spokes = _against_pivots(strays, docs, match)
-        matched = spokes.where("is_link")
+        seekers = ones.where("other.seeks").selectExpr("bucket", "other AS one")
+        return seekers.join(others["bucket", "other"], "bucket").where(_can_align(match))
+
+    is_large = F.col("size") > _MATES_WORTH_A_PIVOT
+    few, strays = members.where(~is_large), members.where(is_large)
+    links, unsettled, pairs_before = [], [meetings(few, few)], math.inf
+    while not strays.isEmpty():
+        spokes = _against_pivots(strays, coded, match)
+        matched, near_misses = spokes.where("is_link"), spokes.where("NOT is_link")
         links.append(matched.select("one_line", "other_line"))
-        unsettled.append(meetings(spokes.where("NOT is_link"), matched))
+        unsettled += [meetings(near_misses, matched), meetings(matched, near_misses)]
         strays = spokes.where("is_link IS NOT TRUE").select(strays.columns)
         sizes = strays.groupBy("bucket").count()
         lines, pairs = sizes.selectExpr("sum(count)", "sum(pow(count, 2))").first()
@@ -231,74 +212,75 @@ def _links(firsts: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
             break
         pairs_before = pairs
 
-    unsettled.append(meetings(strays, strays).where("one.line < other.line"))
-    rest = reduce(DataFrame.union, unsettled).where(_is_first_meeting(match))
-    links.append(_compared(rest, docs, match).where("is_link").drop("is_link"))
+    rest = _distinct_pairs(reduce(DataFrame.union, [*unsettled, meetings(strays, strays)]))
+    links.append(_compared(rest, coded, match).where("is_link").drop("is_link"))
     return reduce(DataFrame.union, links).toDF("one", "other")
 
 
-def _against_pivots(members: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
+def _can_align(match: LineMatch) -> Column:
+    """Whether ``one`` is the longer line, and its edits suffice to line up the bucket's words.
+
+    Moving them by a shift takes that many edits before them, and ``growth - shift`` after them.
+    """
+    one, other = F.col("one"), F.col("other")
+    growth, edits = other["length"] - one["length"], _edits(1 - match.similarity, one["length"])
+    return (
+        (growth.between(-edits, -1) | (growth == 0) & (one["line"] < other["line"]))
+        & (2 * (other["last"] - one["first"]) >= growth - edits)
+        & (2 * (other["first"] - one["last"]) <= growth + edits)
+    )
+
+
+def _against_pivots(members: DataFrame, coded: DataFrame, match: LineMatch) -> DataFrame:
     """All but the pivot of each bucket, with what :func:`_compared` says of them and the pivot."""
     # The line with most company is typical of its group, not one that fell in by chance.
     pivot = F.max(F.struct("company", "other"))["other"].alias("one")
     spokes = lookup(members, members.groupBy("bucket").agg(pivot), ["bucket"])
-    spokes = spokes.withColumn("one", F.col("one").dropFields("blocks"))
     spokes = materialize(spokes.where("one.line != other.line"))
     ends = spokes.selectExpr(*members.columns, "one.line AS one_line", "other.line AS other_line")
-    outcomes = materialize(_compared(spokes, docs, match))
+    reach = _reach(F.greatest("one.length", "other.length"), match)
+    close = spokes.where(F.expr("abs(one.length - other.length)") <= reach)
+    outcomes = materialize(_compared(_distinct_pairs(close), coded, match))
     return materialize(ends.join(outcomes, ["one_line", "other_line"], "left"))
 
 
-def _is_first_meeting(match: LineMatch) -> Column:
-    """Whether this is the first bucket that a pair shares; every bucket settles all its pairs."""
-    ones, others = (_buckets(F.col(f"{side}.blocks"), match) for side in ("one", "other"))
-    return F.col("bucket") == F.coalesce(*(F.when(a == b, a) for a, b in zip(ones, others)))
+def _reach(longer: Column, match: LineMatch) -> Column:
+    """The most edits between two lines that both link with a third."""
+    return _edits(2 * (1 - match.similarity) / match.similarity, longer)
 
 
-def _edits(share: float, one_length: str, other_length: str) -> str:
-    """How many edits make up this share of the longer line."""
-    return f"int(greatest({one_length}, {other_length}) * {min(share, 1) + 1e-12}D)"
+def _distinct_pairs(meetings: DataFrame) -> DataFrame:
+    return meetings.selectExpr("one.line AS one_line", "other.line AS other_line").distinct()
 
 
-def _compared(pairs: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
-    """Whether ``one_line`` and ``other_line`` link. Only the lines of these pairs are read again.
+def _compared(pairs: DataFrame, coded: DataFrame, match: LineMatch) -> DataFrame:
+    """Whether ``one_line`` and ``other_line`` link. Only the lines of these pairs are shuffled.
 
-    ``is_link`` is false for a near miss, where a third line could link with both. It is null, or
-    the pair is left out, if they are further apart.
+    ``is_link`` is false for a near miss, where a third line could link with both, and null if they
+    are further apart.
     """
-    allowed = 1 - match.similarity
-    reach = 2 * allowed / match.similarity
-    close = pairs.where(
-        f"abs(one.length - other.length) <= {_edits(reach, 'one.length', 'other.length')}"
-    )
-    close = close.selectExpr("one.line AS one_line", "other.line AS other_line")
-    close = materialize(close.distinct())
-    wanted = close.select(F.explode(F.array("one_line", "other_line")).alias("line"))
-    holders = likely_among(docs, wanted.select("line.doc_id"), ["doc_id"])
-    lines = likely_among(_lines(holders), wanted, ["line"])
-    spelt = materialize(lines.withColumn("raw", _one_character_per_word(_words("raw"))))
-    both = close.join(spelt.toDF("one_line", "ones"), "one_line")
+    pairs = materialize(pairs)
+    wanted = pairs.select(F.explode(F.array("one_line", "other_line")).alias("line"))
+    lines = likely_among(coded, wanted, ["line"])
+    spelt = materialize(lines.select("line", _one_character_per_word("codes").alias("spelling")))
+    both = pairs.join(spelt.toDF("one_line", "ones"), "one_line")
     both = both.join(spelt.toDF("other_line", "others"), "other_line")
 
-    def within(edits: str) -> Column:
-        return F.expr(f"levenshtein(ones, others, {edits}) >= 0")
+    def within(edits: Column) -> Column:
+        return F.call_function("levenshtein", F.col("ones"), F.col("others"), edits) >= 0
 
-    lengths = ("length(ones) - 2", "length(others) - 2")
-    linking = _edits(allowed, *lengths)
+    longer = F.greatest(F.length("ones"), F.length("others"))
+    linking = _edits(1 - match.similarity, longer)
     # Most pairs differ in a word or two, which a narrow band of the comparison already shows.
-    is_link = F.when(within(f"least({linking}, 2)") | within(linking), True)
-    is_link = is_link.when(within(_edits(reach, *lengths)), False)
+    is_link = F.when(within(F.least(linking, F.lit(2))) | within(linking), True)
+    is_link = is_link.when(within(_reach(longer, match)), False)
     return both.select("one_line", "other_line", is_link.alias("is_link"))
 
 
-def _one_character_per_word(words: Column) -> Column:
-    """Hash the :func:`_words` to a million characters, so that ``levenshtein`` counts words."""
-
-    def code_point(word: Column) -> Column:
-        return F.hex(F.pmod(F.xxhash64(word), len(_FIVE_DIGIT_CODES)) + _FIVE_DIGIT_CODES.start)
-
-    digits = F.concat(F.lit("000"), F.array_join(F.transform(words, code_point), "000"))
-    return F.decode(F.unhex(digits), "UTF-32")
+def _one_character_per_word(codes: str) -> Column:
+    """Spell the codes with a million characters, so that ``levenshtein`` counts words."""
+    points = F.transform(codes, lambda code: F.hex(code + _FIVE_DIGIT_CODES.start))
+    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(points, "000"))), "UTF-32")
 
 
 def _kept_numbers(firsts: DataFrame, surplus: DataFrame) -> DataFrame:

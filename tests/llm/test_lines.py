@@ -1,9 +1,8 @@
+from collections import Counter
 from itertools import combinations
-from math import ceil
 from random import Random
 
 import pytest
-import xxhash
 
 from makeready.llm import lines as line_dedup
 from makeready.llm.lines import LineMatch, dedup_lines, deduplicated_lines
@@ -18,24 +17,6 @@ from tests.llm.texts import (
 from tests.support import assert_rows
 
 
-def simhash(words, match):
-    """Each block's bits and weight, from the same bits of ``xxhash64`` as the operator takes."""
-    tallies, weights = [[0] * match.block_bits for _ in range(match.blocks)], [0] * match.blocks
-    for word in words:
-        hashed, weight = xxhash.xxh64_intdigest(word, 42), ceil(len(word) ** 2 / 7)
-        block = (hashed >> 60) * match.blocks // 16
-        weights[block] += weight
-        for n in range(1, match.block_bits + 1):
-            byte = (0, 4, 2, 6, 1, 5, 3, 7)[n % 8]
-            tallies[block][n - 1] += weight if hashed >> (8 * byte + n // 8) & 1 else -weight
-    return [([tally > 0 for tally in block], weight) for block, weight in zip(tallies, weights)]
-
-
-def buckets(words, match):
-    pairs = combinations(simhash(words, match), 2)
-    return {(n, *a, *b) for n, ((a, _), (b, _)) in enumerate(pairs)}
-
-
 def edit_distance(one, other):
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, 1):
@@ -51,12 +32,13 @@ def by_all_pairs(texts, match):
         for doc_id, text in enumerate(texts)
         for number, line in enumerate(text.split("\n"))
     }
-    entered = {place: buckets(words, match) for place, words in lines.items()}
+    bags = {place: Counter(words) for place, words in lines.items()}
 
     def is_link(a, b):
-        if not entered[a] & entered[b]:
-            return lines[a] == lines[b]
         longer = max(len(lines[a]), len(lines[b]))
+        # Each word that the other line lacks takes an edit.
+        if (bags[a] & bags[b]).total() / longer < match.similarity - 1e-9:
+            return False
         return 1 - edit_distance(lines[a], lines[b]) / longer >= match.similarity - 1e-9
 
     first = components(lines, [pair for pair in combinations(lines, 2) if is_link(*pair)])
@@ -64,7 +46,7 @@ def by_all_pairs(texts, match):
     return [(n, "\n".join(line for own, line in kept if own == n)) for n in range(len(texts))]
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(0.9, 5, block_bits=3)])
+@pytest.mark.parametrize("match", [LineMatch(), LineMatch(0.9)])
 def test_kept_lines_equal_those_of_all_pairs(spark, match):
     random = Random(2)
     roots = [prose(random, words) for words in (10, 25, 40, 40)]
@@ -79,17 +61,22 @@ def test_kept_lines_equal_those_of_all_pairs(spark, match):
     assert sum(row.n_removed for row in result) > len(lines) - len(set(lines)) + 30
 
 
-@pytest.mark.parametrize(
-    ("match", "edits", "least_found"),
-    [(LineMatch(), 1, 1.0), (LineMatch(), 2, 0.8)],
-)
-def test_near_repeats_are_found_and_other_lines_stay(spark, match, edits, least_found):
+@pytest.mark.parametrize("edits", [1, 2, 8])
+def test_near_repeats_are_found_and_other_lines_stay(spark, edits):
     random = Random(3)
     lines = [prose(random, random.randint(5 * edits, 60)) for _ in range(300)]
     repeats = [edited(random, line, edits) for line in lines]
     docs = documents(spark, ["\n".join(lines), "\n".join(repeats)])
-    original, copy = sorted(dedup_lines(docs, match).collect())
-    assert original.n_removed == 0 and copy.n_removed >= least_found * len(lines)
+    original, copy = sorted(dedup_lines(docs).collect())
+    assert original.n_removed == 0 and copy.n_removed == len(lines)
+
+
+@pytest.mark.parametrize(("match", "vocabulary"), [(LineMatch(), 4), (LineMatch(0.5), 40)])
+def test_lines_of_few_different_words_equal_all_pairs(spark, match, vocabulary):
+    random = Random(6)
+    texts = [prose(random, random.randint(1, 24), vocabulary) for _ in range(250)]
+    result = dedup_lines(documents(spark, texts), match)
+    assert_rows(result.select("doc_id", "text"), by_all_pairs(texts, match))
 
 
 def test_short_lines_of_short_words_meet_their_near_repeats(spark):
