@@ -28,18 +28,21 @@ class LeakRule:
     """When a document leaks an item.
 
     Attributes:
-        window: Tokens in a window, at least half of which must be no placeholders. A shorter
-            item is one window.
+        window: Tokens in a window. A shorter item is one window.
         min_tokens: How many of the item's tokens must be matched; all, for a shorter item.
         shortest_item: Items with fewer tokens would be found by chance, and are ignored.
         tied_slots: Kinds of slot in which a value that the item repeats must be replaced alike
             each time. Numbers are free by default, as they are often equal by coincidence.
+        min_literals: Windows of mostly placeholders fit any list of numbers or names. They count
+            where the item's whole template is found and has this many literal words, or a part of
+            it that has half a window of them.
     """
 
     window: int = 8
     min_tokens: int = 13
     shortest_item: int = 5
     tied_slots: tuple[int, ...] = (templates.NAME, templates.UNIT)
+    min_literals: int = 2
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -57,7 +60,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     sought = materialize(_item_windows(_windows(items, widths).where(F.col("width") == item_width)))
     present = likely_among(_windows(_tokenised(docs, "doc_id"), widths), sought, ["window"])
     hits = present.select(*_DOCUMENT, "window", "start", _in_window(templates.value).alias("found"))
-    alignments = _alignments(hits.join(sought, "window"))
+    alignments = _alignments(hits.join(sought, "window"), rule)
     return (
         alignments.where(_is_consistent(F.col("pairs"), rule.tied_slots))
         .select("*", F.inline("pairs"))
@@ -136,8 +139,11 @@ def _in_window(read: Callable[[Column], Column]) -> Column:
     return F.transform(F.slice("tokens", F.col("start") + 1, F.col("width")), read)
 
 
+def _literals(kinds: Column) -> Column:
+    return F.size(F.filter(kinds, lambda kind: ~kind.isin(*templates.PLACEHOLDERS)))
+
+
 def _item_windows(windows: DataFrame) -> DataFrame:
-    slots = F.size(F.filter("kind", lambda token: token.isin(*templates.PLACEHOLDERS)))
     return windows.select(
         "window",
         "level",
@@ -147,18 +153,30 @@ def _item_windows(windows: DataFrame) -> DataFrame:
         F.col("start").alias("item_start"),
         _in_window(_in_template).alias("kind"),
         _in_window(templates.value).alias("wanted"),
-    ).where(2 * slots <= F.size("kind"))
+    ).withColumn("stands_alone", 2 * _literals(F.col("kind")) >= F.size("kind"))
+
 
+def _alignments(hits: DataFrame, rule: LeakRule) -> DataFrame:
+    """Per shift, the ``pairs`` of a token of the item and the one found in its place.
 
-def _alignments(hits: DataFrame) -> DataFrame:
-    """Per shift, the ``pairs`` of a token of the item and the one found in its place."""
+    Windows of mostly placeholders only add to an alignment, and never spoil the rest of it.
+    """
+    every = F.col("every")
+    literals = _literals(every["kind"])
+    is_whole = (F.size(every) == F.col("item_tokens")) & (literals >= rule.min_literals)
+    all_count = (is_whole | (2 * literals >= rule.window)) & _is_consistent(every, rule.tied_slots)
     places = F.sequence("item_start", F.col("item_start") + F.size("kind") - 1).alias("place")
     pair = F.explode(F.arrays_zip(places, "kind", "wanted", "found"))
     return (
         hits.withColumn("shift", F.col("start") - F.col("item_start"))
         .withColumn("pair", pair)
         .groupBy(*_DOCUMENT, "item_id", "item_hash", "item_tokens", "level", "shift")
-        .agg(F.collect_set("pair").alias("pairs"))
+        .agg(
+            F.collect_set("pair").alias("every"),
+            F.collect_set(F.when(F.col("stands_alone"), F.col("pair"))).alias("pairs"),
+        )
+        .withColumn("pairs", F.when(all_count, every).otherwise(F.col("pairs")))
+        .drop("every")
     )
 
 

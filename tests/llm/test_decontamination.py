@@ -66,6 +66,27 @@ def test_leaks_are_told_from_lookalikes(flagged, number):
     assert row.contaminated == bool(items)
 
 
+def test_items_of_mostly_slots_are_found_with_other_values(spark):
+    series = "Find the mean of {} and then round it to the nearest whole number."
+    items = [
+        (1, "What is 15% of 80 dollars?"),
+        (2, series.format("1 2 3 4 5 6 7 8 9 10")),
+        (3, "Ann owes Bo 5 dollars, Bo owes Cy 7 dollars."),
+    ]
+    cases = [
+        ("Quiz: What is 20% of 50 dollars? Thanks!", [1]),
+        ("Find the mean of 11 12 13 14 15 16 17 18 19 20.", [2]),
+        ("Di owes Eve 2 euros, Eve owes Raj 9 euros.", [3]),
+        ("Di owes Eve 2 euros, Raj owes Di 9 euros.", []),
+        ("We kept 20% of 50 dollars.", []),
+        (" ".join(map(str, range(20, 40))), []),
+    ]
+    docs = documents(spark, [text for text, _ in cases])
+    rows = sorted(flag_leaks(docs, frame(spark, "item_id bigint, text string", items)).collect())
+    assert [row.item_ids for row in rows] == [leaked for _, leaked in cases]
+    assert all(row.reparameterised == row.contaminated for row in rows)
+
+
 def test_numbers_can_be_tied_too(spark, benchmark):
     texts = [QUESTION.format("Cy", 5, "km", "Di", "Cy", n, "km", "Cy") for n in (5, 6)]
     rule = LeakRule(tied_slots=templates.PLACEHOLDERS)
