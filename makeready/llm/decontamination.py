@@ -53,8 +53,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     slot was ``reparameterised``. Null and empty texts match nothing; repeated rows count once.
     """
     items = _tokenised(benchmark.select("item_id", "text").distinct(), "item_id")
-    items = materialize(items.where(F.size("tokens") >= rule.shortest_item))
-    item_width = F.least(F.size("tokens"), F.lit(rule.window))
+    items = items.withColumn("item_tokens", F.size("tokens"))
+    items = materialize(items.where(F.col("item_tokens") >= rule.shortest_item))
+    item_width = F.least("item_tokens", F.lit(rule.window))
     widths = [row[0] for row in items.select(item_width).distinct().collect()] or [rule.window]
 
     sought = materialize(_item_windows(_windows(items, widths).where(F.col("width") == item_width)))
@@ -117,7 +118,11 @@ def _tokenised(texts: DataFrame, key: str) -> DataFrame:
 
 
 def _windows(tokenised: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A row for every ``level``, ``width`` and ``start``, with the hash of that ``window``."""
+    """A row for every ``level``, ``width`` and ``start``, with the hash of that ``window``.
+
+    A row holds the window's own ``members`` and no other tokens. With all of them, a text whose
+    every window is a hit would take memory in the square of its length.
+    """
     start, width = F.col("start"), F.col("width")
     members = {f"at_{n}": F.when(width > n, F.get("tokens", start + n)) for n in range(max(widths))}
     template = (_in_template(F.col(member)) for member in members)
@@ -128,6 +133,8 @@ def _windows(tokenised: DataFrame, widths: Sequence[int]) -> DataFrame:
         .withColumns(members)
         .withColumn("level", F.explode(F.lit(_LEVELS)))
         .withColumn("window", F.xxhash64("level", *template))
+        .withColumn("members", F.array(*members))
+        .drop("tokens", *members)
     )
 
 
@@ -136,7 +143,7 @@ def _in_template(token: Column) -> Column:
 
 
 def _in_window(read: Callable[[Column], Column]) -> Column:
-    return F.transform(F.slice("tokens", F.col("start") + 1, F.col("width")), read)
+    return F.transform(F.slice("members", 1, F.col("width")), read)
 
 
 def _literals(kinds: Column) -> Column:
@@ -149,7 +156,7 @@ def _item_windows(windows: DataFrame) -> DataFrame:
         "level",
         "item_id",
         F.col("text_hash").alias("item_hash"),
-        F.size("tokens").alias("item_tokens"),
+        "item_tokens",
         F.col("start").alias("item_start"),
         _in_window(_in_template).alias("kind"),
         _in_window(templates.value).alias("wanted"),
@@ -167,8 +174,10 @@ def _alignments(hits: DataFrame, rule: LeakRule) -> DataFrame:
     all_count = (is_whole | (2 * literals >= rule.window)) & _is_consistent(every, rule.tied_slots)
     places = F.sequence("item_start", F.col("item_start") + F.size("kind") - 1).alias("place")
     pair = F.explode(F.arrays_zip(places, "kind", "wanted", "found"))
+    # The join scatters an alignment's windows. They are gathered before they grow into pairs.
     return (
-        hits.withColumn("shift", F.col("start") - F.col("item_start"))
+        hits.repartition(*_DOCUMENT, "item_id")
+        .withColumn("shift", F.col("start") - F.col("item_start"))
         .withColumn("pair", pair)
         .groupBy(*_DOCUMENT, "item_id", "item_hash", "item_tokens", "level", "shift")
         .agg(

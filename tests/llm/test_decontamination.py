@@ -87,6 +87,12 @@ def test_items_of_mostly_slots_are_found_with_other_values(spark):
     assert all(row.reparameterised == row.contaminated for row in rows)
 
 
+def test_long_texts_whose_every_window_is_a_hit_fit_in_memory(spark, benchmark):
+    texts = [f"{WALK} " * 800, " ".join(map(str, range(1000, 6000)))]
+    flags = flag_leaks(documents(spark, texts), benchmark)
+    assert_rows(flags.select("doc_id", "matched_tokens"), [(0, len(WALK.split())), (1, 0)])
+
+
 def test_numbers_can_be_tied_too(spark, benchmark):
     texts = [QUESTION.format("Cy", 5, "km", "Di", "Cy", n, "km", "Cy") for n in (5, 6)]
     rule = LeakRule(tied_slots=templates.PLACEHOLDERS)
