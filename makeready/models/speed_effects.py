@@ -6,6 +6,9 @@ with few runs toward the average.
 
 Given the presses' effects, an employee's is a shrunken mean of what they leave unexplained. That
 eliminates the employees, and leaves one equation per press.
+
+All joins are merge joins. Presses and employees grow with the log, and a broadcast would send them
+to the driver anew in each of the solver's steps.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,15 +49,15 @@ def fit_speed_effects(
 
     def beyond_employees(values: DataFrame) -> DataFrame:
         """For each press, the sum over its runs of what their employees do not account for."""
-        compared = lookup(values, shrunken_means(values), ["employee"])
+        compared = lookup(values, shrunken_means(values).hint("merge"), ["employee"])
         return compared.groupBy("unknown").agg(F.expr("sum(runs * (value - mean)) AS value"))
 
     solved = solve_by_conjugate_gradients(
         beyond_employees(cells),
-        lambda effects: beyond_employees(weights.join(effects, "unknown")),
+        lambda effects: beyond_employees(weights.join(effects.hint("merge"), "unknown")),
         _diagonal_blocks(weights, penalty, block_size),
     )
-    fitted = cells.join(solved, "unknown")
+    fitted = cells.join(solved.hint("merge"), "unknown")
     presses = fitted.groupBy("unknown").agg(F.sum("runs"), F.first("solution"))
     people = shrunken_means(fitted.withColumn("value", F.expr("value - solution")))
     effects = presses.select(F.lit("machine"), "*").union(people.select(F.lit("employee"), "*"))
@@ -73,7 +76,8 @@ def _diagonal_blocks(weights: DataFrame, penalty: float, size: int) -> DataFrame
     ranks = presses.ranked("unknown", few_groups=True)
     blocks = ranks.selectExpr("unknown", f"rank div {size} AS block")
     shrinkage = weights.groupBy("employee").agg((F.sum("runs") + penalty).alias("shrinkage"))
-    placed = materialize(lookup(weights, shrinkage, ["employee"]).join(blocks, "unknown"))
+    placed = lookup(weights, shrinkage.hint("merge"), ["employee"])
+    placed = materialize(placed.join(blocks.hint("merge"), "unknown"))
     rows = placed.selectExpr("block", "employee", "unknown AS row", "runs / shrinkage AS share")
     element = F.expr("sum(runs * (int(row = unknown) - share)) AS value")
     return rows.join(placed, ["block", "employee"]).groupBy("block", "row", "unknown").agg(element)

@@ -24,7 +24,8 @@ def solve_by_conjugate_gradients(
 
     Each block on the diagonal is inverted once, in a task, and serves as preconditioner. Steps
     then only have to settle what couples the blocks. After each, four sums leave the executors
-    and the files of the step before are released.
+    and the files of the step before are released. No vector is broadcast, as that would take it
+    through the driver in every step; ``multiply`` should see to the same.
 
     Args:
         goals: Each ``unknown``, a text, with its right-hand side as ``value``.
@@ -49,7 +50,7 @@ def solve_by_conjugate_gradients(
         )
 
     inverses = blocks.groupBy("block").applyInArrow(inverted, _INVERSE_ROWS)
-    inverses, store = materialize(inverses), StepStore()
+    inverses, store = materialize(inverses).hint("merge"), StepStore()
 
     def with_preconditioned(vector: DataFrame) -> DataFrame:
         return vector.join(inverses, "unknown").select("unknown", "value", _times_inverse("value"))
@@ -62,7 +63,8 @@ def solve_by_conjugate_gradients(
     small_enough = None
     for _ in range(max_steps):
         products = with_preconditioned(multiply(state.selectExpr("unknown", "direction AS value")))
-        state = store(state.join(products.toDF("unknown", "product", "scaled_product"), "unknown"))
+        products = products.toDF("unknown", "product", "scaled_product")
+        state = store(state.join(products.hint("merge"), "unknown"))
         error, curvature, overlap, energy = state.agg(
             total(F.expr("residual * scaled")),
             total(F.expr("direction * product")),

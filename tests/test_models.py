@@ -7,6 +7,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from makeready.models import bookings, entry_types, machine_days, month_end, speed_effects
@@ -178,6 +179,19 @@ def test_speed_effects_solve_the_penalised_regression(spark, odd_data, block_siz
     assert_rows(found, [(*m, members[m], math.exp(e)) for m, e in zip(members, effects)])
 
 
+def test_speed_effects_broadcast_nothing_in_the_steps_of_the_solver(spark, odd_data, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        if "direction" in writer._df.columns:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    speed_effects.employee_machine_effects(spark, odd_data)
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("runs", [0, 1])
 def test_speed_effects_of_hardly_any_runs(spark, shop, runs):
     found = speed_effects.employee_machine_effects(spark, shop(time_entries=[entry()] * runs))
