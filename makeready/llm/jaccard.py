@@ -15,17 +15,20 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from makeready.llm.arrays import ranges, runs
 from makeready.llm.selection import one_row_per_id, without
-from makeready.llm.shingles import shared_tokens, summarise_sets
+from makeready.llm.shingles import count_bins, lot_of, scrambled, shared_tokens, summarise_sets
 from makeready.llm.tables import read_corpus
 from makeready.operators.graphs import connected_components
 from makeready.operators.joins import lookup
 from makeready.workspace import materialize
 
 _MATRIX_COLUMNS = 2048
+# A token that no more pairs of a task hold is added to them one by one, not as a matrix column.
+_PAIRS_WORTH_A_COLUMN = 64
 
 
 @dataclass(frozen=True)
@@ -78,9 +81,10 @@ def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     )
     copies = sets.join(classes, sets["doc_id"] == classes["node"], "left_anti")
-    tokens = shared_tokens(without(docs, copies, ["doc_id"]), sets, join.width, join.bin_size)
-    tokens = tokens.withColumnRenamed("doc_id", "node").join(classes.drop("digest"), "node")
-    members = _in_blocks(_with_prefixes(tokens, join), join)
+    distinct, bins = without(docs, copies, ["doc_id"]), count_bins(sets, join.bin_size)
+    packets = shared_tokens(distinct, sets, join.width, join.bin_size, bins)
+    in_lots = classes.drop("digest").withColumn("lot", lot_of(F.col("node"), bins))
+    members = _in_blocks(_with_prefixes(packets, in_lots, join), join)
     links = materialize(_verify(members, _visits(members, join), join))
 
     components = connected_components(links.selectExpr("node AS one", "root AS other"))
@@ -107,39 +111,57 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(read_corpus(spark, data_dir), JaccardJoin(width=4, threshold=0.85))
 
 
-def _with_prefixes(tokens: DataFrame, join: JaccardJoin) -> DataFrame:
+def _with_prefixes(packets: DataFrame, classes: DataFrame, join: JaccardJoin) -> DataFrame:
     """One row for each set that shares enough to have a partner, with its tokens and ``anchor``.
 
     Bit ``k`` of a token's ``prefixes`` says that it is in the prefix under order ``k``. Unshared
     shingles come first in every order, so that is when the weight from it on reaches ``t * n``.
-    The anchor is the first of the most frequent prefix tokens, which near copies mostly agree on.
+
+    The anchor is the first token of the set's median frequency. That is the size of its family, so
+    even much edited copies mostly agree on it. Their prefixes hold only their edits, and would
+    scatter a large family over small blocks that all have to visit each other.
     """
     least, whole = join.ratio
-    own = Window.partitionBy("node")
-    band = F.floor(F.log2("frequency"))
-
-    def is_enough(weight: Column) -> Column:
-        return weight * whole >= F.col("size") * least
-
-    def prefix_bit(order: int) -> Column:
-        from_the_end = own.orderBy(-band, F.xxhash64(F.lit(order), "token").desc())
-        onward = from_the_end.rowsBetween(Window.unboundedPreceding, 0)
-        return is_enough(F.sum("weight").over(onward)).cast("int") * (1 << order)
-
-    rank = F.when(F.col("prefixes") % 2 == 1, F.struct(-band, F.xxhash64(F.lit(0), "token")))
-    return (
-        tokens.groupBy("node", "size", "copies", "token", "frequency")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("shared", F.sum("weight").over(own))
-        .where(is_enough(F.col("shared")))
-        .withColumn("prefixes", sum(map(prefix_bit, range(join.orders))))
-        .groupBy("node", "size", "copies")
-        .agg(
-            F.collect_list(F.struct("token", "weight", "prefixes")).alias("tokens"),
-            F.count("*").alias("n_tokens"),
-            F.min_by("token", rank).alias("anchor"),
+
+    def gather(lists: pa.Table, sets: pa.Table) -> pa.Table:
+        sets = sets.sort_by("node")
+        holders, tokens, frequencies, weights = (
+            pc.list_flatten(column).to_numpy() for column in lists.drop_columns("lot").columns
+        )
+        owners = np.searchsorted(sets["node"].to_numpy(), holders)
+        shared = np.bincount(owners, weights, len(sets)).astype(np.int64)
+        enough = sets["size"].to_numpy() * least
+
+        kept = np.flatnonzero((shared * whole >= enough)[owners])
+        kept = kept[np.lexsort((tokens[kept], owners[kept]))]
+        distinct = np.union1d(runs(owners[kept])[0], runs(tokens[kept])[0])
+        weights, kept = np.add.reduceat(weights[kept], distinct), kept[distinct]
+        owners, tokens, bands = owners[kept], tokens[kept], np.log2(frequencies[kept]).astype(int)
+
+        starts, counts = runs(owners)
+        ends = np.repeat(np.cumsum(shared[owners[starts]]), counts)
+        prefixes = np.zeros(len(tokens), np.int64)
+        for order in range(join.orders):
+            ranked = np.lexsort((scrambled(tokens + order), bands, owners))
+            onward = ends - np.cumsum(weights[ranked]) + weights[ranked]
+            prefixes[ranked] += (onward * whole >= enough[owners]) * (1 << order)
+
+        medians = starts + np.add.reduceat(2 * onward >= shared[owners], starts, dtype=int) - 1
+        band_starts = np.repeat(*runs(owners * 64 + bands[ranked]))
+        entries = pa.record_batch({"token": tokens, "weight": weights, "prefixes": prefixes})
+        offsets = np.append(starts, len(entries)).astype(np.int32)
+        return pa.table(
+            {
+                **{name: sets[name].take(owners[starts]) for name in ("node", "size", "copies")},
+                "tokens": pa.ListArray.from_arrays(offsets, entries.to_struct_array()),
+                "n_tokens": counts,
+                "anchor": tokens[ranked[band_starts[medians]]],
+            }
         )
-    )
+
+    entry = "struct<token: long, weight: long, prefixes: long>"
+    schema = f"node long, size long, copies long, tokens array<{entry}>, n_tokens long, anchor long"
+    return packets.groupBy("lot").cogroup(classes.groupBy("lot")).applyInArrow(gather, schema)
 
 
 def _load(join: JaccardJoin) -> Column:
@@ -215,8 +237,10 @@ def _links(sets: pa.Table, join: JaccardJoin) -> tuple[np.ndarray, np.ndarray]:
 
     def overlaps(left: np.ndarray, right: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """For each left and right row, the weight of the counted tokens that both hold."""
+        entries = owners[counted], tokens[counted], weights[counted]
+        totals, is_common = _rare_overlaps(left, right, *entries)
+        counted = counted[is_common]
         distinct, columns = np.unique(tokens[counted], return_inverse=True)
-        totals = np.zeros((len(left), len(right)))
         for first in range(0, len(distinct), _MATRIX_COLUMNS):
             here = columns // _MATRIX_COLUMNS == first // _MATRIX_COLUMNS
             matrix = np.zeros((len(sizes), min(_MATRIX_COLUMNS, len(distinct) - first)))
@@ -236,3 +260,23 @@ def _links(sets: pa.Table, join: JaccardJoin) -> tuple[np.ndarray, np.ndarray]:
     union = np.add.outer(sizes[left], sizes[right]) - common
     rows, columns = np.nonzero(candidates & (common * whole >= union * least))
     return left[rows], right[columns]
+
+
+def _rare_overlaps(
+    left: np.ndarray, right: np.ndarray, owners: np.ndarray, tokens: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of the rare tokens that each left and right row share, and which are not rare."""
+    distinct, columns = np.unique(tokens, return_inverse=True)
+    ours, theirs = (np.flatnonzero(np.isin(owners, side)) for side in (left, right))
+    theirs = theirs[np.argsort(columns[theirs])]
+    holders = np.bincount(columns[theirs], minlength=len(distinct))
+    pairs = holders * np.bincount(columns[ours], minlength=len(distinct))
+    is_common = pairs[columns] > _PAIRS_WORTH_A_COLUMN
+
+    ours = ours[~is_common[ours]]
+    counts = holders[columns[ours]]
+    theirs = theirs[ranges((np.cumsum(holders) - holders)[columns[ours]], counts)]
+    cells = np.repeat(np.searchsorted(left, owners[ours]) * len(right), counts)
+    cells += np.searchsorted(right, owners[theirs])
+    totals = np.bincount(cells, np.repeat(weights[ours], counts), len(left) * len(right))
+    return totals.astype(float).reshape(len(left), len(right)), is_common

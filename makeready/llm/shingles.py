@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from makeready.llm.arrays import in_chunks, ranges, runs, split_words
@@ -22,6 +22,7 @@ _RECURRING_IN_CHUNK = 4
 _MOST_SPREAD_SHINGLES = 1 << 18
 _SPREAD_FROM_SHARE_OF_BIN = 1 / 256
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_PRIME, _PRIMITIVE_ROOT = 2**31 - 1, 950706376
 
 
 def summarise_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -52,15 +53,28 @@ def summarise_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(summarise, schema)
 
 
-def shared_tokens(docs: DataFrame, sets: DataFrame, width: int, bin_size: int) -> DataFrame:
-    """Rows of ``doc_id``, ``token``, ``frequency`` and ``weight`` for all shingles held twice.
+def count_bins(sets: DataFrame, bin_size: int) -> int:
+    """How many bins of about ``bin_size`` the shingles of :func:`summarise_sets` fill."""
+    return (sets.agg(F.sum("n_shingles")).first()[0] or 0) // bin_size + 1
 
-    A token stands for ``weight`` shingles of ``frequency`` documents, and can take several rows
-    of a document. ``sets`` comes from :func:`summarise_sets`. Shingles are dealt by their hash
-    into bins of about ``bin_size``. The most frequent would overfill theirs; they are known to be
-    shared, so they are dealt by document, and their frequency is that seen in ``sets``.
+
+def lot_of(ids: Column | np.ndarray, lots: int) -> Column | np.ndarray:
+    """Deal ids into lots, by a hash that Spark and NumPy work out alike."""
+    return (ids % _PRIME + _PRIME) * _PRIMITIVE_ROOT % _PRIME % lots
+
+
+def shared_tokens(
+    docs: DataFrame, sets: DataFrame, width: int, bin_size: int, bins: int
+) -> DataFrame:
+    """Lists of ``holders``, ``tokens``, ``frequencies`` and ``weights`` of all shingles held twice.
+
+    A token stands for as many shingles as its weight, and a document can hold it several times.
+    The holders of a row are of one ``lot``, and there are as many lots as bins.
+
+    ``sets`` comes from :func:`summarise_sets`. Shingles are dealt by their hash into ``bins`` of
+    about ``bin_size``. The most frequent would overfill theirs; they are known to be shared, so
+    they are dealt by document, and their frequency is that seen in ``sets``.
     """
-    bins = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // bin_size + 1
     counted = sets.select(F.inline("recurring")).groupBy("hash").agg(F.sum("n").alias("n"))
     frequent = counted.where(F.col("n") >= bin_size * _SPREAD_FROM_SHARE_OF_BIN)
     frequent = frequent.orderBy(F.desc("n"), "hash").limit(_MOST_SPREAD_SHINGLES).toArrow()
@@ -70,19 +84,20 @@ def shared_tokens(docs: DataFrame, sets: DataFrame, width: int, bin_size: int) -
         places = pc.index_in(shingles, spread.value["hash"])
         return spread.value["n"].take(places).fill_null(0).to_numpy()
 
+    def packed(key: str, targets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(targets.astype(np.min_scalar_type(bins)), kind="stable")
+        starts, _ = runs(targets[order])
+        ends = np.append(starts, len(order)).astype(np.int32)
+        lists = {name: pa.ListArray.from_arrays(ends, own[order]) for name, own in columns.items()}
+        return pa.record_batch({key: targets[order[starts]], **lists})
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
             own = _shingle_sets(chunk["text"], width)
             shingles = np.concatenate(own)
             holders = np.repeat(chunk["doc_id"].to_numpy(), [len(one) for one in own])
-            targets = np.where(known_frequency(shingles) > 0, _scrambled(holders), shingles) % bins
-            order = np.argsort(targets.astype(np.min_scalar_type(bins)), kind="stable")
-            starts, _ = runs(targets[order])
-            packed = [
-                pa.ListArray.from_arrays([*starts, len(order)], values[order])
-                for values in (shingles, holders)
-            ]
-            yield pa.record_batch([targets[order[starts]], *packed], ["bin", "hashes", "holders"])
+            targets = np.where(known_frequency(shingles) > 0, scrambled(holders), shingles) % bins
+            yield packed("bin", targets, hashes=shingles, holders=holders)
 
     def merge(packets: pa.Table) -> pa.Table:
         shingles, holders = (pc.list_flatten(packets[c]).to_numpy() for c in ("hashes", "holders"))
@@ -90,19 +105,21 @@ def shared_tokens(docs: DataFrame, sets: DataFrame, width: int, bin_size: int) -
         shingles, holders = shingles[order], holders[order]
         starts, counts = runs(shingles)
         known = known_frequency(shingles[starts])
-        tokens = np.where(known > 0, shingles[starts], np.add.reduceat(_scrambled(holders), starts))
+        tokens = np.where(known > 0, shingles[starts], np.add.reduceat(scrambled(holders), starts))
         frequencies = np.where(known > 0, known, counts)
         shared = np.flatnonzero(frequencies > 1)
         _, firsts, weights = np.unique(tokens[shared], return_index=True, return_counts=True)
         chosen = shared[firsts]
-        facts = {"token": tokens[chosen], "frequency": frequencies[chosen], "weight": weights}
+        facts = {"tokens": tokens[chosen], "frequencies": frequencies[chosen], "weights": weights}
         facts = {name: np.repeat(values, counts[chosen]) for name, values in facts.items()}
-        return pa.table({"doc_id": holders[ranges(starts[chosen], counts[chosen])], **facts})
+        holders = holders[ranges(starts[chosen], counts[chosen])]
+        return pa.table(packed("lot", lot_of(holders, bins), holders=holders, **facts))
 
+    lists = (f"{name} array<long>" for name in ("holders", "tokens", "frequencies", "weights"))
     return (
         docs.mapInArrow(deal, "bin long, hashes array<long>, holders array<long>")
         .groupBy("bin")
-        .applyInArrow(merge, "doc_id long, token long, frequency long, weight long")
+        .applyInArrow(merge, ", ".join(["lot long", *lists]))
     )
 
 
@@ -122,7 +139,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _scrambled(ids: np.ndarray) -> np.ndarray:
+def scrambled(ids: np.ndarray) -> np.ndarray:
     """A hash of each id, such that sums over different sets of ids differ."""
     bits = ids.view(np.uint64) + _ODD_MULTIPLIER
     for shift in (32, 29, 32, 29):

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from makeready.llm import jaccard
 from makeready.llm.jaccard import JaccardJoin, drop_near_duplicates, jaccard_groups, similar_groups
 from makeready.llm.tables import read_corpus
 from tests.llm.texts import components, documents, edited, prose, with_clashing_columns, word
@@ -58,6 +59,24 @@ def test_groups_equal_those_of_all_pairs(spark, join, percent):
     assert_rows(groups, by_all_pairs(texts, join.width, percent))
 
 
+def test_a_family_of_much_edited_copies_is_not_shuffled_pair_by_pair(spark, monkeypatch):
+    random, sent, verify = Random(8), [], jaccard._verify
+
+    def counting(members, visits, join):
+        sent.append(members.join(visits, "block").count())
+        return verify(members, visits, join)
+
+    def shortened(share):
+        return " ".join(own for own in root if random.random() > share)
+
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    root = [word(number) for number in range(200)]
+    texts = {doc_id: shortened(random.uniform(0, 0.12)) for doc_id in range(500)}
+    groups = similar_groups(documents(spark, list(texts.items())), JaccardJoin(4, 0.85))
+    assert_rows(groups, by_all_pairs(texts, 4, 85))
+    assert sum(sent) < 5 * len(texts)
+
+
 def test_the_threshold_itself_links(spark):
     def words(first, count):
         return " ".join(map(word, range(first, first + count)))
