@@ -1,36 +1,51 @@
 """Remove repeated and nearly repeated lines from a corpus.
 
-A line is cut into blocks of consecutive words, more of them than the edits that its length allows.
-An edit spoils one block at most, so by the pigeonhole principle every similar line that is no
-longer holds one of the blocks intact, and near the same place (Li et al., 2011). Lines meet in a
-bucket for each block, and no similar pair is missed. Those that meet are verified by edit
-similarity, and of each connected group only the first occurrence stays.
+Each line names its rarest blocks of words, more of them than the edits that its length allows can
+spoil. By the pigeonhole principle two similar lines then name the same block (Xiao et al., 2008).
+Lines meet in a bucket for each block, and no similar pair is missed. Those that meet are verified
+by edit similarity, and of each connected group only the first occurrence stays.
 
 A crowded bucket is not expanded into all of its pairs. Its lines are compared with one pivot. Those
 that match it are connected already, and by the triangle inequality only near misses can link with
 them. So each pivot takes a whole family out of the bucket, and just the leftovers meet in pairs.
 """
 
+import json
 import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from makeready.llm.selection import likely_among, one_row_per_id
+from makeready.llm.selection import likely_among, one_row_per_id, without
 from makeready.llm.tables import read_corpus
 from makeready.operators.graphs import connected_components
 from makeready.operators.joins import lookup
-from makeready.workspace import materialize, scratch_folder, scratch_scope
+from makeready.workspace import materialize, scratch_folder, scratch_scope, short_lived_shuffles
 
 _WORD_CHARACTER = r"\p{javaLetterOrDigit}\p{M}"
 _FIVE_DIGIT_CODES = range(0x10000, 0x100000)
-# Unrelated lines seldom share so many words in a row. The result does not depend on it.
-_WIDEST_BLOCK = 4
+# None of the following changes the result.
+# Words are counted in so many slots, to tell the common ones from the rare.
+_WORD_SLOTS = 1 << 16
+# A block's key is a weighted sum of its words' ranks. Weights so alike sort rare blocks first.
+_WORD_WEIGHTS = (262147, 258127, 266293, 254161)
+# A line that allows no more edits than these is short: it has too few runs to avoid common ones.
+_FEW_EDITS = 3
+# Long lines are compared once they share so many runs, which a single phrase seldom gives them.
+_TELLING_RUNS = 6
+# What is common is estimated from one line in so many, and so many stock phrases are remembered.
+_LINES_PER_ESTIMATE, _STOCK_PHRASES = 16, 1 << 17
+_AFTER_ALL_KEYS = 1 << 50
 # New pivots are drawn while lines have so many bucket mates, and the last ones saved this share of
-# the pairs. Neither changes the result.
+# the pairs.
 _MATES_WORTH_A_PIVOT, _LEAST_SAVING = 32, 0.1
+# A near miss first meets so many of its pivot's family, and the others only if it stays apart.
+_ENVOYS = 128
 
 
 @dataclass(frozen=True)
@@ -62,11 +77,14 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     named = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     spark = docs.sparkSession
     folder = scratch_folder(spark)
-    with scratch_scope():
-        coded = materialize(_coded_lines(named, match))
-        firsts = coded.groupBy("digest", "length").agg(F.min("line").alias("line"))
-        firsts = materialize(firsts.select("line"))
-        surplus = connected_components(_links(_bucket_members(coded, firsts, match), coded, match))
+    with scratch_scope(), short_lived_shuffles(spark):
+        coded = materialize(_coded_lines(named))
+        firsts = materialize(
+            coded.groupBy("digest", "length")
+            .agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("copies"))
+            .select("first.*", "copies")
+        )
+        surplus = _surplus(_mates(coded, firsts, match), coded, firsts, match)
         _kept_numbers(firsts, surplus).write.parquet(folder, mode="append")
     return _keep_lines(docs, spark.read.parquet(folder))
 
@@ -78,7 +96,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lines(docs: DataFrame) -> DataFrame:
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    return split.select(F.struct("doc_id", "number").alias("line"), "raw")
+    return split.select(F.struct("doc_id", "number").alias("place"), "raw")
 
 
 def _words(line: str) -> Column:
@@ -96,115 +114,215 @@ def _edits(share: float, length: Column) -> Column:
     return (length * (min(share, 1) + 1e-12)).cast("int")
 
 
-def _block_width(length: Column, match: LineMatch) -> Column:
-    """The words in each block of a line; null if it is too short for a single edit."""
-    edits = _edits(1 - match.similarity, length)
-    return F.when(edits > 0, F.least((length / (edits + 1)).cast("int"), F.lit(_WIDEST_BLOCK)))
-
+def _shortest_with(edits: int, match: LineMatch) -> int:
+    """The least length of a line that allows so many edits."""
+    return math.ceil(edits / (1 - match.similarity + 1e-12))
 
-def _coded_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
-    """Each ``line`` that has words, with their ``digest``, their ``codes`` and its ``length``.
 
-    ``widths`` are those of its own blocks, and of any longer line that it could be similar to.
-    """
+def _coded_lines(docs: DataFrame) -> DataFrame:
+    """An id for each ``line`` with words, and its ``place``, ``length``, ``digest``, ``codes``."""
 
     def code(word: Column) -> Column:
         return F.pmod(F.xxhash64(word), len(_FIVE_DIGIT_CODES)).cast("int")
 
     length = F.size("words") - 2
-    # Up to a similarity of one half all blocks are single words, however long the other line is.
-    longest = (length / max(match.similarity - 1e-9, 0.5)).cast("int")
-    widths = F.transform(F.sequence(length, longest), lambda other: _block_width(other, match))
     worded = _lines(docs).where(_has_words(F.col("raw"))).withColumn("words", _words("raw"))
     return worded.select(
-        "line",
+        "place",
         length.alias("length"),
         F.xxhash64("words").alias("digest"),
         F.slice(F.transform("words", code), 2, length).alias("codes"),
-        F.array_compact(F.array_distinct(widths)).alias("widths"),
-    )
+    ).withColumn("line", F.monotonically_increasing_id())
+
+
+def _mates(coded: DataFrame, firsts: DataFrame, match: LineMatch) -> DataFrame:
+    """The :func:`_bucket_mates` among all ``firsts``.
+
+    Any order of blocks finds every similar pair, so an estimate of their rarity will do. Shorter
+    and longer lines take turns, which halves the shuffle files on disk at a time.
+    """
+    some = coded.where(F.col("digest") % _LINES_PER_ESTIMATE == 0)
+    some = materialize(some.selectExpr("digest AS line", "length", "codes"))
+    commonness = _commonness(some)
+    phrases = _stock_phrases(_blocks(some, commonness, [], match))
+
+    repeats = coded.join(firsts, "line", "left_anti")
+    lines, length = without(coded["line", "length", "codes"], repeats, ["line"]), F.col("length")
+    middle = F.lit(int(coded.agg(F.percentile(length, 0.5, length)).first()[0] or 0))
+    turns = length <= middle, length >= middle - _edits(1 - match.similarity, middle)
+    blocks = (_blocks(lines.where(turn), commonness, phrases, match) for turn in turns)
+    return reduce(DataFrame.union, (materialize(_bucket_mates(turn, match)) for turn in blocks))
+
+
+def _slot(code: Column) -> Column:
+    return code.bitwiseAND(_WORD_SLOTS - 1)
+
+
+def _commonness(coded: DataFrame) -> Column:
+    """A constant array that says how common the words of each slot are, on a logarithmic scale."""
+    slots = coded.select(F.explode("codes").alias("code")).groupBy(_slot(F.col("code"))).count()
+    counts = dict(slots.collect())
+    levels = (round(4 * math.log2(counts.get(slot, 1))) for slot in range(_WORD_SLOTS))
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
+
 
+def _stock_phrases(blocks: DataFrame) -> list[int]:
+    """The runs that most lines name, and that are thus common although their words are not."""
+    counts = blocks.where("bucket >= 0").repartition("bucket").distinct().groupBy("bucket").count()
+    commonest = counts.where("count > 1").orderBy(F.desc("count"), "bucket").limit(_STOCK_PHRASES)
+    return commonest.agg(F.collect_list("bucket")).first()[0]
 
-def _runs(coded: DataFrame, step: Column) -> DataFrame:
-    """The ``start`` and ``bucket`` of a run of ``width`` words at every ``step`` of each line."""
-    start, width = F.col("start"), F.col("width")
-    last = F.col("length") - width
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, step))
-    words = (F.when(width > n, F.get("codes", start + n)) for n in range(_WIDEST_BLOCK))
-    return coded.withColumn("start", F.explode(starts)).withColumn("bucket", F.xxhash64(*words))
 
+def _blocks(
+    lines: DataFrame, commonness: Column, phrases: Sequence[int], match: LineMatch
+) -> DataFrame:
+    """Each ``line`` and its ``length``, with the ``bucket`` of every block that it names."""
 
-def _shared_runs(coded: DataFrame, match: LineMatch) -> DataFrame:
-    """The runs that are some line's block and occur again, with their ``count`` in the corpus.
+    def rank(code: Column) -> Column:
+        return commonness[_slot(code)] * _FIVE_DIGIT_CODES.stop + code
 
-    Most runs occur once, so only their hashes are shuffled to find that out.
+    buckets = F.concat(_rarest_runs(phrases, match), _rarest_choices(match))
+    ranked = lines.withColumn("ranks", F.transform("codes", rank))
+    named = ranked.select("line", "length", buckets.alias("buckets"))
+    # A plain explode would have Spark work out the buckets twice, first to see if there are any.
+    return named.select(F.explode_outer("buckets").alias("bucket"), "line", "length").dropna()
+
+
+def _key(ranks: Iterable[Column]) -> Column:
+    return reduce(add, (rank * weight for rank, weight in zip(ranks, _WORD_WEIGHTS)))
+
+
+def _run_width(match: LineMatch) -> int:
+    """The most words in a run at which the edits spoil no more than three runs in five."""
+    widths = range(2, len(_WORD_WEIGHTS) + 1)
+    return max((width for width in widths if width * (1 - match.similarity) < 0.61), default=1)
+
+
+def _intact_runs(length: Column, match: LineMatch) -> Column:
+    """How many runs a line shares at least with a similar one, unless both are short.
+
+    An edit spoils as many runs as a run has words.
     """
-    own_width = _block_width(F.col("length"), match)
-    blocks = _runs(coded.withColumn("width", own_width), F.col("width"))
-    runs = _runs(coded.withColumn("width", F.explode("widths")), F.lit(1))
-    is_block = own_width.eqNullSafe(F.col("width")) & (F.col("start") % F.col("width") == 0)
-    runs = runs.select("bucket", "line", "length", "start", is_block.alias("is_block"))
-    shared = materialize(
-        likely_among(runs, blocks, ["bucket"])
-        .select("bucket", "is_block")
-        .repartition("bucket")
-        .groupBy("bucket")
-        .agg(F.count("*").alias("count"), F.bool_or("is_block").alias("has_block"))
-        .where("has_block AND count > 1")
-        .drop("has_block")
-    )
-    return likely_among(runs, shared, ["bucket"]).join(shared, "bucket")
+    width = _run_width(match)
+    longer = F.greatest(length, F.lit(_shortest_with(_FEW_EDITS + 1, match)))
+    return longer - width + 1 - _edits(width * (1 - match.similarity + 1e-12), longer)
+
+
+def _runs_to_share(length: Column, match: LineMatch) -> Column:
+    """How many of its intact runs a line is sure to name."""
+    third = (_intact_runs(length, match) / 3).cast("long")
+    return F.greatest(F.lit(1), F.least(third, F.lit(_TELLING_RUNS)))
+
+
+def _rarest_runs(phrases: Sequence[int], match: LineMatch) -> Column:
+    """The blocks by which a long line and its like meet: runs of words, stock phrases last."""
+    length, width = F.col("length"), _run_width(match)
+    slots = [[] for _ in range(len(phrases) + 1)]
+    for phrase in phrases:
+        slots[phrase % len(slots)].append(phrase)
+    known = F.from_json(F.lit(json.dumps(slots)), "array<array<long>>")
+
+    def run(start: Column) -> Column:
+        return _key(F.col("ranks")[start + n if n else start] for n in range(width))
+
+    def placed(key: Column) -> Column:
+        is_stock = F.array_contains(known[(key % len(slots)).cast("int")], key)
+        # Arrays that cannot hold null sort several times faster.
+        return F.coalesce(F.when(is_stock, key + _AFTER_ALL_KEYS), key, F.lit(0))
 
+    runs = F.transform(F.transform(F.sequence(F.lit(0), length - width), run), placed)
+    spare = _intact_runs(length, match) - _runs_to_share(length, match)
+    rarest = F.slice(F.sort_array(runs), 1, (length - width + 1 - spare).cast("int"))
+    shortest = _shortest_with(_FEW_EDITS + 1, match) - _FEW_EDITS - 1
+    return F.when(length >= shortest, rarest).otherwise(F.array())
 
-def _bucket_members(coded: DataFrame, firsts: DataFrame, match: LineMatch) -> DataFrame:
-    """Each ``bucket`` and its ``size``, with each line as ``other`` and its ``company`` in all.
 
-    A line holds the bucket's words from the start ``first`` to the start ``last``, and ``seeks``
-    its like there if they are one of its blocks. Any blocks will do that outnumber its edits, so
-    one with blocks to spare does not seek by the most common ones.
+def _rarest_choices(match: LineMatch) -> Column:
+    """The blocks by which short lines meet, as negative keys: choices among their rarest words.
+
+    A line leaves out as many of those words as it allows edits, in every way.
     """
-    length, of_line = F.col("length"), Window.partitionBy("line")
-    spare = F.floor(length / _block_width(length, match)) - _edits(1 - match.similarity, length) - 1
-    commoner = F.sum("blocks").over(of_line.orderBy(F.desc("count"), "bucket"))
-    seeks = ((F.col("blocks") > 0) & (commoner > spare)).alias("seeks")
-    members = materialize(
-        _shared_runs(coded, match)
-        .join(firsts, "line", "left_semi")
-        .groupBy("line", "length", "bucket", "count")
-        .agg(
-            F.count_if("is_block").alias("blocks"),
-            F.min("start").alias("first"),
-            F.max("start").alias("last"),
-        )
-        .select(
-            "bucket",
-            F.sum("count").over(of_line).alias("company"),
-            F.struct("line", "length", "first", "last", seeks).alias("other"),
+    length, shortest = F.col("length"), max(_shortest_with(1, match) - 1, 1)
+    edits, width = _edits(1 - match.similarity, length), min(shortest, len(_WORD_WEIGHTS))
+
+    def choices(ranks: Column) -> Column:
+        ways = sorted(map(list, combinations(range(width + _FEW_EDITS), width)), key=max)
+        needed = F.lit([math.comb(width + n, n) for n in range(_FEW_EDITS + 1)])[edits]
+        return F.transform(
+            F.slice(F.lit(ways), 1, needed),
+            lambda way: -1 - _key(F.get(ranks, way[n]) for n in range(width)),
         )
+
+    # Passing the sorted ranks through a lambda sorts them once, not for every choice.
+    rarest = F.flatten(F.transform(F.array(F.sort_array("ranks")), choices))
+    return F.when((length >= shortest) & (edits <= _FEW_EDITS), rarest).otherwise(F.array())
+
+
+def _bucket_mates(blocks: DataFrame, match: LineMatch) -> DataFrame:
+    """The lines ``one`` and ``other`` that meet in each ``bucket``, and its ``size``.
+
+    A crowded bucket only lists each of its lines as ``other``, and ``one`` is null there.
+    """
+    in_bucket, is_crowded = Window.partitionBy("bucket"), F.col("size") > _MATES_WORTH_A_PIVOT
+    return (
+        blocks.withColumn("size", F.count("*").over(in_bucket))
+        .where("size > 1")
+        .select("bucket", "size", F.struct("line", "length").alias("other"))
+        .withColumn("one", F.collect_list(F.when(~is_crowded, F.col("other"))).over(in_bucket))
+        .withColumn("one", F.explode_outer("one"))
+        .where(is_crowded | _can_link(match))
     )
-    sizes = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.bool_or("other.seeks").alias("is_sought")
+
+
+def _crowds(mates: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Each line of a crowded bucket once, with the ``times`` that it names the bucket.
+
+    ``size`` counts the lines of the bucket, and ``company`` is its mean over those of the line.
+    """
+    repeated = firsts.where("copies > 1").select("line", "copies")
+    return (
+        mates.where("one IS NULL")
+        .groupBy("bucket", "other")
+        .agg(F.count("*").alias("times"))
+        .withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+        .where("size > 1")
+        .withColumn("line", F.col("other.line"))
+        .join(repeated, "line", "left")
+        .withColumn("company", F.avg("size").over(Window.partitionBy("line")))
+        .drop("line")
     )
-    sizes = sizes.where("is_sought AND size > 1").drop("is_sought")
-    return materialize(lookup(members, sizes, ["bucket"]))
 
 
-def _links(members: DataFrame, coded: DataFrame, match: LineMatch) -> DataFrame:
-    """Links, ``one`` to ``other``, that connect the same lines as all links would."""
+def _surplus(mates: DataFrame, coded: DataFrame, firsts: DataFrame, match: LineMatch) -> DataFrame:
+    """The place, as ``node``, of each line that links connect with an earlier one."""
 
     def meetings(ones: DataFrame, others: DataFrame) -> DataFrame:
-        seekers = ones.where("other.seeks").selectExpr("bucket", "other AS one")
-        return seekers.join(others["bucket", "other"], "bucket").where(_can_align(match))
+        met = ones.selectExpr("bucket", "other AS one", "distance AS own").join(others, "bucket")
+        edits = _edits(1 - match.similarity, F.col("one.length"))
+        met = met.where(_can_link(match) & (F.expr("abs(own - distance)") <= edits))
+        return met.select("bucket", "one", "other", "times")
+
+    def links_among(met: Sequence[DataFrame]) -> DataFrame:
+        pairs = materialize(_met_often_enough(reduce(DataFrame.union, met), match))
+        ends = pairs.select(F.explode(F.array("one_line", "other_line")).alias("line"))
+        return _as_links(_compared(pairs, _spelt(coded, ends), match, False))
 
+    crowds = materialize(_crowds(mates, firsts)).withColumn("distance", F.lit(0))
     is_large = F.col("size") > _MATES_WORTH_A_PIVOT
-    few, strays = members.where(~is_large), members.where(is_large)
-    links, unsettled, pairs_before = [], [meetings(few, few)], math.inf
+    few, strays = crowds.where(~is_large), crowds.where(is_large)
+    spelt = _spelt(coded, strays.select("other.line"))
+    paired = mates.where("one IS NOT NULL").selectExpr("bucket", "one", "other", "1L AS times")
+    links, unsettled, postponed, pairs_before = [], [paired, meetings(few, few)], [], math.inf
     while not strays.isEmpty():
-        spokes = _against_pivots(strays, coded, match)
-        matched, near_misses = spokes.where("is_link"), spokes.where("NOT is_link")
-        links.append(matched.select("one_line", "other_line"))
-        unsettled += [meetings(near_misses, matched), meetings(matched, near_misses)]
-        strays = spokes.where("is_link IS NOT TRUE").select(strays.columns)
+        spokes = _against_pivots(strays.drop("distance"), spelt, match)
+        links.append(_as_links(spokes))
+        around = materialize(_around_pivots(spokes))
+        envoys, near_misses = around.where("is_link AND is_envoy"), around.where("NOT is_link")
+        unsettled += [meetings(near_misses, envoys), meetings(envoys, near_misses)]
+        if not (family := around.where("is_link AND NOT is_envoy")).isEmpty():
+            postponed.append((near_misses, family))
+        unmatched = spokes.where("is_link IS NOT TRUE")
+        strays = unmatched.withColumn("distance", F.lit(0)).select(strays.columns)
         sizes = strays.groupBy("bucket").count()
         lines, pairs = sizes.selectExpr("sum(count)", "sum(pow(count, 2))").first()
         is_crowded = lines and pairs > _MATES_WORTH_A_PIVOT * lines
@@ -212,36 +330,68 @@ def _links(members: DataFrame, coded: DataFrame, match: LineMatch) -> DataFrame:
             break
         pairs_before = pairs
 
-    rest = _distinct_pairs(reduce(DataFrame.union, [*unsettled, meetings(strays, strays)]))
-    links.append(_compared(rest, coded, match).where("is_link").drop("is_link"))
-    return reduce(DataFrame.union, links).toDF("one", "other")
+    links.append(links_among([*unsettled, meetings(strays, strays)]))
+    groups = connected_components(reduce(DataFrame.union, links))
+    unsettled = []
+    for near_misses, family in postponed:
+        apart = materialize(_still_apart(near_misses, groups))
+        unsettled += [meetings(apart, family), meetings(family, apart)]
+    if not unsettled or (late_links := materialize(links_among(unsettled))).isEmpty():
+        return groups
+    return connected_components(late_links.union(groups))
 
 
-def _can_align(match: LineMatch) -> Column:
-    """Whether ``one`` is the longer line, and its edits suffice to line up the bucket's words.
+def _as_links(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("is_link").select("places.*")
 
-    Moving them by a shift takes that many edits before them, and ``growth - shift`` after them.
-    """
+
+def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` whose two ``places`` are in different groups."""
+    for end in ("one", "other"):
+        placed = pairs.withColumn("node", F.col("places")[end]).join(groups, "node", "left")
+        group = F.coalesce("component", "node")
+        pairs = placed.withColumn(f"{end}_group", group).drop(*groups.columns)
+    return pairs.where("one_group != other_group").drop("one_group", "other_group")
+
+
+def _can_link(match: LineMatch) -> Column:
+    """Whether ``one`` is the longer line, and its edits make up for the difference in length."""
     one, other = F.col("one"), F.col("other")
-    growth, edits = other["length"] - one["length"], _edits(1 - match.similarity, one["length"])
-    return (
-        (growth.between(-edits, -1) | (growth == 0) & (one["line"] < other["line"]))
-        & (2 * (other["last"] - one["first"]) >= growth - edits)
-        & (2 * (other["first"] - one["last"]) <= growth + edits)
-    )
+    excess, edits = one["length"] - other["length"], _edits(1 - match.similarity, one["length"])
+    return excess.between(1, edits) | (excess == 0) & (edits > 0) & (one["line"] < other["line"])
+
 
+def _met_often_enough(meetings: DataFrame, match: LineMatch) -> DataFrame:
+    """The pairs that share a choice, or as many runs as similar lines must."""
+    ends = F.col("one.line").alias("one_line"), F.col("other.line").alias("other_line")
+    has_runs = F.sum("times") >= _runs_to_share(F.min("other.length"), match)
+    pairs = meetings.groupBy(*ends).agg(((F.min("bucket") < 0) | has_runs).alias("is_enough"))
+    return pairs.where("is_enough").drop("is_enough")
 
-def _against_pivots(members: DataFrame, coded: DataFrame, match: LineMatch) -> DataFrame:
+
+def _against_pivots(members: DataFrame, spelt: DataFrame, match: LineMatch) -> DataFrame:
     """All but the pivot of each bucket, with what :func:`_compared` says of them and the pivot."""
-    # The line with most company is typical of its group, not one that fell in by chance.
-    pivot = F.max(F.struct("company", "other"))["other"].alias("one")
+    # The line with most copies and company is typical of its group, and did not fall in by chance.
+    pivot = F.max(F.struct("copies", "company", "other"))["other"].alias("one")
     spokes = lookup(members, members.groupBy("bucket").agg(pivot), ["bucket"])
-    spokes = materialize(spokes.where("one.line != other.line"))
-    ends = spokes.selectExpr(*members.columns, "one.line AS one_line", "other.line AS other_line")
+    spokes = spokes.selectExpr("*", "one.line AS one_line", "other.line AS other_line")
+    spokes = materialize(spokes.where("one_line != other_line"))
     reach = _reach(F.greatest("one.length", "other.length"), match)
     close = spokes.where(F.expr("abs(one.length - other.length)") <= reach)
-    outcomes = materialize(_compared(_distinct_pairs(close), coded, match))
-    return materialize(ends.join(outcomes, ["one_line", "other_line"], "left"))
+    outcomes = _compared(close.select("one_line", "other_line").distinct(), spelt, match, True)
+    return materialize(spokes.drop("one").join(outcomes, ["one_line", "other_line"], "left"))
+
+
+def _around_pivots(spokes: DataFrame) -> DataFrame:
+    """The matches and near misses of each pivot.
+
+    Long lines of a family share most of their buckets, so they meet in one named after the pivot.
+    """
+    bucket = F.when(F.col("bucket") < 0, F.col("bucket")).otherwise(F.col("one_line"))
+    around = spokes.where("is_link IS NOT NULL").withColumn("bucket", bucket)
+    around = around.select("bucket", "other", "places", "distance", "is_link").distinct()
+    turn = F.row_number().over(Window.partitionBy("bucket", "is_link").orderBy(F.xxhash64("other")))
+    return around.withColumns({"times": F.lit(_TELLING_RUNS), "is_envoy": turn <= _ENVOYS})
 
 
 def _reach(longer: Column, match: LineMatch) -> Column:
@@ -249,32 +399,38 @@ def _reach(longer: Column, match: LineMatch) -> Column:
     return _edits(2 * (1 - match.similarity) / match.similarity, longer)
 
 
-def _distinct_pairs(meetings: DataFrame) -> DataFrame:
-    return meetings.selectExpr("one.line AS one_line", "other.line AS other_line").distinct()
+def _spelt(coded: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``place`` and ``spelling`` of each wanted ``line``, so that no others are shuffled."""
+    spelling = _one_character_per_word("codes").alias("spelling")
+    return materialize(likely_among(coded, wanted, ["line"]).select("line", "place", spelling))
 
 
-def _compared(pairs: DataFrame, coded: DataFrame, match: LineMatch) -> DataFrame:
-    """Whether ``one_line`` and ``other_line`` link. Only the lines of these pairs are shuffled.
+def _compared(pairs: DataFrame, spelt: DataFrame, match: LineMatch, near_misses: bool) -> DataFrame:
+    """Whether ``one_line`` and ``other_line`` link, with their ``places`` and edit ``distance``.
 
     ``is_link`` is false for a near miss, where a third line could link with both, and null if they
-    are further apart.
+    are further apart or ``near_misses`` are not asked for.
     """
-    pairs = materialize(pairs)
-    wanted = pairs.select(F.explode(F.array("one_line", "other_line")).alias("line"))
-    lines = likely_among(coded, wanted, ["line"])
-    spelt = materialize(lines.select("line", _one_character_per_word("codes").alias("spelling")))
-    both = pairs.join(spelt.toDF("one_line", "ones"), "one_line")
-    both = both.join(spelt.toDF("other_line", "others"), "other_line")
+    both = pairs.join(spelt.toDF("one_line", "one", "ones"), "one_line")
+    both = both.join(spelt.toDF("other_line", "other", "others"), "other_line")
 
     def within(edits: Column) -> Column:
-        return F.call_function("levenshtein", F.col("ones"), F.col("others"), edits) >= 0
+        distance = F.call_function("levenshtein", F.col("ones"), F.col("others"), edits)
+        return F.get(F.array_remove(F.array(distance), -1), 0)
 
     longer = F.greatest(F.length("ones"), F.length("others"))
     linking = _edits(1 - match.similarity, longer)
     # Most pairs differ in a word or two, which a narrow band of the comparison already shows.
-    is_link = F.when(within(F.least(linking, F.lit(2))) | within(linking), True)
-    is_link = is_link.when(within(_reach(longer, match)), False)
-    return both.select("one_line", "other_line", is_link.alias("is_link"))
+    bands = [F.least(linking, F.lit(2)), linking] + [_reach(longer, match)] * near_misses
+    distance = F.coalesce(*map(within, bands))
+    # Exploding the one value keeps Spark from working it out again for each use.
+    return both.withColumn("distance", F.explode(F.array(distance))).select(
+        "one_line",
+        "other_line",
+        F.struct("one", "other").alias("places"),
+        "distance",
+        (F.col("distance") <= linking).alias("is_link"),
+    )
 
 
 def _one_character_per_word(codes: str) -> Column:
@@ -285,7 +441,7 @@ def _one_character_per_word(codes: str) -> Column:
 
 def _kept_numbers(firsts: DataFrame, surplus: DataFrame) -> DataFrame:
     """Each ``doc_id`` with the numbers of its ``kept`` lines."""
-    listed = firsts.selectExpr("line.doc_id", "line.number AS first")
+    listed = firsts.selectExpr("place.doc_id", "place.number AS first")
     struck = surplus.selectExpr("node.doc_id", "node.number AS surplus")
     kept = F.array_except(F.collect_list("first"), F.collect_list("surplus")).alias("kept")
     return listed.unionByName(struck, allowMissingColumns=True).groupBy("doc_id").agg(kept)

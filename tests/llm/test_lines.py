@@ -102,6 +102,50 @@ def test_two_large_families_in_the_same_buckets_do_not_meet_pair_by_pair(spark,
     assert sum(compared) < 20 * len(texts)
 
 
+def test_unrelated_lines_of_common_words_and_phrases_are_seldom_compared(spark, monkeypatch):
+    random, compared, compare = Random(7), [], line_dedup._compared
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return compare(pairs, *arguments)
+
+    def own_words(count):
+        return " ".join(f"w{random.randrange(10**6)}" for _ in range(count))
+
+    monkeypatch.setattr(line_dedup, "_compared", counting)
+    phrases = [own_words(6) for _ in range(5)]
+    texts = [f"of the {own_words(3)}" for _ in range(1000)]
+    texts += [f"{own_words(20)} {random.choice(phrases)} {own_words(20)}" for _ in range(1000)]
+    assert dedup_lines(documents(spark, texts)).where("n_removed = 0").count() == len(texts)
+    assert sum(compared) < len(texts)
+
+
+def test_lines_of_every_length_link_at_their_last_allowed_edit(spark):
+    rows, expected = [], []
+    for length in range(5, 65):
+        for way, filler in enumerate(([], ["other"])):
+            for edits in (length // 5, length // 5 + 1):
+                words = [f"w{length}x{way}x{edits}x{n}" for n in range(length)]
+                spoilt = range(2, 3 * edits, 3) if length > 5 else range(edits)
+                copy = sum((filler if n in spoilt else [own] for n, own in enumerate(words)), [])
+                expected.append((len(rows), int(edits == length // 5)))
+                rows.append(f"{' '.join(words)}\n{' '.join(copy)}")
+    assert_rows(dedup_lines(documents(spark, rows)).select("doc_id", "n_removed"), expected)
+
+
+def test_a_near_miss_finds_its_only_link_in_a_large_family(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_ENVOYS", 1)
+    root = [f"w{n}" for n in range(40)]
+
+    def variant(name, edits):
+        return " ".join([*(f"v{name}x{n}" for n in range(edits)), *root[edits:]])
+
+    texts = [variant(0, 0)] * 2 + [variant(name, 2) for name in range(60)]
+    texts += [variant(name, 10) for name in range(5)] + [variant(5, 11)]
+    result = dedup_lines(documents(spark, texts))
+    assert_rows(result.select("doc_id", "text"), by_all_pairs(texts, LineMatch()))
+
+
 def test_odd_rows(spark):
     random = Random(4)
     long = prose(random, 20_000)
