@@ -46,6 +46,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {row.shard for row in stream} == set(range(24))
 
 
+def test_a_long_document_of_nothing_but_leaks_is_removed(spark, tmp_path):
+    item = prose(Random(12), 30)
+    texts = [f"{item} " * 800, "clean"]
+    documents = [(n, text, "web", "mine", "mine") for n, text in enumerate(texts)]
+    folder = data_folder(spark, tmp_path, documents, benchmark=[(1, item)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.remove_benchmark_leaks(spark, docs, folder).collect() == documents[1:]
+
+
 def test_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path))
     assert result.columns[-2:] == ["shard", "slot"] and result.count() == 0
