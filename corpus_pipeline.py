@@ -14,6 +14,9 @@ from makeready.llm.tables import read_corpus
 from makeready.llm.toxicity import corpus_lexicon, without_toxic
 from makeready.workspace import scratch_folder, scratch_scope
 
+# A task holds the row group that it reads both on and off the heap, and the one that it writes.
+_ROW_GROUP_BYTES = 16 << 20
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the lexicon learned from the folder's labels scores 0.3 or more.
@@ -70,6 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         folder = scratch_folder(spark)
         with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(folder, mode="append")
+            writer = stage(spark, docs, sf_dir).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.parquet(folder, mode="append")
         docs = spark.read.parquet(folder)
     return docs

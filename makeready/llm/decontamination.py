@@ -61,14 +61,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     sought = materialize(_item_windows(_windows(items, widths).where(F.col("width") == item_width)))
     present = likely_among(_windows(_tokenised(docs, "doc_id"), widths), sought, ["window"])
     hits = present.select(*_DOCUMENT, "window", "start", _in_window(templates.value).alias("found"))
-    alignments = _alignments(hits.join(sought, "window"), rule)
+    # Spark takes the hits to be no larger than the stored texts, and might broadcast them.
+    alignments = _alignments(hits.join(sought.hint("merge"), "window"), rule)
+    has_other_value = F.exists("slots", lambda slot: slot["wanted"] != slot["found"])
     return (
-        alignments.where(_is_consistent(F.col("pairs"), rule.tied_slots))
-        .select("*", F.inline("pairs"))
-        .groupBy(*_DOCUMENT, "item_id", "item_hash", "item_tokens")
+        alignments.groupBy(*_DOCUMENT, "item_id", "item_hash", "item_tokens")
         .agg(
-            F.size(F.collect_set("place")).alias("matched_tokens"),
-            F.bool_or(F.col("wanted") != F.col("found")).alias("reparameterised"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("matched_tokens"),
+            F.bool_or(has_other_value).alias("reparameterised"),
         )
         .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(rule.min_tokens)))
         .drop("item_hash")
@@ -146,11 +146,14 @@ def _in_window(read: Callable[[Column], Column]) -> Column:
     return F.transform(F.slice("members", 1, F.col("width")), read)
 
 
-def _literals(kinds: Column) -> Column:
-    return F.size(F.filter(kinds, lambda kind: ~kind.isin(*templates.PLACEHOLDERS)))
-
-
 def _item_windows(windows: DataFrame) -> DataFrame:
+    """The items' windows, with ``place``, ``kind`` and ``wanted`` value of their ``slots``."""
+    tokens = F.arrays_zip(
+        F.sequence("start", F.col("start") + F.col("width") - 1).alias("place"),
+        _in_window(_in_template).alias("kind"),
+        _in_window(templates.value).alias("wanted"),
+    )
+    slots = F.filter(tokens, lambda token: token["kind"].isin(*templates.PLACEHOLDERS))
     return windows.select(
         "window",
         "level",
@@ -158,34 +161,49 @@ def _item_windows(windows: DataFrame) -> DataFrame:
         F.col("text_hash").alias("item_hash"),
         "item_tokens",
         F.col("start").alias("item_start"),
-        _in_window(_in_template).alias("kind"),
-        _in_window(templates.value).alias("wanted"),
-    ).withColumn("stands_alone", 2 * _literals(F.col("kind")) >= F.size("kind"))
+        slots.alias("slots"),
+        (2 * F.size(slots) <= F.col("width")).alias("stands_alone"),
+    )
 
 
 def _alignments(hits: DataFrame, rule: LeakRule) -> DataFrame:
-    """Per shift, the ``pairs`` of a token of the item and the one found in its place.
+    """Per shift that counts, the matched ``places`` of the item and how its ``slots`` are filled.
 
     Windows of mostly placeholders only add to an alignment, and never spoil the rest of it.
+    Literal tokens are the same on both sides, so a hit is sorted as one narrow row of its slots.
     """
-    every = F.col("every")
-    literals = _literals(every["kind"])
-    is_whole = (F.size(every) == F.col("item_tokens")) & (literals >= rule.min_literals)
-    all_count = (is_whole | (2 * literals >= rule.window)) & _is_consistent(every, rule.tied_slots)
-    places = F.sequence("item_start", F.col("item_start") + F.size("kind") - 1).alias("place")
-    pair = F.explode(F.arrays_zip(places, "kind", "wanted", "found"))
-    # The join scatters an alignment's windows. They are gathered before they grow into pairs.
+    width = F.least("item_tokens", F.lit(rule.window))
+
+    def filled(slot: Column) -> Column:
+        return slot.withField("found", F.get("found", slot["place"] - F.col("item_start")))
+
+    def places(windows: Column) -> Column:
+        each = F.transform(windows["item_start"], lambda at: F.sequence(at, at + width - 1))
+        return F.array_distinct(F.flatten(each))
+
+    def slots(windows: Column) -> Column:
+        return F.flatten(windows["slots"])
+
+    def holds(windows: Column) -> Column:
+        return (F.size(windows) > 0) & _is_consistent(slots(windows), rule.tied_slots)
+
+    every, counted = F.col("every"), F.col("counted")
+    literals = F.col("covered") - F.size(F.array_distinct(slots(every)["place"]))
+    is_whole = (F.col("covered") == F.col("item_tokens")) & (literals >= rule.min_literals)
+    all_count = (is_whole | (2 * literals >= rule.window)) & holds(every)
+    alone = F.filter(every, lambda window: window["stands_alone"])
+    at_most_one = F.when(all_count, F.array(every)).otherwise(F.filter(F.array(alone), holds))
+    hit = F.struct("item_start", "stands_alone", F.transform("slots", filled).alias("slots"))
+    alignment = [*_DOCUMENT, "item_id", "item_hash", "item_tokens", "level", "shift"]
     return (
-        hits.repartition(*_DOCUMENT, "item_id")
-        .withColumn("shift", F.col("start") - F.col("item_start"))
-        .withColumn("pair", pair)
-        .groupBy(*_DOCUMENT, "item_id", "item_hash", "item_tokens", "level", "shift")
-        .agg(
-            F.collect_set("pair").alias("every"),
-            F.collect_set(F.when(F.col("stands_alone"), F.col("pair"))).alias("pairs"),
-        )
-        .withColumn("pairs", F.when(all_count, every).otherwise(F.col("pairs")))
-        .drop("every")
+        hits.withColumn("shift", F.col("start") - F.col("item_start"))
+        .select(*alignment, hit.alias("hit"))
+        .repartition(*_DOCUMENT, "item_id")
+        .groupBy(*alignment)
+        .agg(F.collect_set("hit").alias("every"))
+        .withColumn("covered", F.size(places(every)))
+        .withColumn("counted", F.explode(at_most_one))
+        .select(*alignment, places(counted).alias("places"), slots(counted).alias("slots"))
     )
 
 

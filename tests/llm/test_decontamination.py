@@ -11,6 +11,7 @@ from makeready.llm.decontamination import (
     flag_leaks,
 )
 from makeready.llm.tables import read_corpus
+from makeready.workspace import materialize
 from tests.llm.texts import assert_native, documents, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -93,6 +94,24 @@ def test_long_texts_whose_every_window_is_a_hit_fit_in_memory(spark, benchmark):
     assert_rows(flags.select("doc_id", "matched_tokens"), [(0, len(WALK.split())), (1, 0)])
 
 
+def test_a_hit_stays_one_row_and_is_never_broadcast(spark, benchmark):
+    def steps(plan):
+        if plan.nodeName().endswith("QueryStage"):
+            plan = plan.plan()
+        if plan.metrics().contains("numOutputRows"):
+            yield plan.nodeName(), plan.metrics().apply("numOutputRows").value()
+        for n in range(plan.children().size()):
+            yield from steps(plan.children().apply(n))
+
+    count, hits_each = 200, 3 * (len(WALK.split()) - 7)
+    docs = materialize(documents(spark, [WALK] * count).coalesce(1))
+    leaks = find_leaks(docs, benchmark.where("item_id = 1"))
+    assert len(leaks.collect()) == count
+    made = list(steps(leaks._jdf.queryExecution().executedPlan().executedPlan()))
+    assert max(rows for _, rows in made) == count * hits_each
+    assert all(rows < count for name, rows in made if name == "BroadcastExchange")
+
+
 def test_numbers_can_be_tied_too(spark, benchmark):
     texts = [QUESTION.format("Cy", 5, "km", "Di", "Cy", n, "km", "Cy") for n in (5, 6)]
     rule = LeakRule(tied_slots=templates.PLACEHOLDERS)
