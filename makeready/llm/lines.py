@@ -5,9 +5,9 @@ spoil. By the pigeonhole principle two similar lines then name the same block (X
 Lines meet in a bucket for each block, and no similar pair is missed. Those that meet are verified
 by edit similarity, and of each connected group only the first occurrence stays.
 
-A crowded bucket is not expanded into all of its pairs. Its lines are compared with one pivot. Those
-that match it are connected already, and by the triangle inequality only near misses can link with
-them. So each pivot takes a whole family out of the bucket, and just the leftovers meet in pairs.
+A crowded bucket is not expanded into all of its pairs. Its lines are first compared with a pivot
+and a few neighbours, which connects them into families. Only lines of different families then have
+to meet. Where those are many, they must also share one of the words that are rarest among them.
 """
 
 import json
@@ -41,11 +41,10 @@ _TELLING_RUNS = 6
 # What is common is estimated from one line in so many, and so many stock phrases are remembered.
 _LINES_PER_ESTIMATE, _STOCK_PHRASES = 16, 1 << 17
 _AFTER_ALL_KEYS = 1 << 50
-# New pivots are drawn while lines have so many bucket mates, and the last ones saved this share of
-# the pairs.
-_MATES_WORTH_A_PIVOT, _LEAST_SAVING = 32, 0.1
-# A near miss first meets so many of its pivot's family, and the others only if it stays apart.
-_ENVOYS = 128
+# A bucket is crowded if its lines have more mates than these.
+_MATES_WORTH_A_PIVOT = 32
+# A line first meets so many of its pivot's other lines, and the rest only if it stays apart.
+_ENVOYS = 2
 
 
 @dataclass(frozen=True)
@@ -270,167 +269,179 @@ def _bucket_mates(blocks: DataFrame, match: LineMatch) -> DataFrame:
         .select("bucket", "size", F.struct("line", "length").alias("other"))
         .withColumn("one", F.collect_list(F.when(~is_crowded, F.col("other"))).over(in_bucket))
         .withColumn("one", F.explode_outer("one"))
-        .where(is_crowded | _can_link(match))
+        .where(is_crowded | _can_link("one", "other", match))
     )
 
 
+def _surplus(mates: DataFrame, coded: DataFrame, firsts: DataFrame, match: LineMatch) -> DataFrame:
+    """The ``place`` of each line that links connect with an earlier one."""
+
+    def links_among(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+        pairs = materialize(pairs)
+        ends = pairs.select(F.explode(F.array("one_line", "other_line")).alias("line"))
+        return _compared(pairs, _spelt(lines, ends), match)
+
+    # One shared choice tells as much as all the runs that a pair has to share.
+    mates = mates.withColumn("times", F.when(F.col("bucket") < 0, _TELLING_RUNS).otherwise(1))
+    crowds = materialize(_crowds(mates, firsts))
+    crowded = materialize(likely_among(coded["line", "codes"], crowds, ["line"]))
+    families = connected_components(links_among(_likely_pairs(crowds, match), crowded))
+
+    paired = mates.where("one IS NOT NULL").select("one", "other", "times")
+    met = paired.union(_meetings(_unsettled(_merged(crowds), families), crowded, match))
+    links = links_among(_met_often_enough(met, match), coded)
+    return _all_but_earliest(connected_components(links.union(families)), firsts)
+
+
 def _crowds(mates: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Each line of a crowded bucket once, with the ``times`` that it names the bucket.
+    """Each ``line`` of a crowded bucket once, with the ``times`` that it names the bucket.
 
-    ``size`` counts the lines of the bucket, and ``company`` is its mean over those of the line.
+    ``size`` counts the lines of the bucket. ``company`` is its sum over the buckets of the line,
+    and ``home`` is the largest of them.
     """
-    repeated = firsts.where("copies > 1").select("line", "copies")
+    repeated, of_line = firsts.where("copies > 1")["line", "copies"], Window.partitionBy("line")
+    home = F.max(F.struct("size", "bucket")).over(of_line)["bucket"]
     return (
         mates.where("one IS NULL")
-        .groupBy("bucket", "other")
-        .agg(F.count("*").alias("times"))
+        .groupBy("bucket", "other.line", "other.length")
+        .agg(F.sum("times").alias("times"))
         .withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
         .where("size > 1")
-        .withColumn("line", F.col("other.line"))
         .join(repeated, "line", "left")
-        .withColumn("company", F.avg("size").over(Window.partitionBy("line")))
-        .drop("line")
+        .withColumns({"company": F.sum("size").over(of_line), "home": home})
     )
 
 
-def _surplus(mates: DataFrame, coded: DataFrame, firsts: DataFrame, match: LineMatch) -> DataFrame:
-    """The place, as ``node``, of each line that links connect with an earlier one."""
+def _likely_pairs(crowds: DataFrame, match: LineMatch) -> DataFrame:
+    """A few pairs for each line: with its pivots, and with their lines that are next in length."""
+    large = crowds.where(F.col("size") > _MATES_WORTH_A_PIVOT)
+    large = large.withColumn("other", F.struct("line", "length"))
+    # The line with most copies and company is typical of its group, and did not fall in by chance.
+    pivot = F.max(F.struct("copies", "company", "other"))["other"].alias("pivot")
+    by_length = Window.partitionBy("pivot").orderBy("other.length", "other.line")
+    envoys = (F.lag("other", n + 1).over(by_length) for n in range(_ENVOYS))
+    met = (
+        lookup(large, large.groupBy("bucket").agg(pivot), ["bucket"])
+        .groupBy("pivot", "other")
+        .agg(F.sum("times").alias("times"))
+        .where(F.col("times") >= _runs_to_share(F.col("other.length"), match))
+        .withColumn("one", F.array("pivot", *envoys))
+        .withColumn("one", F.explode("one"))
+    )
+    return _met_often_enough(_longer_first(met, match), match)
 
-    def meetings(ones: DataFrame, others: DataFrame) -> DataFrame:
-        met = ones.selectExpr("bucket", "other AS one", "distance AS own").join(others, "bucket")
-        edits = _edits(1 - match.similarity, F.col("one.length"))
-        met = met.where(_can_link(match) & (F.expr("abs(own - distance)") <= edits))
-        return met.select("bucket", "one", "other", "times")
 
-    def links_among(met: Sequence[DataFrame]) -> DataFrame:
-        pairs = materialize(_met_often_enough(reduce(DataFrame.union, met), match))
-        ends = pairs.select(F.explode(F.array("one_line", "other_line")).alias("line"))
-        return _as_links(_compared(pairs, _spelt(coded, ends), match, False))
-
-    crowds = materialize(_crowds(mates, firsts)).withColumn("distance", F.lit(0))
-    is_large = F.col("size") > _MATES_WORTH_A_PIVOT
-    few, strays = crowds.where(~is_large), crowds.where(is_large)
-    spelt = _spelt(coded, strays.select("other.line"))
-    paired = mates.where("one IS NOT NULL").selectExpr("bucket", "one", "other", "1L AS times")
-    links, unsettled, postponed, pairs_before = [], [paired, meetings(few, few)], [], math.inf
-    while not strays.isEmpty():
-        spokes = _against_pivots(strays.drop("distance"), spelt, match)
-        links.append(_as_links(spokes))
-        around = materialize(_around_pivots(spokes))
-        envoys, near_misses = around.where("is_link AND is_envoy"), around.where("NOT is_link")
-        unsettled += [meetings(near_misses, envoys), meetings(envoys, near_misses)]
-        if not (family := around.where("is_link AND NOT is_envoy")).isEmpty():
-            postponed.append((near_misses, family))
-        unmatched = spokes.where("is_link IS NOT TRUE")
-        strays = unmatched.withColumn("distance", F.lit(0)).select(strays.columns)
-        sizes = strays.groupBy("bucket").count()
-        lines, pairs = sizes.selectExpr("sum(count)", "sum(pow(count, 2))").first()
-        is_crowded = lines and pairs > _MATES_WORTH_A_PIVOT * lines
-        if not is_crowded or pairs > (1 - _LEAST_SAVING) * pairs_before:
-            break
-        pairs_before = pairs
-
-    links.append(links_among([*unsettled, meetings(strays, strays)]))
-    groups = connected_components(reduce(DataFrame.union, links))
-    unsettled = []
-    for near_misses, family in postponed:
-        apart = materialize(_still_apart(near_misses, groups))
-        unsettled += [meetings(apart, family), meetings(family, apart)]
-    if not unsettled or (late_links := materialize(links_among(unsettled))).isEmpty():
-        return groups
-    return connected_components(late_links.union(groups))
-
-
-def _as_links(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where("is_link").select("places.*")
-
-
-def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``pairs`` whose two ``places`` are in different groups."""
-    for end in ("one", "other"):
-        placed = pairs.withColumn("node", F.col("places")[end]).join(groups, "node", "left")
-        group = F.coalesce("component", "node")
-        pairs = placed.withColumn(f"{end}_group", group).drop(*groups.columns)
-    return pairs.where("one_group != other_group").drop("one_group", "other_group")
-
-
-def _can_link(match: LineMatch) -> Column:
-    """Whether ``one`` is the longer line, and its edits make up for the difference in length."""
-    one, other = F.col("one"), F.col("other")
-    excess, edits = one["length"] - other["length"], _edits(1 - match.similarity, one["length"])
-    return excess.between(1, edits) | (excess == 0) & (edits > 0) & (one["line"] < other["line"])
+def _merged(crowds: DataFrame) -> DataFrame:
+    """Move each bucket into the home of most of its lines, if they have one.
 
+    Lines with a passage in common then meet once, not once for each of its runs. A bucket moves
+    whole, so no pair is parted.
+    """
+    votes = crowds.groupBy("bucket", "size", "home").count().where("2 * count > size")
+    moved = lookup(crowds.drop("home"), votes["bucket", "home"], ["bucket"], "left")
+    moved = moved.withColumn("bucket", F.coalesce("home", "bucket"))
+    return moved.groupBy("bucket", "line", "length").agg(F.sum("times").alias("times"))
 
-def _met_often_enough(meetings: DataFrame, match: LineMatch) -> DataFrame:
-    """The pairs that share a choice, or as many runs as similar lines must."""
-    ends = F.col("one.line").alias("one_line"), F.col("other.line").alias("other_line")
-    has_runs = F.sum("times") >= _runs_to_share(F.min("other.length"), match)
-    pairs = meetings.groupBy(*ends).agg(((F.min("bucket") < 0) | has_runs).alias("is_enough"))
-    return pairs.where("is_enough").drop("is_enough")
 
+def _unsettled(crowds: DataFrame, families: DataFrame) -> DataFrame:
+    """The buckets that hold several families, with each line's ``family`` and the ``largest``.
 
-def _against_pivots(members: DataFrame, spelt: DataFrame, match: LineMatch) -> DataFrame:
-    """All but the pivot of each bucket, with what :func:`_compared` says of them and the pivot."""
-    # The line with most copies and company is typical of its group, and did not fall in by chance.
-    pivot = F.max(F.struct("copies", "company", "other"))["other"].alias("one")
-    spokes = lookup(members, members.groupBy("bucket").agg(pivot), ["bucket"])
-    spokes = spokes.selectExpr("*", "one.line AS one_line", "other.line AS other_line")
-    spokes = materialize(spokes.where("one_line != other_line"))
-    reach = _reach(F.greatest("one.length", "other.length"), match)
-    close = spokes.where(F.expr("abs(one.length - other.length)") <= reach)
-    outcomes = _compared(close.select("one_line", "other_line").distinct(), spelt, match, True)
-    return materialize(spokes.drop("one").join(outcomes, ["one_line", "other_line"], "left"))
+    ``pairs`` is how many pairs of different families the bucket has for each of its lines.
+    """
+    seats = crowds.join(families.toDF("line", "family"), "line", "left")
+    seats = materialize(seats.withColumn("family", F.coalesce("family", "line")))
+    largest = F.max(F.struct("count", "family"))["family"].alias("largest")
+    pairs = F.expr("(sum(count) - sum(pow(count, 2)) / sum(count)) / 2").alias("pairs")
+    buckets = seats.groupBy("bucket", "family").count().groupBy("bucket").agg(largest, pairs)
+    return materialize(lookup(seats, buckets.where("pairs > 0"), ["bucket"]))
+
+
+def _meetings(seats: DataFrame, coded: DataFrame, match: LineMatch) -> DataFrame:
+    """The lines of different families that may link, and the most ``times`` that they share."""
+    is_split = F.col("pairs") > _MATES_WORTH_A_PIVOT
+    whole = seats.where(~is_split).withColumn("word", F.lit(0))
+    split = _by_rarest_words(seats.where(is_split), coded, match)
+    others = materialize(split.unionByName(whole, allowMissingColumns=True))
+    others = others.withColumn("other", F.struct("line", "length"))
+    ones = others.where("family != largest").selectExpr(
+        "bucket", "word", "other AS one", "struct(family, times, previous) AS own"
+    )
+    met = (
+        ones.join(others, ["bucket", "word"])
+        .where("family = largest OR own.family < family")
+        # Lines that share the word before this one have met already.
+        .where("(own.previous = previous) IS NOT TRUE")
+        .withColumn("times", F.least("own.times", "times"))
+    )
+    return _longer_first(met, match)
 
 
-def _around_pivots(spokes: DataFrame) -> DataFrame:
-    """The matches and near misses of each pivot.
+def _by_rarest_words(seats: DataFrame, coded: DataFrame, match: LineMatch) -> DataFrame:
+    """Each seat once for every ``word`` that can be the first it shares, and the ``previous`` one.
 
-    Long lines of a family share most of their buckets, so they meet in one named after the pivot.
+    Words are ordered by how many lines of the bucket hold them, so a common passage comes last.
+    Every word before the first that two lines share costs an edit.
     """
-    bucket = F.when(F.col("bucket") < 0, F.col("bucket")).otherwise(F.col("one_line"))
-    around = spokes.where("is_link IS NOT NULL").withColumn("bucket", bucket)
-    around = around.select("bucket", "other", "places", "distance", "is_link").distinct()
-    turn = F.row_number().over(Window.partitionBy("bucket", "is_link").orderBy(F.xxhash64("other")))
-    return around.withColumns({"times": F.lit(_TELLING_RUNS), "is_envoy": turn <= _ENVOYS})
+    words = materialize(
+        seats.join(coded, "line")
+        .select(*seats.columns, F.explode("codes").alias("word"))
+        .groupBy(*seats.columns, "word")
+        .agg(F.count("*").alias("uses"))
+    )
+    holders = words.groupBy("bucket", "word").agg(F.count("*").alias("holders"))
+    by_rarity = Window.partitionBy("bucket", "line").orderBy("holders", "word")
+    before = F.sum("uses").over(by_rarity) - F.col("uses")
+    return (
+        lookup(words, holders, ["bucket", "word"])
+        .withColumns({"before": before, "previous": F.lag("word").over(by_rarity)})
+        .where(F.col("before") <= _edits(1 - match.similarity, F.col("length")))
+        .select(*seats.columns, "word", "previous")
+    )
+
+
+def _can_link(longer: str, shorter: str, match: LineMatch) -> Column:
+    """Whether the first line is the longer, and its edits make up for the difference in length."""
+    one, other = F.col(longer), F.col(shorter)
+    excess, edits = one["length"] - other["length"], _edits(1 - match.similarity, one["length"])
+    return excess.between(1, edits) | (excess == 0) & (edits > 0) & (one["line"] < other["line"])
+
+
+def _longer_first(meetings: DataFrame, match: LineMatch) -> DataFrame:
+    """The ``meetings`` whose lengths allow a link, with the longer line as ``one``."""
+    is_longer = _can_link("one", "other", match)
+    return meetings.where(is_longer | _can_link("other", "one", match)).select(
+        F.when(is_longer, F.col("one")).otherwise(F.col("other")).alias("one"),
+        F.when(is_longer, F.col("other")).otherwise(F.col("one")).alias("other"),
+        "times",
+    )
 
 
-def _reach(longer: Column, match: LineMatch) -> Column:
-    """The most edits between two lines that both link with a third."""
-    return _edits(2 * (1 - match.similarity) / match.similarity, longer)
+def _met_often_enough(meetings: DataFrame, match: LineMatch) -> DataFrame:
+    """The pairs that share a choice, or as many runs as similar lines must."""
+    ends = F.col("one.line").alias("one_line"), F.col("other.line").alias("other_line")
+    is_enough = F.sum("times") >= _runs_to_share(F.min("other.length"), match)
+    pairs = meetings.groupBy(*ends).agg(is_enough.alias("is_enough"))
+    return pairs.where("is_enough").drop("is_enough")
 
 
 def _spelt(coded: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``place`` and ``spelling`` of each wanted ``line``, so that no others are shuffled."""
+    """The ``spelling`` of each wanted ``line``, so that no others are shuffled."""
     spelling = _one_character_per_word("codes").alias("spelling")
-    return materialize(likely_among(coded, wanted, ["line"]).select("line", "place", spelling))
+    return materialize(likely_among(coded, wanted, ["line"]).select("line", spelling))
 
 
-def _compared(pairs: DataFrame, spelt: DataFrame, match: LineMatch, near_misses: bool) -> DataFrame:
-    """Whether ``one_line`` and ``other_line`` link, with their ``places`` and edit ``distance``.
-
-    ``is_link`` is false for a near miss, where a third line could link with both, and null if they
-    are further apart or ``near_misses`` are not asked for.
-    """
-    both = pairs.join(spelt.toDF("one_line", "one", "ones"), "one_line")
-    both = both.join(spelt.toDF("other_line", "other", "others"), "other_line")
+def _compared(pairs: DataFrame, spelt: DataFrame, match: LineMatch) -> DataFrame:
+    """The ``pairs`` of ``one_line`` and ``other_line`` that link, as ``one`` and ``other``."""
+    both = pairs.join(spelt.toDF("one_line", "ones"), "one_line")
+    both = both.join(spelt.toDF("other_line", "others"), "other_line")
 
     def within(edits: Column) -> Column:
-        distance = F.call_function("levenshtein", F.col("ones"), F.col("others"), edits)
-        return F.get(F.array_remove(F.array(distance), -1), 0)
+        return F.call_function("levenshtein", F.col("ones"), F.col("others"), edits) >= 0
 
-    longer = F.greatest(F.length("ones"), F.length("others"))
-    linking = _edits(1 - match.similarity, longer)
+    linking = _edits(1 - match.similarity, F.greatest(F.length("ones"), F.length("others")))
     # Most pairs differ in a word or two, which a narrow band of the comparison already shows.
-    bands = [F.least(linking, F.lit(2)), linking] + [_reach(longer, match)] * near_misses
-    distance = F.coalesce(*map(within, bands))
-    # Exploding the one value keeps Spark from working it out again for each use.
-    return both.withColumn("distance", F.explode(F.array(distance))).select(
-        "one_line",
-        "other_line",
-        F.struct("one", "other").alias("places"),
-        "distance",
-        (F.col("distance") <= linking).alias("is_link"),
-    )
+    links = both.where(within(F.least(linking, F.lit(2))) | within(linking))
+    return links.selectExpr("one_line AS one", "other_line AS other")
 
 
 def _one_character_per_word(codes: str) -> Column:
@@ -439,10 +450,18 @@ def _one_character_per_word(codes: str) -> Column:
     return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(points, "000"))), "UTF-32")
 
 
+def _all_but_earliest(groups: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ``place`` of every line of the ``groups`` that is not the first of its own."""
+    members = groups.select(F.explode(F.array("node", "component")).alias("line"), "component")
+    members = materialize(members.distinct().join(firsts["line", "place"], "line"))
+    earliest = members.groupBy("component").agg(F.min("place").alias("earliest"))
+    return lookup(members, earliest, ["component"]).where("place != earliest").select("place")
+
+
 def _kept_numbers(firsts: DataFrame, surplus: DataFrame) -> DataFrame:
     """Each ``doc_id`` with the numbers of its ``kept`` lines."""
     listed = firsts.selectExpr("place.doc_id", "place.number AS first")
-    struck = surplus.selectExpr("node.doc_id", "node.number AS surplus")
+    struck = surplus.selectExpr("place.doc_id", "place.number AS surplus")
     kept = F.array_except(F.collect_list("first"), F.collect_list("surplus")).alias("kept")
     return listed.unionByName(struck, allowMissingColumns=True).groupBy("doc_id").agg(kept)
 

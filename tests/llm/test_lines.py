@@ -146,6 +146,42 @@ def test_a_near_miss_finds_its_only_link_in_a_large_family(spark, monkeypatch):
     assert_rows(result.select("doc_id", "text"), by_all_pairs(texts, LineMatch()))
 
 
+@pytest.fixture
+def comparisons(monkeypatch):
+    counts, compare = [], line_dedup._compared
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.count())
+        return compare(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_compared", counting)
+    return counts
+
+
+def test_unlike_lines_that_share_a_long_passage_do_not_meet_pair_by_pair(spark, comparisons):
+    passage = [f"p{n}" for n in range(42)]
+
+    def line(name, edits=0):
+        own = [f"w{name}x{n}" if n % 3 == 0 and n >= 3 * (edits - 12) else "" for n in range(18)]
+        return " ".join([word or f"v{name}x{n}x{edits}" for n, word in enumerate(own)] + passage)
+
+    # The repeats keep at most every third own word, so they share no run but those of the passage.
+    texts = [line(name) for name in range(400)]
+    texts += [line(name, 12) for name in range(10)] + [line(name, 13) for name in range(10, 20)]
+    removed = dedup_lines(documents(spark, texts)).where("n_removed = 1").collect()
+    assert sorted(row.doc_id for row in removed) == list(range(400, 410))
+    assert sum(comparisons) < 10 * len(texts)
+
+
+def test_a_family_that_is_cut_at_every_length_does_not_meet_pair_by_pair(spark, comparisons):
+    random = Random(8)
+    root = prose(random, 120).split()
+    texts = [edited(random, " ".join(root[: random.randint(40, 120)]), 3) for _ in range(1500)]
+    kept = dedup_lines(documents(spark, texts)).where("n_removed = 0").collect()
+    assert [row.doc_id for row in kept] == [0]
+    assert sum(comparisons) < 10 * len(texts)
+
+
 def test_odd_rows(spark):
     random = Random(4)
     long = prose(random, 20_000)
