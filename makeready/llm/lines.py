@@ -288,7 +288,9 @@ def _surplus(mates: DataFrame, coded: DataFrame, firsts: DataFrame, match: LineM
     families = connected_components(links_among(_likely_pairs(crowds, match), crowded))
 
     paired = mates.where("one IS NOT NULL").select("one", "other", "times")
-    met = paired.union(_meetings(_unsettled(_merged(crowds), families), crowded, match))
+    # Buckets of one family go before merging, or their runs would count as shared with others.
+    mixed = _unsettled(crowds, families).select(crowds.columns)
+    met = paired.union(_meetings(_unsettled(_merged(mixed), families), crowded, match))
     links = links_among(_met_often_enough(met, match), coded)
     return _all_but_earliest(connected_components(links.union(families)), firsts)
 
