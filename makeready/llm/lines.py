@@ -8,11 +8,13 @@ by edit similarity, and of each connected group only the first occurrence stays.
 A crowded bucket is not expanded into all of its pairs. Its lines are first compared with a pivot
 and a few neighbours, which connects them into families. Only lines of different families then have
 to meet. Where those are many, they must also share one of the words that are rarest among them.
+A line that only holds a common phrase takes no part in that, as it meets its like in other buckets.
 """
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -45,6 +47,7 @@ _AFTER_ALL_KEYS = 1 << 50
 _MATES_WORTH_A_PIVOT = 32
 # A line first meets so many of its pivot's other lines, and the rest only if it stays apart.
 _ENVOYS = 2
+_BRIEF_PLANS = {"spark.sql.ui.explainMode": "simple", "spark.sql.debug.maxToStringFields": "2"}
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,9 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
             .agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("copies"))
             .select("first.*", "copies")
         )
-        surplus = _surplus(_mates(coded, firsts, match), coded, firsts, match)
+        with _brief_plans(spark):
+            mates = _mates(coded, firsts, match)
+        surplus = _surplus(mates, coded, firsts, match)
         _kept_numbers(firsts, surplus).write.parquet(folder, mode="append")
     return _keep_lines(docs, spark.read.parquet(folder))
 
@@ -93,6 +98,19 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
 
 
+@contextmanager
+def _brief_plans(spark: SparkSession) -> Iterator[None]:
+    """Keep large constant arrays out of the plan descriptions that the driver builds and keeps."""
+    before = {name: spark.conf.get(name) for name in _BRIEF_PLANS}
+    try:
+        for name, value in _BRIEF_PLANS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
     return split.select(F.struct("doc_id", "number").alias("place"), "raw")
@@ -138,7 +156,8 @@ def _mates(coded: DataFrame, firsts: DataFrame, match: LineMatch) -> DataFrame:
     """The :func:`_bucket_mates` among all ``firsts``.
 
     Any order of blocks finds every similar pair, so an estimate of their rarity will do. Shorter
-    and longer lines take turns, which halves the shuffle files on disk at a time.
+    and longer lines take turns, which halves the shuffle files on disk at a time. Lines of middle
+    length take both, but a pair is listed only in the ``turn`` of its longer line.
     """
     some = coded.where(F.col("digest") % _LINES_PER_ESTIMATE == 0)
     some = materialize(some.selectExpr("digest AS line", "length", "codes"))
@@ -148,9 +167,12 @@ def _mates(coded: DataFrame, firsts: DataFrame, match: LineMatch) -> DataFrame:
     repeats = coded.join(firsts, "line", "left_anti")
     lines, length = without(coded["line", "length", "codes"], repeats, ["line"]), F.col("length")
     middle = F.lit(int(coded.agg(F.percentile(length, 0.5, length)).first()[0] or 0))
-    turns = length <= middle, length >= middle - _edits(1 - match.similarity, middle)
+    turns = length <= middle, length > middle - _edits(1 - match.similarity, middle + 1)
     blocks = (_blocks(lines.where(turn), commonness, phrases, match) for turn in turns)
-    return reduce(DataFrame.union, (materialize(_bucket_mates(turn, match)) for turn in blocks))
+    shorter, longer = (_bucket_mates(turn, match) for turn in blocks)
+    longer = longer.where(F.col("one").isNull() | (F.col("one.length") > middle))
+    shorter, longer = materialize(shorter), materialize(longer)
+    return shorter.withColumn("turn", F.lit(0)).union(longer.withColumn("turn", F.lit(1)))
 
 
 def _slot(code: Column) -> Column:
@@ -158,11 +180,15 @@ def _slot(code: Column) -> Column:
 
 
 def _commonness(coded: DataFrame) -> Column:
-    """A constant array that says how common the words of each slot are, on a logarithmic scale."""
+    """A constant array that says how common the words of each slot are, on a logarithmic scale.
+
+    A step of that scale exceeds every code.
+    """
     slots = coded.select(F.explode("codes").alias("code")).groupBy(_slot(F.col("code"))).count()
     counts = dict(slots.collect())
     levels = (round(4 * math.log2(counts.get(slot, 1))) for slot in range(_WORD_SLOTS))
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
+    listed = ",".join(str(level * _FIVE_DIGIT_CODES.stop) for level in levels)
+    return F.split(F.lit(listed), ",").cast("array<long>")
 
 
 def _stock_phrases(blocks: DataFrame) -> list[int]:
@@ -178,7 +204,7 @@ def _blocks(
     """Each ``line`` and its ``length``, with the ``bucket`` of every block that it names."""
 
     def rank(code: Column) -> Column:
-        return commonness[_slot(code)] * _FIVE_DIGIT_CODES.stop + code
+        return commonness[_slot(code)] + code
 
     buckets = F.concat(_rarest_runs(phrases, match), _rarest_choices(match))
     ranked = lines.withColumn("ranks", F.transform("codes", rank))
@@ -213,6 +239,19 @@ def _runs_to_share(length: Column, match: LineMatch) -> Column:
     return F.greatest(F.lit(1), F.least(third, F.lit(_TELLING_RUNS)))
 
 
+def _run_keys(width: int) -> Column:
+    """The :func:`_key` of every run. Adding shifted arrays costs less than looking up each rank."""
+    keys, *shifted = (F.slice("ranks", n + 1, F.col("length") - width + 1) for n in range(width))
+
+    def extended(keys: Column, n: int) -> Column:
+        def step(key: Column, rank: Column) -> Column:
+            return key + rank * _WORD_WEIGHTS[n + 1] if n else _key([key, rank])
+
+        return F.zip_with(keys, shifted[n], step)
+
+    return reduce(extended, range(width - 1), keys)
+
+
 def _rarest_runs(phrases: Sequence[int], match: LineMatch) -> Column:
     """The blocks by which a long line and its like meet: runs of words, stock phrases last."""
     length, width = F.col("length"), _run_width(match)
@@ -221,15 +260,12 @@ def _rarest_runs(phrases: Sequence[int], match: LineMatch) -> Column:
         slots[phrase % len(slots)].append(phrase)
     known = F.from_json(F.lit(json.dumps(slots)), "array<array<long>>")
 
-    def run(start: Column) -> Column:
-        return _key(F.col("ranks")[start + n if n else start] for n in range(width))
-
     def placed(key: Column) -> Column:
         is_stock = F.array_contains(known[(key % len(slots)).cast("int")], key)
         # Arrays that cannot hold null sort several times faster.
         return F.coalesce(F.when(is_stock, key + _AFTER_ALL_KEYS), key, F.lit(0))
 
-    runs = F.transform(F.transform(F.sequence(F.lit(0), length - width), run), placed)
+    runs = F.transform(_run_keys(width), placed)
     spare = _intact_runs(length, match) - _runs_to_share(length, match)
     rarest = F.slice(F.sort_array(runs), 1, (length - width + 1 - spare).cast("int"))
     shortest = _shortest_with(_FEW_EDITS + 1, match) - _FEW_EDITS - 1
@@ -290,7 +326,9 @@ def _surplus(mates: DataFrame, coded: DataFrame, firsts: DataFrame, match: LineM
     paired = mates.where("one IS NOT NULL").select("one", "other", "times")
     # Buckets of one family go before merging, or their runs would count as shared with others.
     mixed = _unsettled(crowds, families).select(crowds.columns)
-    met = paired.union(_meetings(_unsettled(_merged(mixed), families), crowded, match))
+    seats = materialize(_with_stakes(_merged(mixed), match))
+    needed = _unsettled(seats.where("is_needed").drop("stake", "is_needed"), families)
+    met = paired.union(_meetings(needed, crowded, match)).union(_spared_meetings(paired, seats))
     links = links_among(_met_often_enough(met, match), coded)
     return _all_but_earliest(connected_components(links.union(families)), firsts)
 
@@ -303,10 +341,11 @@ def _crowds(mates: DataFrame, firsts: DataFrame) -> DataFrame:
     """
     repeated, of_line = firsts.where("copies > 1")["line", "copies"], Window.partitionBy("line")
     home = F.max(F.struct("size", "bucket")).over(of_line)["bucket"]
+    in_turns = (F.sum(F.when(F.col("turn") == turn, F.col("times"))) for turn in (0, 1))
     return (
         mates.where("one IS NULL")
         .groupBy("bucket", "other.line", "other.length")
-        .agg(F.sum("times").alias("times"))
+        .agg(F.greatest(*in_turns).alias("times"))
         .withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
         .where("size > 1")
         .join(repeated, "line", "left")
@@ -345,6 +384,29 @@ def _merged(crowds: DataFrame) -> DataFrame:
     return moved.groupBy("bucket", "line", "length").agg(F.sum("times").alias("times"))
 
 
+def _with_stakes(seats: DataFrame, match: LineMatch) -> DataFrame:
+    """Add the line's ``stake``, its ``times`` in all the buckets, and if the seat ``is_needed``.
+
+    Similar lines share as many runs as either is sure to name. A line with a smaller stake thus
+    meets each of its like in a bucket that is not crowded, and needs none of its seats.
+    """
+    staked = seats.withColumn("stake", F.sum("times").over(Window.partitionBy("line")))
+    return staked.withColumn("is_needed", F.col("stake") >= _runs_to_share(F.col("length"), match))
+
+
+def _spared_meetings(paired: DataFrame, seats: DataFrame) -> DataFrame:
+    """The most ``times`` that ``paired`` lines would also have met in the seats not needed."""
+    stakes = seats.select("line", F.struct("stake", "is_needed")).distinct()
+    pairs = likely_among(paired.select("one", "other", "one.line"), seats, ["line"]).distinct()
+    return (
+        pairs.join(stakes.toDF("line", "ones"), "line")
+        .withColumn("line", F.col("other.line"))
+        .join(stakes.toDF("line", "others"), "line")
+        .where("NOT (ones.is_needed AND others.is_needed)")
+        .select("one", "other", F.least("ones.stake", "others.stake").alias("times"))
+    )
+
+
 def _unsettled(crowds: DataFrame, families: DataFrame) -> DataFrame:
     """The buckets that hold several families, with each line's ``family`` and the ``largest``.
 
@@ -382,7 +444,8 @@ def _by_rarest_words(seats: DataFrame, coded: DataFrame, match: LineMatch) -> Da
     """Each seat once for every ``word`` that can be the first it shares, and the ``previous`` one.
 
     Words are ordered by how many lines of the bucket hold them, so a common passage comes last.
-    Every word before the first that two lines share costs an edit.
+    Every word before the first that two lines share costs an edit. Words that no other family
+    holds come before all others, and are only counted.
     """
     words = materialize(
         seats.join(coded, "line")
@@ -390,12 +453,13 @@ def _by_rarest_words(seats: DataFrame, coded: DataFrame, match: LineMatch) -> Da
         .groupBy(*seats.columns, "word")
         .agg(F.count("*").alias("uses"))
     )
-    holders = words.groupBy("bucket", "word").agg(F.count("*").alias("holders"))
-    by_rarity = Window.partitionBy("bucket", "line").orderBy("holders", "word")
-    before = F.sum("uses").over(by_rarity) - F.col("uses")
+    is_shared = (F.min("family") < F.max("family")).alias("is_shared")
+    holders = words.groupBy("bucket", "word").agg(F.count("*").alias("holders"), is_shared)
+    backwards = Window.partitionBy("bucket", "line").orderBy(F.desc("holders"), F.desc("word"))
+    before = F.col("length") - F.sum("uses").over(backwards)
     return (
-        lookup(words, holders, ["bucket", "word"])
-        .withColumns({"before": before, "previous": F.lag("word").over(by_rarity)})
+        lookup(words, holders.where("is_shared"), ["bucket", "word"])
+        .withColumns({"before": before, "previous": F.lead("word").over(backwards)})
         .where(F.col("before") <= _edits(1 - match.similarity, F.col("length")))
         .select(*seats.columns, "word", "previous")
     )

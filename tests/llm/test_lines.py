@@ -182,6 +182,29 @@ def test_a_family_that_is_cut_at_every_length_does_not_meet_pair_by_pair(spark,
     assert sum(comparisons) < 10 * len(texts)
 
 
+def test_lines_with_only_a_phrase_in_common_are_not_split_into_words(spark, monkeypatch):
+    split, by_words = [], line_dedup._by_rarest_words
+
+    def counting(seats, *arguments):
+        split.append(seats.count())
+        return by_words(seats, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_by_rarest_words", counting)
+    # In a large corpus, many phrases fill a bucket without being among the commonest.
+    monkeypatch.setattr(line_dedup, "_STOCK_PHRASES", 0)
+    random, common = Random(9), [f"c{n}" for n in range(60)]
+    lines = [[*(f"p{n % 8}x{k}" for k in range(5)), *random.sample(common, 45)] for n in range(800)]
+    # A repeat names just the six runs that it has to share, three of them in the phrase.
+    repeats = [
+        [f"v{n}x{k}" if k in range(20, 48, 3) else word for k, word in enumerate(line)]
+        for n, line in enumerate(lines[:40])
+    ]
+    docs = documents(spark, [" ".join(line) for line in lines + repeats])
+    removed = dedup_lines(docs).where("n_removed = 1").collect()
+    assert sorted(row.doc_id for row in removed) == list(range(800, 840))
+    assert split == [0]
+
+
 def test_odd_rows(spark):
     random = Random(4)
     long = prose(random, 20_000)
