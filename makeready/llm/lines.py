@@ -11,9 +11,8 @@ to meet. Where those are many, they must also share one of the words that are ra
 A line that only holds a common phrase takes no part in that, as it meets its like in other buckets.
 """
 
-import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -47,7 +46,12 @@ _AFTER_ALL_KEYS = 1 << 50
 _MATES_WORTH_A_PIVOT = 32
 # A line first meets so many of its pivot's other lines, and the rest only if it stays apart.
 _ENVOYS = 2
-_BRIEF_PLANS = {"spark.sql.ui.explainMode": "simple", "spark.sql.debug.maxToStringFields": "2"}
+_SETTINGS = {
+    # The driver describes a plan anew after each of its stages, and keeps the last description.
+    "spark.sql.ui.explainMode": "simple",
+    # Only subqueries that refer to the row are unsafe in a lambda. The lookup tables do not.
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -79,16 +83,14 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     named = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     spark = docs.sparkSession
     folder = scratch_folder(spark)
-    with scratch_scope(), short_lived_shuffles(spark):
+    with scratch_scope(), short_lived_shuffles(spark), _own_settings(spark):
         coded = materialize(_coded_lines(named))
         firsts = materialize(
             coded.groupBy("digest", "length")
             .agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("copies"))
             .select("first.*", "copies")
         )
-        with _brief_plans(spark):
-            mates = _mates(coded, firsts, match)
-        surplus = _surplus(mates, coded, firsts, match)
+        surplus = _surplus(_mates(coded, firsts, match), coded, firsts, match)
         _kept_numbers(firsts, surplus).write.parquet(folder, mode="append")
     return _keep_lines(docs, spark.read.parquet(folder))
 
@@ -99,11 +101,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _brief_plans(spark: SparkSession) -> Iterator[None]:
-    """Keep large constant arrays out of the plan descriptions that the driver builds and keeps."""
-    before = {name: spark.conf.get(name) for name in _BRIEF_PLANS}
+def _own_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the ``_SETTINGS`` in the block, and restore those of the session when it ends."""
+    before = {name: spark.conf.get(name) for name in _SETTINGS}
     try:
-        for name, value in _BRIEF_PLANS.items():
+        for name, value in _SETTINGS.items():
             spark.conf.set(name, value)
         yield
     finally:
@@ -162,10 +164,10 @@ def _mates(coded: DataFrame, firsts: DataFrame, match: LineMatch) -> DataFrame:
     some = coded.where(F.col("digest") % _LINES_PER_ESTIMATE == 0)
     some = materialize(some.selectExpr("digest AS line", "length", "codes"))
     commonness = _commonness(some)
-    phrases = _stock_phrases(_blocks(some, commonness, [], match))
+    phrases = _stock_phrases(_blocks(some, commonness, None, match))
 
-    repeats = coded.join(firsts, "line", "left_anti")
-    lines, length = without(coded["line", "length", "codes"], repeats, ["line"]), F.col("length")
+    repeats, length = coded.join(firsts, "line", "left_anti"), F.col("length")
+    lines = without(coded["line", "length", "codes"], repeats, ["line"], serial=True)
     middle = F.lit(int(coded.agg(F.percentile(length, 0.5, length)).first()[0] or 0))
     turns = length <= middle, length > middle - _edits(1 - match.similarity, middle + 1)
     blocks = (_blocks(lines.where(turn), commonness, phrases, match) for turn in turns)
@@ -179,27 +181,49 @@ def _slot(code: Column) -> Column:
     return code.bitwiseAND(_WORD_SLOTS - 1)
 
 
+def _lookup_table(entries: DataFrame) -> Column:
+    """A constant array that unites the bits of every ``value`` of each ``slot``.
+
+    As a subquery it reaches the tasks in one block of half a megabyte. A literal would be an object
+    for each slot, which the driver prints, compares and serialises with every plan that holds it.
+    """
+    blank = entries.sparkSession.range(_WORD_SLOTS).selectExpr("id AS slot", "0L AS value")
+    slots = blank.unionByName(entries).groupBy("slot").agg(F.bit_or("value").alias("value"))
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "value")))
+    return materialize(slots.agg(in_order["value"].alias("values"))).scalar()
+
+
 def _commonness(coded: DataFrame) -> Column:
-    """A constant array that says how common the words of each slot are, on a logarithmic scale.
+    """A lookup table that says how common the words of each slot are, on a logarithmic scale.
 
     A step of that scale exceeds every code.
     """
-    slots = coded.select(F.explode("codes").alias("code")).groupBy(_slot(F.col("code"))).count()
-    counts = dict(slots.collect())
-    levels = (round(4 * math.log2(counts.get(slot, 1))) for slot in range(_WORD_SLOTS))
-    listed = ",".join(str(level * _FIVE_DIGIT_CODES.stop) for level in levels)
-    return F.split(F.lit(listed), ",").cast("array<long>")
+    words = coded.select(F.explode("codes").alias("code"))
+    counts = words.groupBy(_slot(F.col("code")).alias("slot")).count()
+    level = F.rint(4 * F.log2("count")).cast("long")
+    return _lookup_table(counts.select("slot", (level * _FIVE_DIGIT_CODES.stop).alias("value")))
 
 
-def _stock_phrases(blocks: DataFrame) -> list[int]:
-    """The runs that most lines name, and that are thus common although their words are not."""
+def _marks(key: Column) -> tuple[list[Column], Column]:
+    """The two slots that mark a run as a stock phrase, and its bit in both."""
+    bit = F.shiftright(key, 16).bitwiseAND(63).cast("int")
+    return [_slot(key), _slot(F.shiftright(key, 22))], bit
+
+
+def _stock_phrases(blocks: DataFrame) -> Column:
+    """A Bloom filter of the runs that most lines name, which are common though their words are not.
+
+    It takes a few other runs for such phrases, but in all lines alike, so no pair is lost.
+    """
     counts = blocks.where("bucket >= 0").repartition("bucket").distinct().groupBy("bucket").count()
     commonest = counts.where("count > 1").orderBy(F.desc("count"), "bucket").limit(_STOCK_PHRASES)
-    return commonest.agg(F.collect_list("bucket")).first()[0]
+    slots, bit = _marks(F.col("bucket"))
+    value = F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("value")
+    return _lookup_table(commonest.select(F.explode(F.array(*slots)).alias("slot"), value))
 
 
 def _blocks(
-    lines: DataFrame, commonness: Column, phrases: Sequence[int], match: LineMatch
+    lines: DataFrame, commonness: Column, phrases: Column | None, match: LineMatch
 ) -> DataFrame:
     """Each ``line`` and its ``length``, with the ``bucket`` of every block that it names."""
 
@@ -252,20 +276,17 @@ def _run_keys(width: int) -> Column:
     return reduce(extended, range(width - 1), keys)
 
 
-def _rarest_runs(phrases: Sequence[int], match: LineMatch) -> Column:
+def _rarest_runs(phrases: Column | None, match: LineMatch) -> Column:
     """The blocks by which a long line and its like meet: runs of words, stock phrases last."""
     length, width = F.col("length"), _run_width(match)
-    slots = [[] for _ in range(len(phrases) + 1)]
-    for phrase in phrases:
-        slots[phrase % len(slots)].append(phrase)
-    known = F.from_json(F.lit(json.dumps(slots)), "array<array<long>>")
 
     def placed(key: Column) -> Column:
-        is_stock = F.array_contains(known[(key % len(slots)).cast("int")], key)
+        (first, second), bit = _marks(key)
+        is_stock = (F.getbit(phrases[first], bit) == 1) & (F.getbit(phrases[second], bit) == 1)
         # Arrays that cannot hold null sort several times faster.
         return F.coalesce(F.when(is_stock, key + _AFTER_ALL_KEYS), key, F.lit(0))
 
-    runs = F.transform(_run_keys(width), placed)
+    runs = _run_keys(width) if phrases is None else F.transform(_run_keys(width), placed)
     spare = _intact_runs(length, match) - _runs_to_share(length, match)
     rarest = F.slice(F.sort_array(runs), 1, (length - width + 1 - spare).cast("int"))
     shortest = _shortest_with(_FEW_EDITS + 1, match) - _FEW_EDITS - 1
@@ -320,7 +341,7 @@ def _surplus(mates: DataFrame, coded: DataFrame, firsts: DataFrame, match: LineM
     # One shared choice tells as much as all the runs that a pair has to share.
     mates = mates.withColumn("times", F.when(F.col("bucket") < 0, _TELLING_RUNS).otherwise(1))
     crowds = materialize(_crowds(mates, firsts))
-    crowded = materialize(likely_among(coded["line", "codes"], crowds, ["line"]))
+    crowded = materialize(likely_among(coded["line", "codes"], crowds, ["line"], serial=True))
     families = connected_components(links_among(_likely_pairs(crowds, match), crowded))
 
     paired = mates.where("one IS NOT NULL").select("one", "other", "times")
@@ -397,9 +418,10 @@ def _with_stakes(seats: DataFrame, match: LineMatch) -> DataFrame:
 def _spared_meetings(paired: DataFrame, seats: DataFrame) -> DataFrame:
     """The most ``times`` that ``paired`` lines would also have met in the seats not needed."""
     stakes = seats.select("line", F.struct("stake", "is_needed")).distinct()
-    pairs = likely_among(paired.select("one", "other", "one.line"), seats, ["line"]).distinct()
+    pairs = likely_among(paired.select("one", "other", "one.line"), seats, ["line"], serial=True)
     return (
-        pairs.join(stakes.toDF("line", "ones"), "line")
+        pairs.distinct()
+        .join(stakes.toDF("line", "ones"), "line")
         .withColumn("line", F.col("other.line"))
         .join(stakes.toDF("line", "others"), "line")
         .where("NOT (ones.is_needed AND others.is_needed)")
@@ -493,7 +515,7 @@ def _met_often_enough(meetings: DataFrame, match: LineMatch) -> DataFrame:
 def _spelt(coded: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``spelling`` of each wanted ``line``, so that no others are shuffled."""
     spelling = _one_character_per_word("codes").alias("spelling")
-    return materialize(likely_among(coded, wanted, ["line"]).select("line", spelling))
+    return materialize(likely_among(coded, wanted, ["line"], serial=True).select("line", spelling))
 
 
 def _compared(pairs: DataFrame, spelt: DataFrame, match: LineMatch) -> DataFrame:

@@ -3,6 +3,9 @@
 The keys are folded into a blocked Bloom filter of at most 2**20 words, which is all that is
 broadcast. It is precise up to some ten million keys. Beyond that, more rows reach the exact join
 that follows it; results stay the same.
+
+The driver builds that broadcast from a row for nearly every key. A single key that numbers the rows
+with few gaps is ``serial`` and needs far less: a bit each, in pages of 1,024 neighbouring numbers.
 """
 
 from collections.abc import Sequence
@@ -16,18 +19,25 @@ from makeready.workspace import materialize
 
 _ADDRESS_BITS = 20
 _BITS_PER_KEY = 3
+_PAGES, _WORDS_PER_PAGE = 1 << 16, 16
 
 
-def likely_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def likely_among(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], serial: bool = False
+) -> DataFrame:
     """All ``rows`` whose keys are in ``wanted``, and a few others. Key types must be equal."""
-    return _probe(rows, wanted, keys, "left_semi")
+    probe = _probe_pages if serial else _probe
+    return probe(rows, wanted, keys, "left_semi")
 
 
-def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without(
+    rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], serial: bool = False
+) -> DataFrame:
     """Exactly the ``rows`` whose keys are not in ``unwanted``. Null keys match each other."""
+    probe = _probe_pages if serial else _probe
     unwanted = materialize(unwanted.select(*keys))
-    doubtful = lookup(likely_among(rows, unwanted, keys), unwanted, keys, "left_anti")
-    return _probe(rows, unwanted, keys, "left_anti").union(doubtful)
+    doubtful = lookup(probe(rows, unwanted, keys, "left_semi"), unwanted, keys, "left_anti")
+    return probe(rows, unwanted, keys, "left_anti").union(doubtful)
 
 
 def one_row_per_id(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -63,3 +73,22 @@ def _place(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
     one = F.lit(1).cast("long")
     bits = (F.call_function("shiftleft", one, shift.bitwiseAND(63).cast("int")) for shift in shifts)
     return hashed.bitwiseAND(2**_ADDRESS_BITS - 1), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
+def _probe_pages(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    (key,) = keys
+    address, word, bit = _place_in_page(members[key])
+    words = (F.bit_or(F.when(word == n, bit).otherwise(0)) for n in range(_WORDS_PER_PAGE))
+    pages = members.groupBy(address.alias("address")).agg(F.array(*words).alias("words"))
+    address, word, bit = _place_in_page(rows[key])
+    is_set = (pages["address"] == address) & (pages["words"][word].bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(pages), is_set, how)
+
+
+def _place_in_page(key: Column) -> tuple[Column, Column, Column]:
+    """A serial key's page in the filter, its word in that page, and its bit in that word."""
+    number = F.zeroifnull(key.cast("long"))
+    word = F.shiftrightunsigned(number, 6)
+    in_page = word % _WORDS_PER_PAGE
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    return F.pmod(F.xxhash64(word - in_page), _PAGES), in_page, bit

@@ -3,6 +3,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from makeready.llm import lines as line_dedup
 from makeready.llm.lines import LineMatch, dedup_lines, deduplicated_lines
@@ -205,6 +206,39 @@ def test_lines_with_only_a_phrase_in_common_are_not_split_into_words(spark, monk
     assert split == [0]
 
 
+def test_the_driver_holds_nothing_for_each_line_or_word(spark, monkeypatch):
+    random, most = Random(10), Counter()
+    lines = [prose(random, 30) for _ in range(2000)]
+    repeats = [edited(random, line, 1) for line in lines]
+    docs = documents(spark, ["\n".join(own) for own in (lines, lines, repeats)])
+
+    def watch(owner, name, size):
+        original = getattr(owner, name)
+
+        def watched(value):
+            most[name] = max(most[name], size(value))
+            return original(value)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(F, "broadcast", lambda rows: rows.count())
+    watch(type(docs), "collect", lambda rows: rows.count())
+    watch(F, "lit", lambda value: len(value) if isinstance(value, (str, list)) else 1)
+    result = dedup_lines(docs).select("doc_id", "n_removed")
+    assert_rows(result, [(0, 0), (1, len(lines)), (2, len(lines))])
+    assert max(most.values()) < 100, most
+
+
+def test_runs_mistaken_for_stock_phrases_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_WORD_SLOTS", 16)
+    monkeypatch.setattr(line_dedup, "_LINES_PER_ESTIMATE", 1)
+    random = Random(11)
+    roots = [prose(random, words) for words in range(20, 50)]
+    texts = [edited(random, root, edits) for root in roots for edits in (0, 1, 4, 7, 10)]
+    result = dedup_lines(documents(spark, texts))
+    assert_rows(result.select("doc_id", "text"), by_all_pairs(texts, LineMatch()))
+
+
 def test_odd_rows(spark):
     random = Random(4)
     long = prose(random, 20_000)

@@ -4,7 +4,7 @@ import pyarrow as pa
 from makeready.llm import selection
 from makeready.llm.arrays import in_chunks, ranges, runs
 from tests.llm.texts import documents, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def test_a_saturated_filter_still_gives_exact_results(spark, monkeypatch):
@@ -19,6 +19,20 @@ def test_the_filter_keeps_all_wanted_rows_and_few_others(spark):
     assert kept.where("id % 50 = 0").count() == 2000 and kept.count() < 2010
 
 
+def test_serial_keys_that_share_a_page_still_give_exact_results(spark, monkeypatch):
+    monkeypatch.setattr(selection, "_PAGES", 1)
+    ids = [(n,) for n in (None, -(2**63), 2**63 - 1, *range(-2000, 2000))]
+    rows = with_clashing_columns(frame(spark, "id bigint", ids), "address", "words")
+    kept = selection.without(rows, frame(spark, "id bigint", ids[::3]), ["id"], serial=True)
+    assert_rows(kept, [(*row, "mine", "mine") for row in ids[1::3] + ids[2::3]])
+
+
+def test_the_filter_tells_neighbouring_serial_keys_apart(spark):
+    rows, wanted = spark.range(10_000), spark.range(0, 10_000, 7)
+    kept = selection.likely_among(rows, wanted, ["id"], serial=True)
+    assert_rows(kept, [(n,) for n in range(0, 10_000, 7)])
+
+
 def test_one_row_stays_per_id(spark):
     rows = [(1, "a"), (1, "b"), (2, None), (2, None), (3, "c"), (None, "d"), (None, "d")]
     assert_rows(selection.one_row_per_id(documents(spark, rows)), [(1, "b"), *rows[3:]])
